@@ -1,0 +1,104 @@
+"""Content of the source that the fixed layout does not carry over."""
+
+from __future__ import annotations
+
+import logging
+from collections import Counter
+from contextlib import suppress
+from dataclasses import replace
+from xml.parsers import expat
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from creditflow.functions.amounts import amount
+from creditflow.layout import ACCOUNTING, CLIENT, LOSS, OPERATION, STAGE, Element
+from creditflow.operators.flatten import explode_operations
+from creditflow.operators.parsing import follows_layout, mark_well_formed, parse_blocks
+from creditflow.storage import materialize
+
+log = logging.getLogger(__name__)
+
+
+def layout_drift(blocks: DataFrame) -> DataFrame:
+    """Unknown elements and attributes in well-formed blocks, per file and parent; logs a warning if any.
+
+    ``from_xml`` cannot name what its schema lacks. So a pattern in the JVM first clears the blocks that
+    follow the layout, and only the rest are listed by a Python function.
+    """
+    suspects = blocks.where(~follows_layout(F.col("block_text"), CLIENT))
+    items = mark_well_formed(suspects).where("well_formed").select(
+        "file_id", "block_id", F.inline(_unknown_items(F.col("block_text")))
+    )
+    report = materialize(
+        items.groupBy("file_id", "parent", "kind", "item_name").agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.count("*").alias("blocks"),
+            F.min("block_id").alias("first_block_id"),
+        ),
+        "drift",
+    )
+    if example := report.first():
+        log.warning("the source has content outside the layout, such as %s in %s", example.item_name, example.parent)
+    return report
+
+
+def stages_and_losses(blocks: DataFrame) -> DataFrame:
+    """Every stage allocation and loss element of every operation, numbered from 0 within its kind."""
+    accounting = replace(ACCOUNTING, attributes=(), children=(STAGE, LOSS), repeats=True)
+    operation = replace(OPERATION, attributes=("Contrt",), children=(accounting,))
+    clients = parse_blocks(blocks, replace(CLIENT, attributes=(), children=(operation,)))
+
+    def numbered(element: Element) -> Column:
+        reason, detail = element.fields
+        return F.transform(
+            F.flatten(F.array_compact(f"cont.{element.field}")),
+            lambda child, place: F.struct(
+                F.lit(element.tag).alias("kind"),
+                place.alias("child_pos"),
+                child[reason].alias("reason"),
+                child[detail].alias("detail"),
+            ),
+        )
+
+    children = explode_operations(clients.select("block_id", "client")).select(
+        "block_id", "op_pos", "contrt", F.inline(F.concat(numbered(STAGE), numbered(LOSS)))
+    )
+    return children.select(
+        "block_id",
+        "op_pos",
+        "kind",
+        "child_pos",
+        "contrt",
+        "reason",
+        F.when(F.col("kind") == STAGE.tag, F.col("detail")).alias("allocated"),
+        F.when(F.col("kind") == LOSS.tag, amount(F.col("detail"))).alias("loss"),
+    )
+
+
+def _unknown_items(block_text: Column) -> Column:
+    """What one block has outside the layout. Nothing inside an unknown element is examined."""
+    attributes = {element.tag: set(element.attributes) for element in CLIENT.walk()}
+    children = {element.tag: {child.tag for child in element.children} for element in CLIENT.walk()}
+
+    def find(text: str) -> list[tuple[str, str, str, int]]:
+        found: Counter[tuple[str, str, str]] = Counter()
+        path: list[str | None] = []
+
+        def enter(tag: str, values: dict[str, str]) -> None:
+            known = not path or (path[-1] is not None and tag in children[path[-1]])
+            if known:
+                found.update((tag, "attribute", name) for name in values.keys() - attributes[tag])
+            elif path[-1] is not None:
+                found[path[-1], "element", tag] += 1
+            path.append(tag if known else None)
+
+        parser = expat.ParserCreate()
+        parser.StartElementHandler, parser.EndElementHandler = enter, lambda _: path.pop()
+        # The JVM's parser has accepted the block; this one is stricter about rare letters in names.
+        with suppress(expat.ExpatError):
+            parser.Parse(text, True)
+        return [(*item, count) for item, count in found.items()]
+
+    item_type = "array<struct<parent: string, kind: string, item_name: string, occurrences: bigint>>"
+    return F.udf(find, item_type, useArrow=True)(block_text)

@@ -1,0 +1,119 @@
+"""An XML Schema file as tables of rules that Spark can apply to single lines.
+
+This covers what the register's schema needs: sequences of elements, each with one possible parent, and
+attributes whose types restrict a built-in one. Anything else is refused rather than left unchecked.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from importlib.resources import files
+from typing import NamedTuple
+from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
+
+_XS = "{http://www.w3.org/2001/XMLSchema}"
+_MONTH = r"\d{4}-(?:0[1-9]|1[0-2])"
+_LEAP_YEAR = r"(?:\d\d(?!00)(?:[02468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+_DAY = rf"(?!.{{5}}(?:02-29|02-3|(?:0[469]|11)-31)){_MONTH}-(?:0[1-9]|[12]\d|3[01])|{_LEAP_YEAR}-02-29"
+
+# The written forms of XML Schema's built-in types. All but strings may have spaces around them.
+_BUILT_IN_TYPES = {
+    "string": ".*",
+    "decimal": r" *[+-]?(?:\d+\.?\d*|\.\d+) *",
+    "integer": r" *[+-]?\d+ *",
+    "nonNegativeInteger": r" *\+?\d+ *",
+    "positiveInteger": r" *\+?0*[1-9]\d* *",
+    "gYearMonth": rf" *{_MONTH} *",
+    "date": rf" *(?:{_DAY}) *",
+}
+_FACETS = {"pattern": "{}", "enumeration": "{}", "length": ".{{{}}}", "minLength": ".{{{},}}", "maxLength": ".{{0,{}}}"}
+_SUPPORTED = {
+    *_FACETS, "schema", "element", "complexType", "sequence", "attribute", "simpleType", "restriction",
+    "annotation", "documentation",
+}
+
+
+class AttributeRule(NamedTuple):
+    """An allowed attribute, with the regular expression that its whole value must match."""
+
+    element: str
+    name: str
+    required: bool
+    pattern: str
+
+
+@dataclass(frozen=True)
+class DocumentSchema:
+    """``steps`` holds the pairs of tags that may follow one another, with end tags written ``/Name``."""
+
+    root: str
+    elements: frozenset[str]
+    attributes: tuple[AttributeRule, ...]
+    steps: frozenset[tuple[str, str]]
+
+
+def load_schema(xsd: str | bytes | None = None) -> DocumentSchema:
+    """Read the content of a schema file, by default the library's own. Its first element is the root."""
+    schema = ElementTree.fromstring(xsd or files(__package__).joinpath("register.xsd").read_bytes())
+    if unsupported := {node.tag.removeprefix(_XS) for node in schema.iter()} - _SUPPORTED:
+        raise ValueError(f"unsupported schema constructs: {sorted(unsupported)}")
+    declared = [node for node in schema.iter(f"{_XS}element") if node.get("name")]
+    bodies = {node.get("name"): _type_of(schema, node, "complexType") for node in declared}
+    children = {tag: body.findall(f"{_XS}sequence/*") for tag, body in bodies.items()}
+    placed = [_name(child) for particles in children.values() for child in particles]
+    if None in placed or len(placed) != len(set(placed)):
+        raise ValueError("every element must have one place, in a sequence that is not nested")
+    return DocumentSchema(
+        root=declared[0].get("name"),
+        elements=frozenset(bodies),
+        attributes=tuple(
+            AttributeRule(tag, node.get("name"), node.get("use") == "required", r"(?s)\A" + _pattern(schema, node, "type"))
+            for tag, body in bodies.items()
+            for node in body.findall(f"{_XS}attribute")
+        ),
+        steps=frozenset(step for tag, particles in children.items() for step in _steps(tag, particles)),
+    )
+
+
+def _name(node: Element) -> str | None:
+    return node.get("name") or node.get("ref")
+
+
+def _type_of(schema: Element, node: Element, kind: str, named_by: str = "type") -> Element:
+    """The type that is defined inside ``node``, or that one of its attributes names."""
+    name = node.get(named_by)
+    found = schema.find(f"{_XS}{kind}[@name='{name}']") if name else node.find(f"{_XS}{kind}")
+    if found is None:
+        raise ValueError(f"unsupported type {name or 'of ' + str(_name(node))}")
+    return found
+
+
+def _pattern(schema: Element, node: Element, named_by: str) -> str:
+    """One lookahead per restriction on the way down to the built-in type, so that all of them must hold."""
+    prefix, _, name = node.get(named_by, "").rpartition(":")
+    if prefix and name in _BUILT_IN_TYPES:
+        return rf"(?={_BUILT_IN_TYPES[name]}\z)"
+    restriction = _type_of(schema, node, "simpleType", named_by).find(f"{_XS}restriction")
+    pattern = _pattern(schema, restriction, "base")
+    for facet, form in _FACETS.items():
+        values = [item.get("value") for item in restriction.findall(_XS + facet)]
+        if values:
+            choices = map(re.escape, values) if facet == "enumeration" else map(form.format, values)
+            pattern += rf"(?=(?:{'|'.join(choices)})\z)"
+    return pattern
+
+
+def _steps(parent: str, children: list[Element]) -> Iterator[tuple[str, str]]:
+    before = [parent]
+    for child in children:
+        tag, least, most = _name(child), child.get("minOccurs", "1"), child.get("maxOccurs", "1")
+        if least not in ("0", "1") or most not in ("1", "unbounded"):
+            raise ValueError(f"unsupported number of occurrences of {tag}")
+        yield from ((earlier, tag) for earlier in before)
+        if most == "unbounded":
+            yield f"/{tag}", tag
+        before = [f"/{tag}", *(before if least == "0" else ())]
+    yield from ((earlier, f"/{parent}") for earlier in before)

@@ -1,0 +1,51 @@
+"""A table that is replaced by writing a new version beside the old one."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from math import inf
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from creditflow.sinks.tables import empty_table, is_complete, read_table, write_table
+from creditflow.storage import Store
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class SnapshotTable:
+    """Numbered versions of a table under ``path``, of which readers see the newest complete one.
+
+    A merge that stops half-way therefore leaves the previous state readable, and repeating a merge under
+    the same version number gives the same result. Expiring old versions is left to the storage's policy.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+
+    def read(self) -> DataFrame:
+        return self._read_version(self._newest())
+
+    def merge(self, changes: DataFrame, combine: Merge, version: int | None = None) -> None:
+        """Store ``combine(rows of the version before, changes)`` as ``version``, by default the next one."""
+        base = self._newest(before=inf if version is None else version)
+        if version is None:
+            version = 0 if base is None else base + 1
+        merged = combine(self._read_version(base), changes).select(*self._schema.names)
+        write_table(merged, self._folder(version), partitions=())
+
+    def _newest(self, before: float = inf) -> int | None:
+        folders = Store(self._spark, self._path).children(self._path)
+        versions = sorted((int(folder.name.removeprefix("version=")) for folder in folders), reverse=True)
+        return next((n for n in versions if n < before and is_complete(self._spark, self._folder(n))), None)
+
+    def _read_version(self, version: int | None) -> DataFrame:
+        if version is None:
+            return empty_table(self._spark, self._schema)
+        return read_table(self._spark, self._folder(version), self._schema)
+
+    def _folder(self, version: int) -> str:
+        return f"{self._path}/version={version}"

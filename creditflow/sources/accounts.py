@@ -1,0 +1,82 @@
+"""The card processor's fixed-width account extract."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from creditflow.functions.text import account_key, first_integer
+from creditflow.settings import AccountPolicy
+
+# The extract's record format: first position (from 1) and length of each field.
+RECORD_FIELDS = {
+    "org": (1, 3),
+    "account": (7, 19),
+    "status_1": (83, 1),
+    "status_2": (84, 1),
+    "days_late": (171, 5),
+    "runoff": (592, 1),
+}
+SHORTEST_RECORD = 175
+CONTROL_ORGS = ("000", "999")
+RUNOFF_FLAGS = ("S", "s")
+
+LINE_CLASSES = ("short_lines", "control_lines", "blank_accounts", "records")
+
+
+def decode_accounts(lines: DataFrame, policy: AccountPolicy = AccountPolicy()) -> DataFrame:
+    """The records among rows with a ``line_text``, as typed fields with ``runoff`` and ``blocked`` marks."""
+    return _with_fields(lines.where(_line_class() == "records"), policy).drop("line_text")
+
+
+def extract_statistics(lines: DataFrame, policy: AccountPolicy = AccountPolicy()) -> DataFrame:
+    """Per ``file_name``: its lines by class, and its distinct accounts in all, in run-off and blocked."""
+    classified = _with_fields(lines, policy).withColumn("line_class", _line_class())
+    per_account = classified.groupBy(
+        "file_name", "line_class", F.when(F.col("line_class") == "records", F.col("account")).alias("account")
+    ).agg(F.count("*").alias("lines"), F.bool_or("runoff").alias("runoff"), F.bool_or("blocked").alias("blocked"))
+
+    def lines_of(line_class: str) -> Column:
+        return F.sum(F.when(F.col("line_class") == line_class, F.col("lines")).otherwise(0))
+
+    is_account = F.col("account").isNotNull()
+    return per_account.groupBy("file_name").agg(
+        F.sum("lines").alias("line_count"),
+        *(lines_of(line_class).alias(line_class) for line_class in LINE_CLASSES),
+        F.count_if(is_account).alias("accounts"),
+        F.count_if(is_account & F.col("runoff")).alias("runoff_accounts"),
+        F.count_if(is_account & F.col("blocked")).alias("blocked_accounts"),
+    )
+
+
+def account_marks(records: DataFrame) -> DataFrame:
+    """One row per account, ``runoff`` and ``blocked`` if any of its records is."""
+    return records.groupBy("account").agg(*(F.bool_or(mark).alias(mark) for mark in ("runoff", "blocked")))
+
+
+def _field(name: str) -> Column:
+    return F.substring("line_text", *RECORD_FIELDS[name])
+
+
+def _line_class() -> Column:
+    return (
+        F.when(F.substring("line_text", SHORTEST_RECORD, 1) == "", "short_lines")
+        .when(_field("org").isin(*CONTROL_ORGS), "control_lines")
+        .when(account_key(_field("account")) == "", "blank_accounts")
+        .otherwise("records")
+    )
+
+
+def _with_fields(lines: DataFrame, policy: AccountPolicy) -> DataFrame:
+    decoded = lines.withColumns(
+        {
+            "org": _field("org"),
+            "account": account_key(_field("account")),
+            "status_1": F.upper(F.trim(_field("status_1"))),
+            "status_2": F.upper(F.trim(_field("status_2"))),
+            "days_late": first_integer(_field("days_late")),
+            "runoff": _field("runoff").isin(*RUNOFF_FLAGS),
+        }
+    )
+    by_status = F.arrays_overlap(F.array("status_1", "status_2"), F.lit(list(policy.blocking_statuses)))
+    return decoded.withColumn("blocked", by_status | (F.col("days_late") > policy.tolerated_days_late))

@@ -1,0 +1,89 @@
+"""Reading delivered files back, to measure what was really written rather than what was meant to be."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from creditflow.functions.amounts import TOTAL_TYPE
+from creditflow.functions.markup import attribute_text
+from creditflow.layout import CLIENT, HEADER, OPERATION, ROUTES, VALUE_COLUMNS, Element
+from creditflow.operators.documents import AUDIT, FIELD_SEPARATOR, REPORT_COLUMNS, REPORT_PREFIX
+from creditflow.operators.ordering import running
+from creditflow.operators.totals import POPULATIONS
+from creditflow.sinks.delivery_folder import DeliveryFolder
+from creditflow.sources.text import number_records
+
+
+def read_operations(
+    spark: SparkSession, folder: DeliveryFolder, dates: Collection[str], routes: Collection[str] = ROUTES
+) -> DataFrame:
+    """Every delivered operation: ``op_xml``, its block's ``cli_tag``, and its place ``seq`` in the block."""
+    document = ["dt_data", "route"]
+    pieces = number_records(_operation_pieces(spark, folder, dates, routes).drop("line_text"), document)
+    is_operation = F.col("op_xml").isNotNull()
+    # A part can end between a client's start tag and its first operation, which is then the next piece.
+    first_operation = F.when(is_operation, F.col("line_id")).otherwise(F.col("line_id") + 1)
+    opens_block = F.when(F.col("cli_tag").isNotNull(), F.struct(first_operation.alias("first"), "cli_tag"))
+    seq = F.col("line_id") - F.col("block.first") + 1
+    placed = running(pieces, document, "line_id", {"block": (F.max, opens_block)})
+    return placed.where(is_operation).select(*document, "block.cli_tag", seq.alias("seq"), "op_xml")
+
+
+def measure_documents(spark: SparkSession, folder: DeliveryFolder, dates: Collection[str]) -> DataFrame:
+    """Per document: declared and actual clients, operations and their length, and whether it ends properly."""
+    text = F.col("line_text")
+    declared = F.when(text.startswith("<?xml"), attribute_text(text, "TotalCli").try_cast("bigint"))
+    return (
+        _operation_pieces(spark, folder, dates, ROUTES)
+        .groupBy("dt_data", "route")
+        .agg(
+            F.max(declared).alias("total_cli"),
+            F.count("cli_tag").alias("clients"),
+            F.count("op_xml").alias("operations"),
+            F.coalesce(F.sum(F.length("op_xml")), F.lit(0)).alias("op_chars"),
+            F.bool_or(text.endswith(HEADER.end_tag + "\n")).alias("closed"),
+        )
+    )
+
+
+def measure_audits(spark: SparkSession, folder: DeliveryFolder, dates: Collection[str]) -> DataFrame:
+    """Per date: the lines of the audit file below its header."""
+    lines = folder.read(spark, dates, [AUDIT])
+    return lines.groupBy("dt_data").agg((F.count("*") - 1).alias("audit_lines"))
+
+
+def read_reports(spark: SparkSession, folder: DeliveryFolder, dates: Collection[str]) -> DataFrame:
+    """The sums on each line of the delivered modality reports, with ``dt_data`` and ``dataset``."""
+    lines = folder.read(spark, dates, [REPORT_PREFIX + population for population in POPULATIONS])
+    # Sums are counted from the end of the line, since a modality as written may hold any character.
+    fields = F.split("line_text", FIELD_SEPARATOR)
+    rows = lines.where(F.col("line_text") != FIELD_SEPARATOR.join(REPORT_COLUMNS)).select(
+        "dt_data",
+        F.substring_index("content", REPORT_PREFIX, -1).alias("dataset"),
+        F.slice(fields, -len(VALUE_COLUMNS), len(VALUE_COLUMNS)).try_cast(f"array<{TOTAL_TYPE}>").alias("sums"),
+    )
+    return rows.select("dt_data", "dataset", *(F.get("sums", i).alias(name) for i, name in enumerate(VALUE_COLUMNS)))
+
+
+def _operation_pieces(
+    spark: SparkSession, folder: DeliveryFolder, dates: Collection[str], routes: Collection[str]
+) -> DataFrame:
+    """Documents cut after each operation, so that no record grows with the size of a client.
+
+    Values never hold an unescaped angle bracket, which makes searching for tags exact.
+    """
+    pieces = folder.read(spark, dates, routes, OPERATION.end_tag).withColumnRenamed("content", "route")
+
+    def starting_at(element: Element) -> Column:
+        place = F.instr("line_text", f"<{element.tag}")
+        return F.when(place > 0, F.substr("line_text", place))
+
+    return pieces.withColumns(
+        {
+            "cli_tag": F.concat(F.substring_index(starting_at(CLIENT), ">", 1), F.lit(">")),
+            "op_xml": F.concat(starting_at(OPERATION), F.lit(OPERATION.end_tag)),
+        }
+    )
