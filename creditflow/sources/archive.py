@@ -9,37 +9,37 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from creditflow.layout import CLIENT, OPERATION
 from creditflow.storage import Store
 
 
-def _texts(*names: str) -> str:
-    return ", ".join(f"{name} string" for name in names)
+def _schema(*fields: str | StructField) -> StructType:
+    """A schema in which a bare name is a text column."""
+    return StructType([StructField(field, StringType()) if isinstance(field, str) else field for field in fields])
 
 
-STAGED_FIELDS = ", ".join(
-    [
-        "op_pos int",
-        _texts(*CLIENT.fields),
-        *(f"{field.name} {field.dataType.simpleString()}" for field in OPERATION.struct_type()),
-    ]
-)
+def _id(name: str) -> StructField:
+    return StructField(name, LongType())
+
+
+STAGED_OPERATION = _schema(StructField("op_pos", IntegerType()), *CLIENT.fields, *OPERATION.struct_type())
 
 SCHEMAS = {
-    "register_files": "file_id bigint, " + _texts("file_name", "prolog"),
-    "register_blocks": "block_id bigint, file_id bigint, block_text string",
-    "credit_ops": "op_id bigint, dt_data string, loaded_at timestamp_ntz, " + STAGED_FIELDS,
-    "account_lines": "line_id bigint, " + _texts("file_name", "line_text"),
-    "reneg_dump": _texts(
+    "register_files": _schema(_id("file_id"), "file_name", "prolog"),
+    "register_blocks": _schema(_id("block_id"), _id("file_id"), "block_text"),
+    "credit_ops": _schema(_id("op_id"), "dt_data", StructField("loaded_at", TimestampNTZType()), *STAGED_OPERATION),
+    "account_lines": _schema(_id("line_id"), "file_name", "line_text"),
+    "reneg_dump": _schema(
         "ind_docto", "num_oper", "dat_procm", "num_contr", "val_tot_reneg", "ind_reneg", "num_orgnz", "hor_atulz"
     ),
-    "runoff_list": _texts("conta", "flag", "num_orgnz"),
-    "blocked_list": _texts("num_cta_catao", "modalidade"),
-    "id_substitutions": _texts("cd", "cdtratado"),
-    "id_exclusions": _texts("cd", "contrt"),
-    "lookup_lines": "line_id bigint, " + _texts("lookup_name", "file_name", "line_text"),
-    "delivered_lines": "line_id bigint, " + _texts("doc_name", "producer", "route", "dt_data", "line_text"),
+    "runoff_list": _schema("conta", "flag", "num_orgnz"),
+    "blocked_list": _schema("num_cta_catao", "modalidade"),
+    "id_substitutions": _schema("cd", "cdtratado"),
+    "id_exclusions": _schema("cd", "contrt"),
+    "lookup_lines": _schema(_id("line_id"), "lookup_name", "file_name", "line_text"),
+    "delivered_lines": _schema(_id("line_id"), "doc_name", "producer", "route", "dt_data", "line_text"),
 }
 
 # By default Spark cuts no file into pieces smaller than this.
