@@ -9,12 +9,16 @@ AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(28,2)"
 
 # Stricter than a cast, which also takes NaN, type suffixes, control characters and non-Latin digits.
-_DECIMAL_NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+_MANTISSA = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_DECIMAL_NUMBER = _MANTISSA + r"(?:[eE][+-]?+0*\d{1,3})?+\s*+\z"
+_EXTREME_NUMBER = _MANTISSA + r"[eE][+-]?+\d++\s*+\z"
 
 
 def number(text: Column, sql_type: str = "double") -> Column:
     """The decimal number that the text spells; null if it is none or does not fit the type."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(sql_type))
+    # An exponent in the millions would stall or fail a decimal cast; as a double it is simply 0 or too large.
+    extreme = text.try_cast("double").try_cast(sql_type)
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(sql_type)).when(text.rlike(_EXTREME_NUMBER), extreme)
 
 
 def readable_amount(text: Column) -> Column:

@@ -15,11 +15,14 @@ from creditflow.layout import (
     BUCKET_CODES,
     BUCKET_COLUMNS,
     COLLATERAL,
+    FLAT_COLUMNS,
     INFO,
     STAGE,
     VALUE_COLUMNS,
 )
 
+FLAT_ROW = ("op_pos", *FLAT_COLUMNS, "account", "contract", "balance")
+
 
 def explode_operations(clients: DataFrame) -> DataFrame:
     """One staged row per operation of the struct ``client``, with its place ``op_pos`` from 0.

@@ -15,13 +15,17 @@ _MATCH_KEYS = ("cd", "account", "contract", "modalidade")
 def match_lookups(operations: DataFrame, lookups: Lookups) -> DataFrame:
     """Add everything that the five lookups say about each operation.
 
-    Lookups too large to broadcast would shuffle the wide rows once per key. They are matched with the
-    distinct key columns instead, and the wide rows are shuffled only once, to pick up the outcome.
+    The columns that no lookup needs travel through the joins as one struct, which a join copies in one
+    piece rather than field by field. Lookups too large to broadcast would still shuffle them once per key,
+    so those are matched with the distinct keys alone, and the rows are shuffled once to pick up the outcome.
     """
-    if not lookups.large:
-        return _match_all(operations, lookups)
-    outcomes = _match_all(operations.select(*_MATCH_KEYS).distinct(), lookups)
-    return join_lookup(operations, outcomes, _MATCH_KEYS)
+    payload = F.struct(*(name for name in operations.columns if name not in _MATCH_KEYS))
+    packed = operations.select(*_MATCH_KEYS, payload.alias("_payload"))
+    if lookups.large:
+        matched = join_lookup(packed, _match_all(operations.select(*_MATCH_KEYS).distinct(), lookups), _MATCH_KEYS)
+    else:
+        matched = _match_all(packed, lookups)
+    return matched.select("*", "_payload.*").drop("_payload")
 
 
 def drop_blocked(operations: DataFrame, blocked: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.operators.joins import join_lookup
-from creditflow.storage import materialize
+from creditflow.storage import cached, materialize
 
 SLICE_BITS = 15
 
@@ -65,9 +65,11 @@ def number_rows(
     The slices are range partitions, so they are balanced however the rows are distributed. ``discard``
     names order columns that are not needed afterwards and so need not be stored.
     """
-    ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    sliced = ordered.withColumn("_slice", F.spark_partition_id()).drop(*discard)
-    return number_slices(sliced, group, "_slice")
+    # Choosing the ranges takes a pass of its own, which the cache keeps from computing the rows twice.
+    with cached(rows):
+        ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+        sliced = ordered.withColumn("_slice", F.spark_partition_id()).drop(*discard)
+        return number_slices(sliced, group, "_slice")
 
 
 def number_slices(rows: DataFrame, group: Sequence[str], slice_column: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditflow.functions.amounts import TOTAL_TYPE
 from creditflow.functions.text import is_true
-from creditflow.layout import AMOUNT_COLUMNS, RUNOFF, RUNON
+from creditflow.layout import AMOUNT_COLUMNS, FLAT_COLUMNS, RUNOFF, RUNON
 from creditflow.operators.documents import audit_rows
 from creditflow.operators.rules import transfer_continuing
 from creditflow.operators.totals import modality_sums
@@ -22,6 +22,7 @@ WORK_DATASETS = ("data_set", "runon", "runoff", "xml_ready_runon", "xml_ready_ru
 AUDIT_DATASETS = ("audit", "modality_sums")
 
 _PARTITIONS = {"modality_sums": (*BY_DATE, "dataset")}
+_DOCUMENT_COLUMNS = ("dt_data", "route", "source_id", "op_pos", *FLAT_COLUMNS, "vlrcontbr_amount")
 _DATA_SET_COLUMNS = (
     "dt_data", "file_name", "cd", "tp", "cd_1", "cpf", "contrt", "account", "contract", "modalidade",
     "info_cd", "info_tp", "caracespecial", "route", "excluded", "renegotiated", "client_cd",
@@ -34,11 +35,11 @@ def branch_datasets(normalized: DataFrame, institution: Institution) -> dict[str
     runon = normalized.where(F.col("route") == RUNON)
     runoff = normalized.where(F.col("route") == RUNOFF)
     return {
-        "data_set": normalized.select(*_DATA_SET_COLUMNS),
+        "data_set": normalized.selectExpr(*_DATA_SET_COLUMNS),
         "runon": runon,
         "runoff": runoff,
-        "xml_ready_runon": transfer_continuing(runon, institution),
-        "xml_ready_runoff": runoff,
+        "xml_ready_runon": transfer_continuing(runon, institution).selectExpr(*_DOCUMENT_COLUMNS),
+        "xml_ready_runoff": runoff.selectExpr(*_DOCUMENT_COLUMNS),
         "audit": audit_rows(normalized),
         "modality_sums": modality_sums(normalized),
     }

@@ -30,7 +30,7 @@ from creditflow.settings import Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sources.deliveries import measure_audits, measure_documents, read_reports
 from creditflow.sources.lookup_files import LookupFiles
-from creditflow.sources.register import parse_files
+from creditflow.sources.register import parse_files, read_blocks
 from creditflow.storage import scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,7 @@ class DeliveryJob:
         keep_work: Whether to keep the normalized table, the lookups and the five work datasets.
         keep_audit: Whether to keep the audit and modality sum datasets.
         resume: Whether to start from a completely stored normalized table, if there is one.
+        allow_empty: Whether a source without any XML file may replace the tables with empty ones.
     """
 
     source: str
@@ -63,6 +64,7 @@ class DeliveryJob:
     keep_work: bool = True
     keep_audit: bool = True
     resume: bool = False
+    allow_empty: bool = False
 
     @property
     def folder(self) -> DeliveryFolder:
@@ -88,6 +90,8 @@ class DeliveryJob:
         if self.resume and (stored := open_normalized(spark, f"{self.output}/normalized")):
             log.info("resuming from the normalized table in %s", self.output)
             return stored
+        if not self.allow_empty and read_blocks(spark, self.source).isEmpty():
+            raise FileNotFoundError(f"there is no XML file in {self.source}")
         work = self._place(spark, self.keep_work)
         source, lookups = run_together(
             spark,

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditflow.functions.amounts import AMOUNT_TYPE, TOTAL_TYPE
 from creditflow.layout import AMOUNT_COLUMNS, FLAT_COLUMNS, HEADER, RUNOFF, RUNON
 from creditflow.operators.documents import headers_by_date
-from creditflow.operators.flatten import with_amounts
+from creditflow.operators.flatten import FLAT_ROW, with_amounts
 from creditflow.operators.lookups import Lookups
 from creditflow.operators.matching import match_lookups
 from creditflow.operators.rules import apply_rules
@@ -49,12 +50,13 @@ class NormalizedRegister:
 
 def judge_operations(flat: DataFrame, lookups: Lookups, settings: Settings) -> DataFrame:
     """Flat operations after all lookups and rules, with those to be withheld still there and ``blocked``."""
-    return apply_rules(match_lookups(flat, lookups), settings.renegotiation)
+    rows = flat.selectExpr("dt_data", "file_name", "source_id", *FLAT_ROW)
+    return apply_rules(match_lookups(rows, lookups), settings.renegotiation)
 
 
 def normalized_rows(judged: DataFrame) -> DataFrame:
     """The operations that are reported, with the columns of ``NORMALIZED_TYPES``."""
-    return with_amounts(judged.where(~F.col("blocked"))).select(*NORMALIZED_TYPES)
+    return with_amounts(judged.where(~F.col("blocked"))).selectExpr(*NORMALIZED_TYPES)
 
 
 def store_normalized(source: ParsedSource, lookups: Lookups, settings: Settings, path: str) -> NormalizedRegister:
@@ -76,7 +78,7 @@ def open_normalized(spark: SparkSession, path: str) -> NormalizedRegister | None
     if not (is_complete(spark, path) and is_complete(spark, _headers_path(path))):
         return None
     return NormalizedRegister(
-        read_table(spark, path, _ddl(NORMALIZED_TYPES)), read_table(spark, _headers_path(path), _ddl(_HEADER_TYPES))
+        read_table(spark, path, _schema(NORMALIZED_TYPES)), read_table(spark, _headers_path(path), _schema(_HEADER_TYPES))
     )
 
 
@@ -113,5 +115,5 @@ def _headers_path(path: str) -> str:
     return f"{path}/_source/headers"
 
 
-def _ddl(types: dict[str, str]) -> str:
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
+def _schema(types: dict[str, str]) -> StructType:
+    return StructType.fromDDL(", ".join(f"{name} {sql_type}" for name, sql_type in types.items()))

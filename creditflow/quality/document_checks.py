@@ -52,7 +52,9 @@ def with_context(facts: DataFrame) -> DataFrame:
         facts,
         line_no=(F.sum, F.lit(1)),
         due_so_far=(F.sum, F.col("due")),
+        cli_line_id=L.latest(L.is_kind(L.CLIENT_START)),
         client=L.latest(L.is_kind(L.CLIENT_START), "cd"),
+        op_line_id=L.latest(L.is_kind(L.OPERATION_START)),
         operation=L.latest(L.is_kind(L.OPERATION_START), "contrt"),
         last_stage=L.latest(F.col("states_stage")),
         last_allocation=L.latest(F.col("allocates_stage")),
@@ -80,18 +82,18 @@ def foreign_id_prefixes(facts: DataFrame) -> DataFrame:
 def children_out_of_order(context: DataFrame) -> DataFrame:
     """Child elements that follow one which the layout places after them."""
     ranks = sorted(_CHILD_RANKS.values(), reverse=True)
-    highest = F.coalesce(*(F.when(_seen_in("operation", f"last_rank_{rank}"), rank) for rank in ranks))
+    highest = F.coalesce(*(F.when(_since("op_line_id", f"last_rank_{rank}"), rank) for rank in ranks))
     return context.where(F.col("child_rank") < highest).select(
-        "line_id", "doc_name", F.col("operation.line_id").alias("op_line_id"), "child_rank", highest.alias("highest_rank")
+        "line_id", "doc_name", "op_line_id", "child_rank", highest.alias("highest_rank")
     )
 
 
 def missing_stages(context: DataFrame) -> DataFrame:
     """End lines of operations that state a stage but have neither a complete allocation nor an exit."""
-    stated = _seen_in("operation", "last_stage")
-    explained = _seen_in("operation", "last_allocation") | _seen_in("operation", "last_exit")
+    stated = _since("op_line_id", "last_stage")
+    explained = _since("op_line_id", "last_allocation") | _since("op_line_id", "last_exit")
     return context.where(L.is_kind(L.OPERATION_END) & stated & ~explained).select(
-        "line_id", "doc_name", F.col("operation.line_id").alias("op_line_id"), "operation.contrt"
+        "line_id", "doc_name", "op_line_id", "operation.contrt"
     )
 
 
@@ -101,8 +103,8 @@ def small_clients(context: DataFrame) -> DataFrame:
     starts = context.where(L.is_kind(L.CLIENT_START)).select(
         "doc_name", F.col("line_id").alias("cli_line_id"), due_so_far.alias("due_before")
     )
-    ends = context.where(L.is_kind(L.CLIENT_END) & ~_seen_in("client", "last_exit")).select(
-        "line_id", "doc_name", F.col("client.line_id").alias("cli_line_id"), "client.cd", due_so_far.alias("due_after")
+    ends = context.where(L.is_kind(L.CLIENT_END) & ~_since("cli_line_id", "last_exit")).select(
+        "line_id", "doc_name", "cli_line_id", "client.cd", due_so_far.alias("due_after")
     )
     total = (F.col("due_after") - or_zero(F.col("due_before"), TOTAL_TYPE)).cast(TOTAL_TYPE)
     return (
@@ -151,9 +153,9 @@ def document_structure(lines: DataFrame) -> DataFrame:
     ).drop("closed_clients", "declared")
 
 
-def _seen_in(enclosing: str, last_line: str) -> Column:
+def _since(start_line: str, last_line: str) -> Column:
     """Whether that line lies after the start of the enclosing client or operation, or there is no such start."""
-    return F.coalesce(F.col(last_line) > F.col(f"{enclosing}.line_id"), F.col(last_line).isNotNull())
+    return F.coalesce(F.col(last_line) > F.col(start_line), F.col(last_line).isNotNull())
 
 
 def _operation_accounts(facts: DataFrame) -> DataFrame:

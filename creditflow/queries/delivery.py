@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.codes import control_type
-from creditflow.layout import CLIENT, RUNOFF, RUNON
+from creditflow.layout import RUNOFF, RUNON
 from creditflow.operators import documents
 from creditflow.operators.flatten import with_amounts
 from creditflow.operators.fragments import with_operation_xml
-from creditflow.operators.joins import join_lookup
 from creditflow.operators.matching import assign_route, attach_agreements, drop_blocked
 from creditflow.operators.totals import modality_sums
 from creditflow.plans.datasets import summarize_datasets, write_dataset, write_datasets
@@ -23,7 +22,6 @@ from creditflow.session import run_together
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sinks.tables import write_table
 from creditflow.sources.deliveries import measure_documents, read_operations
-from creditflow.sources.register import flatten_blocks, parse_headers, parse_tables
 from creditflow.storage import materialize, scratch_folder, scratch_scope
 
 
@@ -68,12 +66,10 @@ def runoff_document_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root tag that each document would get, with its true client count, without writing the documents."""
     inputs = Inputs(spark, data_dir)
-    headers = parse_headers(inputs.read("register_files"))
-    flat = flatten_blocks(inputs.read_on_all_cores("register_blocks"))
-    dated = join_lookup(flat, headers.select("file_id", "dt_data"), ["file_id"], "inner")
-    routed = assign_route(drop_blocked(dated, inputs.blocked()), inputs.runoff())
+    source = inputs.source()
+    routed = assign_route(drop_blocked(source.operations, inputs.blocked()), inputs.runoff())
     blocks = materialize(documents.client_blocks(routed.withColumn("tpctrl", control_type("tpctrl"))), "blocks")
-    return documents.root_tags(blocks, documents.headers_by_date(headers, blocks), SETTINGS.institution)
+    return documents.root_tags(blocks, documents.headers_by_date(source.headers, blocks), SETTINGS.institution)
 
 
 def branch_datasets_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,17 +115,12 @@ def client_block_nesting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly_job(inputs: Inputs, output: str) -> DeliveryJob:
-    return DeliveryJob(inputs.source_files(), inputs.lookup_files(), output, SETTINGS)
+    return DeliveryJob(inputs.source_files(), inputs.lookup_files(), output, SETTINGS, allow_empty=True)
 
 
 def _deliver_route(inputs: Inputs, route: str) -> DataFrame:
     spark, output = inputs.spark, scratch_folder(inputs.spark, "output")
-    source, lookups = run_together(
-        spark,
-        lambda: parse_tables(inputs.read("register_files"), inputs.read_on_all_cores("register_blocks")),
-        inputs.stored_lookups,
-    )
-    register = store_normalized(source, lookups, SETTINGS, f"{output}/normalized")
+    register = store_normalized(inputs.source(), inputs.stored_lookups(), SETTINGS, f"{output}/normalized")
     folder = DeliveryFolder(f"{output}/delivery")
     folder.write(documents.document_lines(register.operations, register.headers, SETTINGS.institution, [route]))
     return read_operations(spark, folder, register.dates(), [route]).drop("route")

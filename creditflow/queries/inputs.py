@@ -18,6 +18,7 @@ from creditflow.settings import RenegotiationPolicy, Settings
 from creditflow.sources.accounts import decode_accounts
 from creditflow.sources.archive import Archive
 from creditflow.sources.lookup_files import LookupFiles
+from creditflow.sources.register import ParsedSource, parse_tables
 from creditflow.storage import scratch_folder
 
 # Queries run as of the day on which the archived renegotiation dump was taken.
@@ -70,6 +71,9 @@ class Inputs(Archive):
     def stored_lookups(self) -> Lookups:
         return build_lookup_tables(self.spark, self.lookup_files(), scratch_folder(self.spark, "lookups"), SETTINGS)
 
+    def source(self) -> ParsedSource:
+        return parse_tables(self.read("register_files"), self.read_on_all_cores("register_blocks"))
+
     def source_files(self) -> str:
         """Restore the source XML files to a scratch folder and return its path."""
         folder = scratch_folder(self.spark, "source")

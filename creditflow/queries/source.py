@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditflow.operators.joins import join_lookup
 from creditflow.plans.normalization import quarantine
 from creditflow.quality.drift import layout_drift, stages_and_losses
 from creditflow.queries.inputs import Inputs
-from creditflow.sources.register import flatten_blocks, malformed_blocks, parse_headers, scan_clients
+from creditflow.sources.register import flatten_blocks, parse_headers, scan_clients
 from creditflow.storage import scratch_folder
 
 
@@ -29,10 +28,7 @@ def xml_operation_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the malformed blocks with their text, file and fault, so that they can be repaired."""
-    inputs = Inputs(spark, data_dir)
-    rejected = malformed_blocks(inputs.read_on_all_cores("register_blocks"))
-    named = join_lookup(rejected, inputs.read("register_files"), ["file_id"])
-    return quarantine(named.select("block_id", "file_name", "block_text", "reason"), scratch_folder(spark, "quarantine"))
+    return quarantine(Inputs(spark, data_dir).source().rejected, scratch_folder(spark, "quarantine"))
 
 
 def xml_header_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM interprets methods above this size, and rows of a hundred columns exceed it easily.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One run generates several hundred classes. Evicting them, or loading them per session, means compiling again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

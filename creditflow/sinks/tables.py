@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditflow.storage import Store
@@ -23,13 +22,11 @@ def replace_partitions(rows: DataFrame, path: str, partitions: Sequence[str] = B
     return _overwrite(rows, path, partitions, "dynamic")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read with a declared schema, which keeps the business date text and works on a table without rows."""
-    rows = spark.read.schema(schema).parquet(path)
-    if "dt_data" not in rows.columns:
-        return rows
     # A folder name cannot tell empty text from null, and a business date is never null.
-    return rows.withColumn("dt_data", F.coalesce("dt_data", F.lit("")))
+    columns = ["coalesce(dt_data, '') AS dt_data" if name == "dt_data" else f"`{name}`" for name in schema.names]
+    return spark.read.schema(schema).parquet(path).selectExpr(*columns)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -45,4 +42,4 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def _overwrite(rows: DataFrame, path: str, partitions: Sequence[str], scope: str) -> DataFrame:
     options = {"partitionOverwriteMode": scope, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     rows.write.mode("overwrite").options(**options).partitionBy(*partitions).parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema).select(*rows.columns)
+    return read_table(rows.sparkSession, path, rows.schema)

@@ -13,20 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.dates import business_date
-from creditflow.layout import CLIENT, COLLATERAL, FLAT_COLUMNS, HEADER, INFO, OPERATION
-from creditflow.operators.flatten import explode_operations, flatten_operations
+from creditflow.layout import CLIENT, COLLATERAL, HEADER, INFO, OPERATION
+from creditflow.operators.flatten import FLAT_ROW, explode_operations, flatten_operations
 from creditflow.operators.joins import join_lookup
 from creditflow.operators.parsing import COMMENT, QUOTED, mark_well_formed, parse_blocks, parse_xml
 from creditflow.sources.text import Paths, read_records
 from creditflow.storage import materialize
 
 BLOCK_START = f"<{CLIENT.tag}"
-_OPERATION_COLUMNS = ("op_pos", *FLAT_COLUMNS, "account", "contract", "balance")
 
 
 @dataclass(frozen=True)
 class ParsedSource:
-    """What one pass over the source yields. Using any of the frames does not parse the clients again.
+    """The source as one header per file, its operations, and its malformed blocks with their faults.
 
     Operations are flat rows with ``file_name``, ``dt_data`` and ``source_id``, which identifies their block.
     """
@@ -111,35 +110,35 @@ def with_reason(rejected: DataFrame) -> DataFrame:
 
 
 def parse_files(spark: SparkSession, source: Paths) -> ParsedSource:
-    """Read and parse XML files once. A file's path serves as its ``file_id``."""
+    """Read and parse XML files once, into a scratch table. A file's path serves as its ``file_id``.
+
+    The table has one flat row per operation, and one row with the text of each piece that does not parse.
+    Of those, each file's first is its prolog and the others are malformed blocks.
+    """
     pieces = read_blocks(spark, source).withColumnRenamed("file_path", "file_id")
-    parsed = _parse_once(pieces.withColumn("source_id", F.monotonically_increasing_id()))
+    pieces = pieces.withColumn("source_id", F.monotonically_increasing_id())
+    clients = parse_blocks(pieces).withColumn("block_text", F.when(F.col("client").isNull(), F.col("block_text")))
+    parsed = materialize(flatten_operations(explode_operations(clients)).selectExpr(*pieces.columns, *FLAT_ROW), "parsed")
+
     unparsed = parsed.where(F.col("block_text").isNotNull())
     prologs = unparsed.groupBy("file_id", "file_name").agg(
         F.min(F.struct("split_start", "source_id", "block_text")).alias("first")
     )
     headers = materialize(parse_headers(prologs.withColumn("prolog", F.col("first.block_text"))), "headers")
     rejected = unparsed.join(prologs.select("first.source_id"), "source_id", "left_anti")
-    return _dated_source(parsed, headers, rejected)
+    operations = _with_file(parsed.where(F.col("block_text").isNull()), headers)
+    return ParsedSource(headers, operations, with_reason(rejected.select("file_name", "block_text")))
 
 
 def parse_tables(files: DataFrame, blocks: DataFrame) -> ParsedSource:
-    """Parse archived blocks once. Operations of blocks without a file are left out."""
-    parsed = _parse_once(blocks.select("file_id", F.col("block_id").alias("source_id"), "block_text"))
-    unparsed = parsed.where(F.col("block_text").isNotNull())
-    rejected = join_lookup(unparsed, files.select("file_id", "file_name"), ["file_id"])
-    return _dated_source(parsed, parse_headers(files), rejected)
-
-
-def _parse_once(blocks: DataFrame) -> DataFrame:
-    """Store one flat row per operation, and one row with the ``block_text`` per piece that does not parse."""
-    parsed = parse_blocks(blocks)
-    clients = parsed.withColumn("block_text", F.when(F.col("client").isNull(), F.col("block_text")))
-    flat = flatten_operations(explode_operations(clients))
-    return materialize(flat.select(*blocks.columns, *_OPERATION_COLUMNS), "parsed")
+    """The same from archived files, evaluated on use. Operations of blocks without a file are left out."""
+    headers = parse_headers(files)
+    operations = _with_file(flatten_blocks(blocks.withColumnRenamed("block_id", "source_id")), headers)
+    rejected = join_lookup(malformed_blocks(blocks), files, ["file_id"])
+    return ParsedSource(headers, operations, rejected.select("block_id", "file_name", "block_text", "reason"))
 
 
-def _dated_source(parsed: DataFrame, headers: DataFrame, rejected: DataFrame) -> ParsedSource:
-    operations = parsed.where(F.col("block_text").isNull()).select("file_id", "source_id", *_OPERATION_COLUMNS)
-    dated = join_lookup(operations, headers.select("file_id", "file_name", "dt_data"), ["file_id"], "inner")
-    return ParsedSource(headers, dated.drop("file_id"), with_reason(rejected.select("file_name", "block_text")))
+def _with_file(flat: DataFrame, headers: DataFrame) -> DataFrame:
+    operations = flat.selectExpr("file_id", "source_id", *FLAT_ROW)
+    files = headers.select("file_id", "file_name", "dt_data")
+    return join_lookup(operations, files, ["file_id"], "inner").drop("file_id")

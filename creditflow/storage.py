@@ -27,8 +27,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._path = self._hadoop_class("Path")
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._path(location).getFileSystem(self._conf)
 
@@ -46,9 +45,6 @@ class Store:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._fs.isDirectory(self._path(path))
-
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -77,8 +73,8 @@ class Store:
         old, new = self._path(source), self._path(target)
         self._fs.mkdirs(new.getParent())
         if not self._plain_fs().rename(old, new):
-            option = getattr(self._hadoop, "Options$Rename")
-            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
+            option = self._hadoop_class("Options$Rename")
+            context = self._hadoop_class("FileContext").getFileContext(self._fs.getUri(), self._conf)
             context.rename(old, new, self._array(option, [option.OVERWRITE]))
 
     def new_folder(self, parent: str, label: str) -> str:
@@ -98,6 +94,9 @@ class Store:
             self._fs.delete(self._path(folder), True)
             self._fs.cancelDeleteOnExit(self._path(folder))
 
+    def _hadoop_class(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
     def _plain_fs(self):
         """The file system without the checksum side files that Hadoop adds on mounted disks."""
         return self._fs.getRawFileSystem() if self.is_mounted else self._fs
@@ -144,6 +143,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _open_scope.reset(token)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of the block. The lineage stays, so lost partitions are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
