@@ -22,6 +22,8 @@ from creditflow.quality.schema_validation import require_valid
 from creditflow.quality.xsd import load_schema
 from creditflow.session import build_session
 from creditflow.settings import Institution, RenegotiationMode, RenegotiationPolicy, Settings
+from creditflow.sinks.delivery_folder import DeliveryFolder
+from creditflow.sources.deliveries import read_delivered_lines
 from creditflow.sources.lookup_files import COLUMN_NAMES, LookupFiles
 
 
@@ -78,9 +80,15 @@ def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> int:
     documents = {route: paths for route, paths in {RUNON: arguments.runon, RUNOFF: arguments.runoff}.items() if paths}
-    if not documents:
-        raise SystemExit("name at least one document with --runon or --runoff")
-    lines = read_document_lines(spark, documents)
+    if bool(documents) == bool(arguments.parts):
+        raise SystemExit("name documents with --runon or --runoff, or else a folder of parts with --parts")
+    if arguments.parts:
+        folder = DeliveryFolder(arguments.parts, single_file=False)
+        lines = read_delivered_lines(spark, folder, folder.dates(spark))
+    else:
+        lines = read_document_lines(spark, documents)
+    if lines.isEmpty():
+        raise SystemExit("there is nothing to validate: the documents are missing or empty")
     extract = None
     if arguments.accounts:
         extract = LookupFiles({"accounts": arguments.accounts}, required=["accounts"]).read(spark, "accounts")
@@ -133,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     validate.set_defaults(command=_validate)
     validate.add_argument("--runon", nargs="+", help="documents of continuing operations")
     validate.add_argument("--runoff", nargs="+", help="documents of run-off operations")
+    validate.add_argument("--parts", help="instead: a delivery folder written with --no-single-file")
     validate.add_argument("--accounts", help="account extract; without it two checks are skipped")
     validate.add_argument("--output", required=True, help="folder for findings, examples and verdicts")
     validate.add_argument("--check-schema", action="store_true", help="also validate against the bundled XML schema")

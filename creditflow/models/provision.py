@@ -34,7 +34,8 @@ def expected_provisions(flat: DataFrame, latest_date: str | None) -> DataFrame:
     training = rows.where(F.col("dt_data") < latest_date).withColumn("label", F.least(share, F.lit(1.0)))
     latest = rows.where(F.col("dt_data") == latest_date)
 
-    scored = fit_and_score(DecisionTreeRegressor(maxDepth=6, maxBins=64, minInstancesPerNode=5, seed=1), training, latest)
+    tree = DecisionTreeRegressor(maxDepth=6, maxBins=64, minInstancesPerNode=5, seed=1)
+    scored = fit_and_score(tree, training, latest)
     if scored is None:
         log.warning("no earlier operation has a provision to learn from; expecting none")
         scored = latest.withColumn("prediction", F.lit(0.0))

@@ -23,10 +23,8 @@ def predict_stages(flat: DataFrame, latest_date: str | None) -> DataFrame:
     A shallow tree keeps every proposal explainable as a few thresholds. Stages are weighted equally,
     because the rare ones are those that matter.
     """
-    rows = materialize(
-        flat.select("op_id", "dt_data", reported_stage().alias("reported_stage"), feature_array(FEATURES).alias("values")),
-        "stage-features",
-    )
+    columns = {"reported_stage": reported_stage(), "values": feature_array(FEATURES)}
+    rows = materialize(flat.withColumns(columns).select("op_id", "dt_data", *columns), "stage-features")
     labelled = rows.where((F.col("dt_data") < latest_date) & F.col("reported_stage").isNotNull())
     sizes = dict(labelled.groupBy("reported_stage").count().collect())
     weights = F.lit([sum(sizes.values()) / sizes.get(int(stage), 1) for stage in STAGES])
@@ -34,7 +32,8 @@ def predict_stages(flat: DataFrame, latest_date: str | None) -> DataFrame:
     training = labelled.withColumns({"label": label, "weight": F.get(weights, label)})
     latest = rows.where(F.col("dt_data") == latest_date)
 
-    scored = fit_and_score(DecisionTreeClassifier(maxDepth=5, maxBins=128, weightCol="weight", seed=1), training, latest)
+    tree = DecisionTreeClassifier(maxDepth=5, maxBins=128, weightCol="weight", seed=1)
+    scored = fit_and_score(tree, training, latest)
     if scored is None:
         log.warning("no earlier operation reports a stage; proposing stage 1 throughout")
         scored, stage, confidence = latest, F.lit(1), F.lit(1 / len(STAGES))

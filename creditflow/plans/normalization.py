@@ -77,9 +77,8 @@ def open_normalized(spark: SparkSession, path: str) -> NormalizedRegister | None
     """The register that an earlier run stored at ``path``, or ``None`` unless it was written to the end."""
     if not (is_complete(spark, path) and is_complete(spark, _headers_path(path))):
         return None
-    return NormalizedRegister(
-        read_table(spark, path, _schema(NORMALIZED_TYPES)), read_table(spark, _headers_path(path), _schema(_HEADER_TYPES))
-    )
+    operations = read_table(spark, path, _schema(NORMALIZED_TYPES))
+    return NormalizedRegister(operations, read_table(spark, _headers_path(path), _schema(_HEADER_TYPES)))
 
 
 def quarantine(rejected: DataFrame, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Restoring archived source files, so that a month can be run again from the files as they arrived."""
+"""Restoring archived files, so that a month can be run again from its inputs as they arrived."""
 
 from __future__ import annotations
 
@@ -18,10 +18,23 @@ def restore_source_files(files: DataFrame, blocks: DataFrame, folder: str) -> No
     ends = F.create_map(F.lit(0), F.col("prolog"), F.lit(2), F.lit(HEADER.end_tag))
     frame = files.select("file_id", "file_name", F.explode(ends).alias("section", "line"))
     lines = body.unionByName(frame, allowMissingColumns=True)
-    write_files(lines, folder, ["file_id", "file_name"], ["section", "block_id"], _restored_path)
+    write_files(
+        lines,
+        folder,
+        ["file_id", "file_name"],
+        ["section", "block_id"],
+        lambda file_id, name: _relative_path(f"{int(file_id):020d}", name),
+    )
+
+
+def restore_lookup_files(lines: DataFrame, folder: str) -> None:
+    """Write the lines of each lookup file in order, to ``<lookup name>/<file name>``."""
+    named = lines.withColumnRenamed("line_text", "line")
+    write_files(named, folder, ["lookup_name", "file_name"], ["line_id"], _relative_path)
 
 
-def _restored_path(file_id: str, file_name: str) -> str:
-    if "/" in file_name:
-        raise ValueError(f"archived file {file_id} has a path instead of a name: {file_name!r}")
-    return f"{int(file_id):020d}/{file_name}"
+def _relative_path(*names: str) -> str:
+    """Join names that come from the data, refusing those that would leave the folder or be hidden from Spark."""
+    if any(not name or "/" in name or name.startswith((".", "_")) for name in names):
+        raise ValueError(f"cannot restore an archived file under the names {names}")
+    return "/".join(names)

@@ -51,7 +51,7 @@ def read_document_lines(spark: SparkSession, documents: Mapping[str, Paths]) ->
     """The numbered lines of document files, given by route. A file's path is its ``doc_name``."""
     routed = (read_records(spark, paths).withColumn("route", F.lit(route)) for route, paths in documents.items())
     numbered = number_records(reduce(DataFrame.union, routed))
-    return numbered.select("line_id", F.col("file_path").alias("doc_name"), "file_name", "route", "line_text")
+    return numbered.select("line_id", F.col("file_path").alias("doc_name"), "route", "line_text")
 
 
 def validate_documents(

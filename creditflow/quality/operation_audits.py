@@ -34,6 +34,18 @@ def repeated_contracts(flat: DataFrame) -> DataFrame:
     )
 
 
+def colliding_ids(ready: DataFrame) -> DataFrame:
+    """Ids that rewriting gives to several operations of one document, whose ``source_ipoc`` told them apart."""
+    key = ["dt_data", "route", "ipoc"]
+    per_source_id = (
+        ready.where(~is_blank("ipoc"))
+        .groupBy(*key, "source_ipoc")
+        .agg(F.count("*").alias("operations"), F.count_if("renegotiated").alias("renegotiated"))
+    )
+    sums = (F.sum(name).alias(name) for name in ("operations", "renegotiated"))
+    return per_source_id.groupBy(*key).agg(F.count("*").alias("source_ids"), *sums).where(F.col("source_ids") > 1)
+
+
 def conflicting_clients(operations: DataFrame) -> DataFrame:
     """Client ids that become several blocks on one date, with the attributes on which their rows disagree."""
     attributes = [name for name in CLIENT.columns if name != "cd"]

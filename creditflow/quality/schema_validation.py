@@ -24,7 +24,8 @@ _DECLARATION = "?xml"
 
 _NAME = r"[A-Za-z_:][\w.:-]*+"
 _ATTRIBUTE = rf"\s++({_NAME})\s*+=\s*+({QUOTED})"
-_ONE_TAG = rf"\A\s*+<(?:({_NAME})(?:{_ATTRIBUTE})*+\s*+(?:/>|>(?:\s*+</\1\s*+>)?+)|/{_NAME}\s*+>|\?xml\s[^<>]*\?>)\s*+\z"
+_ELEMENT = rf"<({_NAME})(?:{_ATTRIBUTE})*+\s*+(?:/>|>(?:\s*+</\1\s*+>)?+)"
+_ONE_TAG = rf"\A\s*+(?:{_ELEMENT}|</{_NAME}\s*+>|<\?xml\s[^<>]*\?>)\s*+\z"
 _BAD_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F]|&(?!(?:amp|lt|gt|quot|apos|#\d+|#x\p{XDigit}+);)"
 
 
@@ -39,6 +40,13 @@ def schema_breaches(lines: DataFrame, schema: DocumentSchema) -> DataFrame:
     return within_lines.union(_misplaced_tags(tags, schema)).union(_unfinished_documents(tags, schema))
 
 
+def breach_summary(breaches: DataFrame) -> DataFrame:
+    """Breaches grouped by cause, since one fault of the writing system usually repeats on many lines."""
+    return breaches.groupBy("doc_name", "rule", "item").agg(
+        F.count("*").alias("breaches"), F.min("line_id").alias("first_line_id")
+    )
+
+
 def schema_verdicts(lines: DataFrame, breaches: DataFrame) -> DataFrame:
     """Per document: its lines, its breaches, the first of them, and whether it is ``valid``."""
     found = breaches.groupBy("doc_name").agg(
@@ -76,15 +84,12 @@ def _examine_lines(lines: DataFrame, schema: DocumentSchema) -> DataFrame:
         F.when(~known & (first == element), _fault("unknown_element", element)),
         F.when(closes & ~first.isin(*childless), _fault("missing_children", element)),
     )
-    tagged = (
-        lines.withColumn("first", F.when(readable, F.regexp_extract(text, rf"<([/?]?{_NAME})", 1)))
-        .withColumns(
-            {
-                "element": F.ltrim(first, F.lit("/")),
-                "names": F.when(starts, F.regexp_extract_all(text, F.lit(_ATTRIBUTE), 1)),
-                "values": F.when(starts, F.regexp_extract_all(text, F.lit(_ATTRIBUTE), 2)),
-            }
-        )
+    tagged = lines.withColumn("first", F.when(readable, F.regexp_extract(text, rf"<([/?]?{_NAME})", 1))).withColumns(
+        {
+            "element": F.ltrim(first, F.lit("/")),
+            "names": F.when(starts, F.regexp_extract_all(text, F.lit(_ATTRIBUTE), 1)),
+            "values": F.when(starts, F.regexp_extract_all(text, F.lit(_ATTRIBUTE), 2)),
+        }
     )
     return tagged.select(
         "doc_name",

@@ -1,4 +1,4 @@
-"""Content of the source that the fixed layout does not carry over."""
+"""What the source should bring but does not, and what it brings that the fixed layout does not carry over."""
 
 from __future__ import annotations
 
@@ -43,6 +43,17 @@ def layout_drift(blocks: DataFrame) -> DataFrame:
     return report
 
 
+def block_counts(headers: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per source file: the clients that its header declares, beside the blocks that it has and that parse."""
+    found = mark_well_formed(blocks).groupBy("file_id").agg(
+        F.count("*").alias("blocks"), F.count_if(~F.col("well_formed")).alias("malformed")
+    )
+    declared = F.regexp_substr(F.trim("totalcli"), F.lit(r"\A[0-9]{1,18}\z")).cast("bigint")
+    files = headers.select("file_id", "file_name", "dt_data", declared.alias("declared_clients"))
+    complete = F.col("declared_clients").eqNullSafe(F.col("blocks")) & (F.col("malformed") == 0)
+    return files.join(found, "file_id", "left").fillna(0, ["blocks", "malformed"]).withColumn("complete", complete)
+
+
 def stages_and_losses(blocks: DataFrame) -> DataFrame:
     """Every stage allocation and loss element of every operation, numbered from 0 within its kind."""
     accounting = replace(ACCOUNTING, attributes=(), children=(STAGE, LOSS), repeats=True)

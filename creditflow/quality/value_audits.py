@@ -90,7 +90,8 @@ def read_back_operations(flat: DataFrame) -> DataFrame:
     """Write each operation as XML, parse that text, and count the attributes that came back and that changed."""
     columns = [name for element in OPERATION.walk() for name in written_columns(element).values()]
     written = with_operation_xml(flat).select("op_id", "op_xml", F.array(*columns).alias("written"))
-    parsed = parse_xml(written, "op_xml", OPERATION, "op").withColumn("read", F.array(*_read_values(OPERATION, F.col("op"))))
+    read_values = F.array(*_read_values(OPERATION, F.col("op")))
+    parsed = parse_xml(written, "op_xml", OPERATION, "op").withColumn("read", read_values)
     readable = F.col("op").isNotNull()
     changes = F.zip_with("read", "written", lambda read, written: F.when(read != written, True))
     return parsed.select(

@@ -70,7 +70,7 @@ def load_schema(xsd: str | bytes | None = None) -> DocumentSchema:
         root=declared[0].get("name"),
         elements=frozenset(bodies),
         attributes=tuple(
-            AttributeRule(tag, node.get("name"), node.get("use") == "required", r"(?s)\A" + _pattern(schema, node, "type"))
+            AttributeRule(tag, node.get("name"), node.get("use") == "required", _pattern(schema, node, "type"))
             for tag, body in bodies.items()
             for node in body.findall(f"{_XS}attribute")
         ),
@@ -95,7 +95,7 @@ def _pattern(schema: Element, node: Element, named_by: str) -> str:
     """One lookahead per restriction on the way down to the built-in type, so that all of them must hold."""
     prefix, _, name = node.get(named_by, "").rpartition(":")
     if prefix and name in _BUILT_IN_TYPES:
-        return rf"(?={_BUILT_IN_TYPES[name]}\z)"
+        return rf"(?s)\A(?={_BUILT_IN_TYPES[name]}\z)"
     restriction = _type_of(schema, node, "simpleType", named_by).find(f"{_XS}restriction")
     pattern = _pattern(schema, restriction, "base")
     for facet, form in _FACETS.items():

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditflow.operators.matching import attach_agreements
+from creditflow.operators.rules import rewrite_renegotiated, transfer_continuing
 from creditflow.quality import operation_audits, value_audits
-from creditflow.queries.inputs import Inputs
+from creditflow.queries.inputs import SETTINGS, Inputs
 
 
 def amount_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,14 @@ def duplicate_operation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return operation_audits.repeated_contracts(Inputs(spark, data_dir).operations())
 
 
+def operation_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that would be delivered for different operations, as when one agreement covers a card's several debts."""
+    inputs = Inputs(spark, data_dir)
+    matched = attach_agreements(inputs.reported_operations(), inputs.agreements())
+    renamed = rewrite_renegotiated(matched.withColumn("source_ipoc", F.col("ipoc")), SETTINGS.renegotiation)
+    return operation_audits.colliding_ids(transfer_continuing(renamed, SETTINGS.institution))
+
+
 def client_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client ids that would be delivered as several blocks because their attributes disagree."""
     return operation_audits.conflicting_clients(Inputs(spark, data_dir).read("credit_ops"))

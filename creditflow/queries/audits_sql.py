@@ -49,6 +49,14 @@ DUPLICATE_OPERATION_REPORT = statement(f"""
     WINDOW same AS (PARTITION BY dt_data, contrt, modalidade) QUALIFY copies > 1
 """)
 
+OPERATION_ID_COLLISIONS = statement(f"""
+    SELECT o.dt_data, route, if(route = 'RUNON', '09516419' || o.ipoc[9:], o.ipoc) AS ipoc,
+        count(DISTINCT [source.ipoc]) AS source_ids, count(*) AS operations,
+        count(*) FILTER (renegotiated) AS renegotiated
+    FROM kept_ops o JOIN credit_ops source USING (op_id)
+    WHERE {filled("o.ipoc")} GROUP BY 1, 2, 3 HAVING source_ids > 1
+""")
+
 _ATTRIBUTES = CLIENT.lower().split()[1:]
 _DIFFERING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in _ATTRIBUTES)
 CLIENT_ATTRIBUTE_CONFLICTS = f"""

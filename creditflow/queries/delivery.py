@@ -16,7 +16,7 @@ from creditflow.operators.matching import assign_route, attach_agreements, drop_
 from creditflow.operators.totals import modality_sums
 from creditflow.plans.datasets import summarize_datasets, write_dataset, write_datasets
 from creditflow.plans.delivery import DeliveryJob
-from creditflow.plans.normalization import judge_operations, normalized_rows, store_normalized
+from creditflow.plans.normalization import judge_operations, normalized_rows
 from creditflow.queries.inputs import SETTINGS, Inputs
 from creditflow.session import run_together
 from creditflow.sinks.delivery_folder import DeliveryFolder
@@ -119,8 +119,5 @@ def _monthly_job(inputs: Inputs, output: str) -> DeliveryJob:
 
 
 def _deliver_route(inputs: Inputs, route: str) -> DataFrame:
-    spark, output = inputs.spark, scratch_folder(inputs.spark, "output")
-    register = store_normalized(inputs.source(), inputs.stored_lookups(), SETTINGS, f"{output}/normalized")
-    folder = DeliveryFolder(f"{output}/delivery")
-    folder.write(documents.document_lines(register.operations, register.headers, SETTINGS.institution, [route]))
-    return read_operations(spark, folder, register.dates(), [route]).drop("route")
+    folder, dates = inputs.deliver_documents([route])
+    return read_operations(inputs.spark, folder, dates, [route]).drop("route")

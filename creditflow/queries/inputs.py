@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.operators.documents import document_lines
 from creditflow.operators.flatten import flatten_operations
 from creditflow.operators.lookups import Lookups, blocked_pairs, derive_lookups, runoff_accounts
 from creditflow.operators.matching import assign_route, drop_blocked
 from creditflow.operators.monthly import distinct_values
 from creditflow.operators.renegotiations import active_agreements
 from creditflow.plans.lookup_tables import build_lookup_tables
+from creditflow.plans.normalization import store_normalized
 from creditflow.plans.restore import restore_source_files
 from creditflow.settings import RenegotiationPolicy, Settings
+from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sources.accounts import decode_accounts
 from creditflow.sources.archive import Archive
 from creditflow.sources.lookup_files import LookupFiles
@@ -39,7 +43,7 @@ class Inputs(Archive):
 
     def operations(self, *, on_all_cores: bool = False) -> DataFrame:
         """The staged operations, flat. Their source files are gone, so ``file_name`` is null."""
-        staged = self.read_on_all_cores("credit_ops") if on_all_cores else self.read("credit_ops")
+        staged = self.read_on_all_cores("credit_ops", split_mb=2) if on_all_cores else self.read("credit_ops")
         lineage = {"source_id": F.col("op_id"), "file_name": F.lit(None).cast("string")}
         return flatten_operations(staged.withColumns(lineage))
 
@@ -71,8 +75,20 @@ class Inputs(Archive):
     def stored_lookups(self) -> Lookups:
         return build_lookup_tables(self.spark, self.lookup_files(), scratch_folder(self.spark, "lookups"), SETTINGS)
 
+    def blocks(self) -> DataFrame:
+        """The raw client blocks. Parsing costs far more than a shuffle, so they are spread unless plentiful."""
+        return self.read_on_all_cores("register_blocks", split_mb=128)
+
     def source(self) -> ParsedSource:
-        return parse_tables(self.read("register_files"), self.read_on_all_cores("register_blocks"))
+        return parse_tables(self.read("register_files"), self.blocks())
+
+    def deliver_documents(self, routes: Sequence[str]) -> tuple[DeliveryFolder, list[str]]:
+        """Deliver the source's documents of some routes to a scratch folder; returns it and its dates."""
+        output = scratch_folder(self.spark, "output")
+        register = store_normalized(self.source(), self.stored_lookups(), SETTINGS, f"{output}/normalized")
+        folder = DeliveryFolder(f"{output}/delivery")
+        folder.write(document_lines(register.operations, register.headers, SETTINGS.institution, routes))
+        return folder, register.dates()
 
     def source_files(self) -> str:
         """Restore the source XML files to a scratch folder and return its path."""

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditflow.operators.lookups import lookup_entries
-from creditflow.plans.lookup_tables import report_dump
+from creditflow.plans.lookup_tables import build_lookup_tables, report_dump
+from creditflow.plans.restore import restore_lookup_files
 from creditflow.quality import lookup_audits
 from creditflow.queries.inputs import SETTINGS, Inputs
 from creditflow.sources.accounts import extract_statistics
-from creditflow.sources.lookup_files import key_value_entries
+from creditflow.sources.lookup_files import KEY_VALUE_LOOKUPS, LookupFiles, key_value_entries
+from creditflow.storage import scratch_folder
 
 
 def lookup_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +20,16 @@ def lookup_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_entries(Inputs(spark, data_dir).stored_lookups())
 
 
+def sent_lookups_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same job on real files: the extract as fixed-width text, and the CSV and JSON files of other teams."""
+    inputs, landing = Inputs(spark, data_dir), scratch_folder(spark, "landing")
+    extract = inputs.read("account_lines").withColumn("lookup_name", F.lit("accounts"))
+    sent = inputs.read("lookup_lines").where(F.col("lookup_name").isin(*KEY_VALUE_LOOKUPS))
+    restore_lookup_files(sent.unionByName(extract), landing)
+    files = LookupFiles.in_folder(spark, landing)
+    return lookup_entries(build_lookup_tables(spark, files, scratch_folder(spark, "lookups"), SETTINGS))
+
+
 def lookup_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct entries of lookup files that arrive as CSV or JSON lines under varying column names."""
     return key_value_entries(Inputs(spark, data_dir).read("lookup_lines"))

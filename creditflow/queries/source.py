@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.plans.normalization import quarantine
-from creditflow.quality.drift import layout_drift, stages_and_losses
+from creditflow.quality.source_audits import block_counts, layout_drift, stages_and_losses
 from creditflow.queries.inputs import Inputs
 from creditflow.sources.register import flatten_blocks, parse_headers, scan_clients
 from creditflow.storage import scratch_folder
@@ -18,7 +18,7 @@ def xml_client_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_operation_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per operation of each raw block, with its place in it; a client without any keeps one row."""
-    flat = flatten_blocks(Inputs(spark, data_dir).read_on_all_cores("register_blocks"))
+    flat = flatten_blocks(Inputs(spark, data_dir).blocks())
     renamed = {"cont_estinstfin": "estinstfin", "stage_motivo": "motivo", "stage_dtalocacao": "dtalocacao"}
     return flat.select(
         *("block_id", "op_pos", "cd", "tp", "ipoc", "contrt", "modalidade", "vlrcontr", "vlrcontbr", "v110", "v330"),
@@ -36,6 +36,12 @@ def xml_header_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_headers(Inputs(spark, data_dir).read("register_files"))
 
 
+def source_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source file holds as many usable client blocks as its header declares."""
+    inputs = Inputs(spark, data_dir)
+    return block_counts(parse_headers(inputs.read("register_files")), inputs.blocks())
+
+
 def layout_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elements and attributes of the source that the fixed layout would drop without notice."""
     return layout_drift(Inputs(spark, data_dir).read("register_blocks"))
@@ -43,4 +49,4 @@ def layout_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_and_loss_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stage allocations and losses, of which flat operations keep only the first allocation."""
-    return stages_and_losses(Inputs(spark, data_dir).read_on_all_cores("register_blocks"))
+    return stages_and_losses(Inputs(spark, data_dir).blocks())

@@ -19,3 +19,13 @@ XML_CLIENT_SCAN_FROM_PARSED = f"""
 """
 
 XML_HEADER_SCAN_FROM_PARSED = "SELECT * FROM parsed_headers"
+
+SOURCE_COUNT_CHECK_FROM_PARSED = """
+    SELECT file_id, file_name, dt_data,
+        try_cast(regexp_extract(totalcli, '^ *([0-9]{1,18}) *$', 1) AS BIGINT) AS declared_clients,
+        count(block_id) AS blocks, count(block_id) - count(parses) AS malformed,
+        declared_clients IS NOT DISTINCT FROM blocks AND malformed = 0 AS complete
+    FROM parsed_headers LEFT JOIN register_blocks USING (file_id)
+        LEFT JOIN (SELECT DISTINCT block_id, true AS parses FROM parsed_operations) USING (block_id)
+    GROUP BY 1, 2, 3, 4
+"""

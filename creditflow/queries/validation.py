@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditflow.layout import ROUTES
 from creditflow.plans.validation import examples, find_violations, validate_documents, validate_schema
 from creditflow.quality import document_checks as checks
 from creditflow.quality import legacy
 from creditflow.quality.lines import lines_of_kind, with_kind
+from creditflow.quality.schema_validation import breach_summary, schema_breaches
 from creditflow.quality.xsd import load_schema
 from creditflow.queries.inputs import SETTINGS, Inputs
 from creditflow.sinks.tables import write_table
+from creditflow.sources.deliveries import read_delivered_lines
 from creditflow.storage import scratch_folder
 
 
@@ -23,6 +26,14 @@ def delivery_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_documents(read("delivered_lines"), read("account_lines"), folder, SETTINGS.accounts)
 
 
+def delivery_self_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver this month's documents, then check the files themselves against all pre-submission rules."""
+    inputs, output = Inputs(spark, data_dir), scratch_folder(spark, "output")
+    folder, dates = inputs.deliver_documents(ROUTES)
+    lines = read_delivered_lines(spark, folder, dates)
+    return validate_documents(lines, inputs.read("account_lines"), output, SETTINGS.accounts)
+
+
 def violation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five offending lines per document and rule, with their line numbers."""
     read = Inputs(spark, data_dir).read
@@ -35,6 +46,11 @@ def output_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_schema(_lines(spark, data_dir), load_schema(), scratch_folder(spark, "schema"))
 
 
+def schema_breach_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct way in which a document breaks the XML schema, how often, and where first."""
+    return breach_summary(schema_breaches(_lines(spark, data_dir), load_schema()))
+
+
 def check_id_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations whose id does not start with the institution id of their document's header."""
     return checks.foreign_id_prefixes(_facts(spark, data_dir, checks.ID_PREFIX_KINDS))

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing makes a megabyte a worthwhile task, so small inputs are split more finely than by default.
+    "spark.sql.files.openCostInBytes": "1m",
     # One run generates several hundred classes. Evicting them, or loading them per session, means compiling again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -78,5 +78,6 @@ def _with_fields(lines: DataFrame, policy: AccountPolicy) -> DataFrame:
             "runoff": _field("runoff").isin(*RUNOFF_FLAGS),
         }
     )
-    by_status = F.arrays_overlap(F.array("status_1", "status_2"), F.lit(list(policy.blocking_statuses)))
+    blocking = [form for status in policy.blocking_statuses for form in (status.upper(), status.lower())]
+    by_status = _field("status_1").isin(blocking) | _field("status_2").isin(blocking)
     return decoded.withColumn("blocked", by_status | (F.col("days_late") > policy.tolerated_days_late))

@@ -42,9 +42,6 @@ SCHEMAS = {
     "delivered_lines": _schema(_id("line_id"), "doc_name", "producer", "route", "dt_data", "line_text"),
 }
 
-# By default Spark cuts no file into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Archive:
@@ -59,8 +56,8 @@ class Archive:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def read_on_all_cores(self, table: str) -> DataFrame:
-        """Read for costly per-row work: a table too small to give every core a split is dealt out to them."""
+    def read_on_all_cores(self, table: str, split_mb: int) -> DataFrame:
+        """Read for costly per-row work: a table with less than ``split_mb`` per core is dealt out to all cores."""
         cores = self.spark.sparkContext.defaultParallelism
-        small = Store(self.spark, self.folder).size(self.path(table)) < cores * _SMALLEST_SPLIT_BYTES
+        small = Store(self.spark, self.folder).size(self.path(table)) < cores * split_mb * 2**20
         return self.read(table).repartition(cores) if small else self.read(table)

@@ -17,6 +17,13 @@ from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sources.text import number_records
 
 
+def read_delivered_lines(spark: SparkSession, folder: DeliveryFolder, dates: Collection[str]) -> DataFrame:
+    """The numbered lines of the delivered documents, whole or in parts, each named by its route and date."""
+    lines = number_records(folder.read(spark, dates, ROUTES), ["dt_data", "content"])
+    name = F.concat_ws(" ", "content", "dt_data")
+    return lines.select("line_id", name.alias("doc_name"), F.col("content").alias("route"), "dt_data", "line_text")
+
+
 def read_operations(
     spark: SparkSession, folder: DeliveryFolder, dates: Collection[str], routes: Collection[str] = ROUTES
 ) -> DataFrame:

@@ -118,7 +118,8 @@ def parse_files(spark: SparkSession, source: Paths) -> ParsedSource:
     pieces = read_blocks(spark, source).withColumnRenamed("file_path", "file_id")
     pieces = pieces.withColumn("source_id", F.monotonically_increasing_id())
     clients = parse_blocks(pieces).withColumn("block_text", F.when(F.col("client").isNull(), F.col("block_text")))
-    parsed = materialize(flatten_operations(explode_operations(clients)).selectExpr(*pieces.columns, *FLAT_ROW), "parsed")
+    flat = flatten_operations(explode_operations(clients))
+    parsed = materialize(flat.selectExpr(*pieces.columns, *FLAT_ROW), "parsed")
 
     unparsed = parsed.where(F.col("block_text").isNotNull())
     prologs = unparsed.groupBy("file_id", "file_name").agg(

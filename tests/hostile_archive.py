@@ -33,7 +33,7 @@ POOLS = {
     "tpctrl": [None, None, None, "", "1", "01", "104"],
     "congecon": [None] * 12 + ["", "A", "G ", "G"],
     "portecli": [None, None, "", "1"],
-    "ipoc": [None, "", " ", "short", " 99100273A", *(f"99100273{letter}" for letter in "AAAAaBCDEFGHIJKLMNOPQRSTUVWXYZ")],
+    "ipoc": [None, "", " ", "short", " 99100273A", *(f"99100273{end}" for end in "AAAAaBCDEFGHIJKLMNOPQRSTUVWXYZ")],
     "contrt": CONTRACTS,
     "modalidade": MODALITIES,
     "detcli": [None, "", " 1234567890"],
@@ -190,7 +190,7 @@ def _account_lines(random: Random) -> list[dict]:
 
 def _lookup_lines(random: Random) -> list[dict]:
     fields = ["", '""', "007", " 1 ", '"a,b"', '"say ""hi"""', "back\\slash", "#1", "null"]
-    names = ["CONTA", "conta", "Conta", "num_cta_catao", "FLAG", "flag", "mod", "Cd", "cd", "cpf", "cd_tratado", "Contrt"]
+    names = "CONTA conta Conta num_cta_catao FLAG flag mod Cd cd cpf cd_tratado Contrt".split()
     lines = []
     for lookup in ("runoff", "blocked", "substitution", "exclusion", "other"):
         for file in ("one.csv", "two.txt"):

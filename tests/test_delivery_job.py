@@ -5,20 +5,27 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
+from xml.etree import ElementTree
 
 import pytest
 
 from creditflow.cli import main
+from creditflow.layout import ROUTES
 from creditflow.plans.delivery import DeliveryJob
 from creditflow.quality.schema_validation import SchemaBreachError
+from creditflow.queries.inputs import Inputs
+from creditflow.queries.validation import delivery_self_check
+from creditflow.queries.validation_sql import DELIVERY_VALIDATION_RUN
 from creditflow.settings import RenegotiationPolicy, Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sources.deliveries import read_operations
 from creditflow.sources.lookup_files import LookupFiles
 from creditflow.storage import shared_folder
-from tests.support import AS_IF_LARGE, assert_same_rows, extract_line
+from tests.plain_xml import database
+from tests.support import AS_IF_LARGE, assert_same_rows, extract_line, table_rows, write_archive
 
 DATE = "20260531"
 SOURCE = """<?xml version="1.0" encoding="UTF-8"?>
@@ -101,6 +108,7 @@ def test_parts_in_order_are_the_document(spark, set_conf, job):
         read_operations(spark, job.folder, [DATE]).select("route", "seq"), [("RUNON", 1), ("RUNON", 2), ("RUNOFF", 1)]
     )
     assert names(job.output) == {"delivery", "quarantine"}
+    assert main(["validate", "--parts", job.folder.path, "--output", f"{job.output}/checked"]) == 0
 
 
 def test_resuming_needs_no_source_but_only_trusts_a_complete_table(spark, job, tmp_path):
@@ -120,6 +128,21 @@ def test_a_source_without_xml_files_stops_the_run_before_it_replaces_anything(sp
     assert not Path(job.output, "normalized").exists()
 
 
+def test_the_self_check_agrees_with_sql_over_the_delivered_files(spark, set_conf, data_dir, tmp_path):
+    set_conf({"spark.sql.files.maxPartitionBytes": 50_000})
+    folder, _ = Inputs(spark, data_dir).deliver_documents(ROUTES)
+    lines = []
+    for route, date_folder in product(ROUTES, Path(urlparse(folder.path).path).iterdir()):
+        (file,) = date_folder.glob(f"register_{route.lower()}_*")
+        document = {"doc_name": f"{route} {unquote(date_folder.name.removeprefix('dt_data='))}", "route": route}
+        ElementTree.parse(file)
+        for text in file.read_bytes().decode().removesuffix("\n").split("\n"):
+            lines.append({"line_id": len(lines), **document, "line_text": text})
+    extract = table_rows(data_dir, "account_lines")
+    archive = write_archive(tmp_path, {"delivered_lines": lines, "account_lines": extract})
+    assert_same_rows(delivery_self_check(spark, data_dir), database(archive).sql(DELIVERY_VALIDATION_RUN).fetchall())
+
+
 def test_file_names_must_be_distinct_and_plain():
     for overrides in ({"RUNON": "same.xml", "RUNOFF": "same.xml"}, {"RUNON": "../up.xml"}, {"OTHER": "x"}):
         with pytest.raises(ValueError, match="file names"):

@@ -115,9 +115,8 @@ def test_expected_provisions_beat_the_median_share(spark, any_dir, large_dir):
     rows = estimates.provision_review_model(spark, any_dir).collect()
     usable = f"""(SELECT op_id, dt_data, {amount("vlrcontbr")} AS gross, {amount("provconsttd")} AS provision
         FROM flat_texts WHERE gross > 0 AND provision > 0)"""
-    assert_same_rows(
-        [row[:3] for row in rows], exact(any_dir, f"SELECT op_id, gross, provision FROM {usable} WHERE dt_data = {LATEST}")
-    )
+    latest = exact(any_dir, f"SELECT op_id, gross, provision FROM {usable} WHERE dt_data = {LATEST}")
+    assert_same_rows([row[:3] for row in rows], latest)
     assert all(0 <= row.expected <= float(row.gross) for row in rows)
     if any_dir == large_dir:
         [(median,)] = exact(any_dir, f"SELECT median(provision / gross) FROM {usable} WHERE dt_data < {LATEST}")

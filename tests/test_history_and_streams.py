@@ -79,4 +79,5 @@ def test_ingest_keeps_malformed_blocks_aside(spark, tmp_path):
     blocks = Replay(frame(spark, "register_blocks", rows), "block_id")
     staged = run_replay(ingest_blocks(blocks.stream, frame(spark, "register_files", []), str(tmp_path)), blocks)
     assert tuples(staged, "block_id", "op_pos", "dt_data") == [(0, 0, "UNKNOWN")]
-    assert tuples(spark.read.parquet(f"{tmp_path}/staging").where("malformed = 'true'"), "block_text") == [("<Cli><Op",)]
+    aside = spark.read.parquet(f"{tmp_path}/staging").where("malformed = 'true'")
+    assert tuples(aside, "block_text") == [("<Cli><Op",)]

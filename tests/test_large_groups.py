@@ -106,8 +106,9 @@ def test_blocks_are_parsed_once_and_in_the_jvm(spark, sample_dir):
 
 def test_flattening_costs_only_the_columns_that_are_used(spark, set_conf, sample_dir):
     set_conf({"spark.sql.maxMetadataStringLength": 1000})
-    read = "op_id:bigint,caracespecial:string,venc:struct<v330:string>,inf:array<struct<cd:string,tp:string,valor:string>>"
-    assert f"ReadSchema: struct<{read}>" in final_plan(rules.special_feature_rule(spark, sample_dir))
+    nested = "venc:struct<v330:string>,inf:array<struct<cd:string,tp:string,valor:string>>"
+    plan = final_plan(rules.special_feature_rule(spark, sample_dir))
+    assert f"ReadSchema: struct<op_id:bigint,caracespecial:string,{nested}>" in plan
 
 
 def test_a_single_check_extracts_only_its_own_facts(spark, sample_dir):

@@ -3,7 +3,6 @@ from __future__ import annotations
 import csv
 import json
 from collections import defaultdict
-from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,15 +10,15 @@ import pytest
 
 from creditflow.operators.lookups import lookup_entries
 from creditflow.plans.lookup_tables import build_lookup_tables
-from creditflow.queries.lookups import lookup_file_read
-from creditflow.settings import RenegotiationPolicy, Settings
+from creditflow.queries.inputs import LOOKUP_SOURCES, SETTINGS
+from creditflow.queries.lookups import lookup_file_read, sent_lookups_build
+from creditflow.queries.lookups_sql import LOOKUP_TABLES_BUILD
 from creditflow.sources.lookup_files import COLUMN_NAMES, KEY_VALUE_LOOKUPS, LookupFiles
-from tests.support import AS_IF_LARGE, assert_same_rows, extract_line, table_rows
+from tests.plain_xml import database
+from tests.support import AS_IF_LARGE, assert_same_rows, extract_line, table_rows, write_archive
 
-SETTINGS = Settings(renegotiation=RenegotiationPolicy(as_of=date(2026, 6, 15)))
 
-
-def test_archived_lookup_lines_match_the_standard_parsers(spark, data_dir):
+def entries_by_standard_parsers(data_dir):
     def json_object(text):
         try:
             return json.loads(text, parse_int=str, parse_float=str)
@@ -30,7 +29,7 @@ def test_archived_lookup_lines_match_the_standard_parsers(spark, data_dir):
     for line in sorted(table_rows(data_dir, "lookup_lines"), key=lambda line: line["line_id"]):
         if line["line_text"].strip(" ") and line["lookup_name"] in KEY_VALUE_LOOKUPS:
             files[line["lookup_name"], line["file_name"]].append(line["line_text"])
-    expected = set()
+    entries = set()
     for (lookup, file_name), texts in files.items():
         if file_name.lower().endswith((".json", ".jsonl")):
             records = map(json_object, texts)
@@ -38,8 +37,20 @@ def test_archived_lookup_lines_match_the_standard_parsers(spark, data_dir):
             records = ({name: value or None for name, value in row.items()} for row in csv.DictReader(texts))
         for record in records:
             candidates = ([record.get(name) for name in names] for names in COLUMN_NAMES[lookup].values())
-            expected.add((lookup, *(next((v for v in values if v is not None), None) for values in candidates)))
-    assert_same_rows(lookup_file_read(spark, data_dir), expected)
+            entries.add((lookup, *(next((v for v in values if v is not None), None) for values in candidates)))
+    return entries
+
+
+def test_archived_lookup_lines_match_the_standard_parsers(spark, data_dir):
+    assert_same_rows(lookup_file_read(spark, data_dir), entries_by_standard_parsers(data_dir))
+
+
+def test_restored_files_give_the_lookups_that_their_entries_would(spark, data_dir, tmp_path):
+    tables = defaultdict(list, account_lines=table_rows(data_dir, "account_lines"))
+    for lookup, *values in entries_by_standard_parsers(data_dir):
+        tables[LOOKUP_SOURCES[lookup]].append(dict(zip(COLUMN_NAMES[lookup], values)))
+    expected = database(write_archive(tmp_path, tables)).sql(LOOKUP_TABLES_BUILD).fetchall()
+    assert_same_rows(sent_lookups_build(spark, data_dir), expected)
 
 
 def test_lookups_are_built_from_text_csv_json_and_parquet_files(spark, tmp_path):

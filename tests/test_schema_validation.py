@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from creditflow.plans.validation import validate_documents
 from creditflow.quality.schema_validation import SchemaBreachError, require_valid, schema_breaches, schema_verdicts
 from creditflow.quality.xsd import load_schema
-from creditflow.queries.validation import check_child_order, check_document_structure, output_schema_validation
-from tests.support import assert_same_rows, frame, tuples
+from creditflow.queries.validation import (
+    check_child_order,
+    check_document_structure,
+    output_schema_validation,
+    schema_breach_summary,
+)
+from tests.support import assert_same_rows, frame, tuples, write_archive
 
 VALID = """<?xml version="1.0" encoding="UTF-8"?>
 <Doc3040 DtBase="2026-05" CNPJ="99100273" Remessa="1" Parte="1" TotalCli="1" NomeResp="A &amp; B" \
@@ -71,12 +76,13 @@ def test_verdicts_on_rearranged_documents_agree_with_a_validating_parser(spark):
             lines.insert(max(place + random.randint(-2, 2), 0), moved)
         documents.append("\n".join([declaration, *lines]))
     options = {"rowValidationXSDPath": str(files("creditflow.quality") / "register.xsd")}
-    whole = spark.createDataFrame([(str(name), text) for name, text in enumerate(documents)], "name string, text string")
+    whole = spark.createDataFrame([(str(name), text) for name, text in enumerate(documents)], ["name", "text"])
     expected = tuples(whole.select("name", F.from_xml("text", "_CNPJ string", options)["_CNPJ"].isNotNull()))
     assert 20 < sum(valid for _, valid in expected) < 180
 
     lines = document_lines(spark, documents)
-    assert_same_rows(schema_verdicts(lines, schema_breaches(lines, load_schema())).select("doc_name", "valid"), expected)
+    verdicts = schema_verdicts(lines, schema_breaches(lines, load_schema()))
+    assert_same_rows(verdicts.select("doc_name", "valid"), expected)
 
 
 def test_documents_known_to_be_faulty_fail_the_delivery(spark, sample_dir):
@@ -88,6 +94,13 @@ def test_documents_known_to_be_faulty_fail_the_delivery(spark, sample_dir):
         require_valid(verdicts)
 
 
+def test_the_breach_summary_counts_causes(spark, tmp_path):
+    faulty = VALID.replace('Mod="0204"', 'Mod="x"').split("\n")
+    lines = [{"doc_name": "a", "line_id": number, "line_text": line} for number, line in enumerate(faulty, start=1)]
+    summary = schema_breach_summary(spark, write_archive(tmp_path, {"delivered_lines": lines}))
+    assert tuples(summary) == [("a", "invalid_value", "Op/@Mod", 2, 4)]
+
+
 def test_a_schema_beyond_the_supported_subset_is_refused():
     with pytest.raises(ValueError, match="choice"):
         load_schema('<schema xmlns="http://www.w3.org/2001/XMLSchema"><choice/></schema>')

@@ -14,8 +14,7 @@ from tests.support import AS_IF_LARGE, assert_same_rows
 
 
 def numbered_lines(spark, count):
-    number = F.col("id")
-    return spark.range(count).repartition(5).select((number % 2).alias("file"), "id", F.concat(F.lit("é"), number).alias("line"))
+    return spark.range(count).repartition(5).selectExpr("id % 2 AS file", "id", "concat('é', id) AS line")
 
 
 def failing(rows, column):
@@ -46,7 +45,8 @@ def test_dates_stay_text_and_only_loaded_ones_are_replaced(spark, tmp_path):
         return spark.createDataFrame(values, "dt_data string, n int")
 
     write_table(rows(("00260131", 1), ("20260228", 2), ("", 3)), str(tmp_path))
-    assert_same_rows(replace_partitions(rows(("20260228", 4)), str(tmp_path)), [("00260131", 1), ("20260228", 4), ("", 3)])
+    reloaded = replace_partitions(rows(("20260228", 4)), str(tmp_path))
+    assert_same_rows(reloaded, [("00260131", 1), ("20260228", 4), ("", 3)])
     assert_same_rows(write_table(rows(("a/b", 5)), str(tmp_path)), [("a/b", 5)])
 
 

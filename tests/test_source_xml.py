@@ -111,7 +111,8 @@ def test_stages_and_losses_match_a_walk_over_every_tree(spark, data_dir):
             for place, stage in enumerate(operation.findall("ContInstFinRes4966/Estagio")):
                 expected.append((*key, "Estagio", place, contract, stage.get("Motivo"), stage.get("DtAlocacao"), None))
             for place, loss in enumerate(operation.findall("ContInstFinRes4966/Perda")):
-                expected.append((*key, "Perda", place, contract, loss.get("MotPerda"), None, cents(loss.get("VlrPerda"))))
+                lost = cents(loss.get("VlrPerda"))
+                expected.append((*key, "Perda", place, contract, loss.get("MotPerda"), None, lost))
     assert_same_rows(source.stage_and_loss_rows(spark, data_dir), expected)
 
 
@@ -126,5 +127,6 @@ def test_reading_operations_back_matches_another_parser(spark, data_dir):
             continue
         read = {columns[node.tag][name]: value for node in tree.iter() for name, value in node.items()}
         changed = sum(value != flat[op_id][column] for column, value in read.items())
-        expected.append((op_id, True, *map(read.get, ("ipoc", "contrt", "info_ident", "gar_ident")), len(read), changed))
+        shown = map(read.get, ("ipoc", "contrt", "info_ident", "gar_ident"))
+        expected.append((op_id, True, *shown, len(read), changed))
     assert_same_rows(audits.xml_roundtrip_check(spark, data_dir), expected)
