@@ -21,6 +21,11 @@ def number(text: Column, sql_type: str = "double") -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(sql_type)).when(text.rlike(_EXTREME_NUMBER), extreme)
 
 
+def plain_count(text: Column | str) -> Column:
+    """The number that 1 to 18 digits spell; null for any other text."""
+    return F.regexp_substr(text, F.lit(r"\A[0-9]{1,18}\z")).cast("bigint")
+
+
 def readable_amount(text: Column) -> Column:
     """The text to the cent, half away from zero, with commas read as points; null if unreadable."""
     return number(F.replace(text, F.lit(","), F.lit(".")), AMOUNT_TYPE)

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.amounts import amount, amounts_total
+from creditflow.functions.amounts import amounts_total, or_zero, readable_amount
 from creditflow.functions.text import account_key, contract_key
 from creditflow.layout import (
     ACCOUNTING,
@@ -40,8 +40,7 @@ def flatten_operations(staged: DataFrame) -> DataFrame:
     ``vlrcontbr`` becomes the gross value: the operation's own, else that of its accounting element. The
     nested columns stay; Spark reads and computes only what a later step selects.
     """
-    prepared = staged.withColumns(_older_layout_columns())
-    flat = prepared.withColumns(_flat_columns()).drop(*_older_layout_columns())
+    flat = staged.withColumn("_older", _older_layout_buckets()).withColumns(_flat_columns()).drop("_older")
     return flat.withColumn("balance", _balance())
 
 
@@ -56,9 +55,12 @@ def first_value(values: Column | str) -> Column:
 
 
 @cache
-def _older_layout_columns() -> dict[str, Column]:
-    """The older layout has no maturity element; it gives each bucket an information element of its code."""
-    return {"_info_codes": F.transform("inf.cd", lambda code: F.trim(code)), "_info_values": F.col("inf.valor")}
+def _older_layout_buckets() -> Column:
+    """The 31 bucket values as the older layout has them, in information elements; null if it is not in use."""
+    bucket_codes = F.lit([str(code) for code in BUCKET_CODES])
+    codes = F.transform("inf.cd", lambda code: F.trim(code))
+    values = F.transform(bucket_codes, lambda code: F.get("inf.valor", F.array_position(codes, code).cast("int") - 1))
+    return F.when(F.arrays_overlap(codes, bucket_codes), values)
 
 
 @cache
@@ -68,9 +70,8 @@ def _flat_columns() -> dict[str, Column]:
         "account": account_key("contrt"),
         "contract": contract_key("contrt"),
     }
-    for code, name in zip(BUCKET_CODES, BUCKET_COLUMNS):
-        place = F.array_position("_info_codes", str(code)).cast("int")
-        columns[name] = F.coalesce(f"venc.{name}", F.get("_info_values", place - 1))
+    for place, name in enumerate(BUCKET_COLUMNS):
+        columns[name] = F.coalesce(f"venc.{name}", F.get("_older", place))
     for element in (COLLATERAL, INFO):
         for name, field in zip(element.columns, element.fields):
             columns[name] = first_value(f"{element.field}.{field}")
@@ -88,9 +89,9 @@ def _balance() -> Column:
 
 @cache
 def _amount_array() -> Column:
-    return F.transform(F.array(*VALUE_COLUMNS), amount)
+    return F.transform(F.array(*VALUE_COLUMNS), lambda text: F.when(text.isNotNull(), readable_amount(text)))
 
 
 @cache
 def _amount_columns() -> dict[str, Column]:
-    return {name: F.get("_amounts", index) for index, name in enumerate(AMOUNT_COLUMNS)}
+    return {name: or_zero(F.get("_amounts", index)) for index, name in enumerate(AMOUNT_COLUMNS)}

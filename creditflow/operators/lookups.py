@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,15 +28,15 @@ class Lookups:
     large: bool = False
 
 
-def derive_lookups(read: Callable[[str], DataFrame], settings: Settings) -> Lookups:
-    """Clean all lookups. ``read`` gives the raw rows by name, as ``LookupFiles.read`` does."""
-    records = decode_accounts(read("accounts"), settings.accounts)
+def derive_lookups(raw: Mapping[str, DataFrame], settings: Settings) -> Lookups:
+    """Clean all lookups, given their raw rows by name as ``LookupFiles.read_all`` returns them."""
+    records = decode_accounts(raw["accounts"], settings.accounts)
     return Lookups(
-        runoff=runoff_accounts(records, read("runoff")),
-        blocked=blocked_pairs(records, read("blocked"), settings.accounts),
-        reneg=active_agreements(read("reneg"), settings.renegotiation),
-        substitution=id_replacements(read("substitution")),
-        exclusion=client_exclusions(read("exclusion")),
+        runoff=runoff_accounts(records, raw["runoff"]),
+        blocked=blocked_pairs(records, raw["blocked"], settings.accounts),
+        reneg=active_agreements(raw["reneg"], settings.renegotiation),
+        substitution=id_replacements(raw["substitution"]),
+        exclusion=client_exclusions(raw["exclusion"]),
     )
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from creditflow.operators.joins import join_lookup
 from creditflow.storage import cached, materialize
 
-SLICE_BITS = 15
+# No window sees more than 2 ** 13 rows or 2 ** 17 slices; the last sees one row per 2 ** 30 positions.
+SLICE_BITS = (13, 17)
 
 Running = tuple[Callable[[str], Column], Column]
 
@@ -27,34 +28,33 @@ def running(
     aggregates: Mapping[str, Running],
     *,
     include_own: bool = True,
+    slice_bits: Sequence[int] = SLICE_BITS,
 ) -> DataFrame:
     """Add running aggregates over each group in the order of ``position``, an integer unique in the group.
 
     ``aggregates`` maps a new column to ``(function, value)``, where the function is ``F.max``, ``F.min``
-    or ``F.sum``. A slice spans ``2 ** SLICE_BITS`` positions. Each is seeded with one extra row that holds
-    the aggregate of all slices before it, so that a window over the slice alone sees the whole past.
+    or ``F.sum``. A slice spans ``2 ** slice_bits[0]`` positions. Each is seeded with one extra row that
+    holds the aggregate of all slices before it, so that a window over the slice alone sees the whole past.
+    The seeds are themselves a running aggregate, over the slices, and are found in the same way.
     """
-    values = {name: value for name, (_, value) in aggregates.items()}
     functions = {name: function for name, (function, _) in aggregates.items()}
-    sliced = rows.withColumns({"_slice": F.shiftright(position, SLICE_BITS), **values})
+    valued = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
 
-    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (
-        sliced.groupBy(*group, "_slice")
-        .agg(*(function(name).alias(name) for name, function in functions.items()))
-        .withColumns({name: function(name).over(earlier_slices) for name, function in functions.items()})
-    )
-    so_far = (
-        Window.partitionBy(*group, "_slice")
-        .orderBy(F.asc_nulls_first(position))
-        .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
-    )
-    return (
-        sliced.unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: function(name).over(so_far) for name, function in functions.items()})
-        .where(F.col(position).isNotNull())
-        .drop("_slice")
-    )
+    def accumulate(frame: DataFrame, *partition: str) -> DataFrame:
+        in_order = Window.partitionBy(*partition).orderBy(F.asc_nulls_first(position))
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+        return frame.withColumns({name: function(name).over(so_far) for name, function in functions.items()})
+
+    if not slice_bits:
+        return accumulate(valued, *group)
+
+    slice_no = f"_{position}_slice"
+    sliced = valued.withColumn(slice_no, F.shiftright(position, slice_bits[0]))
+    totals = sliced.groupBy(*group, slice_no).agg(*(function(name).alias(name) for name, function in functions.items()))
+    of_totals = {name: (function, F.col(name)) for name, function in functions.items()}
+    seeds = running(totals, group, slice_no, of_totals, include_own=False, slice_bits=slice_bits[1:])
+    seeded = sliced.unionByName(seeds, allowMissingColumns=True)
+    return accumulate(seeded, *group, slice_no).where(F.col(position).isNotNull()).drop(slice_no)
 
 
 def number_rows(
@@ -66,10 +66,12 @@ def number_rows(
     names order columns that are not needed afterwards and so need not be stored.
     """
     # Choosing the ranges takes a pass of its own, which the cache keeps from computing the rows twice.
-    with cached(rows):
-        ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    with cached(rows.withColumn("_hash", F.xxhash64(*group))) as hashed:
+        # Leading with the hash settles most comparisons without looking at the group's columns.
+        key = ["_hash", *group]
+        ordered = hashed.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
         sliced = ordered.withColumn("_slice", F.spark_partition_id()).drop(*discard)
-        return number_slices(sliced, group, "_slice")
+        return number_slices(sliced, key, "_slice").drop("_hash")
 
 
 def number_slices(rows: DataFrame, group: Sequence[str], slice_column: str) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.amounts import total
+from creditflow.functions.amounts import TOTAL_TYPE, or_zero
 from creditflow.layout import ALL_ROUTES, AMOUNT_COLUMNS, ROUTES, VALUE_COLUMNS
 
 POPULATIONS = (ALL_ROUTES, *ROUTES)
@@ -17,22 +15,18 @@ def modality_sums(operations: DataFrame) -> DataFrame:
     """The 33 sums per ``dt_data``, ``dataset`` and ``modalidade`` of routed operations with amounts.
 
     Most amounts of an operation are zero, so only the others are summed, one per row; the first always
-    takes part, to keep groups that are all zero. The overall population is made from the routes' sums,
+    takes part, to keep groups that are all zero. Each counts for its route and for the overall population,
     which keeps it to one pass over the operations.
     """
     amounts = operations.select(
         "dt_data", "route", "modalidade", F.posexplode(F.array(*AMOUNT_COLUMNS)).alias("place", "amount")
     )
-    per_route = (
+    sums = (
         amounts.where((F.col("place") == 0) | (F.col("amount") != 0))
-        .groupBy("dt_data", "route", "modalidade", "place")
-        .agg(F.sum("amount").alias("amount"))
+        .withColumn("dataset", F.explode(F.array(F.lit(ALL_ROUTES), "route")))
+        .groupBy("dt_data", "dataset", "modalidade")
+        .pivot("place", list(range(len(VALUE_COLUMNS))))
+        .agg(F.sum("amount"))
     )
-    per_population = per_route.withColumn("dataset", F.explode(F.array(F.lit(ALL_ROUTES), "route")))
-    return per_population.groupBy("dt_data", "dataset", "modalidade").agg(*_sum_columns())
-
-
-@cache
-def _sum_columns() -> list[Column]:
-    place, amount = F.col("place"), F.col("amount")
-    return [total(F.when(place == index, amount)).alias(name) for index, name in enumerate(VALUE_COLUMNS)]
+    named = (or_zero(F.col(str(place)), TOTAL_TYPE).alias(name) for place, name in enumerate(VALUE_COLUMNS))
+    return sums.select("dt_data", "dataset", "modalidade", *named)

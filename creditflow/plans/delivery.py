@@ -93,16 +93,17 @@ class DeliveryJob:
         if not self.allow_empty and read_blocks(spark, self.source).isEmpty():
             raise FileNotFoundError(f"there is no XML file in {self.source}")
         work = self._place(spark, self.keep_work)
-        source, lookups = run_together(
-            spark,
-            lambda: parse_files(spark, self.source),
-            lambda: build_lookup_tables(spark, self.lookups, f"{work}/lookups", self.settings),
-        )
-        register, _ = run_together(
-            spark,
-            lambda: store_normalized(source, lookups, self.settings, f"{work}/normalized"),
-            lambda: quarantine(source.rejected, f"{self.output}/quarantine"),
-        )
+        with scratch_scope(spark):
+            source, lookups = run_together(
+                spark,
+                lambda: parse_files(spark, self.source),
+                lambda: build_lookup_tables(spark, self.lookups, f"{work}/lookups", self.settings),
+            )
+            register, _ = run_together(
+                spark,
+                lambda: store_normalized(source, lookups, self.settings, f"{work}/normalized"),
+                lambda: quarantine(source.rejected, f"{self.output}/quarantine"),
+            )
         return register
 
     def deliver_documents(self, register: NormalizedRegister, routes: Sequence[str] = ROUTES) -> None:

@@ -21,12 +21,12 @@ log = logging.getLogger(__name__)
 
 def build_lookup_tables(spark: SparkSession, files: LookupFiles, folder: str, settings: Settings) -> Lookups:
     """Clean and store the lookups. Their stored size then decides how operations are matched with them."""
-    dump = files.read(spark, "reneg")
-    derived = derive_lookups(lambda name: dump if name == "reneg" else files.read(spark, name), settings)
+    raw = files.read_all(spark)
+    derived = derive_lookups(raw, settings)
     paths = {name: f"{folder}/{name}" for name in LOOKUP_TABLES}
     _, *stored = run_together(
         spark,
-        partial(report_dump, dump, settings.renegotiation),
+        partial(report_dump, raw["reneg"], settings.renegotiation),
         *(partial(write_table, getattr(derived, name), path, partitions=()) for name, path in paths.items()),
     )
     largest = max(map(Store(spark, folder).size, paths.values()))

@@ -11,10 +11,11 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditflow.functions.text import is_true
 from creditflow.operators.joins import join_lookup
 from creditflow.operators.ordering import first_per_group
 from creditflow.quality import document_checks as checks
-from creditflow.quality.lines import with_kind
+from creditflow.quality.lines import CLIENT_START, OPERATION_START, is_kind, with_kind
 from creditflow.quality.schema_validation import schema_breaches, schema_verdicts
 from creditflow.quality.xsd import DocumentSchema
 from creditflow.session import run_together
@@ -22,7 +23,7 @@ from creditflow.settings import AccountPolicy
 from creditflow.sinks.tables import write_table
 from creditflow.sources.accounts import decode_accounts
 from creditflow.sources.text import Paths, number_records, read_records
-from creditflow.storage import materialize
+from creditflow.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -58,29 +59,37 @@ def validate_documents(
     lines: DataFrame, extract: DataFrame | None, folder: str, policy: AccountPolicy = AccountPolicy()
 ) -> DataFrame:
     """Store ``findings``, ``examples`` and ``verdicts`` below ``folder``, and return the verdicts."""
-    findings = write_table(find_violations(lines, extract, policy), f"{folder}/findings", partitions=())
-    stored, _ = run_together(
-        lines.sparkSession,
-        lambda: write_table(verdicts(lines, findings), f"{folder}/verdicts", partitions=()),
-        lambda: write_table(examples(findings), f"{folder}/examples", partitions=()),
-    )
+    spark = lines.sparkSession
+    with scratch_scope(spark):
+        context = store_context(lines)
+        findings = write_table(find_violations(context, extract, policy), f"{folder}/findings", partitions=())
+        stored, _ = run_together(
+            spark,
+            lambda: write_table(verdicts(context, findings), f"{folder}/verdicts", partitions=()),
+            lambda: write_table(examples(findings), f"{folder}/examples", partitions=()),
+        )
     return stored
 
 
 def validate_schema(lines: DataFrame, schema: DocumentSchema, folder: str) -> DataFrame:
     """Store all ``schema_breaches`` below ``folder``, and return one verdict per document."""
-    breaches = write_table(schema_breaches(lines, schema), f"{folder}/schema_breaches", partitions=())
+    with scratch_scope(lines.sparkSession):
+        breaches = write_table(schema_breaches(lines, schema), f"{folder}/schema_breaches", partitions=())
     return schema_verdicts(lines, breaches)
 
 
+def store_context(lines: DataFrame) -> DataFrame:
+    """Reduce the lines to their facts and context once, so that no rule has to read the text again."""
+    return materialize(checks.with_context(checks.line_facts(with_kind(lines))), "lines")
+
+
 def find_violations(
-    lines: DataFrame, extract: DataFrame | None, policy: AccountPolicy = AccountPolicy()
+    context: DataFrame, extract: DataFrame | None, policy: AccountPolicy = AccountPolicy()
 ) -> DataFrame:
     """Every breach of every rule: ``doc_name``, ``check_name``, ``line_id`` and ``line_no``.
 
-    The lines are parsed and put in context once for all rules. ``extract`` holds the account extract's lines.
+    ``extract`` holds the account extract's lines; without any, the two rules that need it are skipped.
     """
-    context = materialize(checks.with_context(checks.line_facts(with_kind(lines))), "lines")
     found = {
         ID_PREFIX: checks.foreign_id_prefixes(context),
         CHILD_ORDER: checks.children_out_of_order(context),
@@ -106,16 +115,21 @@ def examples(findings: DataFrame) -> DataFrame:
     return first.join(counts, group).select(*group, "example_no", "line_id", "line_no", "violations")
 
 
-def verdicts(lines: DataFrame, findings: DataFrame) -> DataFrame:
+def verdicts(context: DataFrame, findings: DataFrame) -> DataFrame:
     """Per document: its size, its findings by rule, and ``passed`` if it is closed and has no fatal one."""
+    last_filled, last_end = (F.max(F.when(F.col(fact), F.col("line_id"))) for fact in ("filled", "ends_document"))
+    documents = context.groupBy("doc_name").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_kind(CLIENT_START)).alias("clients"),
+        F.count_if(is_kind(OPERATION_START)).alias("operations"),
+        is_true(last_filled == last_end).alias("closed"),
+    )
     counts = findings.groupBy("doc_name").agg(
         *(F.count_if(F.col("check_name") == check.name).alias(check.column) for check in CHECKS)
     )
     clean = reduce(and_, (F.col(check.column) == 0 for check in CHECKS if check.fatal))
     return (
-        checks.document_structure(with_kind(lines))
-        .select("doc_name", "line_count", "clients", "operations", "closed")
-        .join(counts, "doc_name", "left")
+        documents.join(counts, "doc_name", "left")
         .fillna(0, [check.column for check in CHECKS])
         .withColumn("passed", F.col("closed") & clean)
     )

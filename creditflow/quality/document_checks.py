@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.amounts import TOTAL_TYPE, amounts_total, or_zero
+from creditflow.functions.amounts import TOTAL_TYPE, amounts_total, or_zero, plain_count
 from creditflow.functions.codes import REPORTING_THRESHOLD, is_exit
 from creditflow.functions.text import account_key, is_true
 from creditflow.layout import HEADER, RUNOFF, RUNON
@@ -32,6 +32,8 @@ def line_facts(lines: DataFrame) -> DataFrame:
     plain_numbers = F.filter(L.bucket_texts(), lambda text: text.rlike(r"\A[0-9.-]+\z"))
     allocation = F.concat(L.attribute(L.STAGE_LINE, "Motivo"), L.attribute(L.STAGE_LINE, "DtAlocacao"))
     facts = {
+        "filled": F.col("content") != "",
+        "ends_document": F.col("content").contains(HEADER.end_tag),
         "header_id": L.attribute(L.ROOT, "CNPJ"),
         "cd": L.attribute(L.CLIENT_START, "Cd"),
         "ipoc": L.attribute(L.OPERATION_START, "IPOC"),
@@ -132,25 +134,24 @@ def blocked_survivors(
 
 
 def document_structure(lines: DataFrame) -> DataFrame:
-    """Per document, from lines that have been through ``with_kind``: its counts, and whether it is whole."""
+    """Per document, from lines that have been through ``with_kind``: whether it is whole and counted right."""
     content = F.col("content")
     counts = lines.groupBy("doc_name").agg(
-        F.count("*").alias("line_count"),
         F.count_if(L.is_kind(L.CLIENT_START)).alias("clients"),
         F.count_if(L.is_kind(L.CLIENT_END)).alias("closed_clients"),
-        F.count_if(L.is_kind(L.OPERATION_START)).alias("operations"),
         F.max_by(content, F.when(content != "", F.col("line_id"))).alias("last_line"),
         F.min_by(L.attribute(L.ROOT, "TotalCli"), F.when(L.is_kind(L.ROOT), F.col("line_id"))).alias("declared"),
     )
-    declared = F.regexp_substr("declared", F.lit(r"\A[0-9]{1,18}\z")).cast("bigint")
-    return counts.withColumns(
-        {
-            "closed": is_true(F.col("last_line").contains(HEADER.end_tag)),
-            "unclosed_clients": F.col("clients") - F.col("closed_clients"),
-            "declared_clients": declared,
-            "count_matches": declared.eqNullSafe(F.col("clients")),
-        }
-    ).drop("closed_clients", "declared")
+    declared = plain_count("declared")
+    return counts.select(
+        "doc_name",
+        "last_line",
+        is_true(F.col("last_line").contains(HEADER.end_tag)).alias("closed"),
+        "clients",
+        (F.col("clients") - F.col("closed_clients")).alias("unclosed_clients"),
+        declared.alias("declared_clients"),
+        declared.eqNullSafe(F.col("clients")).alias("count_matches"),
+    )
 
 
 def _since(start_line: str, last_line: str) -> Column:

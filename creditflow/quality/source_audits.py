@@ -11,7 +11,7 @@ from xml.parsers import expat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.amounts import amount
+from creditflow.functions.amounts import amount, plain_count
 from creditflow.layout import ACCOUNTING, CLIENT, LOSS, OPERATION, STAGE, Element
 from creditflow.operators.flatten import explode_operations
 from creditflow.operators.parsing import follows_layout, mark_well_formed, parse_blocks
@@ -48,7 +48,7 @@ def block_counts(headers: DataFrame, blocks: DataFrame) -> DataFrame:
     found = mark_well_formed(blocks).groupBy("file_id").agg(
         F.count("*").alias("blocks"), F.count_if(~F.col("well_formed")).alias("malformed")
     )
-    declared = F.regexp_substr(F.trim("totalcli"), F.lit(r"\A[0-9]{1,18}\z")).cast("bigint")
+    declared = plain_count(F.trim("totalcli"))
     files = headers.select("file_id", "file_name", "dt_data", declared.alias("declared_clients"))
     complete = F.col("declared_clients").eqNullSafe(F.col("blocks")) & (F.col("malformed") == 0)
     return files.join(found, "file_id", "left").fillna(0, ["blocks", "malformed"]).withColumn("complete", complete)

@@ -22,18 +22,20 @@ from creditflow.session import run_together
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sinks.tables import write_table
 from creditflow.sources.deliveries import measure_documents, read_operations
-from creditflow.storage import materialize, scratch_folder, scratch_scope
+from creditflow.storage import job_folder, materialize, scratch_folder
 
 
 def register_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole monthly job on the source XML files, and measure each document from what was delivered."""
-    job = _monthly_job(Inputs(spark, data_dir), scratch_folder(spark, "output"))
-    return job.summarize(spark, job.run(spark))
+    with job_folder(spark, "output") as output:
+        job = _monthly_job(Inputs(spark, data_dir), output)
+        return job.summarize(spark, job.run(spark))
 
 
 def register_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the source XML once, apply all lookups and rules, and return the stored normalized operations."""
-    register = _monthly_job(Inputs(spark, data_dir), scratch_folder(spark, "output")).normalize(spark)
+    with job_folder(spark, "output") as output:
+        register = _monthly_job(Inputs(spark, data_dir), output).normalize(spark)
     return register.operations.select(
         *("dt_data", "file_name", "op_pos", "cd", "tp", "cd_1", "cpf", "tpctrl", "contrt", "modalidade", "ipoc"),
         *("info_cd", "info_ident", "info_tp", "info_valor", "info_qtd", "caracespecial"),
@@ -46,8 +48,7 @@ def register_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop after one of the two documents, lose the source files, and finish without them."""
-    output = scratch_folder(spark, "output")
-    with scratch_scope(spark):
+    with job_folder(spark, "output") as output:
         job = _monthly_job(Inputs(spark, data_dir), output)
         job.deliver_documents(job.normalize(spark), routes=[RUNOFF])
     return measure_documents(spark, job.folder, replace(job, resume=True).run(spark)).drop("total_cli")

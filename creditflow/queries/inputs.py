@@ -67,7 +67,7 @@ class Inputs(Archive):
         return active_agreements(self.read("reneg_dump"), SETTINGS.renegotiation)
 
     def lookups(self) -> Lookups:
-        return derive_lookups(lambda name: self.read(LOOKUP_SOURCES[name]), SETTINGS)
+        return derive_lookups({name: self.read(table) for name, table in LOOKUP_SOURCES.items()}, SETTINGS)
 
     def lookup_files(self) -> LookupFiles:
         return LookupFiles({name: self.path(table) for name, table in LOOKUP_SOURCES.items()})

@@ -95,7 +95,7 @@ def missing_lookups_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per date and route when only the account extract has arrived, so the other rules are off."""
     inputs = Inputs(spark, data_dir)
     files = LookupFiles({"accounts": inputs.path("account_lines")}, required=["accounts"])
-    lookups = derive_lookups(lambda name: files.read(spark, name), SETTINGS)
+    lookups = derive_lookups(files.read_all(spark), SETTINGS)
     kept = judge_operations(inputs.operations(), lookups, SETTINGS).where(~F.col("blocked"))
     return kept.groupBy("dt_data", "route").agg(
         F.count("*").alias("operations"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditflow.operators.flatten import flatten_operations
 from creditflow.queries.inputs import SETTINGS, Inputs
 from creditflow.session import run_together
-from creditflow.storage import materialize, scratch_folder
+from creditflow.storage import job_folder, materialize
 from creditflow.streaming.alerts import alert_renegotiations
 from creditflow.streaming.monitors import TOTALS_INPUT, monitor_loading, track_account_states, track_modality_totals
 from creditflow.streaming.replay import Replay, run_replay
@@ -17,54 +17,56 @@ from creditflow.streaming.staging import drop_resent_copies, ingest_blocks
 def stream_block_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse client blocks as they arrive into the staging table, and return its operations."""
     inputs = Inputs(spark, data_dir)
-    blocks = Replay(inputs.read("register_blocks"), "block_id")
-    job = ingest_blocks(blocks.stream, inputs.read("register_files"), scratch_folder(spark, "ingest"))
-    return flatten_operations(run_replay(job, blocks)).select(
-        "block_id", "op_pos", "dt_data", "cd", "contrt", "modalidade", "balance"
-    )
+    with job_folder(spark, "ingest") as folder:
+        blocks = Replay(inputs.blocks(), "block_id")
+        staged = run_replay(ingest_blocks(blocks.stream, inputs.read("register_files"), folder), blocks)
+    return flatten_operations(staged).select("block_id", "op_pos", "dt_data", "cd", "contrt", "modalidade", "balance")
 
 
 def stream_modality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per date, route and modality, updated with every batch of operations."""
     inputs = Inputs(spark, data_dir)
-    operations, blocked, runoff = run_together(
-        spark,
-        lambda: Replay(inputs.read("credit_ops").select("op_id", *TOTALS_INPUT), "op_id"),
-        lambda: materialize(inputs.blocked(), "blocked"),
-        lambda: materialize(inputs.runoff(), "runoff"),
-    )
-    job = track_modality_totals(operations.stream, blocked, runoff, scratch_folder(spark, "totals"))
-    return run_replay(job, operations)
+    with job_folder(spark, "totals") as folder:
+        operations, blocked, runoff = run_together(
+            spark,
+            lambda: Replay(inputs.read("credit_ops").select("op_id", *TOTALS_INPUT), "op_id"),
+            lambda: materialize(inputs.blocked(), "blocked"),
+            lambda: materialize(inputs.runoff(), "runoff"),
+        )
+        return run_replay(track_modality_totals(operations.stream, blocked, runoff, folder), operations)
 
 
 def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations that remain when resent copies are kept out and corrections are let through."""
-    operations = Replay(Inputs(spark, data_dir).read("credit_ops"), "op_id")
-    kept = run_replay(drop_resent_copies(operations.stream, scratch_folder(spark, "unique")), operations)
+    with job_folder(spark, "unique") as folder:
+        operations = Replay(Inputs(spark, data_dir).read("credit_ops"), "op_id")
+        kept = run_replay(drop_resent_copies(operations.stream, folder), operations)
     return kept.select("dt_data", "cd", "op_pos", "ipoc", "contrt", "modalidade", "vlrcontr")
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, missing ids and missing stage allocations per hour of loading and business date."""
     watched = ("op_id", "loaded_at", "dt_data", "ipoc", "inf", "cont")
-    operations = Replay(Inputs(spark, data_dir).read("credit_ops").select(*watched), "op_id")
-    return run_replay(monitor_loading(operations.stream, scratch_folder(spark, "hours")), operations)
+    with job_folder(spark, "hours") as folder:
+        operations = Replay(Inputs(spark, data_dir).read("credit_ops").select(*watched), "op_id")
+        return run_replay(monitor_loading(operations.stream, folder), operations)
 
 
 def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current and the ever-reached run-off and blocked state of every account."""
-    lines = Replay(Inputs(spark, data_dir).read("account_lines"), "line_id")
-    job = track_account_states(lines.stream, scratch_folder(spark, "accounts"), SETTINGS.accounts)
-    return run_replay(job, lines).drop("line_id")
+    with job_folder(spark, "accounts") as folder:
+        lines = Replay(Inputs(spark, data_dir).read("account_lines"), "line_id")
+        return run_replay(track_account_states(lines.stream, folder, SETTINGS.accounts), lines).drop("line_id")
 
 
 def stream_reneg_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per operation and active agreement version on its contract, whichever arrives first."""
     read = Inputs(spark, data_dir).read
-    operations, dump = run_together(
-        spark,
-        lambda: Replay(read("credit_ops").select("op_id", "dt_data", "contrt"), "op_id"),
-        lambda: Replay(read("reneg_dump"), "num_oper", "hor_atulz"),
-    )
-    job = alert_renegotiations(operations.stream, dump.stream, scratch_folder(spark, "alerts"), SETTINGS.renegotiation)
-    return run_replay(job, operations, dump).select("op_id", "updated", "new_contract", "dt_data", "contract")
+    with job_folder(spark, "alerts") as folder:
+        operations, dump = run_together(
+            spark,
+            lambda: Replay(read("credit_ops").select("op_id", "dt_data", "contrt"), "op_id"),
+            lambda: Replay(read("reneg_dump"), "num_oper", "hor_atulz"),
+        )
+        job = alert_renegotiations(operations.stream, dump.stream, folder, SETTINGS.renegotiation)
+        return run_replay(job, operations, dump).select("op_id", "updated", "new_contract", "dt_data", "contract")

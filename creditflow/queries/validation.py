@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.layout import ROUTES
-from creditflow.plans.validation import examples, find_violations, validate_documents, validate_schema
+from creditflow.plans.validation import examples, find_violations, store_context, validate_documents, validate_schema
 from creditflow.quality import document_checks as checks
 from creditflow.quality import legacy
 from creditflow.quality.lines import lines_of_kind, with_kind
@@ -16,7 +16,7 @@ from creditflow.quality.xsd import load_schema
 from creditflow.queries.inputs import SETTINGS, Inputs
 from creditflow.sinks.tables import write_table
 from creditflow.sources.deliveries import read_delivered_lines
-from creditflow.storage import scratch_folder
+from creditflow.storage import job_folder, scratch_folder
 
 
 def delivery_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +28,18 @@ def delivery_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_self_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver this month's documents, then check the files themselves against all pre-submission rules."""
-    inputs, output = Inputs(spark, data_dir), scratch_folder(spark, "output")
-    folder, dates = inputs.deliver_documents(ROUTES)
-    lines = read_delivered_lines(spark, folder, dates)
-    return validate_documents(lines, inputs.read("account_lines"), output, SETTINGS.accounts)
+    inputs = Inputs(spark, data_dir)
+    with job_folder(spark, "validation") as output:
+        lines = read_delivered_lines(spark, *inputs.deliver_documents(ROUTES))
+        return validate_documents(lines, inputs.read("account_lines"), output, SETTINGS.accounts)
 
 
 def violation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five offending lines per document and rule, with their line numbers."""
     read = Inputs(spark, data_dir).read
-    findings = find_violations(read("delivered_lines"), read("account_lines"), SETTINGS.accounts)
-    return examples(write_table(findings, scratch_folder(spark, "findings"), partitions=()))
+    with job_folder(spark, "findings") as folder:
+        findings = find_violations(store_context(read("delivered_lines")), read("account_lines"), SETTINGS.accounts)
+        return examples(write_table(findings, folder, partitions=()))
 
 
 def output_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +86,7 @@ def check_blocked_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_document_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document reaches its end tag and declares its true number of clients."""
-    return checks.document_structure(with_kind(_lines(spark, data_dir))).select(
-        "doc_name", "last_line", "closed", "clients", "unclosed_clients", "declared_clients", "count_matches"
-    )
+    return checks.document_structure(with_kind(_lines(spark, data_dir)))
 
 
 def legacy_reconciliation_run(spark: SparkSession, data_dir: str) -> DataFrame:

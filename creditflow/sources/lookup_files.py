@@ -10,12 +10,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.text import is_blank
 from creditflow.operators.joins import join_lookup
+from creditflow.session import run_together
 from creditflow.sources.text import number_records, read_records
 from creditflow.storage import Store
 
@@ -80,6 +82,10 @@ class LookupFiles:
                 paths[name] = entry.path
         return cls(paths, required)
 
+    def read_all(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """Every lookup by name, opened side by side."""
+        return dict(zip(COLUMN_NAMES, run_together(spark, *(partial(self.read, spark, name) for name in COLUMN_NAMES))))
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A lookup's rows as text, under the column names of ``COLUMN_NAMES``, which files may also use."""
         wanted = {column: (*names, column) for column, names in COLUMN_NAMES[name].items()}

@@ -143,6 +143,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _open_scope.reset(token)
 
 
+@contextmanager
+def job_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A scratch folder for a job's output, which outlasts the block while the job's other scratch data does not."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        yield folder
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of the block. The lineage stays, so lost partitions are recomputed."""

@@ -2,41 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pkgutil import iter_modules
+from importlib.util import find_spec
 
 import pytest
 
-from creditflow import queries
+from creditflow.cli import available_queries
 from tests.plain_xml import database
 from tests.support import AS_IF_LARGE, assert_same_rows
 
+QUERIES = available_queries()
 
-def queries_with_sql() -> Iterator:
-    for module in iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql"):
-            functions = vars(import_module(module.name.removesuffix("_sql")))
-            for constant, sql in vars(import_module(module.name)).items():
-                name = constant.removesuffix("_FROM_PARSED").lower()
-                if constant.isupper() and callable(functions.get(name)):
-                    yield pytest.param(functions[name], sql, id=name)
+# Each archive, by the name of its fixture, with the session settings under which it is queried.
+ARCHIVES = {
+    "sample_dir": {},
+    "hostile_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
 
 
-def assert_matches_sql(spark, query, sql, data_dir):
-    actual, expected = query(spark, data_dir), database(data_dir).sql(sql)
-    assert actual.columns == expected.columns
-    assert_same_rows(actual, expected.fetchall())
+def sql_of(name: str) -> str | None:
+    module = f"{QUERIES[name].__module__}_sql"
+    constants = vars(import_module(module)) if find_spec(module) else {}
+    return constants.get(name.upper()) or constants.get(f"{name.upper()}_FROM_PARSED")
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-class TestQueryMatchesSql:
-    def test_on_realistic_tables(self, spark, sample_dir, query, sql):
-        assert_matches_sql(spark, query, sql, sample_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, started side by side, because a query on small tables leaves most cores idle."""
+    sessions = {archive: spark.newSession() for archive in ARCHIVES}
+    for archive, settings in ARCHIVES.items():
+        for setting in settings.items():
+            sessions[archive].conf.set(*setting)
+    folders = {archive: request.getfixturevalue(archive) for archive in ARCHIVES}
 
-    def test_on_hostile_tables_planned_as_large(self, spark, set_conf, hostile_dir, query, sql):
-        set_conf({**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"})
-        assert_matches_sql(spark, query, sql, hostile_dir)
+    def run(name, archive):
+        result = QUERIES[name](sessions[archive], folders[archive])
+        return result.columns, result.collect()
 
-    def test_on_empty_tables(self, spark, empty_dir, query, sql):
-        assert_matches_sql(spark, query, sql, empty_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["archive"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("archive", ARCHIVES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_sql(request, results, name, archive):
+    expected = database(request.getfixturevalue(archive)).sql(sql_of(name))
+    columns, rows = results[name, archive].result()
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())

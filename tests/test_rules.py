@@ -29,10 +29,8 @@ def agreement(contract: str, **changes: str | None) -> dict:
 
 
 def judge(spark, operations, policy=POLICY, large=False, **tables):
-    def read(name):
-        return frame(spark, LOOKUP_SOURCES[name], tables.get(name, []))
-
-    lookups = replace(derive_lookups(read, Settings(renegotiation=policy)), large=large)
+    raw = {name: frame(spark, table, tables.get(name, [])) for name, table in LOOKUP_SOURCES.items()}
+    lookups = replace(derive_lookups(raw, Settings(renegotiation=policy)), large=large)
     return apply_rules(match_lookups(flat_operations(spark, *operations), lookups), policy).orderBy("op_id")
 
 
