@@ -70,22 +70,22 @@ def number_rows(
         # Leading with the hash settles most comparisons without looking at the group's columns.
         key = ["_hash", *group]
         ordered = hashed.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
-        sliced = ordered.withColumn("_slice", F.spark_partition_id()).drop(*discard)
-        return number_slices(sliced, key, "_slice").drop("_hash")
+        sliced = ordered.withColumns({"_slice": F.spark_partition_id(), "_ordinal": F.monotonically_increasing_id()})
+        return number_slices(sliced.drop(*discard), key, "_slice", "_ordinal").drop("_hash")
 
 
-def number_slices(rows: DataFrame, group: Sequence[str], slice_column: str) -> DataFrame:
-    """Add ``row_no`` and ``group_size`` to rows that already arrive in order within each slice of a group.
+def number_slices(rows: DataFrame, group: Sequence[str], slice_column: str, ordinal: str) -> DataFrame:
+    """Replace ``slice_column`` and ``ordinal`` by ``row_no`` and ``group_size``.
 
-    A slice's rows must follow one another in one partition, and ``slice_column`` must order the slices.
-    The rows are stored first, since their physical order would not survive a second evaluation.
+    ``slice_column`` orders the slices of a group, and ``ordinal`` counts up by one within each, from any start.
+    The rows are stored first, since both may come out differently in a second evaluation.
     """
-    stored = materialize(rows.withColumn("_ordinal", F.monotonically_increasing_id()), "ordered")
+    stored = materialize(rows, "ordered")
     whole_group = Window.partitionBy(*group)
     rows_before = F.sum("_size").over(whole_group.orderBy(slice_column)) - F.col("_size")
     offsets = (
         stored.groupBy(*group, slice_column)
-        .agg(F.min("_ordinal").alias("_first"), F.count("*").alias("_size"))
+        .agg(F.min(ordinal).alias("_first"), F.count("*").alias("_size"))
         .select(
             *group,
             slice_column,
@@ -95,8 +95,8 @@ def number_slices(rows: DataFrame, group: Sequence[str], slice_column: str) -> D
     )
     return (
         join_lookup(stored, offsets, [*group, slice_column])
-        .withColumn("row_no", F.col("_ordinal") + F.col("_offset"))
-        .drop(slice_column, "_ordinal", "_offset")
+        .withColumn("row_no", F.col(ordinal) + F.col("_offset"))
+        .drop(slice_column, ordinal, "_offset")
     )
 
 

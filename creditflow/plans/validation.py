@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.text import is_true
-from creditflow.operators.joins import join_lookup
 from creditflow.operators.ordering import first_per_group
 from creditflow.quality import document_checks as checks
 from creditflow.quality.lines import CLIENT_START, OPERATION_START, is_kind, with_kind
@@ -102,9 +101,11 @@ def find_violations(
         records = decode_accounts(extract, policy)
         found[WRONG_ROUTE] = checks.wrong_routes(context, records)
         found[BLOCKED_SURVIVORS] = checks.blocked_survivors(context, records, policy)
-    named = (rows.select("doc_name", F.lit(check.name).alias("check_name"), "line_id") for check, rows in found.items())
-    numbers = context.select("doc_name", "line_id", "line_no")
-    return join_lookup(reduce(DataFrame.union, named), numbers, ["doc_name", "line_id"], "inner")
+    named = (
+        rows.select("doc_name", F.lit(check.name).alias("check_name"), "line_id", "line_no")
+        for check, rows in found.items()
+    )
+    return reduce(DataFrame.union, named)
 
 
 def examples(findings: DataFrame) -> DataFrame:

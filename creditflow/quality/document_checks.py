@@ -16,6 +16,7 @@ from creditflow.layout import HEADER, RUNOFF, RUNON
 from creditflow.operators.joins import join_lookup, mark_listed
 from creditflow.quality import lines as L
 from creditflow.settings import INSTITUTION_ID_LENGTH, AccountPolicy
+from creditflow.storage import materialize
 
 # The kinds of line that each rule needs. A rule that runs alone can leave the others out from the start.
 ID_PREFIX_KINDS = (L.ROOT, L.OPERATION_START)
@@ -67,51 +68,40 @@ def with_context(facts: DataFrame) -> DataFrame:
 
 def foreign_id_prefixes(facts: DataFrame) -> DataFrame:
     """Operations whose id names another institution than the document's header."""
-    headers = (
-        facts.where(F.col("header_id").isNotNull())
-        .groupBy("doc_name")
-        .agg(F.min(F.struct("line_id", "header_id")).alias("header"))
-    )
-    operations = facts.where(F.length("ipoc") >= INSTITUTION_ID_LENGTH).select("line_id", "doc_name", "ipoc")
-    foreign = F.left("ipoc", F.lit(INSTITUTION_ID_LENGTH)) != F.col("header.header_id")
+    stated = facts.where(F.col("header_id").isNotNull()).groupBy("doc_name")
+    headers = materialize(stated.agg(F.min(F.struct("line_id", "header_id")).alias("header")), "header-ids")
+    foreign = F.left("ipoc", F.lit(INSTITUTION_ID_LENGTH)) != F.col("header_id")
     return (
-        join_lookup(operations, headers, ["doc_name"], "inner")
+        join_lookup(facts.where(F.length("ipoc") >= INSTITUTION_ID_LENGTH), headers, ["doc_name"], "inner")
+        .withColumn("header_id", F.col("header.header_id"))
         .where((F.col("line_id") > F.col("header.line_id")) & foreign)
-        .select("line_id", "doc_name", "header.header_id", "ipoc")
     )
 
 
 def children_out_of_order(context: DataFrame) -> DataFrame:
-    """Child elements that follow one which the layout places after them."""
+    """Child elements that follow one which the layout places after them, with the ``highest_rank`` so far."""
     ranks = sorted(_CHILD_RANKS.values(), reverse=True)
     highest = F.coalesce(*(F.when(_since("op_line_id", f"last_rank_{rank}"), rank) for rank in ranks))
-    return context.where(F.col("child_rank") < highest).select(
-        "line_id", "doc_name", "op_line_id", "child_rank", highest.alias("highest_rank")
-    )
+    return context.withColumn("highest_rank", highest).where(F.col("child_rank") < F.col("highest_rank"))
 
 
 def missing_stages(context: DataFrame) -> DataFrame:
     """End lines of operations that state a stage but have neither a complete allocation nor an exit."""
     stated = _since("op_line_id", "last_stage")
     explained = _since("op_line_id", "last_allocation") | _since("op_line_id", "last_exit")
-    return context.where(L.is_kind(L.OPERATION_END) & stated & ~explained).select(
-        "line_id", "doc_name", "op_line_id", "operation.contrt"
-    )
+    return context.where(L.is_kind(L.OPERATION_END) & stated & ~explained)
 
 
 def small_clients(context: DataFrame) -> DataFrame:
-    """End lines of client blocks that total less than the reporting threshold and have no exit."""
-    due_so_far = or_zero(F.col("due_so_far"), TOTAL_TYPE)
+    """End lines of client blocks whose ``total`` is less than the reporting threshold and that have no exit."""
     starts = context.where(L.is_kind(L.CLIENT_START)).select(
-        "doc_name", F.col("line_id").alias("cli_line_id"), due_so_far.alias("due_before")
-    )
-    ends = context.where(L.is_kind(L.CLIENT_END) & ~_since("cli_line_id", "last_exit")).select(
-        "line_id", "doc_name", "cli_line_id", "client.cd", due_so_far.alias("due_after")
+        "doc_name", F.col("line_id").alias("cli_line_id"), F.col("due_so_far").alias("due_before")
     )
-    total = (F.col("due_after") - or_zero(F.col("due_before"), TOTAL_TYPE)).cast(TOTAL_TYPE)
+    ends = context.where(L.is_kind(L.CLIENT_END) & ~_since("cli_line_id", "last_exit"))
+    after, before = (or_zero(F.col(name), TOTAL_TYPE) for name in ("due_so_far", "due_before"))
     return (
         join_lookup(ends, starts, ["doc_name", "cli_line_id"])
-        .select("line_id", "doc_name", "cli_line_id", "cd", total.alias("total"))
+        .withColumn("total", (after - before).cast(TOTAL_TYPE))
         .where(F.col("total") < REPORTING_THRESHOLD)
     )
 
@@ -119,18 +109,15 @@ def small_clients(context: DataFrame) -> DataFrame:
 def wrong_routes(facts: DataFrame, records: DataFrame) -> DataFrame:
     """Operations in the wrong document by the extract's ``records``; none if these flag no account at all."""
     runoff = records.where("runoff").select("account")
-    routed = mark_listed(_operation_accounts(facts), runoff.distinct(), ["account"], "runoff")
+    routed = mark_listed(_with_account(facts), runoff.distinct(), ["account"], "runoff")
     misplaced = F.col("route") == F.when(F.col("runoff"), RUNON).otherwise(RUNOFF)
-    return routed.where(misplaced & F.lit(not runoff.isEmpty())).select("line_id", "doc_name", "route", "account")
+    return routed.where(misplaced & F.lit(not runoff.isEmpty()))
 
 
-def blocked_survivors(
-    facts: DataFrame, records: DataFrame, policy: AccountPolicy = AccountPolicy()
-) -> DataFrame:
+def blocked_survivors(facts: DataFrame, records: DataFrame, policy: AccountPolicy = AccountPolicy()) -> DataFrame:
     """Operations that should have been withheld according to the extract's ``records``."""
-    candidates = _operation_accounts(facts.where(F.col("modalidade") == policy.blocked_modality))
-    blocked = records.where("blocked").select("account").distinct()
-    return join_lookup(candidates, blocked, ["account"], "left_semi").select("line_id", "doc_name", "account")
+    candidates = _with_account(facts.where(F.col("modalidade") == policy.blocked_modality))
+    return join_lookup(candidates, records.where("blocked").select("account").distinct(), ["account"], "left_semi")
 
 
 def document_structure(lines: DataFrame) -> DataFrame:
@@ -159,6 +146,5 @@ def _since(start_line: str, last_line: str) -> Column:
     return F.coalesce(F.col(last_line) > F.col(start_line), F.col(last_line).isNotNull())
 
 
-def _operation_accounts(facts: DataFrame) -> DataFrame:
-    with_contract = facts.where(F.col("contrt").isNotNull())
-    return with_contract.select("line_id", "doc_name", "route", account_key("contrt").alias("account"))
+def _with_account(facts: DataFrame) -> DataFrame:
+    return facts.where(F.col("contrt").isNotNull()).withColumn("account", account_key("contrt"))

@@ -8,6 +8,7 @@ from contextlib import suppress
 from dataclasses import replace
 from xml.parsers import expat
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +93,7 @@ def _unknown_items(block_text: Column) -> Column:
     attributes = {element.tag: set(element.attributes) for element in CLIENT.walk()}
     children = {element.tag: {child.tag for child in element.children} for element in CLIENT.walk()}
 
-    def find(text: str) -> list[tuple[str, str, str, int]]:
+    def find(text: str) -> list[dict]:
         found: Counter[tuple[str, str, str]] = Counter()
         path: list[str | None] = []
 
@@ -109,7 +110,13 @@ def _unknown_items(block_text: Column) -> Column:
         # The JVM's parser has accepted the block; this one is stricter about rare letters in names.
         with suppress(expat.ExpatError):
             parser.Parse(text, True)
-        return [(*item, count) for item, count in found.items()]
+        return [
+            {"parent": parent, "kind": kind, "item_name": name, "occurrences": count}
+            for (parent, kind, name), count in found.items()
+        ]
 
-    item_type = "array<struct<parent: string, kind: string, item_name: string, occurrences: bigint>>"
-    return F.udf(find, item_type, useArrow=True)(block_text)
+    @F.pandas_udf("array<struct<parent: string, kind: string, item_name: string, occurrences: bigint>>")
+    def find_all(texts: pd.Series) -> pd.Series:
+        return texts.map(find)
+
+    return find_all(block_text)

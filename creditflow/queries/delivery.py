@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.codes import control_type
-from creditflow.layout import RUNOFF, RUNON
+from creditflow.functions.text import account_key
+from creditflow.layout import CLIENT, OPERATION, RUNOFF, RUNON
 from creditflow.operators import documents
 from creditflow.operators.flatten import with_amounts
 from creditflow.operators.fragments import with_operation_xml
@@ -22,6 +23,7 @@ from creditflow.session import run_together
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sinks.tables import write_table
 from creditflow.sources.deliveries import measure_documents, read_operations
+from creditflow.sources.register import stage_blocks, with_file
 from creditflow.storage import job_folder, materialize, scratch_folder
 
 
@@ -67,10 +69,12 @@ def runoff_document_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root tag that each document would get, with its true client count, without writing the documents."""
     inputs = Inputs(spark, data_dir)
-    source = inputs.source()
-    routed = assign_route(drop_blocked(source.operations, inputs.blocked()), inputs.runoff())
+    headers = inputs.headers()
+    keys_only = replace(CLIENT, children=(replace(OPERATION, attributes=("Contrt", "Mod"), children=()),))
+    keyed = with_file(stage_blocks(inputs.blocks(), keys_only), headers).withColumn("account", account_key("contrt"))
+    routed = assign_route(drop_blocked(keyed, inputs.blocked()), inputs.runoff())
     blocks = materialize(documents.client_blocks(routed.withColumn("tpctrl", control_type("tpctrl"))), "blocks")
-    return documents.root_tags(blocks, documents.headers_by_date(source.headers, blocks), SETTINGS.institution)
+    return documents.root_tags(blocks, documents.headers_by_date(headers, blocks), SETTINGS.institution)
 
 
 def branch_datasets_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.operators.joins import join_lookup
 from creditflow.plans.history import merge_client_history, reload_dates, upsert_current_operations
 from creditflow.queries.inputs import Inputs
 from creditflow.session import run_together
 from creditflow.sinks.tables import write_table
 from creditflow.sources.archive import STAGED_OPERATION
-from creditflow.sources.register import parse_headers, stage_blocks
+from creditflow.sources.register import stage_blocks, with_file
 from creditflow.storage import materialize, scratch_folder
 
 HISTORY_COLUMNS = ("dt_data", *STAGED_OPERATION.names)
@@ -20,11 +19,10 @@ HISTORY_COLUMNS = ("dt_data", *STAGED_OPERATION.names)
 def business_date_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the source files into a history of the staged operations, replacing just the dates that they carry."""
     inputs, history = Inputs(spark, data_dir), scratch_folder(spark, "history")
-    dates = parse_headers(inputs.read("register_files")).select("file_id", "dt_data")
     operations = stage_blocks(inputs.blocks()).where(F.col("op_pos").isNotNull())
     loaded, _ = run_together(
         spark,
-        lambda: materialize(join_lookup(operations, dates, ["file_id"], "inner").select(*HISTORY_COLUMNS), "load"),
+        lambda: materialize(with_file(operations, inputs.headers()).select(*HISTORY_COLUMNS), "load"),
         lambda: write_table(inputs.read("credit_ops").select(*HISTORY_COLUMNS), history),
     )
     return reload_dates(loaded, history)

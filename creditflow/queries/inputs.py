@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,8 @@ from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sources.accounts import decode_accounts
 from creditflow.sources.archive import Archive
 from creditflow.sources.lookup_files import LookupFiles
-from creditflow.sources.register import ParsedSource, parse_tables
-from creditflow.storage import scratch_folder
+from creditflow.sources.register import ParsedSource, parse_headers, parse_tables
+from creditflow.storage import materialize, scratch_folder
 
 # Queries run as of the day on which the archived renegotiation dump was taken.
 SETTINGS = Settings(renegotiation=RenegotiationPolicy(as_of=date(2026, 6, 15)))
@@ -79,13 +80,20 @@ class Inputs(Archive):
         """The raw client blocks. Parsing costs far more than a shuffle, so they are spread unless plentiful."""
         return self.read_on_all_cores("register_blocks", split_mb=128)
 
+    def headers(self) -> DataFrame:
+        return parse_headers(self.read("register_files"))
+
     def source(self) -> ParsedSource:
         return parse_tables(self.read("register_files"), self.blocks())
 
     def deliver_documents(self, routes: Sequence[str]) -> tuple[DeliveryFolder, list[str]]:
         """Deliver the source's documents of some routes to a scratch folder; returns it and its dates."""
         output = scratch_folder(self.spark, "output")
-        register = store_normalized(self.source(), self.stored_lookups(), SETTINGS, f"{output}/normalized")
+        source, lookups = self.source(), self.stored_lookups()
+        if lookups.large:
+            # Matching with large lookups reads the operations twice, and they should be parsed only once.
+            source = replace(source, operations=materialize(source.operations, "parsed"))
+        register = store_normalized(source, lookups, SETTINGS, f"{output}/normalized")
         folder = DeliveryFolder(f"{output}/delivery")
         folder.write(document_lines(register.operations, register.headers, SETTINGS.institution, routes))
         return folder, register.dates()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditflow.plans.normalization import quarantine
 from creditflow.quality.source_audits import block_counts, layout_drift, stages_and_losses
 from creditflow.queries.inputs import Inputs
-from creditflow.sources.register import flatten_blocks, parse_headers, scan_clients
+from creditflow.sources.register import flatten_blocks, scan_clients
 from creditflow.storage import scratch_folder
 
 
@@ -33,13 +33,13 @@ def xml_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_header_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root attributes of each source file, and the business date under which it is kept."""
-    return parse_headers(Inputs(spark, data_dir).read("register_files"))
+    return Inputs(spark, data_dir).headers()
 
 
 def source_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each source file holds as many usable client blocks as its header declares."""
     inputs = Inputs(spark, data_dir)
-    return block_counts(parse_headers(inputs.read("register_files")), inputs.blocks())
+    return block_counts(inputs.headers(), inputs.blocks())
 
 
 def layout_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

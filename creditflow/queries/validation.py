@@ -54,34 +54,40 @@ def schema_breach_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_id_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations whose id does not start with the institution id of their document's header."""
-    return checks.foreign_id_prefixes(_facts(spark, data_dir, checks.ID_PREFIX_KINDS))
+    found = checks.foreign_id_prefixes(_facts(spark, data_dir, checks.ID_PREFIX_KINDS))
+    return found.select("line_id", "doc_name", "header_id", "ipoc")
 
 
 def check_child_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child elements of operations that stand out of the prescribed order."""
-    return checks.children_out_of_order(checks.with_context(_facts(spark, data_dir, checks.CHILD_ORDER_KINDS)))
+    found = checks.children_out_of_order(checks.with_context(_facts(spark, data_dir, checks.CHILD_ORDER_KINDS)))
+    return found.select("line_id", "doc_name", "op_line_id", "child_rank", "highest_rank")
 
 
 def check_missing_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations that state an accounting stage but have neither a complete allocation nor an exit."""
-    return checks.missing_stages(checks.with_context(_facts(spark, data_dir, checks.MISSING_STAGE_KINDS)))
+    found = checks.missing_stages(checks.with_context(_facts(spark, data_dir, checks.MISSING_STAGE_KINDS)))
+    return found.select("line_id", "doc_name", "op_line_id", "operation.contrt")
 
 
 def check_small_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client blocks that total less than the reporting threshold and have no exit."""
-    return checks.small_clients(checks.with_context(_facts(spark, data_dir, checks.SMALL_CLIENT_KINDS)))
+    found = checks.small_clients(checks.with_context(_facts(spark, data_dir, checks.SMALL_CLIENT_KINDS)))
+    return found.select("line_id", "doc_name", "cli_line_id", "client.cd", "total")
 
 
 def check_route_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations delivered on the wrong route according to the account extract."""
     records = Inputs(spark, data_dir).account_records()
-    return checks.wrong_routes(_facts(spark, data_dir, checks.ACCOUNT_KINDS), records)
+    found = checks.wrong_routes(_facts(spark, data_dir, checks.ACCOUNT_KINDS), records)
+    return found.select("line_id", "doc_name", "route", "account")
 
 
 def check_blocked_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations that were delivered although the account extract blocks them."""
     records = Inputs(spark, data_dir).account_records()
-    return checks.blocked_survivors(_facts(spark, data_dir, checks.ACCOUNT_KINDS), records, SETTINGS.accounts)
+    found = checks.blocked_survivors(_facts(spark, data_dir, checks.ACCOUNT_KINDS), records, SETTINGS.accounts)
+    return found.select("line_id", "doc_name", "account")
 
 
 def check_document_structure(spark: SparkSession, data_dir: str) -> DataFrame:

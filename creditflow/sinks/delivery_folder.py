@@ -73,7 +73,7 @@ class DeliveryFolder:
     def read(
         self, spark: SparkSession, dates: Collection[str], contents: Collection[str], separator: str = "\n"
     ) -> DataFrame:
-        """Delivered files cut at ``separator``: ``dt_data``, ``content``, ``split_start`` and ``line_text``.
+        """Like ``read_records`` for delivered files, which are named by ``dt_data`` and ``content``.
 
         ``split_start`` counts from the start of the whole file, also if that was delivered in parts.
         """
@@ -81,7 +81,7 @@ class DeliveryFolder:
         index = spark.createDataFrame(pa.Table.from_pylist(parts, _PART_INDEX))
         records = read_records(spark, [part["file_path"] for part in parts], lineSep=separator)
         return records.join(index, "file_path").select(
-            *_FILE_KEY, (F.col("offset") + F.col("split_start")).alias("split_start"), "line_text"
+            *_FILE_KEY, (F.col("offset") + F.col("split_start")).alias("split_start"), "ordinal", "line_text"
         )
 
     def _parts(self, store: Store, dates: Collection[str], contents: Collection[str]) -> Iterator[dict]:

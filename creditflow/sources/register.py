@@ -9,11 +9,12 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from xml.parsers import expat
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.dates import business_date
-from creditflow.layout import CLIENT, COLLATERAL, HEADER, INFO, OPERATION
+from creditflow.layout import CLIENT, COLLATERAL, HEADER, INFO, OPERATION, Element
 from creditflow.operators.flatten import FLAT_ROW, explode_operations, flatten_operations
 from creditflow.operators.joins import join_lookup
 from creditflow.operators.parsing import COMMENT, QUOTED, mark_well_formed, parse_blocks, parse_xml
@@ -80,9 +81,9 @@ def parse_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def stage_blocks(blocks: DataFrame) -> DataFrame:
+def stage_blocks(blocks: DataFrame, layout: Element = CLIENT) -> DataFrame:
     """The staged operations of all well-formed blocks, with the blocks' other columns."""
-    return explode_operations(parse_blocks(blocks).drop("block_text").where(F.col("client").isNotNull()))
+    return explode_operations(parse_blocks(blocks, layout).drop("block_text").where(F.col("client").isNotNull()))
 
 
 def flatten_blocks(blocks: DataFrame) -> DataFrame:
@@ -101,12 +102,16 @@ def with_reason(rejected: DataFrame) -> DataFrame:
 
     def first_fault(text: bytes) -> str:
         try:
-            expat.ParserCreate("utf-8").Parse(bytes(text), True)
+            expat.ParserCreate("utf-8").Parse(text, True)
         except expat.ExpatError as fault:
             return str(fault)
         return otherwise
 
-    return rejected.withColumn("reason", F.udf(first_fault, useArrow=True)(F.col("block_text").cast("binary")))
+    @F.pandas_udf("string")
+    def first_faults(texts: pd.Series) -> pd.Series:
+        return texts.map(first_fault)
+
+    return rejected.withColumn("reason", first_faults(F.col("block_text").cast("binary")))
 
 
 def parse_files(spark: SparkSession, source: Paths) -> ParsedSource:
@@ -115,8 +120,7 @@ def parse_files(spark: SparkSession, source: Paths) -> ParsedSource:
     The table has one flat row per operation, and one row with the text of each piece that does not parse.
     Of those, each file's first is its prolog and the others are malformed blocks.
     """
-    pieces = read_blocks(spark, source).withColumnRenamed("file_path", "file_id")
-    pieces = pieces.withColumn("source_id", F.monotonically_increasing_id())
+    pieces = read_blocks(spark, source).withColumnsRenamed({"file_path": "file_id", "ordinal": "source_id"})
     clients = parse_blocks(pieces).withColumn("block_text", F.when(F.col("client").isNull(), F.col("block_text")))
     flat = flatten_operations(explode_operations(clients))
     parsed = materialize(flat.selectExpr(*pieces.columns, *FLAT_ROW), "parsed")
@@ -127,19 +131,22 @@ def parse_files(spark: SparkSession, source: Paths) -> ParsedSource:
     )
     headers = materialize(parse_headers(prologs.withColumn("prolog", F.col("first.block_text"))), "headers")
     rejected = unparsed.join(prologs.select("first.source_id"), "source_id", "left_anti")
-    operations = _with_file(parsed.where(F.col("block_text").isNull()), headers)
+    operations = _dated_operations(parsed.where(F.col("block_text").isNull()), headers)
     return ParsedSource(headers, operations, with_reason(rejected.select("file_name", "block_text")))
 
 
 def parse_tables(files: DataFrame, blocks: DataFrame) -> ParsedSource:
     """The same from archived files, evaluated on use. Operations of blocks without a file are left out."""
     headers = parse_headers(files)
-    operations = _with_file(flatten_blocks(blocks.withColumnRenamed("block_id", "source_id")), headers)
+    operations = _dated_operations(flatten_blocks(blocks.withColumnRenamed("block_id", "source_id")), headers)
     rejected = join_lookup(malformed_blocks(blocks), files, ["file_id"])
     return ParsedSource(headers, operations, rejected.select("block_id", "file_name", "block_text", "reason"))
 
 
-def _with_file(flat: DataFrame, headers: DataFrame) -> DataFrame:
-    operations = flat.selectExpr("file_id", "source_id", *FLAT_ROW)
-    files = headers.select("file_id", "file_name", "dt_data")
-    return join_lookup(operations, files, ["file_id"], "inner").drop("file_id")
+def with_file(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Replace ``file_id`` by the file's name and business date. Rows of an unknown file are left out."""
+    return join_lookup(rows, headers.select("file_id", "file_name", "dt_data"), ["file_id"], "inner").drop("file_id")
+
+
+def _dated_operations(flat: DataFrame, headers: DataFrame) -> DataFrame:
+    return with_file(flat.selectExpr("file_id", "source_id", *FLAT_ROW), headers)

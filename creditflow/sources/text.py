@@ -13,7 +13,7 @@ Paths = str | Sequence[str]
 
 
 def read_records(spark: SparkSession, paths: Paths, **options: str) -> DataFrame:
-    """``file_path``, ``file_name``, ``split_start`` and ``line_text`` of every record below ``paths``.
+    """The ``line_text`` of every record below ``paths``, with its file, its split and its ``ordinal`` there.
 
     ``options`` go to Spark's text reader; ``lineSep`` among them makes a record something other than a line.
     """
@@ -22,13 +22,14 @@ def read_records(spark: SparkSession, paths: Paths, **options: str) -> DataFrame
         _unquoted("_metadata.file_path").alias("file_path"),
         _unquoted("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("ordinal"),
         F.col("value").alias("line_text"),
     )
 
 
 def number_records(records: DataFrame, file_key: Sequence[str] = ("file_path",)) -> DataFrame:
-    """Add ``line_id``, the place in its file from 1, to records that were not shuffled since being read."""
-    numbered = number_slices(records, file_key, "split_start")
+    """Add ``line_id``, the place in its file from 1, to all the records that ``read_records`` gave."""
+    numbered = number_slices(records, file_key, "split_start", "ordinal")
     return numbered.withColumnRenamed("row_no", "line_id").drop("group_size")
 
 
