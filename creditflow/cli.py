@@ -1,4 +1,4 @@
-"""The command line: ``deliver`` a month, ``validate`` delivered documents, or run a ``query`` on an archive."""
+"""The command line: ``deliver`` a month, ``validate`` or ``reconcile`` documents, or run a ``query``."""
 
 from __future__ import annotations
 
@@ -15,16 +15,18 @@ from pkgutil import iter_modules
 from pyspark.sql import DataFrame, SparkSession
 
 from creditflow import queries
-from creditflow.layout import RUNOFF, RUNON
+from creditflow.layout import ROUTES, RUNOFF, RUNON
 from creditflow.plans.delivery import DeliveryJob
+from creditflow.plans.reconciliation import read_both_deliveries, sign_off, store_details
 from creditflow.plans.validation import read_document_lines, validate_documents, validate_schema
+from creditflow.quality.delivered_files import read_delivered_lines
 from creditflow.quality.schema_validation import require_valid
 from creditflow.quality.xsd import load_schema
 from creditflow.session import build_session
 from creditflow.settings import Institution, RenegotiationMode, RenegotiationPolicy, Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
-from creditflow.sources.deliveries import read_delivered_lines
 from creditflow.sources.lookup_files import COLUMN_NAMES, LookupFiles
+from creditflow.sources.text import Paths
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -59,13 +61,12 @@ def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> int:
         arguments.contact_phone,
     )
     renegotiation = RenegotiationPolicy(as_of=arguments.as_of, mode=arguments.renegotiation_mode)
-    names = {RUNON: arguments.runon_name, RUNOFF: arguments.runoff_name}
     job = DeliveryJob(
         source=arguments.source,
         lookups=lookups,
         output=arguments.output,
         settings=Settings(renegotiation=renegotiation, institution=institution),
-        file_names={route: name for route, name in names.items() if name},
+        file_names=_by_route(arguments.runon_name, arguments.runoff_name),
         deliver=arguments.deliver,
         single_file=arguments.single_file,
         keep_work=arguments.keep_work,
@@ -79,7 +80,7 @@ def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    documents = {route: paths for route, paths in {RUNON: arguments.runon, RUNOFF: arguments.runoff}.items() if paths}
+    documents = _by_route(arguments.runon, arguments.runoff)
     if bool(documents) == bool(arguments.parts):
         raise SystemExit("name documents with --runon or --runoff, or else a folder of parts with --parts")
     if arguments.parts:
@@ -100,6 +101,17 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0 if verdicts.where("NOT passed").isEmpty() else 1
 
 
+def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    lines = read_both_deliveries(spark, _by_route(*arguments.legacy), _by_route(*arguments.new), arguments.date)
+    compared = sign_off(lines, arguments.output)
+    if compared.isEmpty():
+        raise SystemExit("there is nothing to compare: no document has an operation")
+    store_details(lines, arguments.output)
+    disagreements = compared.where("NOT agrees")
+    disagreements.show(truncate=False)
+    return 0 if disagreements.isEmpty() else 1
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     result = available_queries()[arguments.name](spark, arguments.archive)
     if arguments.output:
@@ -109,12 +121,22 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _by_route(runon: Paths | None, runoff: Paths | None) -> dict[str, Paths]:
+    return {route: given for route, given in {RUNON: runon, RUNOFF: runoff}.items() if given}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creditflow", description="Monthly credit register jobs on Spark.")
     commands = parser.add_subparsers(required=True)
-    switch = {"action": argparse.BooleanOptionalAction, "default": True}
+    _describe_deliver(commands.add_parser("deliver", help="run the monthly job"))
+    _describe_validate(commands.add_parser("validate", help="check documents; the exit status is 1 if one fails"))
+    _describe_reconcile(commands.add_parser("reconcile", help="compare with legacy documents; 1 if they disagree"))
+    _describe_query(commands.add_parser("query", help="run one job or report on an archive of Parquet tables"))
+    return parser
+
 
-    deliver = commands.add_parser("deliver", help="run the monthly job")
+def _describe_deliver(deliver: argparse.ArgumentParser) -> None:
+    switch = {"action": argparse.BooleanOptionalAction, "default": True}
     deliver.set_defaults(command=_deliver)
     deliver.add_argument("--source", required=True, help="XML file, folder or glob pattern")
     deliver.add_argument("--lookups", required=True, help=f"folder with any of: {', '.join(COLUMN_NAMES)}")
@@ -137,7 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("--keep-audit", **switch, help="keep the audit and modality sum datasets")
     deliver.add_argument("--resume", action="store_true", help="start from the stored normalized table")
 
-    validate = commands.add_parser("validate", help="check delivered documents; the exit status is 1 if one fails")
+
+def _describe_validate(validate: argparse.ArgumentParser) -> None:
     validate.set_defaults(command=_validate)
     validate.add_argument("--runon", nargs="+", help="documents of continuing operations")
     validate.add_argument("--runoff", nargs="+", help="documents of run-off operations")
@@ -147,9 +170,17 @@ def _parser() -> argparse.ArgumentParser:
     validate.add_argument("--check-schema", action="store_true", help="also validate against the bundled XML schema")
     validate.add_argument("--xsd", type=Path, help="also validate against this XML schema file")
 
-    query = commands.add_parser("query", help="run one job or report on an archive of Parquet tables")
+
+def _describe_reconcile(reconcile: argparse.ArgumentParser) -> None:
+    reconcile.set_defaults(command=_reconcile)
+    for producer in ("legacy", "new"):
+        reconcile.add_argument(f"--{producer}", required=True, nargs=2, metavar=ROUTES, help="its two documents")
+    reconcile.add_argument("--date", required=True, help="business date under which the evidence is stored")
+    reconcile.add_argument("--output", required=True, help="folder for the comparison, differences and sample")
+
+
+def _describe_query(query: argparse.ArgumentParser) -> None:
     query.set_defaults(command=_query)
     query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--archive", required=True, help="folder of the tables")
     query.add_argument("--output", help="new folder for the whole result as Parquet; otherwise its top is shown")
-    return parser

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.functions.text import KEY_LENGTH, account_key, contract_key, zero_fill_head
+from creditflow.operators.accounts import decode_accounts
 from creditflow.operators.renegotiations import active_agreements
 from creditflow.settings import AccountPolicy, Settings
-from creditflow.sources.accounts import decode_accounts
 
 LOOKUP_TABLES = ("runoff", "blocked", "reneg", "substitution", "exclusion")
 

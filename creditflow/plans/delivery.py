@@ -25,10 +25,10 @@ from creditflow.operators.totals import modality_sums
 from creditflow.plans.datasets import WORK_DATASETS, write_dataset, write_datasets
 from creditflow.plans.lookup_tables import build_lookup_tables
 from creditflow.plans.normalization import NormalizedRegister, open_normalized, quarantine, store_normalized
+from creditflow.quality.delivered_files import measure_audits, measure_documents, read_reports
 from creditflow.session import run_together
 from creditflow.settings import Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
-from creditflow.sources.deliveries import measure_audits, measure_documents, read_reports
 from creditflow.sources.lookup_files import LookupFiles
 from creditflow.sources.register import parse_files, read_blocks
 from creditflow.storage import scratch_folder, scratch_scope

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.text import is_true
+from creditflow.operators.accounts import decode_accounts
 from creditflow.operators.ordering import first_per_group
 from creditflow.quality import document_checks as checks
 from creditflow.quality.lines import CLIENT_START, OPERATION_START, is_kind, with_kind
@@ -20,7 +21,6 @@ from creditflow.quality.xsd import DocumentSchema
 from creditflow.session import run_together
 from creditflow.settings import AccountPolicy
 from creditflow.sinks.tables import write_table
-from creditflow.sources.accounts import decode_accounts
 from creditflow.sources.text import Paths, number_records, read_records
 from creditflow.storage import materialize, scratch_scope
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from creditflow.functions.dates import dump_date, month_text
 from creditflow.functions.text import account_key, contract_key, without_leading_zeros
+from creditflow.operators.accounts import account_marks
 from creditflow.operators.joins import join_lookup
 from creditflow.operators.lookups import listed_runoff_flags
 from creditflow.operators.renegotiations import active_versions
 from creditflow.settings import RenegotiationPolicy
-from creditflow.sources.accounts import account_marks
 
 
 def dump_date_texts(dump: DataFrame) -> DataFrame:

@@ -18,11 +18,11 @@ from creditflow.operators.totals import modality_sums
 from creditflow.plans.datasets import summarize_datasets, write_dataset, write_datasets
 from creditflow.plans.delivery import DeliveryJob
 from creditflow.plans.normalization import judge_operations, normalized_rows
+from creditflow.quality.delivered_files import measure_documents, read_operations
 from creditflow.queries.inputs import SETTINGS, Inputs
 from creditflow.session import run_together
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sinks.tables import write_table
-from creditflow.sources.deliveries import measure_documents, read_operations
 from creditflow.sources.register import stage_blocks, with_file
 from creditflow.storage import job_folder, materialize, scratch_folder
 

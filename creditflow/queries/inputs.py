@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.operators.accounts import decode_accounts
 from creditflow.operators.documents import document_lines
 from creditflow.operators.flatten import flatten_operations
 from creditflow.operators.lookups import Lookups, blocked_pairs, derive_lookups, runoff_accounts
@@ -20,7 +21,6 @@ from creditflow.plans.normalization import store_normalized
 from creditflow.plans.restore import restore_source_files
 from creditflow.settings import RenegotiationPolicy, Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
-from creditflow.sources.accounts import decode_accounts
 from creditflow.sources.archive import Archive
 from creditflow.sources.lookup_files import LookupFiles
 from creditflow.sources.register import ParsedSource, parse_headers, parse_tables

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditflow.operators.accounts import extract_statistics
 from creditflow.operators.lookups import lookup_entries
 from creditflow.plans.lookup_tables import build_lookup_tables, report_dump
 from creditflow.plans.restore import restore_lookup_files
 from creditflow.quality import lookup_audits
 from creditflow.queries.inputs import SETTINGS, Inputs
-from creditflow.sources.accounts import extract_statistics
 from creditflow.sources.lookup_files import KEY_VALUE_LOOKUPS, LookupFiles, key_value_entries
 from creditflow.storage import scratch_folder
 

@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.layout import ROUTES
+from creditflow.plans.reconciliation import sign_off
 from creditflow.plans.validation import examples, find_violations, store_context, validate_documents, validate_schema
 from creditflow.quality import document_checks as checks
 from creditflow.quality import legacy
+from creditflow.quality.delivered_files import read_delivered_lines
 from creditflow.quality.lines import lines_of_kind, with_kind
 from creditflow.quality.schema_validation import breach_summary, schema_breaches
 from creditflow.quality.xsd import load_schema
 from creditflow.queries.inputs import SETTINGS, Inputs
 from creditflow.sinks.tables import write_table
-from creditflow.sources.deliveries import read_delivered_lines
 from creditflow.storage import job_folder, scratch_folder
 
 
@@ -97,7 +98,7 @@ def check_document_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_reconciliation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, as sign-off evidence, the counts and sums per modality of the legacy and the new documents."""
-    return write_table(legacy.reconcile_modalities(_lines(spark, data_dir)), scratch_folder(spark, "sign-off"))
+    return sign_off(_lines(spark, data_dir), scratch_folder(spark, "sign-off"))
 
 
 def legacy_operation_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 from creditflow.functions.amounts import TOTAL_TYPE, amount, total
 from creditflow.functions.codes import is_complete_allocation, is_exit
 from creditflow.functions.text import is_blank, is_true
+from creditflow.operators.accounts import decode_accounts
 from creditflow.operators.flatten import flatten_operations
 from creditflow.operators.matching import assign_route, drop_blocked
 from creditflow.operators.ordering import last_per_group
 from creditflow.settings import AccountPolicy
 from creditflow.sinks.snapshots import Merge, SnapshotTable
-from creditflow.sources.accounts import decode_accounts
 from creditflow.streaming.jobs import StreamJob
 
 TOTALS_INPUT = ("dt_data", "contrt", "modalidade", "vlrcontr", "vlrcontbr", "venc", "gar", "inf", "cont")

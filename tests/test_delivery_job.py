@@ -15,17 +15,17 @@ import pytest
 from creditflow.cli import main
 from creditflow.layout import ROUTES
 from creditflow.plans.delivery import DeliveryJob
+from creditflow.quality.delivered_files import read_operations
 from creditflow.quality.schema_validation import SchemaBreachError
 from creditflow.queries.inputs import Inputs
 from creditflow.queries.validation import delivery_self_check
 from creditflow.queries.validation_sql import DELIVERY_VALIDATION_RUN
 from creditflow.settings import RenegotiationPolicy, Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
-from creditflow.sources.deliveries import read_operations
 from creditflow.sources.lookup_files import LookupFiles
 from creditflow.storage import shared_folder
 from tests.plain_xml import database
-from tests.support import AS_IF_LARGE, assert_same_rows, extract_line, table_rows, write_archive
+from tests.support import AS_IF_LARGE, assert_same_rows, extract_line, table_rows, tuples, write_archive
 
 DATE = "20260531"
 SOURCE = """<?xml version="1.0" encoding="UTF-8"?>
@@ -169,6 +169,21 @@ def test_the_command_line_delivers_and_then_validates(spark, job, tmp_path):
         main([*validate, "--runon", on, "--check-schema"])
 
 
+def test_the_command_line_reconciles_documents_even_if_one_is_cut_off(spark, tmp_path):
+    cut_in_a_value = RUNOFF_DOCUMENT.partition('00"/>')[0]
+    for name, text in {"on": RUNON_DOCUMENT, "off": RUNOFF_DOCUMENT, "cut": cut_in_a_value}.items():
+        (tmp_path / name).write_text(text)
+
+    def reconcile(new_runoff):
+        documents = ["--legacy", f"{tmp_path}/on", f"{tmp_path}/off", "--new", f"{tmp_path}/on", new_runoff]
+        status = main(["reconcile", *documents, "--date", DATE, "--output", f"{tmp_path}/out"])
+        reader = spark.read.schema("contrt string, only_legacy long, only_new long, dt_data string")
+        return status, tuples(reader.parquet(f"{tmp_path}/out/differences"))
+
+    assert reconcile(f"{tmp_path}/cut") == (1, [("off", 1, 1, DATE)])
+    assert reconcile(f"{tmp_path}/off") == (0, [])
+
+
 def test_the_command_line_runs_a_query(spark, sample_dir, tmp_path):
     assert main(["query", "xml_header_scan", "--archive", sample_dir, "--output", f"{tmp_path}/result"]) == 0
     assert "dt_data" in spark.read.parquet(f"{tmp_path}/result").columns
