@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.functions.amounts import TOTAL_TYPE, clamp
 from creditflow.functions.text import account_key, is_blank
 from creditflow.operators.joins import join_lookup
 from creditflow.storage import materialize
@@ -16,6 +19,9 @@ _HLL_LOG_BUCKETS = 14  # 0.8%
 _THETA_LOG_ENTRIES = 16  # 0.4%
 _QUANTILE_ACCURACY = 2000  # 0.05%
 
+# More than floating point can be off at the largest possible balance.
+_ANCHOR_REACH = 1000
+
 
 def client_counts(operations: DataFrame) -> DataFrame:
     """Operations and estimated distinct clients per date and modality, per date, per modality and overall."""
@@ -40,26 +46,31 @@ def client_counts(operations: DataFrame) -> DataFrame:
 def balance_quantiles(flat: DataFrame) -> DataFrame:
     """Count, extremes and estimated quantiles of the balance per date and modality.
 
-    The sketch works in floating point, which cannot hold every balance to the cent, so a second look at
-    the stored balances turns each estimate into one that really occurs.
+    The sketch works in floating point, which cannot hold every balance to the cent. So a first pass only
+    finds an anchor near each quantile, and a second one sketches the small, exact distances from it.
     """
     keys = ["dt_data", "modalidade"]
-    balances = materialize(flat.select(*keys, "balance"), "balances")
-    approximate = F.col("balance").cast("double")
-    sketched = balances.groupBy(*keys).agg(
-        F.percentile_approx(approximate, list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates")
-    )
+    balance = F.col("balance")
+    balances = materialize(flat.select(*keys, balance), "balances")
+    rough = F.percentile_approx(balance.cast("double"), list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    anchors = materialize(balances.groupBy(*keys).agg(rough.cast(f"array<{TOTAL_TYPE}>").alias("anchors")), "anchors")
+
+    def refined(place: int, quantile: float) -> Column:
+        anchor = F.get("anchors", place)
+        distance = (balance - anchor).cast("double")
+        near = F.when(F.abs(distance) <= _ANCHOR_REACH, balance)
+        limited = clamp(distance, F.lit(-_ANCHOR_REACH), F.lit(_ANCHOR_REACH))
+        estimate = F.min(anchor) + F.percentile_approx(limited, quantile, _QUANTILE_ACCURACY).cast(TOTAL_TYPE)
+        return clamp(estimate, F.min(near), F.max(near)).cast(TOTAL_TYPE)
+
     return (
-        join_lookup(balances, materialize(sketched, "quantiles"), keys)
+        join_lookup(balances, anchors, keys)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("operations"),
-            F.min("balance").alias("min_balance"),
-            F.max("balance").alias("max_balance"),
-            *(
-                F.max(F.when(approximate == F.get("estimates", index), F.col("balance"))).alias(name)
-                for index, name in enumerate(QUANTILES)
-            ),
+            F.min(balance).alias("min_balance"),
+            F.max(balance).alias("max_balance"),
+            *(refined(place, quantile).alias(name) for place, (name, quantile) in enumerate(QUANTILES.items())),
         )
     )
 
@@ -69,7 +80,7 @@ def heavy_clients(operations: DataFrame, share: float = 0.005) -> DataFrame:
 
     A frequent-items sketch errs by at most 3.5 times the rows divided by its size, here a tenth of ``share``.
     """
-    candidates, sketch_size = round(2 / share), round(35 / share)
+    candidates, sketch_size = ceil(2 / share), ceil(35 / share)
     frequent = F.call_function("approx_top_k", F.col("cd"), F.lit(candidates), F.lit(sketch_size))
     per_date = (
         operations.where(F.col("cd").isNotNull())

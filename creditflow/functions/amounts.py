@@ -57,3 +57,7 @@ def total(value: Column | str) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` in floating point, null if ``whole`` is 0. Decimal division would cut digits off."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def clamp(value: Column, lowest: Column, highest: Column) -> Column:
+    return F.least(F.greatest(value, lowest), highest)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.amounts import amount, amounts_total, number, ratio
+from creditflow.functions.amounts import amount, amounts_total, clamp, number, ratio
 from creditflow.functions.codes import is_person
 from creditflow.layout import BUCKET_CODES
 
@@ -58,4 +58,4 @@ def fit_and_score(estimator: Estimator, training: DataFrame, scored: DataFrame)
 
 
 def _bounded(value: Column, highest: float, default: float = 0) -> Column:
-    return F.least(F.greatest(F.coalesce(value, F.lit(default)), F.lit(0)), F.lit(highest))
+    return clamp(F.coalesce(value, F.lit(default)), F.lit(0), F.lit(highest))

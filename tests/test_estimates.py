@@ -50,6 +50,13 @@ def test_quantiles_are_real_balances_near_their_rank(spark, any_dir):
             assert value in balances[max(floor((q - 0.005) * size) - 1, 0) : ceil((q + 0.005) * size)]
 
 
+def test_quantiles_tell_apart_balances_that_floating_point_cannot(spark, tmp_path):
+    texts = [f"9999999999999999.{cents:02d}" for cents in range(100)]
+    archive = write_archive(tmp_path, {"credit_ops": staged_rows(*({"venc": {"v20": text}} for text in texts))})
+    row = estimates.approx_balance_quantiles(spark, archive).first()
+    assert [str(value) for value in (row.p50, row.p90, row.p99)] == [texts[49], texts[89], texts[98]]
+
+
 def test_heavy_clients_are_all_found_and_light_ones_are_not(spark, any_dir):
     truth = exact(
         any_dir,
