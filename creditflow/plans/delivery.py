@@ -24,13 +24,19 @@ from creditflow.operators.documents import audit_lines, audit_rows, document_lin
 from creditflow.operators.totals import modality_sums
 from creditflow.plans.datasets import WORK_DATASETS, write_dataset, write_datasets
 from creditflow.plans.lookup_tables import build_lookup_tables
-from creditflow.plans.normalization import NormalizedRegister, open_normalized, quarantine, store_normalized
+from creditflow.plans.normalization import (
+    NormalizedRegister,
+    mark_outdated,
+    open_normalized,
+    quarantine,
+    store_normalized,
+)
 from creditflow.quality.delivered_files import measure_audits, measure_documents, read_reports
 from creditflow.session import run_together
 from creditflow.settings import Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sources.lookup_files import LookupFiles
-from creditflow.sources.register import parse_files, read_blocks
+from creditflow.sources.register import ParsedSource, parse_files, read_blocks
 from creditflow.storage import scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -92,19 +98,15 @@ class DeliveryJob:
             return stored
         if not self.allow_empty and read_blocks(spark, self.source).isEmpty():
             raise FileNotFoundError(f"there is no XML file in {self.source}")
+        mark_outdated(spark, f"{self.output}/normalized")
         work = self._place(spark, self.keep_work)
         with scratch_scope(spark):
             source, lookups = run_together(
                 spark,
-                lambda: parse_files(spark, self.source),
+                lambda: self._parse_source(spark),
                 lambda: build_lookup_tables(spark, self.lookups, f"{work}/lookups", self.settings),
             )
-            register, _ = run_together(
-                spark,
-                lambda: store_normalized(source, lookups, self.settings, f"{work}/normalized"),
-                lambda: quarantine(source.rejected, f"{self.output}/quarantine"),
-            )
-        return register
+            return store_normalized(source, lookups, self.settings, f"{work}/normalized")
 
     def deliver_documents(self, register: NormalizedRegister, routes: Sequence[str] = ROUTES) -> None:
         if self.deliver:
@@ -134,6 +136,12 @@ class DeliveryJob:
             )
         )
 
+    def _parse_source(self, spark: SparkSession) -> ParsedSource:
+        """The quarantine is written before the normalized table, since a resumed run could not make up for it."""
+        source = parse_files(spark, self.source)
+        quarantine(source.rejected, f"{self.output}/quarantine")
+        return source
+
     def _write_work_datasets(self, register: NormalizedRegister) -> None:
         if self.keep_work:
             write_datasets(register.operations, f"{self.output}/datasets", self.settings.institution, WORK_DATASETS)

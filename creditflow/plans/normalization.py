@@ -20,6 +20,7 @@ from creditflow.settings import Settings
 from creditflow.sinks.run_log import log_summary
 from creditflow.sinks.tables import is_complete, read_table, write_table
 from creditflow.sources.register import ParsedSource
+from creditflow.storage import Store
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ NORMALIZED_TYPES = {
     **dict.fromkeys(("amount", *AMOUNT_COLUMNS), AMOUNT_TYPE),
     "balance": TOTAL_TYPE,
 }
+_OUTDATED = "_OUTDATED"
 _HEADER_TYPES = dict.fromkeys(("dt_data", *HEADER.columns), "string")
 
 
@@ -74,13 +76,21 @@ def store_normalized(source: ParsedSource, lookups: Lookups, settings: Settings,
 
 
 def open_normalized(spark: SparkSession, path: str) -> NormalizedRegister | None:
-    """The register that an earlier run stored at ``path``, or ``None`` unless it was written to the end."""
-    if not (is_complete(spark, path) and is_complete(spark, _headers_path(path))):
+    """The register that an earlier run stored at ``path``, or ``None`` if it is incomplete or outdated."""
+    complete = is_complete(spark, path) and is_complete(spark, _headers_path(path))
+    if not complete or Store(spark, path).exists(f"{path}/{_OUTDATED}"):
         return None
     operations = read_table(spark, path, _schema(NORMALIZED_TYPES))
     return NormalizedRegister(operations, read_table(spark, _headers_path(path), _schema(_HEADER_TYPES)))
 
 
+def mark_outdated(spark: SparkSession, path: str) -> None:
+    """Keep a run that stops before replacing the table at ``path`` from being resumed with the old one."""
+    store = Store(spark, path)
+    if store.exists(path):
+        store.create_empty(f"{path}/{_OUTDATED}")
+
+
 def quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """Replace the table of malformed blocks at ``path``, with a warning if there are any."""
     stored = write_table(rejected, path, partitions=())

@@ -122,6 +122,14 @@ def test_resuming_needs_no_source_but_only_trusts_a_complete_table(spark, job, t
     assert resuming.normalize(spark).operations.first().cd == "changed"
 
 
+def test_a_run_that_failed_early_is_not_resumed_with_the_table_of_the_run_before(spark, job, tmp_path):
+    job.normalize(spark)
+    (tmp_path / f"register_{DATE}.xml").write_text(SOURCE.replace('Cd="1"', 'Cd="changed"'))
+    with pytest.raises(FileNotFoundError, match="required lookup"):
+        replace(job, lookups=replace(job.lookups, required=["runoff"])).run(spark)
+    assert replace(job, resume=True).normalize(spark).operations.first().cd == "changed"
+
+
 def test_a_source_without_xml_files_stops_the_run_before_it_replaces_anything(spark, job, tmp_path):
     with pytest.raises(FileNotFoundError, match="no XML file"):
         replace(job, source=f"{tmp_path}/accounts.txt").run(spark)

@@ -40,6 +40,14 @@ def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(spark, tmp_path
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"0.txt": "earlier"}
 
 
+def test_renaming_replaces_a_file_also_where_a_plain_rename_refuses_to(spark, tmp_path, monkeypatch):
+    (tmp_path / "new").write_text("new")
+    (tmp_path / "old").write_text("old")
+    monkeypatch.setattr(Store, "_plain_fs", lambda store: SimpleNamespace(rename=lambda *paths: False))
+    Store(spark, str(tmp_path)).rename(f"{tmp_path}/new", f"{tmp_path}/old")
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"old": "new"}
+
+
 def test_dates_stay_text_and_only_loaded_ones_are_replaced(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, "dt_data string, n int")
