@@ -23,7 +23,7 @@ from creditflow.quality.delivered_files import read_delivered_lines
 from creditflow.quality.schema_validation import require_valid
 from creditflow.quality.xsd import load_schema
 from creditflow.session import build_session
-from creditflow.settings import Institution, RenegotiationMode, RenegotiationPolicy, Settings
+from creditflow.settings import AccountPolicy, Institution, RenegotiationMode, RenegotiationPolicy, Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sources.lookup_files import COLUMN_NAMES, LookupFiles
 from creditflow.sources.text import Paths
@@ -65,9 +65,10 @@ def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> int:
         source=arguments.source,
         lookups=lookups,
         output=arguments.output,
-        settings=Settings(renegotiation=renegotiation, institution=institution),
+        settings=Settings(AccountPolicy(zero_fill=arguments.zero_fill_accounts), renegotiation, institution),
         file_names=_by_route(arguments.runon_name, arguments.runoff_name),
         deliver=arguments.deliver,
+        idle_clients=arguments.idle_clients,
         single_file=arguments.single_file,
         keep_work=arguments.keep_work,
         keep_audit=arguments.keep_audit,
@@ -93,7 +94,8 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> int:
     extract = None
     if arguments.accounts:
         extract = LookupFiles({"accounts": arguments.accounts}, required=["accounts"]).read(spark, "accounts")
-    verdicts = validate_documents(lines, extract, arguments.output)
+    policy = AccountPolicy(zero_fill=arguments.zero_fill_accounts)
+    verdicts = validate_documents(lines, extract, arguments.output, policy)
     verdicts.show(truncate=False, vertical=True)
     if arguments.check_schema or arguments.xsd:
         schema = load_schema(arguments.xsd.read_bytes() if arguments.xsd else None)
@@ -143,6 +145,7 @@ def _describe_deliver(deliver: argparse.ArgumentParser) -> None:
     deliver.add_argument("--output", required=True, help="folder for all tables and deliveries")
     deliver.add_argument("--accounts", help="account extract, if it is not in the lookup folder")
     deliver.add_argument("--require", nargs="+", default=[], choices=COLUMN_NAMES, help="lookups that must exist")
+    _describe_zero_fill(deliver)
     deliver.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd; default today")
     deliver.add_argument(
         "--renegotiation-mode", type=RenegotiationMode, choices=RenegotiationMode, default=RenegotiationPolicy.mode
@@ -154,6 +157,7 @@ def _describe_deliver(deliver: argparse.ArgumentParser) -> None:
     for route in ("runon", "runoff"):
         deliver.add_argument(f"--{route}-name", help="file name of that document; may contain {date}")
     deliver.add_argument("--deliver", **switch, help="write the documents, audit file and report")
+    deliver.add_argument("--idle-clients", **switch, help="deliver source clients that have no operations")
     deliver.add_argument("--single-file", **switch, help="join each text's parts into one file")
     deliver.add_argument("--keep-work", **switch, help="keep the normalized table, lookups and work datasets")
     deliver.add_argument("--keep-audit", **switch, help="keep the audit and modality sum datasets")
@@ -166,11 +170,16 @@ def _describe_validate(validate: argparse.ArgumentParser) -> None:
     validate.add_argument("--runoff", nargs="+", help="documents of run-off operations")
     validate.add_argument("--parts", help="instead: a delivery folder written with --no-single-file")
     validate.add_argument("--accounts", help="account extract; without it two checks are skipped")
+    _describe_zero_fill(validate)
     validate.add_argument("--output", required=True, help="folder for findings, examples and verdicts")
     validate.add_argument("--check-schema", action="store_true", help="also validate against the bundled XML schema")
     validate.add_argument("--xsd", type=Path, help="also validate against this XML schema file")
 
 
+def _describe_zero_fill(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--zero-fill-accounts", action="store_true", help="match accounts despite leading zeros")
+
+
 def _describe_reconcile(reconcile: argparse.ArgumentParser) -> None:
     reconcile.set_defaults(command=_reconcile)
     for producer in ("legacy", "new"):

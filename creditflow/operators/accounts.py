@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.text import account_key, first_integer
+from creditflow.functions.text import KEY_LENGTH, account_key, first_integer
 from creditflow.settings import AccountPolicy
 
 # The extract's record format: first position (from 1) and length of each field.
@@ -49,6 +49,13 @@ def extract_statistics(lines: DataFrame, policy: AccountPolicy = AccountPolicy()
     )
 
 
+def comparable_account(account: Column, policy: AccountPolicy) -> Column:
+    """An account key in the form in which the policy has sources compared. An empty one stays empty."""
+    if not policy.zero_fill:
+        return account
+    return F.when(account != "", F.lpad(account, KEY_LENGTH, "0")).otherwise(account)
+
+
 def account_marks(records: DataFrame) -> DataFrame:
     """One row per account, ``runoff`` and ``blocked`` if any of its records is."""
     return records.groupBy("account").agg(*(F.bool_or(mark).alias(mark) for mark in ("runoff", "blocked")))
@@ -71,7 +78,7 @@ def _with_fields(lines: DataFrame, policy: AccountPolicy) -> DataFrame:
     decoded = lines.withColumns(
         {
             "org": _field("org"),
-            "account": account_key(_field("account")),
+            "account": comparable_account(account_key(_field("account")), policy),
             "status_1": F.upper(F.trim(_field("status_1"))),
             "status_2": F.upper(F.trim(_field("status_2"))),
             "days_late": first_integer(_field("days_late")),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.functions.text import KEY_LENGTH, account_key, contract_key, zero_fill_head
-from creditflow.operators.accounts import decode_accounts
+from creditflow.operators.accounts import comparable_account, decode_accounts
 from creditflow.operators.renegotiations import active_agreements
 from creditflow.settings import AccountPolicy, Settings
 
@@ -65,7 +65,7 @@ def blocked_pairs(
     return _combine(
         records.where("blocked").select("account", default.alias("modalidade")),
         blocked_list.where(F.col("num_cta_catao").isNotNull()).select(
-            account_key("num_cta_catao").alias("account"),
+            comparable_account(account_key("num_cta_catao"), policy).alias("account"),
             F.coalesce(F.trim("modalidade"), default).alias("modalidade"),
         ),
     )

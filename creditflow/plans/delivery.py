@@ -53,6 +53,7 @@ class DeliveryJob:
         settings: As-of date, institution, contacts and other business parameters.
         file_names: Names for delivered files in place of ``DEFAULT_NAMES``.
         deliver: Whether to write the delivery folder at all.
+        idle_clients: Whether a source client without operations is delivered, with one empty operation.
         single_file: Whether each delivered text is one file or a folder of ordered parts.
         keep_work: Whether to keep the normalized table, the lookups and the five work datasets.
         keep_audit: Whether to keep the audit and modality sum datasets.
@@ -66,6 +67,7 @@ class DeliveryJob:
     settings: Settings = field(default_factory=Settings)
     file_names: dict[str, str] = field(default_factory=dict)
     deliver: bool = True
+    idle_clients: bool = True
     single_file: bool = True
     keep_work: bool = True
     keep_audit: bool = True
@@ -110,9 +112,8 @@ class DeliveryJob:
 
     def deliver_documents(self, register: NormalizedRegister, routes: Sequence[str] = ROUTES) -> None:
         if self.deliver:
-            self.folder.write(
-                document_lines(register.operations, register.headers, self.settings.institution, routes)
-            )
+            rows = register.operations if self.idle_clients else register.operations.dropna(subset="op_pos")
+            self.folder.write(document_lines(rows, register.headers, self.settings.institution, routes))
 
     def summarize(self, spark: SparkSession, dates: Sequence[str]) -> DataFrame:
         """One row of control figures per document, all measured from the delivered files."""

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from creditflow.functions.amounts import AMOUNT_TYPE, TOTAL_TYPE
 from creditflow.layout import AMOUNT_COLUMNS, FLAT_COLUMNS, HEADER, RUNOFF, RUNON
+from creditflow.operators.accounts import comparable_account
 from creditflow.operators.documents import headers_by_date
 from creditflow.operators.flatten import FLAT_ROW, with_amounts
 from creditflow.operators.lookups import Lookups
@@ -53,6 +54,7 @@ class NormalizedRegister:
 def judge_operations(flat: DataFrame, lookups: Lookups, settings: Settings) -> DataFrame:
     """Flat operations after all lookups and rules, with those to be withheld still there and ``blocked``."""
     rows = flat.selectExpr("dt_data", "file_name", "source_id", *FLAT_ROW)
+    rows = rows.withColumn("account", comparable_account(F.col("account"), settings.accounts))
     return apply_rules(match_lookups(rows, lookups), settings.renegotiation)
 
 

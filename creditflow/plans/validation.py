@@ -99,7 +99,7 @@ def find_violations(
         log.warning("there is no account extract; %s and %s are skipped", WRONG_ROUTE.name, BLOCKED_SURVIVORS.name)
     else:
         records = decode_accounts(extract, policy)
-        found[WRONG_ROUTE] = checks.wrong_routes(context, records)
+        found[WRONG_ROUTE] = checks.wrong_routes(context, records, policy)
         found[BLOCKED_SURVIVORS] = checks.blocked_survivors(context, records, policy)
     named = (
         rows.select("doc_name", F.lit(check.name).alias("check_name"), "line_id", "line_no")

@@ -13,6 +13,7 @@ from creditflow.functions.amounts import TOTAL_TYPE, amounts_total, or_zero, pla
 from creditflow.functions.codes import REPORTING_THRESHOLD, is_exit
 from creditflow.functions.text import account_key, is_true
 from creditflow.layout import HEADER, RUNOFF, RUNON
+from creditflow.operators.accounts import comparable_account
 from creditflow.operators.joins import join_lookup, mark_listed
 from creditflow.quality import lines as L
 from creditflow.settings import INSTITUTION_ID_LENGTH, AccountPolicy
@@ -106,17 +107,17 @@ def small_clients(context: DataFrame) -> DataFrame:
     )
 
 
-def wrong_routes(facts: DataFrame, records: DataFrame) -> DataFrame:
+def wrong_routes(facts: DataFrame, records: DataFrame, policy: AccountPolicy = AccountPolicy()) -> DataFrame:
     """Operations in the wrong document by the extract's ``records``; none if these flag no account at all."""
     runoff = records.where("runoff").select("account")
-    routed = mark_listed(_with_account(facts), runoff.distinct(), ["account"], "runoff")
+    routed = mark_listed(_with_account(facts, policy), runoff.distinct(), ["account"], "runoff")
     misplaced = F.col("route") == F.when(F.col("runoff"), RUNON).otherwise(RUNOFF)
     return routed.where(misplaced & F.lit(not runoff.isEmpty()))
 
 
 def blocked_survivors(facts: DataFrame, records: DataFrame, policy: AccountPolicy = AccountPolicy()) -> DataFrame:
     """Operations that should have been withheld according to the extract's ``records``."""
-    candidates = _with_account(facts.where(F.col("modalidade") == policy.blocked_modality))
+    candidates = _with_account(facts.where(F.col("modalidade") == policy.blocked_modality), policy)
     return join_lookup(candidates, records.where("blocked").select("account").distinct(), ["account"], "left_semi")
 
 
@@ -146,5 +147,6 @@ def _since(start_line: str, last_line: str) -> Column:
     return F.coalesce(F.col(last_line) > F.col(start_line), F.col(last_line).isNotNull())
 
 
-def _with_account(facts: DataFrame) -> DataFrame:
-    return facts.where(F.col("contrt").isNotNull()).withColumn("account", account_key("contrt"))
+def _with_account(facts: DataFrame, policy: AccountPolicy) -> DataFrame:
+    account = comparable_account(account_key("contrt"), policy)
+    return facts.where(F.col("contrt").isNotNull()).withColumn("account", account)

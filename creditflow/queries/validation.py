@@ -45,12 +45,14 @@ def violation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def output_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every line of every document against the XML schema; a single breach makes a document invalid."""
-    return validate_schema(_lines(spark, data_dir), load_schema(), scratch_folder(spark, "schema"))
+    lines = Inputs(spark, data_dir).read_on_all_cores("delivered_lines", split_mb=2)
+    return validate_schema(lines, load_schema(), scratch_folder(spark, "schema"))
 
 
 def schema_breach_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct way in which a document breaks the XML schema, how often, and where first."""
-    return breach_summary(schema_breaches(_lines(spark, data_dir), load_schema()))
+    lines = Inputs(spark, data_dir).read_on_all_cores("delivered_lines", split_mb=2)
+    return breach_summary(schema_breaches(lines, load_schema()))
 
 
 def check_id_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def check_small_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_route_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations delivered on the wrong route according to the account extract."""
     records = Inputs(spark, data_dir).account_records()
-    found = checks.wrong_routes(_facts(spark, data_dir, checks.ACCOUNT_KINDS), records)
+    found = checks.wrong_routes(_facts(spark, data_dir, checks.ACCOUNT_KINDS), records, SETTINGS.accounts)
     return found.select("line_id", "doc_name", "route", "account")
 
 

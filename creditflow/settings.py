@@ -18,11 +18,15 @@ class RenegotiationMode(StrEnum):
 
 @dataclass(frozen=True)
 class AccountPolicy:
-    """Statuses and arrears that block a card account, and the modality that is then withheld."""
+    """Statuses and arrears that block a card account, and the modality that is then withheld.
+
+    With ``zero_fill``, accounts match however many leading zeros each source writes.
+    """
 
     blocking_statuses: tuple[str, ...] = ("B", "H", "I", "J", "L", "M", "Q", "S", "U", "X", "Y")
     tolerated_days_late: int = 5
     blocked_modality: str = "1904"
+    zero_fill: bool = False
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from creditflow.quality.schema_validation import SchemaBreachError
 from creditflow.queries.inputs import Inputs
 from creditflow.queries.validation import delivery_self_check
 from creditflow.queries.validation_sql import DELIVERY_VALIDATION_RUN
-from creditflow.settings import RenegotiationPolicy, Settings
+from creditflow.settings import AccountPolicy, RenegotiationPolicy, Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sources.lookup_files import LookupFiles
 from creditflow.storage import shared_folder
@@ -111,6 +111,17 @@ def test_parts_in_order_are_the_document(spark, set_conf, job):
     assert main(["validate", "--parts", job.folder.path, "--output", f"{job.output}/checked"]) == 0
 
 
+def test_accounts_can_be_matched_despite_zeros_and_idle_clients_left_out(spark, job, tmp_path):
+    padded = SOURCE.replace('"off"', '"00off"').replace('"late"', '"0late"')
+    (tmp_path / f"register_{DATE}.xml").write_text(padded.replace("</Doc3040>", '<Cli Cd="idle"/></Doc3040>'))
+    job = replace(job, settings=replace(job.settings, accounts=AccountPolicy(zero_fill=True)), idle_clients=False)
+    job.deliver_documents(job.normalize(spark))
+    assert sorted(delivered(job).values()) == [RUNON_DOCUMENT, RUNOFF_DOCUMENT.replace('"off"', '"00off"')]
+
+    validate = ["validate", "--runoff", f"{job.folder.path}/*/*runoff*", "--accounts", f"{tmp_path}/accounts.txt"]
+    assert main([*validate, "--output", f"{tmp_path}/checked", "--zero-fill-accounts"]) == 0
+
+
 def test_resuming_needs_no_source_but_only_trusts_a_complete_table(spark, job, tmp_path):
     replace(job, deliver=False).run(spark)
     assert "delivery" not in names(job.output)
