@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.amounts import amount, total
-from creditflow.functions.text import trimmed_or_null
+from creditflow.functions.text import is_true, trimmed_or_null
 from creditflow.operators.monthly import LOAD_ORDER, distinct_values
 from creditflow.operators.ordering import last_per_group
 from creditflow.sinks.snapshots import SnapshotTable
@@ -84,21 +86,24 @@ def client_states(operations: DataFrame) -> DataFrame:
     )
 
 
-def merge_client_states(history: DataFrame, states: DataFrame) -> DataFrame:
-    """Merge the states of one date, the newest so far: close versions that changed and open new ones.
+def merge_client_states(history: DataFrame, states: DataFrame, date: str) -> DataFrame:
+    """Merge the states of ``date``, the newest so far: close versions that changed and open new ones.
 
-    A client has at most one row per business date here, which bounds the windows.
+    Versions that ended earlier pass through without a shuffle, which leaves at most three rows per client.
     """
-    candidates = history.withColumn("new", F.lit(False)).unionByName(states.withColumn("new", F.lit(True)))
+    settled = is_true(F.col("valid_to") < date)
+    stored = history.where(~settled).withColumn("new", F.lit(False))
     in_time = Window.partitionBy("cd").orderBy("valid_from", "new")
     state = F.struct(*TRACKED_ATTRIBUTES)
-    return (
-        candidates.withColumn("merged_again", F.lead("valid_from").over(in_time).eqNullSafe(F.col("valid_from")))
+    merged = (
+        stored.unionByName(states.withColumn("new", F.lit(True)))
+        .withColumn("merged_again", F.lead("valid_from").over(in_time).eqNullSafe(F.col("valid_from")))
         .where(~F.col("merged_again"))
         .withColumn("unchanged", F.lag(state).over(in_time).eqNullSafe(state))
         .where(~F.col("unchanged"))
         .withColumn("valid_to", F.lead("valid_from").over(in_time))
     )
+    return history.where(settled).union(merged.select(*history.columns))
 
 
 def merge_client_history(operations: DataFrame, path: str) -> DataFrame:
@@ -111,5 +116,5 @@ def merge_client_history(operations: DataFrame, path: str) -> DataFrame:
         if dates and not table.read().where(F.col("valid_from") > dates[0]).isEmpty():
             raise ValueError(f"the history at {path} already goes beyond {dates[0]}")
         for date in dates:
-            table.merge(states.where(F.col("dt_data") == date).drop("dt_data"), merge_client_states)
+            table.merge(states.where(F.col("dt_data") == date).drop("dt_data"), partial(merge_client_states, date=date))
     return table.read()

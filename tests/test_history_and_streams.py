@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from creditflow.plans.history import merge_client_history, upsert_current_operations
 from creditflow.queries import streams, streams_sql
+from creditflow.sources.archive import SCHEMAS
 from creditflow.streaming.jobs import StreamJob
+from creditflow.streaming.monitors import monitor_loading
 from creditflow.streaming.replay import Replay, run_replay
 from creditflow.streaming.staging import ingest_blocks
 from tests.plain_xml import database
@@ -72,6 +74,20 @@ def test_a_crash_between_storing_a_batch_and_saving_progress_doubles_nothing(
     assert len(crashes) == 1 and "simulated crash" in crashes[0]
 
 
+def test_a_running_job_updates_its_result_as_files_arrive(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = monitor_loading(spark.readStream.schema(SCHEMAS["credit_ops"]).parquet(str(inbox)), f"{tmp_path}/job")
+    running = job.start("100 milliseconds")
+    try:
+        for arrived in (1, 2):
+            frame(spark, "credit_ops", staged_rows({})).write.mode("append").parquet(str(inbox))
+            running.processAllAvailable()
+            assert tuples(job.read(), "load_hour", "operations", "blank_ids") == [(0, arrived, arrived)]
+    finally:
+        running.stop()
+
+
 def test_ingest_keeps_malformed_blocks_aside(spark, tmp_path):
     # The second block is cut off on purpose.
     texts = ["<Cli><Op/></Cli>", "<Cli><Op", "<Cli/>"]

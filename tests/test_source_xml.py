@@ -14,7 +14,7 @@ from creditflow.operators.fragments import written_columns
 from creditflow.operators.parsing import mark_well_formed
 from creditflow.queries import audits, delivery, source
 from creditflow.queries.inputs import Inputs
-from creditflow.sources.register import parse_files, read_blocks, scan_clients
+from creditflow.sources.register import parse_files, read_blocks, scan_clients, stage_blocks
 from tests import plain_xml
 from tests.support import assert_same_rows, frame, table_rows, tuples
 
@@ -56,6 +56,12 @@ def test_one_pass_yields_headers_operations_and_rejected_blocks(spark, tmp_path)
     assert_same_rows(parsed.rejected.select("block_text"), [("<Cli\n",), ('<Cli Cd="a & b"/>\n',)])
 
 
+def test_a_block_of_megabytes_is_parsed_whole(spark):
+    operations = "".join(f'<Op Contrt="{number}" Cosif="{"x" * 500}"><Sicor/></Op>' for number in range(5000))
+    staged = stage_blocks(frame(spark, "register_blocks", [{"block_text": f"<Cli>{operations}</Cli>"}]))
+    assert tuples(staged, "op_pos", "contrt") == [(number, str(number)) for number in range(5000)]
+
+
 def test_a_block_is_exactly_one_client_element(spark):
     accepted = ["<Cli/>", " \n<Cli></Cli >\n", "<Cli Other='1'><Unknown/></Cli>"]
     rejected = ["", "<cli/>", "<Cli/><Cli/>", "<Cli></Cli><Cli></Cli>", "x<Cli/>", "<Cli/>x", "<Op/>", "<Cli/></Cli>"]
