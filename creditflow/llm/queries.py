@@ -9,19 +9,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditflow.llm.decontamination import find_leaks
+from creditflow.llm.embeddings import near_duplicate_vectors
+from creditflow.llm.extraction import extract_main_text
+from creditflow.llm.language import fit_language_model
 from creditflow.llm.licenses import best_labels, scan_licenses
 from creditflow.llm.mixing import plan_mix
 from creditflow.llm.near_duplicates import Similarity, near_duplicates
 from creditflow.llm.repeats import remove_repeats
 from creditflow.llm.secret_scan import BASE_RULES, scan_secrets
+from creditflow.llm.tokens import characters_within, prefix_token_counts, tokens_in
+from creditflow.operators.joins import join_lookup
 
 SOURCE_WEIGHTS = (1, 2, 3)
+TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the text of its article, and how many words went as part of the host's template."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_words")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its predicted language. A third is held out of the training, so accuracy can be measured."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_language_model(docs.where(~held_out))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), model.predict().alias("prediction"))
+    return predicted.select("doc_id", "held_out", "prediction.*")
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: secrets found by each base rule, a digest of their places, and the places of all secrets."""
 
@@ -40,6 +63,23 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, how many and which, and the greatest similarity (or 0)."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = (
+        find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("similarity").alias("similarity"))
+    )
+    return join_lookup(docs.select("doc_id"), leaks, ["doc_id"]).select(
+        "doc_id",
+        F.isnotnull("similarity").alias("contaminated"),
+        F.zeroifnull(F.array_size("items")).cast("long").alias("n_items"),
+        F.concat_ws(",", F.col("items").cast("array<string>")).alias("items"),
+        F.zeroifnull("similarity").alias("similarity"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the words that a mix as large as the corpus takes of it, with sources weighted 1, 2, 3 in turn."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
@@ -47,6 +87,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "repeats")
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its tokens, whether they exceed the context length, and how many characters fit into it."""
+    counts = F.col("prefix_tokens")
+    return prefix_token_counts(read_table(spark, data_dir, "documents"), TOKENIZER).select(
+        "doc_id",
+        "n_bytes",
+        tokens_in(counts).alias("n_tokens"),
+        (tokens_in(counts) > CONTEXT_TOKENS).alias("over_limit"),
+        characters_within(counts, CONTEXT_TOKENS).cast("long").alias("n_chars_within_limit"),
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where it names a license, all its license labels, and its best template containment (or 0)."""
 
@@ -70,6 +122,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its links of cosine 0.98 within its label, its group of linked vectors, and whether it is first."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: what goes as part of a 50-byte string of an earlier document, and a digest of what stays."""
     removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
