@@ -8,17 +8,19 @@ trigrams runs on all of them. Nothing is shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.llm.arrays import Ragged
 from creditflow.llm.tasks import map_text, whole_text
 from creditflow.llm.trigrams import TrigramIndex, derive_query
 
+Span = tuple[str, int, int]
+
 
 class Rule(NamedTuple):
     """Leftmost non-overlapping matches of ``pattern`` whose ``group`` has at least ``min_length`` characters.
@@ -61,7 +63,10 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     kinds. Spans of different kinds may overlap. A null or empty text has none. Rows are scanned independently,
     so null and repeated ids pass through; other columns are ignored, and an empty table gives no rows.
     """
-    return docs.select("doc_id", _secret_spans(rules).alias("spans"))
+    scanner = _Scanner(rules)
+    result_type = "array<struct<kind: string, start: int, end: int>>"
+    spans = map_text(whole_text(), lambda texts: pa.array(scanner.find(texts), _SPANS), result_type)
+    return docs.select("doc_id", spans.alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, marker: str = "[REDACTED]") -> DataFrame:
@@ -69,33 +74,36 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, marker: str =
 
     A text without secrets, null included, stays as it is.
     """
-    text = F.col("text")
-
-    def pass_span(state: Column, span: Column) -> Column:
-        gap = text.substr(state["read"] + 1, span["start"] - state["read"])
-        done = F.when(span["start"] < state["read"], state["done"]).otherwise(
-            F.concat(state["done"], gap, F.lit(marker))
-        )
-        return F.struct(done.alias("done"), F.greatest(state["read"], span["end"]).alias("read"))
+    scanner = _Scanner(rules)
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["read"] + 1))
+    def redact(texts: pa.Array) -> pa.Array:
+        found = zip(texts, scanner.find(texts))
+        changed = [marker.join(_outside(text.as_py(), spans)) if spans else None for text, spans in found]
+        return pa.array(changed, pa.string())
 
-    start = F.struct(F.lit(""), F.lit(0)).cast("struct<done: string, read: int>")
-    return docs.withColumn("text", F.aggregate(_secret_spans(rules), start, pass_span, finish))
+    return docs.withColumn("text", F.coalesce(map_text(whole_text(), redact, "string"), "text"))
 
 
-def _secret_spans(rules: Sequence[Rule]) -> Column:
-    searches = [(rule, re.compile(rule.pattern, re.ASCII), derive_query(rule.pattern)) for rule in rules]
-    wanted = set().union(*(query.trigrams() for _, _, query in searches))
+class _Scanner:
+    def __init__(self, rules: Sequence[Rule]):
+        self._searches = [(rule, re.compile(rule.pattern, re.ASCII), derive_query(rule.pattern)) for rule in rules]
+        self._trigrams = set().union(*(query.trigrams() for _, _, query in self._searches))
 
-    def scan(piece: pa.Array) -> pa.Array:
-        index, texts = TrigramIndex(Ragged.from_texts(piece), wanted), piece.to_pylist()
-        found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-        for rule, expression, query in searches:
+    def find(self, piece: pa.Array) -> list[list[Span]]:
+        index, texts = TrigramIndex(Ragged.from_texts(piece), self._trigrams), piece.to_pylist()
+        found: list[list[Span]] = [[] for _ in texts]
+        for rule, expression, query in self._searches:
             for row in index.search(query).tolist():
                 matches = expression.finditer(texts[row])
                 found[row] += [(rule.kind, *m.span()) for m in matches if len(m[rule.group] or "") >= rule.min_length]
-        return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _SPANS)
+        return [sorted(spans, key=lambda span: span[1]) for spans in found]
+
 
-    return map_text(whole_text(), scan, "array<struct<kind: string, start: int, end: int>>")
+def _outside(text: str, spans: list[Span]) -> Iterator[str]:
+    """The text before, between and after the runs of overlapping spans."""
+    read = 0
+    for _, start, end in spans:
+        if start >= read:
+            yield text[read:start]
+        read = max(read, end)
+    yield text[read:]

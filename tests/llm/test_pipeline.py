@@ -38,8 +38,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, samp
         docs = kept
     assert gone == [[0, 1], [2, 3], [4], []]
 
-    changed = [row for row in docs.collect() if row.text != rows[row.doc_id][1]]
-    assert [(row.doc_id - first, row.text[-10:], row.n_chars - len(row.text)) for row in changed] == [(5, "[REDACTED]", 0)]
+    (changed,) = (row for row in docs.collect() if row.text != rows[row.doc_id][1])
+    assert changed.doc_id == first + 5 and changed.text.endswith(" [REDACTED]") and changed.n_chars == len(changed.text)
     taken = dict(mix(spark, docs, sample_dir).groupBy("source").count().collect())
     assert all(abs(taken[f"s{place}"] - (place + 1) * (first + 1) / 6) <= 1 for place in range(3))
 
