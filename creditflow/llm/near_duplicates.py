@@ -22,16 +22,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.arrays import Ragged, cut, distinct, find, ranges, runs
+from creditflow.llm.arrays import Ragged, cut, distinct, find, portions, ranges, runs
 from creditflow.llm.hashing import fold, folding, hash_shingles, hash_windows, hash_words
-from creditflow.llm.tasks import ids_and_texts, into_tiles, map_groups, map_text, row_weights, stored_result
+from creditflow.llm.tasks import (
+    PIECE_BYTES,
+    ids_and_texts,
+    into_tiles,
+    map_groups,
+    map_text,
+    row_weights,
+    stored_result,
+)
 from creditflow.operators.graphs import component_roots
 from creditflow.operators.joins import join_lookup
 from creditflow.storage import materialize
 
 _WORDS = folding("\t\n\v\f\r")
 _VALUES_PER_LIST = 3
-_SHINGLES_PER_UNIT = 4000
+_ORDINARY_BYTES = 2**14
 _ESTIMATE_DEVIATIONS = 5.5
 _NO_VALUE = np.iinfo(np.int64).max
 
@@ -61,10 +69,12 @@ class Similarity:
 
     def shingle_sets(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
         """Each text's distinct shingle hashes in ascending order."""
-        words = hash_words(fold(Ragged.from_texts(texts), _WORDS))
-        sets = [distinct(shingles.view(np.int64)) for shingles in hash_shingles(words, self.shingle_words)]
-        for row in np.flatnonzero((words.lengths > 0) & (words.lengths < self.shingle_words)):
-            sets[row] = hash_windows(words[row], len(words[row])).view(np.int64)
+        sets = []
+        for piece in portions(row_weights(texts), PIECE_BYTES):
+            all_words = hash_words(fold(Ragged.from_texts(texts[piece]), _WORDS))
+            for words, shingles in zip(all_words, hash_shingles(all_words, self.shingle_words)):
+                is_short = 0 < len(words) < self.shingle_words
+                sets.append(distinct((hash_windows(words, len(words)) if is_short else shingles).view(np.int64)))
         return Ragged.from_lengths(np.concatenate(sets), np.array([len(values) for values in sets]))
 
     def sketch(self, texts: pa.Array) -> pa.Array:
@@ -134,8 +144,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     text or one without words has none and links with nothing. Shingles are compared by 64-bit hashes.
 
     Rows with the same id are one node. A row with a null id links with nothing and is kept. Other columns are
-    ignored, and an empty table gives no rows. ``block_size``, the number of ordinary documents that a task
-    compares at once, does not change the result.
+    ignored, and an empty table gives no rows. ``block_size``, the number of documents that a task compares at
+    once (one over 16 KB counts as several), does not change the result.
     """
     texts = ids_and_texts(docs)
     return stored_result(docs.sparkSession, "near-duplicates", lambda: _components(texts, similarity, block_size))
@@ -154,7 +164,8 @@ def _components(texts: DataFrame, similarity: Similarity, block_size: int) -> Da
     by_set = sketches.where(linkable).groupBy("digest", "n_shingles")
     originals = by_set.agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
 
-    candidates = materialize(_homes(originals, similarity).join(texts, "doc_id"), "candidates")
+    weighed = texts.withColumn("weight", F.ceil(F.octet_length("text") / _ORDINARY_BYTES))
+    candidates = materialize(_homes(originals, similarity).join(weighed, "doc_id"), "candidates")
     roots = _link_groups(candidates, similarity, block_size)
 
     rows = join_lookup(sketches, by_set.agg(F.min("doc_id").alias("node")), ["digest", "n_shingles"])
@@ -165,7 +176,7 @@ def _components(texts: DataFrame, similarity: Similarity, block_size: int) -> Da
 
 
 def _homes(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that may have a partner, with their ``weight`` and the ``homes`` (first ids) of their lists."""
+    """The documents that may have a partner, with the ``homes`` (first ids) of their lists."""
     sketch = F.col("sketch")
 
     def list_key(_: Column, place: Column) -> Column:
@@ -180,9 +191,7 @@ def _homes(originals: DataFrame, similarity: Similarity) -> DataFrame:
     )
     skipped = F.floor(F.least("n_shingles", F.lit(similarity.sketch_size)) * similarity.skippable_lists).cast("int")
     return shared.where(F.size("homes") > skipped).select(
-        "doc_id",
-        F.ceil(F.col("n_shingles") / _SHINGLES_PER_UNIT).alias("weight"),
-        F.array_distinct(F.slice("homes", 1, F.size("homes") - skipped)).alias("homes"),
+        "doc_id", F.array_distinct(F.slice("homes", 1, F.size("homes") - skipped)).alias("homes")
     )
 
 
