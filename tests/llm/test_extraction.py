@@ -21,11 +21,11 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
         ("", []),
         ("plain \n text &amp; &#233;&lt;b&gt; 1 < 2", ["plain text & é<b> 1 < 2"]),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- c --><p>a<b>b</b>c<br>d", ["abc", "d"]),
-        ("<header>site</header><div>other</div><article><header><h1>head</h1></header>body</article>", ["head", "body"]),
+        ("<header>x</header><div>x</div><article><header><h1>head</h1></header>body</article>", ["head", "body"]),
         ("<main>a<aside>x</aside><form>x</form><p class='cookie-notice'>x<p>b<span hidden>x</span></main>", ["a", "b"]),
         ("<article>a</article><section id='userComments'><article>x</article></section><footer>x", ["a"]),
         ("<form><div class='has-sidebar'><article>a</article></div></form>", ["a"]),
-        ("<ul><li><a href='/'>Home</a><li><a>News</a></ul></div><p>see <a>this</a> for more</p>", ["see this for more"]),
+        ("<ul><li><a>Home</a><li><a>News</a></ul></div><p>see <a>this</a> for more</p>", ["see this for more"]),
         ("<![if x]><![odd[y]]><p title='a>b'>a</p><svg><text>x</text></svg>", ["a"]),
     ],
 )

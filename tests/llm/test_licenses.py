@@ -30,7 +30,8 @@ def base_report(doc_id, text):
 @pytest.mark.parametrize("threshold", ["0.6", "0.9"])
 def test_the_filters_lose_no_block_that_meets_the_threshold(spark, threshold):
     rng = random.Random(7)
-    vocabulary = sorted({word for _, text in TEMPLATES for word in words_of(text)})
+    templates = [(label, set(words_of(text))) for label, text in TEMPLATES]
+    vocabulary = sorted({word for _, template in templates for word in template})
 
     def block():
         kept = [word for word in words_of(rng.choice(TEMPLATES)[1]) if rng.random() < 0.9]
@@ -42,8 +43,8 @@ def test_the_filters_lose_no_block_that_meets_the_threshold(spark, threshold):
         (doc_id, number, label, overlap)
         for doc_id, texts in blocks.items()
         for number, text in enumerate(texts)
-        for label, template in TEMPLATES
-        if (overlap := len({*words_of(text)} & {*words_of(template)})) >= Fraction(threshold) * len({*words_of(template)})
+        for label, template in templates
+        if (overlap := len(template.intersection(words_of(text)))) >= Fraction(threshold) * len(template)
     }
     docs = documents(spark, [(doc_id, ".\n".join(texts)) for doc_id, texts in blocks.items()])
     result = scan_licenses(docs, threshold=float(threshold)).collect()

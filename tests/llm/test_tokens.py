@@ -15,7 +15,7 @@ from creditflow.llm.queries import TOKENIZER, token_counts
 from creditflow.llm.tokens import PrefixCounter, characters_within, prefix_token_counts, tokens_in
 from tests.llm.corpus import documents, prose, stored_rows
 
-FRAGMENTS = [" ", "  ", "▁", "\n", "\r", "\t", "the", "tion", "a", "in", "é", "<s>", "<0x0A>", "-", "=", ");", "12", "中", "\0"]
+FRAGMENTS = [*" ▁\n\r\t\0aé中-=", "  ", "the", "tion", "in", "<s>", "<0x0A>", ");", "12"]
 
 
 @pytest.fixture(scope="module")
