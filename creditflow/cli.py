@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditflow import queries
 from creditflow.layout import ROUTES, RUNOFF, RUNON
+from creditflow.plans.control_totals import run_with_control_totals
 from creditflow.plans.delivery import DeliveryJob
 from creditflow.plans.reconciliation import read_both_deliveries, sign_off, store_details
 from creditflow.plans.validation import read_document_lines, validate_documents, validate_schema
 from creditflow.quality.delivered_files import read_delivered_lines
-from creditflow.quality.schema_validation import require_valid
-from creditflow.quality.xsd import load_schema
+from creditflow.quality.schema_validation import bundled_xsd, require_valid
 from creditflow.session import build_session
 from creditflow.settings import AccountPolicy, Institution, RenegotiationMode, RenegotiationPolicy, Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
-from creditflow.sources.lookup_files import COLUMN_NAMES, LookupFiles
+from creditflow.sources.lookup_files import COLUMN_NAMES, FORMATS, LookupFiles
 from creditflow.sources.text import Paths
 
 
@@ -51,6 +51,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> int:
     lookups = LookupFiles.in_folder(spark, arguments.lookups, arguments.require)
+    lookups = replace(lookups, formats=dict(given.partition("=")[::2] for given in arguments.format))
     if arguments.accounts:
         lookups = replace(lookups, paths={**lookups.paths, "accounts": arguments.accounts})
     institution = Institution(
@@ -67,13 +68,17 @@ def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> int:
         output=arguments.output,
         settings=Settings(AccountPolicy(zero_fill=arguments.zero_fill_accounts), renegotiation, institution),
         file_names=_by_route(arguments.runon_name, arguments.runoff_name),
+        xsd=_chosen_xsd(arguments),
         deliver=arguments.deliver,
         idle_clients=arguments.idle_clients,
         single_file=arguments.single_file,
         keep_work=arguments.keep_work,
         keep_audit=arguments.keep_audit,
         resume=arguments.resume,
+        allow_cut_off=arguments.allow_cut_off,
     )
+    if arguments.control_totals:
+        return _show_disagreements(run_with_control_totals(spark, job))
     dates = job.run(spark)
     if job.deliver:
         job.summarize(spark, dates).orderBy("dt_data", "route").show(2 * len(dates), truncate=False)
@@ -91,15 +96,15 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> int:
         lines = read_document_lines(spark, documents)
     if lines.isEmpty():
         raise SystemExit("there is nothing to validate: the documents are missing or empty")
-    extract = None
-    if arguments.accounts:
-        extract = LookupFiles({"accounts": arguments.accounts}, required=["accounts"]).read(spark, "accounts")
+    extract, runoff_list = (
+        LookupFiles({name: path}, required=[name]).read(spark, name) if path else None
+        for name, path in (("accounts", arguments.accounts), ("runoff", arguments.runoff_list))
+    )
     policy = AccountPolicy(zero_fill=arguments.zero_fill_accounts)
-    verdicts = validate_documents(lines, extract, arguments.output, policy)
+    verdicts = validate_documents(lines, extract, arguments.output, policy, runoff_list)
     verdicts.show(truncate=False, vertical=True)
-    if arguments.check_schema or arguments.xsd:
-        schema = load_schema(arguments.xsd.read_bytes() if arguments.xsd else None)
-        require_valid(validate_schema(lines, schema, arguments.output))
+    if xsd := _chosen_xsd(arguments):
+        require_valid(validate_schema(lines, xsd, arguments.output))
     return 0 if verdicts.where("NOT passed").isEmpty() else 1
 
 
@@ -109,9 +114,7 @@ def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if compared.isEmpty():
         raise SystemExit("there is nothing to compare: no document has an operation")
     store_details(lines, arguments.output)
-    disagreements = compared.where("NOT agrees")
-    disagreements.show(truncate=False)
-    return 0 if disagreements.isEmpty() else 1
+    return _show_disagreements(compared)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -123,6 +126,18 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _show_disagreements(compared: DataFrame) -> int:
+    disagreements = compared.where("NOT agrees")
+    disagreements.show(truncate=False)
+    return 0 if disagreements.isEmpty() else 1
+
+
+def _chosen_xsd(arguments: argparse.Namespace) -> str | None:
+    if arguments.xsd:
+        return arguments.xsd.read_text("utf-8-sig")
+    return bundled_xsd() if arguments.check_schema else None
+
+
 def _by_route(runon: Paths | None, runoff: Paths | None) -> dict[str, Paths]:
     return {route: given for route, given in {RUNON: runon, RUNOFF: runoff}.items() if given}
 
@@ -145,7 +160,9 @@ def _describe_deliver(deliver: argparse.ArgumentParser) -> None:
     deliver.add_argument("--output", required=True, help="folder for all tables and deliveries")
     deliver.add_argument("--accounts", help="account extract, if it is not in the lookup folder")
     deliver.add_argument("--require", nargs="+", default=[], choices=COLUMN_NAMES, help="lookups that must exist")
+    deliver.add_argument("--format", nargs="+", default=[], metavar="LOOKUP=FORMAT", help=", ".join(FORMATS))
     _describe_zero_fill(deliver)
+    _describe_schema(deliver)
     deliver.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd; default today")
     deliver.add_argument(
         "--renegotiation-mode", type=RenegotiationMode, choices=RenegotiationMode, default=RenegotiationPolicy.mode
@@ -162,6 +179,8 @@ def _describe_deliver(deliver: argparse.ArgumentParser) -> None:
     deliver.add_argument("--keep-work", **switch, help="keep the normalized table, lookups and work datasets")
     deliver.add_argument("--keep-audit", **switch, help="keep the audit and modality sum datasets")
     deliver.add_argument("--resume", action="store_true", help="start from the stored normalized table")
+    deliver.add_argument("--allow-cut-off", action="store_true", help="only warn of source files without their end")
+    deliver.add_argument("--control-totals", action="store_true", help="compare source and delivery; 1 if they differ")
 
 
 def _describe_validate(validate: argparse.ArgumentParser) -> None:
@@ -170,10 +189,15 @@ def _describe_validate(validate: argparse.ArgumentParser) -> None:
     validate.add_argument("--runoff", nargs="+", help="documents of run-off operations")
     validate.add_argument("--parts", help="instead: a delivery folder written with --no-single-file")
     validate.add_argument("--accounts", help="account extract; without it two checks are skipped")
+    validate.add_argument("--runoff-list", help="hand-kept run-off list, to judge routes as the monthly job does")
     _describe_zero_fill(validate)
     validate.add_argument("--output", required=True, help="folder for findings, examples and verdicts")
-    validate.add_argument("--check-schema", action="store_true", help="also validate against the bundled XML schema")
-    validate.add_argument("--xsd", type=Path, help="also validate against this XML schema file")
+    _describe_schema(validate)
+
+
+def _describe_schema(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--check-schema", action="store_true", help="fail if a document breaks the bundled schema")
+    command.add_argument("--xsd", type=Path, help="fail if a document breaks this XML schema file, given in UTF-8")
 
 
 def _describe_zero_fill(command: argparse.ArgumentParser) -> None:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # XML's predefined entities. The ampersand goes first so that the others are not escaped twice.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;"}
+# Characters that XML 1.0 does not allow, not even as references.
+_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
 
 def escaped(text: Column) -> Column:
@@ -17,11 +19,11 @@ def escaped(text: Column) -> Column:
     return text
 
 
-def unescaped(text: Column) -> Column:
-    """The inverse of ``escaped``."""
-    for character, entity in reversed(_ENTITIES.items()):
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+def only_xml_characters(text: Column) -> Column:
+    """The text itself; evaluating it fails the query if it holds a character that no XML parser would accept."""
+    excerpt = F.left(F.regexp_replace(text, _FORBIDDEN, "?"), F.lit(500))
+    fault = F.concat(F.lit("a character that XML forbids, shown as ?, is in: "), excerpt)
+    return F.when(text.rlike(_FORBIDDEN), F.raise_error(fault)).otherwise(text)
 
 
 def attribute_list(columns: Mapping[str, str]) -> Column:

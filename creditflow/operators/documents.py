@@ -1,9 +1,9 @@
 """The lines of the delivered files: XML documents, audit files and modality reports.
 
-Each ``*_lines`` function returns ``dt_data``, ``content`` (which file of that date), and columns that order
-the file from left to right, ``line`` among them. A client's operations are never gathered into one value:
-its tags and operations are separate rows that sort next to one another, so a block of any size can span
-many tasks. ``source_id`` comes last, so that even identical lines can.
+Each ``*_lines`` function returns ``dt_data``, ``content`` (which file of that date) and ``line``, sorted across
+partitions as the files have them. A client's operations are never gathered into one value: its tags and
+operations are separate rows that sort next to one another, so a block of any size can span many tasks.
+``source_id`` breaks the last ties, so that even identical lines can.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.functions.markup import only_xml_characters
 from creditflow.functions.text import delimited_line
-from creditflow.layout import CLIENT, HEADER, ROUTES, RUNON, VALUE_COLUMNS, XML_DECLARATION
-from creditflow.operators.fragments import OPERATION_DEPTH, client_tag, root_tag, with_operation_xml
+from creditflow.layout import CLIENT, HEADER, OPERATION, ROUTES, RUNON, VALUE_COLUMNS, XML_DECLARATION
+from creditflow.operators.fragments import OPERATION_DEPTH, client_tag, root_tag, with_operation_xml, written_columns
 from creditflow.operators.joins import join_lookup
-from creditflow.operators.ordering import first_per_group, number_rows
+from creditflow.operators.ordering import first_per_group, number_sorted, sort_rendered
 from creditflow.operators.rules import transfer_continuing
 from creditflow.operators.totals import POPULATIONS
 from creditflow.settings import Institution
@@ -30,6 +31,8 @@ REPORT_COLUMNS = ("modalidade", *VALUE_COLUMNS)
 FIELD_SEPARATOR = ";"
 
 _HEAD, _BODY, _FOOT = range(3)
+_FILE = ("dt_data", "content")
+_WRITTEN = tuple(column for element in OPERATION.walk() for column in written_columns(element).values())
 
 
 def headers_by_date(headers: DataFrame, operations: DataFrame) -> DataFrame:
@@ -47,8 +50,9 @@ def client_blocks(operations: DataFrame) -> DataFrame:
 def nest_operations(flat: DataFrame, row_id: str) -> DataFrame:
     """Give each row its block's ``cli_tag``, its place ``seq`` in the block, and the ``block_size``."""
     block = ["dt_data", *CLIENT.columns]
-    rows = with_operation_xml(flat).select(*block, "op_pos", "op_xml", row_id)
-    numbered = number_rows(rows, block, ["op_pos", "op_xml", row_id], discard=["op_pos", "op_xml"])
+    rows = flat.select(*block, "op_pos", row_id, *_WRITTEN)
+    ordered = sort_rendered(rows, [*block, "op_pos"], with_operation_xml, ["op_xml", row_id])
+    numbered = number_sorted(ordered.select(*block, row_id), block)
     return numbered.select(
         row_id,
         "dt_data",
@@ -86,24 +90,29 @@ def root_tags(
 def document_lines(
     operations: DataFrame, headers: DataFrame, institution: Institution, routes: Sequence[str] = ROUTES
 ) -> DataFrame:
-    """One XML document per date of ``headers`` and route, from normalized operations; it may be empty."""
+    """One XML document per date of ``headers`` and route, from normalized operations; it may be empty.
+
+    Evaluating the lines fails if a value holds a character that XML forbids, so no malformed document gets written.
+    """
     routed = operations.where(F.col("route").isin(*routes))
     roots = root_tags(routed, headers, institution, routes)
     prolog = F.concat(F.lit(XML_DECLARATION + "\n"), "root_tag")
-    rendered = with_operation_xml(transfer_continuing(routed, institution))
     in_block = ("dt_data", "route", F.lit(_BODY).alias("section"), *CLIENT.columns)
-    lines = _union(
-        rendered.select(
-            *in_block,
-            F.lit(_BODY).alias("part"),
-            "op_pos",
-            F.concat(F.lit(" " * OPERATION_DEPTH), "op_xml").alias("line"),
-            "source_id",
+    rows = _union(
+        transfer_continuing(routed, institution).select(
+            *in_block, F.lit(_BODY).alias("part"), "op_pos", "source_id", F.struct(*_WRITTEN).alias("operation")
         ),
         client_blocks(routed).select(*in_block, _around("part", client_tag(), CLIENT.end_tag)),
         roots.select("dt_data", "route", _around("section", prolog, HEADER.end_tag)),
-    )
-    return lines.withColumnRenamed("route", "content")
+    ).withColumnRenamed("route", "content")
+
+    def render(unrendered: DataFrame) -> DataFrame:
+        line = F.coalesce("line", F.concat(F.lit(" " * OPERATION_DEPTH), "op_xml"))
+        return with_operation_xml(unrendered.select("*", "operation.*")).withColumn("line", line)
+
+    keys = [*_FILE, "section", *CLIENT.columns, "part", "op_pos"]
+    ordered = sort_rendered(rows, keys, render, ["line", "source_id"])
+    return ordered.select(*_FILE, only_xml_characters(F.col("line")).alias("line"))
 
 
 def audit_rows(operations: DataFrame) -> DataFrame:
@@ -115,7 +124,8 @@ def audit_lines(audit: DataFrame, dates: DataFrame) -> DataFrame:
     """One audit file per date of ``dates``: the header line, then the audit rows without any quoting."""
     file = ("dt_data", F.lit(AUDIT).alias("content"))
     line = delimited_line(FIELD_SEPARATOR, "cd", "info_cd")
-    return _table_lines(dates.select(*file), AUDIT_HEADER, audit.select(*file, line.alias("line"), "source_id"))
+    order = (F.left(line, F.lit(32)).alias("start"), F.xxhash64(line).alias("digest"), "source_id")
+    return _table_lines(dates.select(*file), AUDIT_HEADER, audit.select(*file, *order, line.alias("line")))
 
 
 def report_lines(sums: DataFrame) -> DataFrame:
@@ -133,8 +143,11 @@ def report_lines(sums: DataFrame) -> DataFrame:
 
 
 def _table_lines(files: DataFrame, header: str, rows: DataFrame) -> DataFrame:
-    body = rows.select("dt_data", "content", F.lit(True).alias("is_row"), *rows.drop("dt_data", "content").columns)
-    return _union(body, files.withColumns({"is_row": F.lit(False), "line": F.lit(header)}))
+    """Each file's header, then its ``rows`` in the order of their columns other than ``line``."""
+    keys = [*_FILE, "is_row", *rows.drop(*_FILE, "line").columns]
+    heads = files.withColumns({"is_row": F.lit(False), "line": F.lit(header)})
+    lines = _union(rows.withColumn("is_row", F.lit(True)), heads)
+    return lines.repartitionByRange(*keys).sortWithinPartitions(*keys).select(*_FILE, "line")
 
 
 def _around(place: str, start: Column, end: str) -> Column:

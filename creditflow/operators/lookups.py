@@ -18,14 +18,14 @@ LOOKUP_TABLES = ("runoff", "blocked", "reneg", "substitution", "exclusion")
 
 @dataclass(frozen=True)
 class Lookups:
-    """The clean lookup tables. ``large`` is set when they are known to be too big to broadcast."""
+    """The clean lookup tables, and the raw lines of the account ``extract`` behind the first two."""
 
     runoff: DataFrame
     blocked: DataFrame
     reneg: DataFrame
     substitution: DataFrame
     exclusion: DataFrame
-    large: bool = False
+    extract: DataFrame
 
 
 def derive_lookups(raw: Mapping[str, DataFrame], settings: Settings) -> Lookups:
@@ -37,6 +37,7 @@ def derive_lookups(raw: Mapping[str, DataFrame], settings: Settings) -> Lookups:
         reneg=active_agreements(raw["reneg"], settings.renegotiation),
         substitution=id_replacements(raw["substitution"]),
         exclusion=client_exclusions(raw["exclusion"]),
+        extract=raw["accounts"],
     )
 
 

@@ -15,16 +15,14 @@ _MATCH_KEYS = ("cd", "account", "contract", "modalidade")
 def match_lookups(operations: DataFrame, lookups: Lookups) -> DataFrame:
     """Add everything that the five lookups say about each operation.
 
-    The columns that no lookup needs travel through the joins as one struct, which a join copies in one
-    piece rather than field by field. Lookups too large to broadcast would still shuffle them once per key,
-    so those are matched with the distinct keys alone, and the rows are shuffled once to pick up the outcome.
+    Lookups too large to broadcast would shuffle the wide rows once per key. So they are matched with the
+    distinct keys alone, and the rows pick up the outcome in a single join. The columns that no lookup needs
+    pass through it as one struct, which a join copies in one piece rather than field by field.
+    ``operations`` is read twice, so it should be stored.
     """
     payload = F.struct(*(name for name in operations.columns if name not in _MATCH_KEYS))
     packed = operations.select(*_MATCH_KEYS, payload.alias("_payload"))
-    if lookups.large:
-        matched = join_lookup(packed, _match_all(operations.select(*_MATCH_KEYS).distinct(), lookups), _MATCH_KEYS)
-    else:
-        matched = _match_all(packed, lookups)
+    matched = join_lookup(packed, _match_all(operations.select(*_MATCH_KEYS).distinct(), lookups), _MATCH_KEYS)
     return matched.select("*", "_payload.*").drop("_payload")
 
 
@@ -33,6 +31,11 @@ def drop_blocked(operations: DataFrame, blocked: DataFrame) -> DataFrame:
     return join_lookup(operations, blocked, _blocking_keys(), "left_anti")
 
 
+def mark_blocked(operations: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Add ``blocked``: whether ``drop_blocked`` would remove the operation."""
+    return mark_listed(operations, blocked, _blocking_keys(), "blocked")
+
+
 def assign_route(operations: DataFrame, runoff: DataFrame) -> DataFrame:
     """Add ``route``. It goes by account, so one client may be on both routes."""
     marked = mark_listed(operations, runoff, ["account"], "route")
@@ -68,7 +71,7 @@ def _blocking_keys() -> dict[str, Column]:
 def _match_all(rows: DataFrame, lookups: Lookups) -> DataFrame:
     # Neighbouring joins use different keys: two on one key would share a shuffle, and so a hot key's task.
     rows = attach_replacements(rows, lookups.substitution)
-    rows = mark_listed(rows, lookups.blocked, _blocking_keys(), "blocked")
+    rows = mark_blocked(rows, lookups.blocked)
     rows = attach_agreements(rows, lookups.reneg)
     rows = assign_route(rows, lookups.runoff)
     return mark_excluded(rows, lookups.exclusion)

@@ -13,11 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.operators.joins import join_lookup
-from creditflow.storage import cached, materialize
+from creditflow.session import shuffle_partitions
+from creditflow.storage import materialize
 
 # No window sees more than 2 ** 13 rows or 2 ** 17 slices; the last sees one row per 2 ** 30 positions.
 SLICE_BITS = (13, 17)
 
+# Rows that agree in all range keys are cut further if they are this many, and into at most so many slices.
+CROWD_ROWS = 1000
+MAX_CROWD_SLICES = 1000
+
+Render = Callable[[DataFrame], DataFrame]
 Running = tuple[Callable[[str], Column], Column]
 
 
@@ -57,21 +63,37 @@ def running(
     return accumulate(seeded, *group, slice_no).where(F.col(position).isNotNull()).drop(slice_no)
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], *, discard: Sequence[str] = ()
-) -> DataFrame:
+def sort_rendered(rows: DataFrame, keys: Sequence[str], render: Render, ties: Sequence[str]) -> DataFrame:
+    """``render(rows)`` sorted across partitions by the narrow ``keys``, then by ``ties``, which may be long texts.
+
+    Spark chooses ranges from a sample of the keys that it collects, and evaluates the rows an extra time for it.
+    So the ranges go by ``keys`` alone, and ``render`` adds its columns once, after the shuffle. Only crowds of rows
+    with equal keys are first cut by their ``ties``, at a bounded number of points. A crowd that is not among the
+    largest, one per partition, is no larger than a partition.
+    """
+    partitions, group = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
+    sizes = rows.groupBy(group).count().where(F.col("count") > CROWD_ROWS)
+    crowds = [row[0] for row in sizes.orderBy(F.desc("count")).take(partitions)]
+    cut = rows.where(~group.isin(crowds)).withColumn("_cut", F.lit(0))
+    if crowds:
+        crowded = render(rows.where(group.isin(crowds)).withColumn("_row", F.struct(*rows.columns)))
+        sliced = crowded.repartitionByRange(min(partitions, MAX_CROWD_SLICES), *keys, *ties)
+        cut = cut.union(materialize(sliced.select("_row.*", F.spark_partition_id().alias("_cut")), "crowds"))
+    return render(cut.repartitionByRange(*keys, "_cut").drop("_cut")).sortWithinPartitions(*keys, *ties)
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``row_no``, a row's place in its group from 1, and ``group_size``.
 
-    The slices are range partitions, so they are balanced however the rows are distributed. ``discard``
-    names order columns that are not needed afterwards and so need not be stored.
+    The slices are range partitions, so they are balanced however the rows are distributed.
     """
-    # Choosing the ranges takes a pass of its own, which the cache keeps from computing the rows twice.
-    with cached(rows.withColumn("_hash", F.xxhash64(*group))) as hashed:
-        # Leading with the hash settles most comparisons without looking at the group's columns.
-        key = ["_hash", *group]
-        ordered = hashed.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
-        sliced = ordered.withColumns({"_slice": F.spark_partition_id(), "_ordinal": F.monotonically_increasing_id()})
-        return number_slices(sliced.drop(*discard), key, "_slice", "_ordinal").drop("_hash")
+    return number_sorted(rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order), group)
+
+
+def number_sorted(ordered: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Like ``number_rows``, for rows that are sorted across partitions with each group's rows together."""
+    sliced = ordered.withColumns({"_slice": F.spark_partition_id(), "_ordinal": F.monotonically_increasing_id()})
+    return number_slices(sliced, group, "_slice", "_ordinal")
 
 
 def number_slices(rows: DataFrame, group: Sequence[str], slice_column: str, ordinal: str) -> DataFrame:

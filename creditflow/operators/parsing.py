@@ -16,6 +16,11 @@ from creditflow.layout import CLIENT, ELEMENTS, Element
 
 QUOTED = r"""(?:"[^"<]*+"|'[^'<]*+')"""
 COMMENT = r"(?s:<!--(?:(?!-->).)*+-->)"
+INSTRUCTION = r"(?s:<\?(?:(?!\?>).)*+\?>)"
+# What may stand between elements without being content.
+FILLER = rf"(?:[ \t\r\n]++|{COMMENT}|{INSTRUCTION})*+"
+# The rest of a start tag after its name, up to its closing bracket or slash.
+ATTRIBUTES = rf"""(?=[\s/>])(?:[^<>"'/]++|{QUOTED})*+"""
 
 _SPACE = r"[ \t\r\n]*+"
 _ENVELOPE = "creditflow.envelope"
@@ -77,9 +82,7 @@ def _layout_pattern(element: Element) -> str:
 
 def _single_element_pattern(tag: str) -> str:
     """Text that starts and ends as one element of this name would. The envelope exposes the rest."""
-    self_closed = rf"""(?:[^<>"'/]|{QUOTED})*+/>"""
-    with_content = rf"(?s:.*)</{tag}\s*+>"
-    return rf"\A{_SPACE}<{tag}(?=[\s/>])(?:{self_closed}|{with_content}){_SPACE}\z"
+    return rf"\A{_SPACE}<{tag}{ATTRIBUTES}(?:/>|>(?s:.*)</{tag}\s*+>){_SPACE}\z"
 
 
 def _hide_case_variants(text: Column, element: Element) -> Column:

@@ -5,8 +5,11 @@ Below the output folder it writes::
     normalized/             the table from which everything else is derived
     lookups/<name>/         the five clean lookups
     quarantine/             malformed client blocks
+    schema_breaches/        what breaks the XML schema, if one is given
     datasets/<name>/        the seven downstream datasets
     delivery/dt_data=<d>/   two XML documents, the audit file and three report tables
+
+A table that holds a file ``_OUTDATED`` is left over from an earlier run.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,22 +25,26 @@ from pyspark.sql import functions as F
 from creditflow.functions.amounts import TOTAL_TYPE, or_zero
 from creditflow.layout import ROUTES
 from creditflow.operators.documents import audit_lines, audit_rows, document_lines, report_lines
+from creditflow.operators.lookups import LOOKUP_TABLES
 from creditflow.operators.totals import modality_sums
-from creditflow.plans.datasets import WORK_DATASETS, write_dataset, write_datasets
+from creditflow.plans.datasets import AUDIT_DATASETS, WORK_DATASETS, write_dataset, write_datasets
 from creditflow.plans.lookup_tables import build_lookup_tables
 from creditflow.plans.normalization import (
     NormalizedRegister,
-    mark_outdated,
+    check_source_files,
     open_normalized,
     quarantine,
     store_normalized,
 )
 from creditflow.quality.delivered_files import measure_audits, measure_documents, read_reports
+from creditflow.quality.extract_checks import report_extract_use
+from creditflow.quality.schema_validation import SchemaBreachError, XmlSchema
 from creditflow.session import run_together
 from creditflow.settings import Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
+from creditflow.sinks.tables import is_current, mark_outdated, write_table
 from creditflow.sources.lookup_files import LookupFiles
-from creditflow.sources.register import ParsedSource, parse_files, read_blocks
+from creditflow.sources.register import ParsedSource, parse_files
 from creditflow.storage import scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -47,11 +55,12 @@ class DeliveryJob:
     """One run's inputs, output and switches.
 
     Attributes:
-        source: An XML file, a folder of them, or a glob pattern.
+        source: An XML file, a folder of them or a glob pattern; or such files, parsed already.
         lookups: The lookup files.
         output: The folder that receives everything.
         settings: As-of date, institution, contacts and other business parameters.
         file_names: Names for delivered files in place of ``DEFAULT_NAMES``.
+        xsd: The text of an XML schema that the documents must meet before anything is delivered.
         deliver: Whether to write the delivery folder at all.
         idle_clients: Whether a source client without operations is delivered, with one empty operation.
         single_file: Whether each delivered text is one file or a folder of ordered parts.
@@ -59,13 +68,15 @@ class DeliveryJob:
         keep_audit: Whether to keep the audit and modality sum datasets.
         resume: Whether to start from a completely stored normalized table, if there is one.
         allow_empty: Whether a source without any XML file may replace the tables with empty ones.
+        allow_cut_off: Whether a source file without its end tag only earns a warning.
     """
 
-    source: str
+    source: str | ParsedSource
     lookups: LookupFiles
     output: str
     settings: Settings = field(default_factory=Settings)
     file_names: dict[str, str] = field(default_factory=dict)
+    xsd: str | None = None
     deliver: bool = True
     idle_clients: bool = True
     single_file: bool = True
@@ -73,47 +84,96 @@ class DeliveryJob:
     keep_audit: bool = True
     resume: bool = False
     allow_empty: bool = False
+    allow_cut_off: bool = False
 
     @property
     def folder(self) -> DeliveryFolder:
         return DeliveryFolder(f"{self.output}/delivery", self.file_names, self.single_file)
 
+    @property
+    def tables(self) -> dict[str, str]:
+        """The paths of the normalized table and the seven datasets, by name."""
+        datasets = {name: f"{self.output}/datasets/{name}" for name in (*WORK_DATASETS, *AUDIT_DATASETS)}
+        return {"normalized": f"{self.output}/normalized", **datasets}
+
     def run(self, spark: SparkSession) -> list[str]:
-        """Run all steps, leaving no scratch data, and return the business dates that were processed."""
+        """Run all steps, leaving no scratch data, and return the business dates that were processed.
+
+        The documents are checked and delivered first, so a run that refuses them leaves the earlier delivery whole.
+        """
         if self.deliver:
             self.folder.check_writable(spark)
         with scratch_scope(spark):
             register = self.normalize(spark)
-            run_together(
+            audit, sums, *_ = run_together(
                 spark,
+                lambda: self._write_evidence(audit_rows(register.operations), "audit"),
+                lambda: self._write_evidence(modality_sums(register.operations), "modality_sums"),
                 lambda: self.deliver_documents(register),
                 lambda: self._write_work_datasets(register),
-                lambda: self._write_audit(register),
-                lambda: self._write_report(register),
             )
+            if self.deliver:
+                run_together(
+                    spark,
+                    lambda: self.folder.write(audit_lines(audit, register.headers)),
+                    lambda: self.folder.write(report_lines(sums)),
+                )
+            self._retire_dropped(spark)
             return register.dates()
 
     def normalize(self, spark: SparkSession) -> NormalizedRegister:
-        """The first step, and the only one that reads the source and the lookups."""
-        if self.resume and (stored := open_normalized(spark, f"{self.output}/normalized")):
+        """The first step, and the only one that reads the source and the lookups. It outdates all earlier tables."""
+        if self.resume and (stored := open_normalized(spark, self.tables["normalized"])):
             log.info("resuming from the normalized table in %s", self.output)
             return stored
-        if not self.allow_empty and read_blocks(spark, self.source).isEmpty():
-            raise FileNotFoundError(f"there is no XML file in {self.source}")
-        mark_outdated(spark, f"{self.output}/normalized")
+        mark_outdated(spark, self.tables["normalized"])
         work = self._place(spark, self.keep_work)
         with scratch_scope(spark):
             source, lookups = run_together(
                 spark,
-                lambda: self._parse_source(spark),
+                lambda: self._accept_source(spark),
                 lambda: build_lookup_tables(spark, self.lookups, f"{work}/lookups", self.settings),
             )
-            return store_normalized(source, lookups, self.settings, f"{work}/normalized")
+            for path in self.tables.values():
+                mark_outdated(spark, path)
+            register, _ = run_together(
+                spark,
+                lambda: store_normalized(source, lookups, self.settings, f"{work}/normalized"),
+                lambda: report_extract_use(lookups.extract, source.operations, self.settings.accounts),
+            )
+            return register
+
+    def parse_source(self, spark: SparkSession) -> ParsedSource:
+        return self.source if isinstance(self.source, ParsedSource) else parse_files(spark, self.source)
 
     def deliver_documents(self, register: NormalizedRegister, routes: Sequence[str] = ROUTES) -> None:
+        """Write all documents or, if one would be malformed or break the schema, none."""
         if self.deliver:
             rows = register.operations if self.idle_clients else register.operations.dropna(subset="op_pos")
-            self.folder.write(document_lines(rows, register.headers, self.settings.institution, routes))
+            lines = document_lines(rows, register.headers, self.settings.institution, routes)
+            if self.xsd:
+                self._require_schema(lines)
+            self.folder.write(lines)
+
+    def inventory(self, spark: SparkSession) -> dict[str, int | None]:
+        """What the output folder holds now: the rows of each table, delivered operations and audit lines.
+
+        A table that is absent, incomplete or outdated has ``None``.
+        """
+
+        def rows_in(path: str) -> int | None:
+            return spark.read.schema("cd string").parquet(path).count() if is_current(spark, path) else None
+
+        def sum_of(figures: DataFrame, column: str) -> int:
+            return figures.agg(F.sum(column)).first()[0] or 0
+
+        dates = self.folder.dates(spark)
+        counts = {
+            **{name: partial(rows_in, path) for name, path in self.tables.items()},
+            "documents": lambda: sum_of(measure_documents(spark, self.folder, dates), "operations"),
+            "audit_files": lambda: sum_of(measure_audits(spark, self.folder, dates), "audit_lines"),
+        }
+        return dict(zip(counts, run_together(spark, *counts.values())))
 
     def summarize(self, spark: SparkSession, dates: Sequence[str]) -> DataFrame:
         """One row of control figures per document, all measured from the delivered files."""
@@ -137,26 +197,36 @@ class DeliveryJob:
             )
         )
 
-    def _parse_source(self, spark: SparkSession) -> ParsedSource:
+    def _accept_source(self, spark: SparkSession) -> ParsedSource:
         """The quarantine is written before the normalized table, since a resumed run could not make up for it."""
-        source = parse_files(spark, self.source)
-        quarantine(source.rejected, f"{self.output}/quarantine")
+        source = self.parse_source(spark)
+        if not self.allow_empty and source.headers.where("closed OR blocks > 0").isEmpty():
+            raise FileNotFoundError(f"there is no XML file of the register in {self.source}")
+        run_together(
+            spark,
+            lambda: quarantine(source.rejected, f"{self.output}/quarantine"),
+            lambda: check_source_files(source.headers, self.allow_cut_off),
+        )
         return source
 
+    def _require_schema(self, lines: DataFrame) -> None:
+        path = f"{self.output}/schema_breaches"
+        judged = lines.withColumn("rule", XmlSchema(lines.sparkSession, self.xsd).fault(F.col("line")))
+        if breach := write_table(judged.dropna(subset="rule"), path).first():
+            raise SchemaBreachError(f"{breach.rule} in {breach.line[:200]}; all breaches are in {path}")
+
+    def _retire_dropped(self, spark: SparkSession) -> None:
+        tables = self.tables | {f"lookups/{name}": f"{self.output}/lookups/{name}" for name in LOOKUP_TABLES}
+        dropped = [name for name in tables if not (self.keep_audit if name in AUDIT_DATASETS else self.keep_work)]
+        for name in dropped:
+            mark_outdated(spark, tables[name])
+        if dropped:
+            log.info("dropped, and marked outdated where an earlier run left them: %s", ", ".join(dropped))
+
     def _write_work_datasets(self, register: NormalizedRegister) -> None:
         if self.keep_work:
             write_datasets(register.operations, f"{self.output}/datasets", self.settings.institution, WORK_DATASETS)
 
-    def _write_audit(self, register: NormalizedRegister) -> None:
-        audit = self._write_evidence(audit_rows(register.operations), "audit")
-        if self.deliver:
-            self.folder.write(audit_lines(audit, register.headers))
-
-    def _write_report(self, register: NormalizedRegister) -> None:
-        sums = self._write_evidence(modality_sums(register.operations), "modality_sums")
-        if self.deliver:
-            self.folder.write(report_lines(sums))
-
     def _write_evidence(self, rows: DataFrame, name: str) -> DataFrame:
         return write_dataset(rows, f"{self._place(rows.sparkSession, self.keep_audit)}/datasets", name)
 

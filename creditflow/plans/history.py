@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.amounts import amount, total
-from creditflow.functions.text import is_true, trimmed_or_null
+from creditflow.functions.text import trimmed_or_null
 from creditflow.operators.monthly import LOAD_ORDER, distinct_values
 from creditflow.operators.ordering import last_per_group
-from creditflow.sinks.snapshots import SnapshotTable
+from creditflow.sinks.batches import BatchTable
 from creditflow.sinks.tables import read_table, replace_partitions, write_table
 from creditflow.storage import materialize, scratch_folder, scratch_scope
 
@@ -54,11 +52,9 @@ def operation_states(flat: DataFrame) -> DataFrame:
     ).where(F.col("ipoc").isNotNull())
 
 
-def merge_operation_states(current: DataFrame, load: DataFrame) -> DataFrame:
+def newest_states(states: DataFrame) -> DataFrame:
     """Keep each operation's newest state. Neither the order of loads nor a repeated one changes the result."""
-    return last_per_group(
-        current.unionByName(load), ["ipoc"], ["dt_data", *LOAD_ORDER], first_dt_data=F.min("first_dt_data")
-    )
+    return last_per_group(states, ["ipoc"], ["dt_data", *LOAD_ORDER], first_dt_data=F.min("first_dt_data"))
 
 
 def upsert_current_operations(flat: DataFrame, path: str) -> DataFrame:
@@ -66,55 +62,52 @@ def upsert_current_operations(flat: DataFrame, path: str) -> DataFrame:
     spark = flat.sparkSession
     states = operation_states(flat)
     by_month = states.withColumn("load_month", F.year("loaded_at") * 100 + F.month("loaded_at"))
-    table = SnapshotTable(spark, path, states.schema)
+    table = BatchTable(spark, path, states.schema, resolve=newest_states)
     with scratch_scope(spark):
         loads = write_table(by_month, scratch_folder(spark, "loads"), ["load_month"])
         for month in distinct_values(loads, "load_month"):
-            table.merge(loads.where(F.col("load_month") == month).drop("load_month"), merge_operation_states)
+            table.append(loads.where(F.col("load_month") == month))
     return table.read()
 
 
 def client_states(operations: DataFrame) -> DataFrame:
-    """Each client's tracked attributes on each date, from the row loaded last, as a version without an end."""
+    """Each client's tracked attributes on each date, from the row loaded last."""
     rows = operations.where(F.col("cd").isNotNull()).select("cd", "dt_data", *LOAD_ORDER, *TRACKED_ATTRIBUTES)
-    return last_per_group(rows, ["cd", "dt_data"], LOAD_ORDER).select(
-        "cd",
-        F.col("dt_data").alias("valid_from"),
-        F.lit(None).cast("string").alias("valid_to"),
-        *TRACKED_ATTRIBUTES,
-        "dt_data",
-    )
+    return last_per_group(rows, ["cd", "dt_data"], LOAD_ORDER).drop(*LOAD_ORDER)
 
 
-def merge_client_states(history: DataFrame, states: DataFrame, date: str) -> DataFrame:
-    """Merge the states of ``date``, the newest so far: close versions that changed and open new ones.
+def changed_states(states: DataFrame) -> DataFrame:
+    """The states that start a version. Of a date that was merged twice, the greater ``merge_no`` counts.
 
-    Versions that ended earlier pass through without a shuffle, which leaves at most three rows per client.
+    A client has one row per merge, which bounds the window.
     """
-    settled = is_true(F.col("valid_to") < date)
-    stored = history.where(~settled).withColumn("new", F.lit(False))
-    in_time = Window.partitionBy("cd").orderBy("valid_from", "new")
+    in_time = Window.partitionBy("cd").orderBy("dt_data", "merge_no")
     state = F.struct(*TRACKED_ATTRIBUTES)
-    merged = (
-        stored.unionByName(states.withColumn("new", F.lit(True)))
-        .withColumn("merged_again", F.lead("valid_from").over(in_time).eqNullSafe(F.col("valid_from")))
+    return (
+        states.withColumn("merged_again", F.lead("dt_data").over(in_time).eqNullSafe(F.col("dt_data")))
         .where(~F.col("merged_again"))
         .withColumn("unchanged", F.lag(state).over(in_time).eqNullSafe(state))
         .where(~F.col("unchanged"))
-        .withColumn("valid_to", F.lead("valid_from").over(in_time))
     )
-    return history.where(settled).union(merged.select(*history.columns))
 
 
 def merge_client_history(operations: DataFrame, path: str) -> DataFrame:
-    """Merge the clients of ``operations`` into the dated history at ``path``, oldest business date first."""
+    """Merge the clients of ``operations`` into the dated history at ``path``, oldest business date first.
+
+    A merge stores that date's states only. A version is closed by the next one of its client, as the table is read.
+    """
     spark = operations.sparkSession
     with scratch_scope(spark):
         states = write_table(client_states(operations), scratch_folder(spark, "client-states"))
-        table = SnapshotTable(spark, path, states.drop("dt_data").schema)
+        table = BatchTable(spark, path, states.withColumn("merge_no", F.lit(0)).schema, resolve=changed_states)
+        merged_dates = BatchTable(spark, f"{path}/_dates", states.select("dt_data").schema)
         dates = distinct_values(states, "dt_data")
-        if dates and not table.read().where(F.col("valid_from") > dates[0]).isEmpty():
+        if dates and not merged_dates.read().where(F.col("dt_data") > dates[0]).isEmpty():
             raise ValueError(f"the history at {path} already goes beyond {dates[0]}")
         for date in dates:
-            table.merge(states.where(F.col("dt_data") == date).drop("dt_data"), partial(merge_client_states, date=date))
-    return table.read()
+            table.append(states.where(F.col("dt_data") == date).withColumn("merge_no", F.lit(table.batches())))
+        merged_dates.append(states.agg(F.max("dt_data").alias("dt_data")))
+    valid_to = F.lead("dt_data").over(Window.partitionBy("cd").orderBy("dt_data"))
+    return table.read().select(
+        "cd", F.col("dt_data").alias("valid_from"), valid_to.alias("valid_to"), *TRACKED_ATTRIBUTES
+    )

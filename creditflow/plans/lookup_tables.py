@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditflow.operators.lookups import LOOKUP_TABLES, Lookups, derive_lookups
 from creditflow.operators.renegotiations import dump_statistics
-from creditflow.session import broadcast_limit, run_together
+from creditflow.session import run_together
 from creditflow.settings import RenegotiationPolicy, Settings
 from creditflow.sinks.run_log import log_summary
 from creditflow.sinks.tables import write_table
 from creditflow.sources.lookup_files import LookupFiles
-from creditflow.storage import Store
 
 log = logging.getLogger(__name__)
 
 
 def build_lookup_tables(spark: SparkSession, files: LookupFiles, folder: str, settings: Settings) -> Lookups:
-    """Clean and store the lookups. Their stored size then decides how operations are matched with them."""
+    """Clean and store the lookups, which also tells Spark whether each is small enough to broadcast."""
     raw = files.read_all(spark)
     derived = derive_lookups(raw, settings)
     paths = {name: f"{folder}/{name}" for name in LOOKUP_TABLES}
@@ -29,8 +29,7 @@ def build_lookup_tables(spark: SparkSession, files: LookupFiles, folder: str, se
         partial(report_dump, raw["reneg"], settings.renegotiation),
         *(partial(write_table, getattr(derived, name), path, partitions=()) for name, path in paths.items()),
     )
-    largest = max(map(Store(spark, folder).size, paths.values()))
-    return Lookups(**dict(zip(paths, stored)), large=largest > broadcast_limit(spark))
+    return replace(derived, **dict(zip(paths, stored)))
 
 
 def report_dump(dump: DataFrame, policy: RenegotiationPolicy) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditflow.functions.amounts import AMOUNT_TYPE, TOTAL_TYPE
+from creditflow.functions.amounts import AMOUNT_TYPE, TOTAL_TYPE, plain_count
 from creditflow.layout import AMOUNT_COLUMNS, FLAT_COLUMNS, HEADER, RUNOFF, RUNON
 from creditflow.operators.accounts import comparable_account
 from creditflow.operators.documents import headers_by_date
@@ -19,9 +19,8 @@ from creditflow.operators.matching import match_lookups
 from creditflow.operators.rules import apply_rules
 from creditflow.settings import Settings
 from creditflow.sinks.run_log import log_summary
-from creditflow.sinks.tables import is_complete, read_table, write_table
+from creditflow.sinks.tables import is_current, read_table, write_table
 from creditflow.sources.register import ParsedSource
-from creditflow.storage import Store
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +35,13 @@ NORMALIZED_TYPES = {
     **dict.fromkeys(("amount", *AMOUNT_COLUMNS), AMOUNT_TYPE),
     "balance": TOTAL_TYPE,
 }
-_OUTDATED = "_OUTDATED"
 _HEADER_TYPES = dict.fromkeys(("dt_data", *HEADER.columns), "string")
 
 
+class CutOffSourceError(Exception):
+    """A source file is incomplete, so a delivery made from it would be too."""
+
+
 @dataclass(frozen=True)
 class NormalizedRegister:
     """The stored operations, and one source header for each of their business dates."""
@@ -79,18 +81,27 @@ def store_normalized(source: ParsedSource, lookups: Lookups, settings: Settings,
 
 def open_normalized(spark: SparkSession, path: str) -> NormalizedRegister | None:
     """The register that an earlier run stored at ``path``, or ``None`` if it is incomplete or outdated."""
-    complete = is_complete(spark, path) and is_complete(spark, _headers_path(path))
-    if not complete or Store(spark, path).exists(f"{path}/{_OUTDATED}"):
+    if not (is_current(spark, path) and is_current(spark, _headers_path(path))):
         return None
     operations = read_table(spark, path, _schema(NORMALIZED_TYPES))
     return NormalizedRegister(operations, read_table(spark, _headers_path(path), _schema(_HEADER_TYPES)))
 
 
-def mark_outdated(spark: SparkSession, path: str) -> None:
-    """Keep a run that stops before replacing the table at ``path`` from being resumed with the old one."""
-    store = Store(spark, path)
-    if store.exists(path):
-        store.create_empty(f"{path}/{_OUTDATED}")
+def check_source_files(headers: DataFrame, allow_cut_off: bool) -> None:
+    """Refuse a source in which a file ends before its root's end tag. A wrong client count only earns a warning."""
+
+    def files_where(condition: Column) -> Column:
+        return F.struct(F.count_if(condition), F.min(F.when(condition, F.col("file_name"))))
+
+    miscounted = plain_count(F.trim("totalcli")) != F.col("blocks")
+    cut_off, wrong = headers.agg(files_where(~F.col("closed")), files_where(miscounted)).first()
+    if wrong[0]:
+        log.warning("%d source files, such as %s, hold another number of clients than their TotalCli", *wrong)
+    if cut_off[0]:
+        fault = "{} source files, such as {}, are cut off before their end tag".format(*cut_off)
+        if not allow_cut_off:
+            raise CutOffSourceError(fault)
+        log.warning(fault)
 
 
 def quarantine(rejected: DataFrame, path: str) -> DataFrame:

@@ -10,21 +10,27 @@ from creditflow.operators.joins import join_lookup
 from creditflow.sinks.text_files import write_files
 
 
-def restore_source_files(files: DataFrame, blocks: DataFrame, folder: str) -> None:
-    """Write each file as its prolog, its blocks in order and the root end tag, to ``<file id>/<file name>``."""
-    body = join_lookup(blocks, files.select("file_id", "file_name"), ["file_id"], "inner").select(
-        "file_id", "file_name", F.lit(1).alias("section"), "block_id", F.col("block_text").alias("line")
+def restore_source_files(files: DataFrame, blocks: DataFrame, folder: str) -> DataFrame:
+    """Write each file as its prolog, its blocks in order and the root end tag.
+
+    An archived name may be any text, so files are named by their id, in the order of the ids. Returns the
+    ``file_name`` of each ``stored_name``.
+    """
+    in_id_order = F.lpad(F.hex(F.col("file_id").bitwiseXOR(-(2**63))), 16, "0")
+    named = files.withColumn("stored_name", F.concat(in_id_order, F.lit(".xml")))
+    body = join_lookup(blocks, named.select("file_id", "stored_name"), ["file_id"], "inner").select(
+        "stored_name", F.lit(1).alias("section"), "block_id", F.col("block_text").alias("line")
     )
     ends = F.create_map(F.lit(0), F.col("prolog"), F.lit(2), F.lit(HEADER.end_tag))
-    frame = files.select("file_id", "file_name", F.explode(ends).alias("section", "line"))
+    frame = named.select("stored_name", F.explode(ends).alias("section", "line"))
     lines = body.unionByName(frame, allowMissingColumns=True)
-    write_files(
-        lines,
-        folder,
-        ["file_id", "file_name"],
-        ["section", "block_id"],
-        lambda file_id, name: _relative_path(f"{int(file_id):020d}", name),
-    )
+    write_files(lines, folder, ["stored_name"], ["section", "block_id"], _relative_path)
+    return named.select("stored_name", "file_name")
+
+
+def restore_extract(lines: DataFrame, folder: str) -> None:
+    """Write the extract's lines as text. A line break inside a line becomes a tab, which every field reads alike."""
+    lines.select(F.regexp_replace("line_text", r"[\r\n]", "\t")).write.mode("append").text(folder)
 
 
 def restore_lookup_files(lines: DataFrame, folder: str) -> None:

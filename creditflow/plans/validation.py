@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from creditflow.functions.text import is_true
 from creditflow.operators.accounts import decode_accounts
+from creditflow.operators.lookups import runoff_accounts
 from creditflow.operators.ordering import first_per_group
 from creditflow.quality import document_checks as checks
+from creditflow.quality.extract_checks import report_extract_matches
 from creditflow.quality.lines import CLIENT_START, OPERATION_START, is_kind, with_kind
-from creditflow.quality.schema_validation import schema_breaches, schema_verdicts
-from creditflow.quality.xsd import DocumentSchema
+from creditflow.quality.schema_validation import XmlSchema, schema_breaches, schema_verdicts
 from creditflow.session import run_together
 from creditflow.settings import AccountPolicy
 from creditflow.sinks.tables import write_table
@@ -55,13 +56,25 @@ def read_document_lines(spark: SparkSession, documents: Mapping[str, Paths]) ->
 
 
 def validate_documents(
-    lines: DataFrame, extract: DataFrame | None, folder: str, policy: AccountPolicy = AccountPolicy()
+    lines: DataFrame,
+    extract: DataFrame | None,
+    folder: str,
+    policy: AccountPolicy = AccountPolicy(),
+    runoff_list: DataFrame | None = None,
 ) -> DataFrame:
-    """Store ``findings``, ``examples`` and ``verdicts`` below ``folder``, and return the verdicts."""
+    """Store ``findings``, ``examples`` and ``verdicts`` below ``folder``, and return the verdicts.
+
+    Warns if the extract marks no accounts or matches nothing in a document, which would let any route pass.
+    """
     spark = lines.sparkSession
     with scratch_scope(spark):
         context = store_context(lines)
-        findings = write_table(find_violations(context, extract, policy), f"{folder}/findings", partitions=())
+        violations = find_violations(context, extract, policy, runoff_list)
+        findings, _ = run_together(
+            spark,
+            lambda: write_table(violations, f"{folder}/findings", partitions=()),
+            lambda: None if extract is None else report_extract_matches(context, extract, policy),
+        )
         stored, _ = run_together(
             spark,
             lambda: write_table(verdicts(context, findings), f"{folder}/verdicts", partitions=()),
@@ -70,11 +83,12 @@ def validate_documents(
     return stored
 
 
-def validate_schema(lines: DataFrame, schema: DocumentSchema, folder: str) -> DataFrame:
+def validate_schema(lines: DataFrame, xsd: str, folder: str) -> DataFrame:
     """Store all ``schema_breaches`` below ``folder``, and return one verdict per document."""
     with scratch_scope(lines.sparkSession):
-        breaches = write_table(schema_breaches(lines, schema), f"{folder}/schema_breaches", partitions=())
-    return schema_verdicts(lines, breaches)
+        breaches = schema_breaches(lines, XmlSchema(lines.sparkSession, xsd))
+        stored = write_table(breaches, f"{folder}/schema_breaches", partitions=())
+    return schema_verdicts(lines, stored)
 
 
 def store_context(lines: DataFrame) -> DataFrame:
@@ -83,11 +97,15 @@ def store_context(lines: DataFrame) -> DataFrame:
 
 
 def find_violations(
-    context: DataFrame, extract: DataFrame | None, policy: AccountPolicy = AccountPolicy()
+    context: DataFrame,
+    extract: DataFrame | None,
+    policy: AccountPolicy = AccountPolicy(),
+    runoff_list: DataFrame | None = None,
 ) -> DataFrame:
     """Every breach of every rule: ``doc_name``, ``check_name``, ``line_id`` and ``line_no``.
 
     ``extract`` holds the account extract's lines; without any, the two rules that need it are skipped.
+    Routes are judged by the extract alone or, as the monthly job does, by it and the hand-kept ``runoff_list``.
     """
     found = {
         ID_PREFIX: checks.foreign_id_prefixes(context),
@@ -99,7 +117,8 @@ def find_violations(
         log.warning("there is no account extract; %s and %s are skipped", WRONG_ROUTE.name, BLOCKED_SURVIVORS.name)
     else:
         records = decode_accounts(extract, policy)
-        found[WRONG_ROUTE] = checks.wrong_routes(context, records, policy)
+        runoff = records.where("runoff") if runoff_list is None else runoff_accounts(records, runoff_list)
+        found[WRONG_ROUTE] = checks.wrong_routes(context, runoff, policy)
         found[BLOCKED_SURVIVORS] = checks.blocked_survivors(context, records, policy)
     named = (
         rows.select("doc_name", F.lit(check.name).alias("check_name"), "line_id", "line_no")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from creditflow.functions.amounts import TOTAL_TYPE
 from creditflow.functions.markup import attribute_text
 from creditflow.layout import CLIENT, HEADER, OPERATION, ROUTES, VALUE_COLUMNS, Element
-from creditflow.operators.documents import AUDIT, FIELD_SEPARATOR, REPORT_COLUMNS, REPORT_PREFIX
+from creditflow.operators.documents import AUDIT, FIELD_SEPARATOR, REPORT_PREFIX
 from creditflow.operators.ordering import running
+from creditflow.operators.parsing import parse_xml
 from creditflow.operators.totals import POPULATIONS
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sources.text import number_records
@@ -62,17 +63,36 @@ def measure_audits(spark: SparkSession, folder: DeliveryFolder, dates: Collectio
     return lines.groupBy("dt_data").agg((F.count("*") - 1).alias("audit_lines"))
 
 
+def read_audits(spark: SparkSession, folder: DeliveryFolder, dates: Collection[str]) -> DataFrame:
+    """Every line of the delivered audit files, with its ``dt_data`` and whether it ``is_header``."""
+    lines = number_records(folder.read(spark, dates, [AUDIT]), ["dt_data"])
+    return lines.select("dt_data", (F.col("line_id") == 1).alias("is_header"), "line_text")
+
+
 def read_reports(spark: SparkSession, folder: DeliveryFolder, dates: Collection[str]) -> DataFrame:
-    """The sums on each line of the delivered modality reports, with ``dt_data`` and ``dataset``."""
-    lines = folder.read(spark, dates, [REPORT_PREFIX + population for population in POPULATIONS])
-    # Sums are counted from the end of the line, since a modality as written may hold any character.
-    fields = F.split("line_text", FIELD_SEPARATOR)
-    rows = lines.where(F.col("line_text") != FIELD_SEPARATOR.join(REPORT_COLUMNS)).select(
-        "dt_data",
-        F.substring_index("content", REPORT_PREFIX, -1).alias("dataset"),
-        F.slice(fields, -len(VALUE_COLUMNS), len(VALUE_COLUMNS)).try_cast(f"array<{TOTAL_TYPE}>").alias("sums"),
+    """The rows of the delivered modality reports, with ``dt_data`` and ``dataset``."""
+    # A quoted modality may hold line breaks, so a report, which has one row per modality, is read in one piece.
+    reports = folder.read(spark, dates, [REPORT_PREFIX + population for population in POPULATIONS], "\uffff")
+    row = rf'((?:"[^"]*+")++|[^{FIELD_SEPARATOR}\n]*+){FIELD_SEPARATOR}([^\n]*+)\n'
+    names, values = (F.regexp_extract_all("line_text", F.lit(row), group) for group in (1, 2))
+    rows = reports.select("dt_data", "content", F.inline(F.arrays_zip(names, values)).alias("name", "values"))
+    unquoted = F.replace(F.regexp_replace("name", r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return (
+        rows.where(F.col("values") != FIELD_SEPARATOR.join(VALUE_COLUMNS))
+        .withColumn("sums", F.split("values", FIELD_SEPARATOR).cast(f"array<{TOTAL_TYPE}>"))
+        .select(
+            "dt_data",
+            F.substring_index("content", REPORT_PREFIX, -1).alias("dataset"),
+            F.when(F.col("name") != "", unquoted).alias("modalidade"),
+            *(F.get("sums", place).alias(name) for place, name in enumerate(VALUE_COLUMNS)),
+        )
     )
-    return rows.select("dt_data", "dataset", *(F.get("sums", i).alias(name) for i, name in enumerate(VALUE_COLUMNS)))
+
+
+def parse_operations(spark: SparkSession, folder: DeliveryFolder, dates: Collection[str], layout: Element) -> DataFrame:
+    """Every delivered operation of both routes read back as XML: ``dt_data`` and the struct ``op``."""
+    texts = _operation_pieces(spark, folder, dates, ROUTES).select("dt_data", "op_xml").dropna(subset="op_xml")
+    return parse_xml(texts, "op_xml", layout, "op").drop("op_xml")
 
 
 def _operation_pieces(

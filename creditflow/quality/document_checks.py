@@ -6,7 +6,7 @@ surroundings take those facts after ``with_context``. Every rule returns the off
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.amounts import TOTAL_TYPE, amounts_total, or_zero, plain_count
@@ -95,22 +95,20 @@ def missing_stages(context: DataFrame) -> DataFrame:
 
 def small_clients(context: DataFrame) -> DataFrame:
     """End lines of client blocks whose ``total`` is less than the reporting threshold and that have no exit."""
-    starts = context.where(L.is_kind(L.CLIENT_START)).select(
-        "doc_name", F.col("line_id").alias("cli_line_id"), F.col("due_so_far").alias("due_before")
-    )
-    ends = context.where(L.is_kind(L.CLIENT_END) & ~_since("cli_line_id", "last_exit"))
-    after, before = (or_zero(F.col(name), TOTAL_TYPE) for name in ("due_so_far", "due_before"))
+    # A window holds only a block's start line and its end lines, of which there is normally one.
+    block = Window.partitionBy("doc_name", "cli_line_id")
+    at_start = F.max(F.when(L.is_kind(L.CLIENT_START), F.col("due_so_far"))).over(block)
+    after, before = (or_zero(due, TOTAL_TYPE) for due in (F.col("due_so_far"), at_start))
     return (
-        join_lookup(ends, starts, ["doc_name", "cli_line_id"])
+        context.where(F.col("kind").isin(L.CLIENT_START, L.CLIENT_END))
         .withColumn("total", (after - before).cast(TOTAL_TYPE))
-        .where(F.col("total") < REPORTING_THRESHOLD)
+        .where(L.is_kind(L.CLIENT_END) & ~_since("cli_line_id", "last_exit") & (F.col("total") < REPORTING_THRESHOLD))
     )
 
 
-def wrong_routes(facts: DataFrame, records: DataFrame, policy: AccountPolicy = AccountPolicy()) -> DataFrame:
-    """Operations in the wrong document by the extract's ``records``; none if these flag no account at all."""
-    runoff = records.where("runoff").select("account")
-    routed = mark_listed(_with_account(facts, policy), runoff.distinct(), ["account"], "runoff")
+def wrong_routes(facts: DataFrame, runoff: DataFrame, policy: AccountPolicy = AccountPolicy()) -> DataFrame:
+    """Operations in the wrong document, given rows with each ``account`` in run-off; none if there is no such row."""
+    routed = mark_listed(_with_account(facts, policy), runoff.select("account").distinct(), ["account"], "runoff")
     misplaced = F.col("route") == F.when(F.col("runoff"), RUNON).otherwise(RUNOFF)
     return routed.where(misplaced & F.lit(not runoff.isEmpty()))
 

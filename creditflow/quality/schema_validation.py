@@ -1,43 +1,95 @@
-"""Validating every line of delivered documents against an XML schema.
+"""Validating delivered documents against an XML schema, with the validator that Spark's XML reader offers.
 
-A validating parser would need each document, or at least each client block, in one task. But the documents
-have one tag per line and every element has one possible parent, so a document is valid exactly if each
-line's attributes are, and each tag may follow the one before it. Both are checked in parallel.
+A whole document, or even a whole client block, is too much for one task. So documents are cut into *units* before
+every operation, client tag and root end tag. Each unit is validated as an element of its own, and must be followed
+by a unit that may stand there. This equals validating the document if the schema declares the root, the client and
+the operation globally, lets the first two have any number of children, and has no rule that spans operations.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.functions.markup import unescaped
+from creditflow.layout import CLIENT, HEADER, OPERATION
 from creditflow.operators.ordering import running
-from creditflow.operators.parsing import QUOTED
-from creditflow.quality.lines import latest
-from creditflow.quality.xsd import AttributeRule, DocumentSchema
-from creditflow.storage import materialize
+from creditflow.operators.parsing import ATTRIBUTES, FILLER
+from creditflow.storage import Store, scratch_folder
+
+_ROOT, _CLIENT, _OPERATION = HEADER.tag, CLIENT.tag, OPERATION.tag
+_ROOT_END, _CLIENT_END, _NOTHING = f"/{_ROOT}", f"/{_CLIENT}", "the end"
+
+# What may follow each kind of unit. A start tag that closes itself counts as its end tag.
+_SUCCESSORS = {
+    _ROOT: (_CLIENT, _ROOT_END),
+    _CLIENT: (_OPERATION, _CLIENT_END),
+    _OPERATION: (_OPERATION, _CLIENT_END),
+    _CLIENT_END: (_CLIENT, _ROOT_END),
+    _ROOT_END: (_NOTHING,),
+}
+_UNIT_START = rf"<({_OPERATION}|/?{_CLIENT}|{_ROOT_END})(?![^\s/>])"
+_COMMENT_WITH_TAGS = r"<!--(?=[^>]*<)(?:(?!--)[^\x00-\x08\x0B\x0C\x0E-\x1F])*+-->"
+_ANY_CONTENT = "<schema xmlns='http://www.w3.org/2001/XMLSchema'>{}</schema>".format(
+    "".join(f"<element name='{tag}'/>" for tag in (_ROOT, _CLIENT, _OPERATION))
+)
 
-_START_OF_DOCUMENT = "start of document"
-_DECLARATION = "?xml"
 
-_NAME = r"[A-Za-z_:][\w.:-]*+"
-_ATTRIBUTE = rf"\s++({_NAME})\s*+=\s*+({QUOTED})"
-_ELEMENT = rf"<({_NAME})(?:{_ATTRIBUTE})*+\s*+(?:/>|>(?:\s*+</\1\s*+>)?+)"
-_ONE_TAG = rf"\A\s*+(?:{_ELEMENT}|</{_NAME}\s*+>|<\?xml\s[^<>]*\?>)\s*+\z"
-_BAD_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F]|&(?!(?:amp|lt|gt|quot|apos|#\d+|#x\p{XDigit}+);)"
+class SchemaBreachError(Exception):
+    """Some document breaks the schema."""
+
+
+class XmlSchema:
+    """The text of an XML Schema 1.0 file, put where executors can load it."""
+
+    def __init__(self, spark: SparkSession, xsd: str):
+        folder = scratch_folder(spark, "xsd")
+        self._given, self._lenient = f"{folder}/given.xsd", f"{folder}/lenient.xsd"
+        # The text is stored as UTF-8, whatever encoding its declaration names.
+        without_declaration = xsd.partition("?>")[2] if xsd.lstrip("\ufeff").startswith("<?xml ") else xsd
+        Store(spark, folder).create(self._given, without_declaration.encode())
+        Store(spark, folder).create(self._lenient, _ANY_CONTENT.encode())
+
+    def fault(self, unit: Column) -> Column:
+        """``malformed``, ``invalid_attributes`` or ``invalid_content`` for one unit's text; null if it is valid."""
+        kind = _kind(unit)
+        is_end, is_open = kind.startswith("/"), (kind != _OPERATION) & ~_closes_itself(unit)
+        element = F.when(is_open, F.concat(unit, F.lit("</"), kind, F.lit(">"))).otherwise(unit)
+        reopened = F.concat(F.lit("<"), F.ltrim(kind, F.lit("/")), F.lit(">"), unit)
+        start_tag = F.concat(F.regexp_extract(unit, rf"\A{FILLER}(<\w++{ATTRIBUTES})", 1), F.lit("/>"))
+        # A document type could make the validator fetch other files, so it never gets to see one.
+        return (
+            F.when(unit.contains("<!DOCTYPE"), "malformed")
+            .when(is_end, F.when(~_meets(reopened, self._lenient), "malformed"))
+            .when(_meets(element, self._given), None)
+            .when(~_meets(element, self._lenient), "malformed")
+            .when(_meets(start_tag, self._given), "invalid_content")
+            .otherwise("invalid_attributes")
+        )
 
 
-class SchemaBreachError(Exception):
-    """Some delivered document breaks the schema."""
+def bundled_xsd() -> str:
+    """This library's own reading of the layout, for use where the regulator's schema is not at hand."""
+    return (files(__package__) / "register.xsd").read_text("utf-8")
+
 
+def schema_breaches(lines: DataFrame, schema: XmlSchema) -> DataFrame:
+    """One row per breach: ``doc_name``, the ``line_id`` on which the unit starts, the ``rule`` and the ``item``.
 
-def schema_breaches(lines: DataFrame, schema: DocumentSchema) -> DataFrame:
-    """One row per breach: ``doc_name``, ``line_id``, the ``rule`` broken, and the ``item`` that breaks it."""
-    tags = materialize(_examine_lines(lines, schema), "tags")
-    within_lines = tags.select("doc_name", "line_id", F.inline("faults"))
-    return within_lines.union(_misplaced_tags(tags, schema)).union(_unfinished_documents(tags, schema))
+    Tags may span or share lines. A comment over several lines must not hold a tag that starts a unit.
+    """
+    text, kind = F.col("text"), F.col("kind")
+    leaves = F.when((kind != _OPERATION) & _closes_itself(text), F.concat(F.lit("/"), kind)).otherwise(kind)
+    step = F.concat_ws(" after ", F.coalesce("successor", F.lit(_NOTHING)), leaves)
+    allowed = [f"{later} after {earlier}" for earlier, successors in _SUCCESSORS.items() for later in successors]
+    disorder = F.when(F.col("successor").isNull(), "unfinished_document").otherwise("misplaced_tag")
+    faults = F.array(
+        F.struct(schema.fault(text).alias("rule"), kind.alias("item")),
+        F.struct(F.when(~step.isin(allowed), disorder).alias("rule"), step.alias("item")),
+    )
+    judged = _units(lines).withColumn("kind", _kind(text)).select("doc_name", "line_id", F.inline(faults))
+    return judged.dropna(subset="rule")
 
 
 def breach_summary(breaches: DataFrame) -> DataFrame:
@@ -71,87 +123,41 @@ def require_valid(verdicts: DataFrame) -> None:
         )
 
 
-def _examine_lines(lines: DataFrame, schema: DocumentSchema) -> DataFrame:
-    """Each line's ``first`` and ``last`` tag, null unless it holds a known one, and the ``faults`` within it."""
-    text, first, element = F.col("line_text"), F.col("first"), F.col("element")
-    readable = text.rlike(_ONE_TAG) & ~text.rlike(_BAD_CHARACTER)
-    starts = first.isin(*schema.elements)
-    known = element.isin(*schema.elements, _DECLARATION)
-    closes = starts & (F.rtrim(text, F.lit(" \t\r\n")).endswith("/>") | text.contains("</"))
-    childless = [tag for tag in schema.elements if (tag, f"/{tag}") in schema.steps]
-    of_line = F.array(
-        F.when(first.isNull() & text.rlike(r"\S"), _fault("malformed_line", F.lit("not exactly one tag"))),
-        F.when(~known & (first == element), _fault("unknown_element", element)),
-        F.when(closes & ~first.isin(*childless), _fault("missing_children", element)),
-    )
-    tagged = lines.withColumn("first", F.when(readable, F.regexp_extract(text, rf"<([/?]?{_NAME})", 1))).withColumns(
-        {
-            "element": F.ltrim(first, F.lit("/")),
-            "names": F.when(starts, F.regexp_extract_all(text, F.lit(_ATTRIBUTE), 1)),
-            "values": F.when(starts, F.regexp_extract_all(text, F.lit(_ATTRIBUTE), 2)),
-        }
-    )
-    return tagged.select(
+def _units(lines: DataFrame) -> DataFrame:
+    """Each unit's ``text``, its first ``line_id``, and the kind of its ``successor``.
+
+    A line is cut into pieces, of which the first continues a unit of an earlier line and each other starts one.
+    """
+    plain = F.concat(F.lit("\n"), F.regexp_replace("line_text", _COMMENT_WITH_TAGS, "<!---->"))
+    cut = lines.select("doc_name", "line_id", F.split(plain, f"(?={_UNIT_START})").alias("pieces"))
+    place, last = F.col("place"), F.size("pieces") - 1
+    last_start = F.when(last > 0, F.struct("line_id", last.alias("place")))
+    pieces = F.transform("pieces", lambda piece, at: F.struct(piece, _kind(F.get("pieces", at + 1))))
+    placed = running(cut, ["doc_name"], "line_id", {"open": (F.max, last_start)}, include_own=False).select(
         "doc_name",
         "line_id",
-        F.when(known, first).alias("first"),
-        F.when(closes, F.concat(F.lit("/"), first)).when(known, first).alias("last"),
-        F.array_compact(F.concat(of_line, F.coalesce(_attribute_faults(schema), F.array()))).alias("faults"),
+        "open",
+        F.posexplode(pieces.cast("array<struct<text: string, successor: string>>")).alias("place", "piece"),
+    )
+    unit = F.when(place > 0, F.struct("line_id", "place")).otherwise(F.col("open"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "piece.text")))["text"], "")
+    return placed.groupBy("doc_name", unit.alias("unit")).agg(
+        F.min("line_id").alias("line_id"),
+        F.regexp_replace(text, r"\A\n\uFEFF?", "").alias("text"),
+        F.max("piece.successor").alias("successor"),
     )
 
 
-def _attribute_faults(schema: DocumentSchema) -> Column:
-    by_element = []
-    for tag in sorted(schema.elements):
-        rules = [rule for rule in schema.attributes if rule.element == tag]
-        by_element.append(F.when(F.col("first") == tag, _faults_against(tag, rules)))
-    return F.coalesce(*by_element)
-
-
-def _faults_against(tag: str, rules: list[AttributeRule]) -> Column:
-    names_by_pattern = defaultdict(list)
-    for rule in rules:
-        names_by_pattern[rule.pattern].append(rule.name)
-
-    def item(name: Column) -> Column:
-        return F.concat(F.lit(f"{tag}/@"), name)
-
-    def judge(name: Column, place: Column) -> Column:
-        quoted = F.get("values", place)
-        value = unescaped(F.substring(quoted, 2, F.length(quoted) - 2))
-        fits = F.coalesce(
-            *(F.when(name.isin(*names), value.rlike(pattern)) for pattern, names in names_by_pattern.items()),
-            F.lit(None).cast("boolean"),
-        )
-        return (
-            F.when(F.array_position("names", name) <= place, _fault("repeated_attribute", item(name)))
-            .when(fits, None)
-            .when(fits.isNull(), _fault("unknown_attribute", item(name)))
-            .otherwise(_fault("invalid_value", item(name)))
-        )
-
-    required = F.lit([rule.name for rule in rules if rule.required]).cast("array<string>")
-    missing = F.transform(F.array_except(required, "names"), lambda name: _fault("missing_attribute", item(name)))
-    return F.concat(F.transform("names", judge), missing)
-
-
-def _misplaced_tags(tags: DataFrame, schema: DocumentSchema) -> DataFrame:
-    opening = {(_START_OF_DOCUMENT, _DECLARATION), (_START_OF_DOCUMENT, schema.root), (_DECLARATION, schema.root)}
-    allowed = [f"{tag} after {earlier}" for earlier, tag in sorted(schema.steps | opening)]
-    known = tags.where(F.col("first").isNotNull())
-    placed = running(known, ["doc_name"], "line_id", {"previous": latest(F.lit(True), "last")}, include_own=False)
-    step = F.concat_ws(" after ", "first", F.coalesce("previous.last", F.lit(_START_OF_DOCUMENT)))
-    return placed.where(~step.isin(*allowed)).select("doc_name", "line_id", F.lit("misplaced_tag"), step)
+def _kind(unit: Column) -> Column:
+    """The tag with which a unit starts. Only a document's first unit starts with none, and holds the root's."""
+    tag = F.regexp_extract(unit, rf"\A\s*+{_UNIT_START}", 1)
+    return F.when(tag == "", _ROOT).otherwise(tag)
 
 
-def _unfinished_documents(tags: DataFrame, schema: DocumentSchema) -> DataFrame:
-    ends = tags.groupBy("doc_name").agg(
-        F.max("line_id").alias("line_id"), F.count_if(F.col("last") == f"/{schema.root}").alias("end_tags")
-    )
-    return ends.where(F.col("end_tags") == 0).select(
-        "doc_name", "line_id", F.lit("unfinished_document"), F.lit(schema.root)
-    )
+def _closes_itself(unit: Column) -> Column:
+    return unit.rlike(rf"\A{FILLER}<\w++{ATTRIBUTES}/>")
 
 
-def _fault(rule: str, item: Column) -> Column:
-    return F.struct(F.lit(rule).alias("rule"), item.alias("item"))
+def _meets(element: Column, xsd_path: str) -> Column:
+    options = {"rowValidationXSDPath": xsd_path, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "#rejected"}
+    return F.from_xml(element, "`#unused` string, `#rejected` string", options)["#rejected"].isNull()

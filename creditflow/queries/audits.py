@@ -23,7 +23,7 @@ def flatten_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each operation can be read back from its XML text, and how many values change on the way."""
-    return value_audits.read_back_operations(Inputs(spark, data_dir).operations(on_all_cores=True))
+    return value_audits.read_back_operations(Inputs(spark, data_dir).operations(evenly=True))
 
 
 def duplicate_operation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,12 @@ from creditflow.operators import documents
 from creditflow.operators.flatten import with_amounts
 from creditflow.operators.fragments import with_operation_xml
 from creditflow.operators.matching import assign_route, attach_agreements, drop_blocked
+from creditflow.operators.monthly import distinct_values
 from creditflow.operators.totals import modality_sums
+from creditflow.plans.control_totals import run_with_control_totals
 from creditflow.plans.datasets import summarize_datasets, write_dataset, write_datasets
-from creditflow.plans.delivery import DeliveryJob
 from creditflow.plans.normalization import judge_operations, normalized_rows
-from creditflow.quality.delivered_files import measure_documents, read_operations
+from creditflow.quality.delivered_files import measure_documents, read_audits, read_operations
 from creditflow.queries.inputs import SETTINGS, Inputs
 from creditflow.session import run_together
 from creditflow.sinks.delivery_folder import DeliveryFolder
@@ -30,14 +31,14 @@ from creditflow.storage import job_folder, materialize, scratch_folder
 def register_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole monthly job on the source XML files, and measure each document from what was delivered."""
     with job_folder(spark, "output") as output:
-        job = _monthly_job(Inputs(spark, data_dir), output)
+        job = Inputs(spark, data_dir).monthly_job(output)
         return job.summarize(spark, job.run(spark))
 
 
 def register_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the source XML once, apply all lookups and rules, and return the stored normalized operations."""
     with job_folder(spark, "output") as output:
-        register = _monthly_job(Inputs(spark, data_dir), output).normalize(spark)
+        register = Inputs(spark, data_dir).monthly_job(output).normalize(spark)
     return register.operations.select(
         *("dt_data", "file_name", "op_pos", "cd", "tp", "cd_1", "cpf", "tpctrl", "contrt", "modalidade", "ipoc"),
         *("info_cd", "info_ident", "info_tp", "info_valor", "info_qtd", "caracespecial"),
@@ -51,11 +52,28 @@ def register_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop after one of the two documents, lose the source files, and finish without them."""
     with job_folder(spark, "output") as output:
-        job = _monthly_job(Inputs(spark, data_dir), output)
+        job = Inputs(spark, data_dir).monthly_job(output)
         job.deliver_documents(job.normalize(spark), routes=[RUNOFF])
     return measure_documents(spark, job.folder, replace(job, resume=True).run(spark)).drop("total_cli")
 
 
+def delivery_retention_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one output folder holds after a full run, a rerun without work tables, and one without audit tables."""
+    found = []
+    with job_folder(spark, "output") as output:
+        job = Inputs(spark, data_dir).monthly_job(output)
+        for run_no, run in enumerate((job, replace(job, keep_work=False), replace(job, keep_audit=False)), start=1):
+            run.run(spark)
+            found += [(run_no, name, rows is not None, rows) for name, rows in run.inventory(spark).items()]
+    return spark.createDataFrame(found, "run_no int, output_name string, available boolean, row_count bigint")
+
+
+def delivery_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the monthly job and show, per date and modality, that the source equals what was removed plus delivered."""
+    with job_folder(spark, "output") as output:
+        return run_with_control_totals(spark, Inputs(spark, data_dir).monthly_job(output))
+
+
 def runon_document_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the continuing operations under the receiving institution's id, and read each one back."""
     return _deliver_route(Inputs(spark, data_dir), RUNON)
@@ -80,7 +98,7 @@ def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_datasets_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize the staged operations, write the seven downstream datasets, and measure them as stored."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "output")
-    judged = judge_operations(inputs.operations(on_all_cores=True), inputs.stored_lookups(), SETTINGS)
+    judged = judge_operations(inputs.operations(), inputs.stored_lookups(), SETTINGS)
     normalized = write_table(normalized_rows(judged), f"{folder}/normalized")
     return summarize_datasets(write_datasets(normalized, folder, SETTINGS.institution), SETTINGS.institution)
 
@@ -95,7 +113,7 @@ def modality_report_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reneg_audit_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the renegotiated operations, deliver one audit file per date, and return the files' lines."""
+    """Store the renegotiated operations, deliver one audit file per date, and read the files' lines back."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "output")
     kept = drop_blocked(inputs.operations(), inputs.blocked())
     audit, dates = run_together(
@@ -103,26 +121,22 @@ def reneg_audit_write(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: write_dataset(documents.audit_rows(attach_agreements(kept, inputs.agreements())), folder, "audit"),
         lambda: materialize(kept.select("dt_data").distinct(), "dates"),
     )
-    lines = documents.audit_lines(audit, dates)
-    DeliveryFolder(f"{folder}/delivery").write(lines)
-    return lines.select("dt_data", (~F.col("is_row")).alias("is_header"), F.col("line").alias("line_text"))
+    delivery = DeliveryFolder(f"{folder}/delivery")
+    delivery.write(documents.audit_lines(audit, dates))
+    return read_audits(spark, delivery, distinct_values(dates, "dt_data"))
 
 
 def operation_xml_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged operation as XML text in the prescribed attribute order, child order and indentation."""
-    return with_operation_xml(Inputs(spark, data_dir).operations(on_all_cores=True)).select("op_id", "op_xml")
+    return with_operation_xml(Inputs(spark, data_dir).operations(evenly=True)).select("op_id", "op_xml")
 
 
 def client_block_nesting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client block of each staged operation and its place in it, for blocks of any size."""
-    flat = Inputs(spark, data_dir).operations(on_all_cores=True)
+    flat = Inputs(spark, data_dir).operations()
     return documents.nest_operations(flat.withColumn("tpctrl", control_type("tpctrl")), "op_id")
 
 
-def _monthly_job(inputs: Inputs, output: str) -> DeliveryJob:
-    return DeliveryJob(inputs.source_files(), inputs.lookup_files(), output, SETTINGS, allow_empty=True)
-
-
 def _deliver_route(inputs: Inputs, route: str) -> DataFrame:
     folder, dates = inputs.deliver_documents([route])
     return read_operations(inputs.spark, folder, dates, [route]).drop("route")

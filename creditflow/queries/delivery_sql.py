@@ -82,9 +82,11 @@ BRANCH_DATASETS_WRITE = statement(
     ready_ops=_READY_OPS,
 )
 
-RENEG_AUDIT_WRITE = statement("""
+_AUDIT_ENTRY = "string_split(concat(cd, ';', info_cd), chr(10))"
+
+RENEG_AUDIT_WRITE = statement(f"""
     SELECT DISTINCT dt_data, true AS is_header, 'Cd;CD_2_alterado' AS line_text FROM kept_ops
-    UNION ALL SELECT dt_data, false, concat(cd, ';', info_cd) FROM kept_ops WHERE renegotiated
+    UNION ALL SELECT dt_data, false, unnest({_AUDIT_ENTRY}) FROM kept_ops WHERE renegotiated
 """)
 
 OPERATION_XML_FRAGMENTS = statement(f"SELECT op_id, op_xml FROM ({_with_xml('flat_texts')})")
@@ -107,7 +109,8 @@ _SOURCE_STEPS = {
         FROM ({_with_xml("ready_ops")})""",
     "document_figures": f"""
         SELECT dt_data, route, count(*) FILTER (seq = 1) AS clients, count(seq) AS operations,
-            coalesce(sum(length(op_xml)), 0)::BIGINT AS op_chars, count(*) FILTER (renegotiated) AS audited,
+            coalesce(sum(length(op_xml)), 0)::BIGINT AS op_chars,
+            coalesce(sum(len({_AUDIT_ENTRY})) FILTER (renegotiated), 0) AS audited,
             {total(amount("vlrcontr"))} AS vlrcontr, {total(amount("vlrcontbr"))} AS vlrcontbr,
             {total("balance")} AS balance
         FROM (SELECT DISTINCT dt_data, unnest(['RUNON', 'RUNOFF']) AS route FROM kept_ops)
@@ -136,6 +139,44 @@ DELIVERY_RESUME_FROM_PARSED = statement(
     "SELECT dt_data, route, clients, operations, op_chars, true AS closed FROM document_figures", **_SOURCE_STEPS
 )
 
+DELIVERY_RETENTION_RUN_FROM_PARSED = statement(
+    f"""
+    SELECT run_no, output_name, run_no <> dropped_in AS available, if(available, stored, NULL)::BIGINT AS row_count
+    FROM (VALUES (1), (2), (3)) runs (run_no), (
+        SELECT unnest(['normalized', 'data_set']) AS output_name, 2 AS dropped_in, count(*) AS stored FROM kept_ops
+        UNION ALL SELECT unnest(['runon', 'xml_ready_runon']), 2, count(*) FROM kept_ops WHERE route = 'RUNON'
+        UNION ALL SELECT unnest(['runoff', 'xml_ready_runoff']), 2, count(*) FROM kept_ops WHERE route = 'RUNOFF'
+        UNION ALL SELECT 'audit', 3, count(*) FROM kept_ops WHERE renegotiated
+        UNION ALL SELECT 'modality_sums', 3, count(*) FROM ({_MODALITY_SUMS})
+        UNION ALL SELECT 'documents', 0, count(*) FROM kept_ops
+        UNION ALL SELECT 'audit_files', 0, coalesce(sum(len({_AUDIT_ENTRY})), 0) FROM kept_ops WHERE renegotiated
+    )""",
+    **_SOURCE_STEPS,
+)
+
+# Tabs and line breaks in a written value are spaces when it is read back as XML.
+DELIVERY_CONTROL_TOTALS_FROM_PARSED = statement(
+    rf"""
+    SELECT dt_data, nullif({trim("modalidade")}, '') AS modalidade,
+        count(*) FILTER (side = 'source') AS source_ops,
+        source_ops - count(*) FILTER (side = 'kept') AS removed_ops,
+        count(*) FILTER (side = 'read') AS delivered_ops,
+        {total("balance", "side = 'source'")} AS source_balance,
+        source_balance - {total("balance", "side = 'kept'")} AS removed_balance,
+        {total("balance", "side = 'read'")} AS delivered_balance,
+        {total("balance", "side = 'kept'")} AS report_balance,
+        {total(amount("gross"), "side = 'read'")} AS delivered_gross,
+        {total(amount("gross"), "side = 'kept'")} AS report_gross,
+        source_ops = removed_ops + delivered_ops AND report_balance = delivered_balance AS agrees
+    FROM (
+        SELECT 'source' AS side, dt_data, modalidade, balance, NULL AS gross FROM flat_ops
+        UNION ALL SELECT 'kept', dt_data, modalidade, balance, vlrcontbr FROM kept_ops
+        UNION ALL SELECT 'read', dt_data, regexp_replace(modalidade, '\r\n|[\t\r\n]', ' ', 'g'), balance,
+            cont.vlrcontbr FROM kept_ops
+    ) GROUP BY 1, 2""",
+    **_SOURCE_STEPS,
+)
+
 RUNON_DOCUMENT_WRITE_FROM_PARSED = statement(
     "SELECT dt_data, cli_tag, seq, op_xml FROM written_ops WHERE route = 'RUNON'", **_SOURCE_STEPS
 )

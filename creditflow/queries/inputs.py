@@ -3,28 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.operators.accounts import decode_accounts
-from creditflow.operators.documents import document_lines
 from creditflow.operators.flatten import flatten_operations
 from creditflow.operators.lookups import Lookups, blocked_pairs, derive_lookups, runoff_accounts
 from creditflow.operators.matching import assign_route, drop_blocked
 from creditflow.operators.monthly import distinct_values
 from creditflow.operators.renegotiations import active_agreements
+from creditflow.plans.delivery import DeliveryJob
 from creditflow.plans.lookup_tables import build_lookup_tables
-from creditflow.plans.normalization import store_normalized
 from creditflow.plans.restore import restore_source_files
+from creditflow.quality.schema_validation import bundled_xsd
 from creditflow.settings import RenegotiationPolicy, Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sources.archive import Archive
 from creditflow.sources.lookup_files import LookupFiles
-from creditflow.sources.register import ParsedSource, parse_headers, parse_tables
-from creditflow.storage import materialize, scratch_folder
+from creditflow.sources.register import parse_files, parse_headers
+from creditflow.storage import job_folder, scratch_folder
 
 # Queries run as of the day on which the archived renegotiation dump was taken.
 SETTINGS = Settings(renegotiation=RenegotiationPolicy(as_of=date(2026, 6, 15)))
@@ -42,9 +41,9 @@ LOOKUP_SOURCES = {
 class Inputs(Archive):
     """An archive with the derived frames that many queries share."""
 
-    def operations(self, *, on_all_cores: bool = False) -> DataFrame:
+    def operations(self, *, evenly: bool = False) -> DataFrame:
         """The staged operations, flat. Their source files are gone, so ``file_name`` is null."""
-        staged = self.read_on_all_cores("credit_ops", split_mb=2) if on_all_cores else self.read("credit_ops")
+        staged = self.read_evenly("credit_ops") if evenly else self.read("credit_ops")
         lineage = {"source_id": F.col("op_id"), "file_name": F.lit(None).cast("string")}
         return flatten_operations(staged.withColumns(lineage))
 
@@ -71,35 +70,39 @@ class Inputs(Archive):
         return derive_lookups({name: self.read(table) for name, table in LOOKUP_SOURCES.items()}, SETTINGS)
 
     def lookup_files(self) -> LookupFiles:
-        return LookupFiles({name: self.path(table) for name, table in LOOKUP_SOURCES.items()})
+        paths = {name: self.path(table) for name, table in LOOKUP_SOURCES.items()}
+        return LookupFiles(paths, formats=dict.fromkeys(paths, "parquet"))
 
-    def stored_lookups(self) -> Lookups:
-        return build_lookup_tables(self.spark, self.lookup_files(), scratch_folder(self.spark, "lookups"), SETTINGS)
+    def stored_lookups(self, files: LookupFiles | None = None) -> Lookups:
+        folder = scratch_folder(self.spark, "lookups")
+        return build_lookup_tables(self.spark, files or self.lookup_files(), folder, SETTINGS)
 
     def blocks(self) -> DataFrame:
-        """The raw client blocks. Parsing costs far more than a shuffle, so they are spread unless plentiful."""
-        return self.read_on_all_cores("register_blocks", split_mb=128)
+        """The raw client blocks, dealt out for parsing."""
+        return self.read_evenly("register_blocks")
 
     def headers(self) -> DataFrame:
         return parse_headers(self.read("register_files"))
 
-    def source(self) -> ParsedSource:
-        return parse_tables(self.read("register_files"), self.blocks())
+    def xsd(self) -> str:
+        """The edition of the XML schema that is in force; the bundled schema if the archive has none."""
+        newest = self.read("register_schemas").orderBy(F.desc("schema_id")).first()
+        return newest.xsd_text if newest else bundled_xsd()
 
-    def deliver_documents(self, routes: Sequence[str]) -> tuple[DeliveryFolder, list[str]]:
-        """Deliver the source's documents of some routes to a scratch folder; returns it and its dates."""
-        output = scratch_folder(self.spark, "output")
-        source, lookups = self.source(), self.stored_lookups()
-        if lookups.large:
-            # Matching with large lookups reads the operations twice, and they should be parsed only once.
-            source = replace(source, operations=materialize(source.operations, "parsed"))
-        register = store_normalized(source, lookups, SETTINGS, f"{output}/normalized")
-        folder = DeliveryFolder(f"{output}/delivery")
-        folder.write(document_lines(register.operations, register.headers, SETTINGS.institution, routes))
-        return folder, register.dates()
-
-    def source_files(self) -> str:
-        """Restore the source XML files to a scratch folder and return its path."""
+    def source_files(self) -> tuple[str, DataFrame]:
+        """Restore the source XML files to a scratch folder; returns its path and the files' original names."""
         folder = scratch_folder(self.spark, "source")
-        restore_source_files(self.read("register_files"), self.read("register_blocks"), folder)
-        return folder
+        return folder, restore_source_files(self.read("register_files"), self.read("register_blocks"), folder)
+
+    def monthly_job(self, output: str) -> DeliveryJob:
+        """The monthly job on the restored source files, which it can read while the open scratch scope lasts."""
+        source = parse_files(self.spark, *self.source_files())
+        return DeliveryJob(source, self.lookup_files(), output, SETTINGS, allow_empty=True)
+
+    def deliver_documents(self, routes: Sequence[str]) -> tuple[DeliveryFolder, list[str]]:
+        """Run the monthly job as far as the documents of some routes; returns their folder and their dates."""
+        with job_folder(self.spark, "output") as output:
+            job = self.monthly_job(output)
+            register = job.normalize(self.spark)
+            job.deliver_documents(register, routes)
+        return job.folder, register.dates()

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from creditflow.operators.accounts import extract_statistics
 from creditflow.operators.lookups import lookup_entries
-from creditflow.plans.lookup_tables import build_lookup_tables, report_dump
-from creditflow.plans.restore import restore_lookup_files
+from creditflow.plans.lookup_tables import report_dump
+from creditflow.plans.restore import restore_extract, restore_lookup_files
 from creditflow.quality import lookup_audits
 from creditflow.queries.inputs import SETTINGS, Inputs
 from creditflow.sources.lookup_files import KEY_VALUE_LOOKUPS, LookupFiles, key_value_entries
@@ -16,8 +16,12 @@ from creditflow.storage import scratch_folder
 
 
 def lookup_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the five clean lookups made from the extract, the dump and four lists, and return their entries."""
-    return lookup_entries(Inputs(spark, data_dir).stored_lookups())
+    """Store the five clean lookups made from the text extract, the dump and four lists, and return their entries."""
+    inputs, extract = Inputs(spark, data_dir), scratch_folder(spark, "extract")
+    restore_extract(inputs.read("account_lines"), extract)
+    tables = inputs.lookup_files()
+    files = LookupFiles({**tables.paths, "accounts": extract}, formats={**tables.formats, "accounts": "text"})
+    return lookup_entries(inputs.stored_lookups(files))
 
 
 def sent_lookups_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +30,7 @@ def sent_lookups_build(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = inputs.read("account_lines").withColumn("lookup_name", F.lit("accounts"))
     sent = inputs.read("lookup_lines").where(F.col("lookup_name").isin(*KEY_VALUE_LOOKUPS))
     restore_lookup_files(sent.unionByName(extract), landing)
-    files = LookupFiles.in_folder(spark, landing)
-    return lookup_entries(build_lookup_tables(spark, files, scratch_folder(spark, "lookups"), SETTINGS))
+    return lookup_entries(inputs.stored_lookups(LookupFiles.in_folder(spark, landing)))
 
 
 def lookup_file_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.functions.amounts import amount, total
+from creditflow.functions.text import account_key
 from creditflow.layout import COLLATERAL, INFO
 from creditflow.operators import matching, rules
 from creditflow.operators.lookups import client_exclusions, derive_lookups, id_replacements
@@ -78,11 +79,12 @@ def special_feature_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each operation's keys under its route and date, and return them as read back."""
+    """Store the whole operations under their route and date, and return their keys as read back."""
     inputs = Inputs(spark, data_dir)
-    routed = matching.assign_route(inputs.operations(), inputs.runoff())
-    keys = routed.select("op_id", "dt_data", "cd", "account", "route")
-    return write_table(keys, scratch_folder(spark, "routes"), ["route", "dt_data"])
+    operations = inputs.read("credit_ops").withColumn("account", account_key("contrt"))
+    routed = matching.assign_route(operations, inputs.runoff())
+    stored = write_table(routed, scratch_folder(spark, "routes"), ["route", "dt_data"])
+    return stored.select("op_id", "dt_data", "cd", "account", "route")
 
 
 def run_match_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

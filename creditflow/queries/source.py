@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from creditflow.plans.normalization import quarantine
 from creditflow.quality.source_audits import block_counts, layout_drift, stages_and_losses
 from creditflow.queries.inputs import Inputs
-from creditflow.sources.register import flatten_blocks, scan_clients
+from creditflow.sources.register import flatten_blocks, rejected_blocks, scan_clients
 from creditflow.storage import scratch_folder
 
 
 def xml_client_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the source XML files in parallel splits, giving one row per well-formed client block."""
-    return scan_clients(spark, Inputs(spark, data_dir).source_files())
+    return scan_clients(spark, *Inputs(spark, data_dir).source_files())
 
 
 def xml_operation_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,9 @@ def xml_operation_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the malformed blocks with their text, file and fault, so that they can be repaired."""
-    return quarantine(Inputs(spark, data_dir).source().rejected, scratch_folder(spark, "quarantine"))
+    inputs = Inputs(spark, data_dir)
+    rejected = rejected_blocks(inputs.read("register_files"), inputs.blocks())
+    return quarantine(rejected, scratch_folder(spark, "quarantine"))
 
 
 def xml_header_scan(spark: SparkSession, data_dir: str) -> DataFrame:

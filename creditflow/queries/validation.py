@@ -12,9 +12,9 @@ from creditflow.plans.validation import examples, find_violations, store_context
 from creditflow.quality import document_checks as checks
 from creditflow.quality import legacy
 from creditflow.quality.delivered_files import read_delivered_lines
+from creditflow.quality.extract_checks import report_extract_matches
 from creditflow.quality.lines import lines_of_kind, with_kind
-from creditflow.quality.schema_validation import breach_summary, schema_breaches
-from creditflow.quality.xsd import load_schema
+from creditflow.quality.schema_validation import XmlSchema, breach_summary, schema_breaches
 from creditflow.queries.inputs import SETTINGS, Inputs
 from creditflow.sinks.tables import write_table
 from creditflow.storage import job_folder, scratch_folder
@@ -28,11 +28,18 @@ def delivery_validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_self_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver this month's documents, then check the files themselves against all pre-submission rules."""
+    """Deliver this month's documents, then check the files themselves, with the run-off accounts that the job used."""
     inputs = Inputs(spark, data_dir)
     with job_folder(spark, "validation") as output:
         lines = read_delivered_lines(spark, *inputs.deliver_documents(ROUTES))
-        return validate_documents(lines, inputs.read("account_lines"), output, SETTINGS.accounts)
+        extract, runoff_list = inputs.read("account_lines"), inputs.read("runoff_list")
+        return validate_documents(lines, extract, output, SETTINGS.accounts, runoff_list)
+
+
+def extract_match_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether the account extract marks any accounts and matches any of the document's operations."""
+    facts = checks.line_facts(with_kind(_lines(spark, data_dir)))
+    return report_extract_matches(facts, Inputs(spark, data_dir).read("account_lines"), SETTINGS.accounts)
 
 
 def violation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +51,14 @@ def violation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def output_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every line of every document against the XML schema; a single breach makes a document invalid."""
-    lines = Inputs(spark, data_dir).read_on_all_cores("delivered_lines", split_mb=2)
-    return validate_schema(lines, load_schema(), scratch_folder(spark, "schema"))
+    """Validate every header, client and operation against the schema in force; one breach fails the document."""
+    return validate_schema(_lines(spark, data_dir), Inputs(spark, data_dir).xsd(), scratch_folder(spark, "schema"))
 
 
 def schema_breach_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct way in which a document breaks the XML schema, how often, and where first."""
-    lines = Inputs(spark, data_dir).read_on_all_cores("delivered_lines", split_mb=2)
-    return breach_summary(schema_breaches(lines, load_schema()))
+    """Each kind of element and fault with which a document breaks the schema in force, how often, and where first."""
+    schema = XmlSchema(spark, Inputs(spark, data_dir).xsd())
+    return breach_summary(schema_breaches(_lines(spark, data_dir), schema))
 
 
 def check_id_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +87,8 @@ def check_small_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_route_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations delivered on the wrong route according to the account extract."""
-    records = Inputs(spark, data_dir).account_records()
-    found = checks.wrong_routes(_facts(spark, data_dir, checks.ACCOUNT_KINDS), records, SETTINGS.accounts)
+    runoff = Inputs(spark, data_dir).account_records().where("runoff")
+    found = checks.wrong_routes(_facts(spark, data_dir, checks.ACCOUNT_KINDS), runoff, SETTINGS.accounts)
     return found.select("line_id", "doc_name", "route", "account")
 
 

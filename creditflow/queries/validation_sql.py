@@ -166,3 +166,25 @@ LEGACY_REVIEW_SAMPLE = statement(
     QUALIFY row_number() OVER (modality ORDER BY sha256(contrt)) <= 20""",
     **_COMPARISON_STEPS,
 )
+
+EXTRACT_MATCH_CHECK = statement(
+    """
+    SELECT *, CASE
+        WHEN runoff_accounts = 0 THEN 'no_runoff_accounts'
+        WHEN blocked_accounts = 0 THEN 'no_blocked_accounts'
+        WHEN operations > 0 AND (known_operations = 0 OR route = 'RUNOFF' AND runoff_matches = 0) THEN 'no_match'
+        ELSE 'ok' END AS status
+    FROM (
+        SELECT doc_name, route, (SELECT count(*) FROM account_lines) AS extract_lines,
+            (SELECT count(*) FROM account_lines a WHERE length(a.line_text) < 175 OR a.line_text[:3] IN ('000', '999'))
+                AS skipped_lines,
+            (SELECT count(DISTINCT r.account) FROM extract_records r WHERE runoff) AS runoff_accounts,
+            (SELECT count(DISTINCT r.account) FROM extract_records r WHERE blocked) AS blocked_accounts,
+            count(*) FILTER (kind = '<Op') AS operations,
+            count(*) FILTER (kind = '<Op' AND account IN (SELECT account FROM extract_records)) AS known_operations,
+            count(*) FILTER (kind = '<Op' AND account IN (SELECT account FROM extract_records WHERE runoff))
+                AS runoff_matches
+        FROM kinded_lines GROUP BY 1, 2
+    )""",
+    **_STEPS,
+)

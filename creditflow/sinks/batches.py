@@ -1,34 +1,105 @@
-"""An append-only table that a stream can write to exactly once."""
+"""A table that grows batch by batch, exactly once, at a cost that follows the batch and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from creditflow.operators.joins import join_lookup
 from creditflow.sinks.tables import empty_table, read_table, write_table
-from creditflow.storage import Store
+from creditflow.storage import Store, literal_pattern
+
+FAN_IN = 4
+KEY_BUCKETS = 4096
+
+_COMMITTED = "_BATCH-"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Each batch has a folder of its own, so a batch that is repeated after a stop replaces itself."""
+    """Batches, numbered from 0, stored as segments that are merged on reading and compacted now and then.
+
+    Every ``FAN_IN`` segments of one level are compacted into one of the next, so a row is rewritten a logarithmic
+    number of times, and the digits of the number of batches say which segments are current. Each level has
+    ``2 * FAN_IN`` folders that are overwritten in turn, which bounds the storage and leaves a reader the time of
+    ``FAN_IN`` batches to finish. A batch counts once its marker file exists, so a stop leaves the state before it,
+    and the newest batch can be repeated.
+
+    Attributes:
+        partitions: Columns by which each segment is partitioned.
+        resolve: Reduces rows to the state that they stand for. It is applied to batches, compacted segments and
+            reads, so reducing in steps must equal reducing at once.
+        key: Columns by which ``matching`` looks rows up. Compacted segments are clustered by their hash.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partitions: Sequence[str] = ()
+    resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    key: Sequence[str] = ()
+
+    def batches(self) -> int:
+        """How many batches have been stored completely."""
+        markers = Store(self.spark, self.path).matching(f"{literal_pattern(self.path)}/level-0/*/{_COMMITTED}*")
+        return max((int(marker.name.removeprefix(_COMMITTED)) + 1 for marker in markers), default=0)
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch and return it as read back."""
-        return write_table(rows.select(*self.schema.names), f"{self.path}/batch_id={batch_id}", self.partitions)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Store the next batch, or the newest one again, and return it as read back."""
+        stored_before = self.batches()
+        batch_id = stored_before if batch_id is None else batch_id
+        if batch_id not in (stored_before - 1, stored_before):
+            raise ValueError(f"{self.path} has {stored_before} batches, so it cannot take batch {batch_id}")
+        stored = self._write(rows, 0, batch_id)
+        level, number = 0, batch_id
+        while number % FAN_IN == FAN_IN - 1:
+            full = self._read([(level, number - back) for back in range(FAN_IN)])
+            level, number = level + 1, number // FAN_IN
+            self._write(full, level, number)
+        Store(self.spark, self.path).create(f"{self._folder(0, batch_id)}/{_COMMITTED}{batch_id}")
+        return stored.select(*self.schema.names)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one."""
-        if before == 0 or not Store(self.spark, self.path).exists(self.path):
-            return empty_table(self.spark, self.schema)
-        rows = read_table(self.spark, self.path, StructType([*self.schema, StructField("batch_id", LongType())]))
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).select(*self.schema.names)
+        """The state after all batches, or after those before the given one."""
+        return self.resolve(self._current(before).select(*self.schema.names)).select(*self.schema.names)
+
+    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose key occurs in ``wanted``, which should be stored so that Spark knows its size.
+
+        Only the hash buckets of the wanted keys are read, and few keys are broadcast to them, so nothing is shuffled.
+        """
+        buckets = ", ".join(str(row[0]) for row in wanted.select(self._bucket()).distinct().collect())
+        nearby = self._current(before).where(f"_bucket IN ({buckets or 'NULL'})").select(*self.schema.names)
+        return self.resolve(join_lookup(nearby, wanted.select(*self.key), self.key, "left_semi"))
+
+    def _current(self, before: int | None) -> DataFrame:
+        segments, level, count = [], 0, self.batches() if before is None else before
+        while count:
+            segments += [(level, number) for number in range(count - count % FAN_IN, count)]
+            level, count = level + 1, count // FAN_IN
+        return self._read(segments)
+
+    def _read(self, segments: list[tuple[int, int]]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("_bucket", IntegerType())]) if self.key else self.schema
+        tables = [read_table(self.spark, self._folder(*segment), schema) for segment in segments]
+        return reduce(DataFrame.union, tables) if tables else empty_table(self.spark, schema)
+
+    def _write(self, rows: DataFrame, level: int, number: int) -> DataFrame:
+        rows = self.resolve(rows.select(*self.schema.names)).select(*self.schema.names)
+        if self.key:
+            rows = rows.withColumn("_bucket", self._bucket())
+        if level and self.key:
+            rows = rows.repartitionByRange(*self.partitions, "_bucket", F.xxhash64(*self.schema.names))
+            rows = rows.sortWithinPartitions(*self.partitions, "_bucket")
+        return write_table(rows, self._folder(level, number), self.partitions)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.key), KEY_BUCKETS)
+
+    def _folder(self, level: int, number: int) -> str:
+        return f"{self.path}/level-{level}/slot-{number % (2 * FAN_IN)}"

@@ -23,7 +23,7 @@ from creditflow.sinks.text_files import (
     write_parts,
 )
 from creditflow.sources.text import read_records
-from creditflow.storage import Store
+from creditflow.storage import Store, literal_pattern
 
 DEFAULT_NAMES = {
     RUNON: "register_runon_{date}.xml",
@@ -60,11 +60,10 @@ class DeliveryFolder:
     def write(self, lines: DataFrame) -> None:
         """Deliver the result of one of the ``*_lines`` functions of ``operators.documents``."""
         self.check_writable(lines.sparkSession)
-        order = [name for name in lines.columns if name not in _FILE_KEY]
         if self.single_file:
-            write_files(lines, self.path, _FILE_KEY, order, self._relative_path)
+            write_files(lines, self.path, _FILE_KEY, (), self._relative_path)
         else:
-            write_parts(lines, self.path, _FILE_KEY, order)
+            write_parts(lines, self.path, _FILE_KEY, ())
 
     def dates(self, spark: SparkSession) -> list[str]:
         """The business dates for which anything has been delivered."""
@@ -79,7 +78,7 @@ class DeliveryFolder:
         """
         parts = list(self._parts(Store(spark, self.path), dates, contents))
         index = spark.createDataFrame(pa.Table.from_pylist(parts, _PART_INDEX))
-        records = read_records(spark, [part["file_path"] for part in parts], lineSep=separator)
+        records = read_records(spark, [literal_pattern(part["file_path"]) for part in parts], lineSep=separator)
         return records.join(index, "file_path").select(
             *_FILE_KEY, (F.col("offset") + F.col("split_start")).alias("split_start"), "ordinal", "line_text"
         )

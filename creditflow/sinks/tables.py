@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from creditflow.storage import Store
 
 BY_DATE = ("dt_data",)
+OUTDATED = "_OUTDATED"
 
 
 def write_table(rows: DataFrame, path: str, partitions: Sequence[str] = BY_DATE) -> DataFrame:
@@ -29,9 +30,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*columns)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether ``write_table`` got to its end at ``path``."""
-    return Store(spark, path).exists(f"{path}/_SUCCESS")
+def is_current(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_table`` got to its end at ``path``, and the table has not been marked outdated since."""
+    store = Store(spark, path)
+    return store.exists(f"{path}/_SUCCESS") and not store.exists(f"{path}/{OUTDATED}")
+
+
+def mark_outdated(spark: SparkSession, path: str) -> None:
+    """Put a marker file into the table at ``path``, if there is one. Replacing the table takes the marker away."""
+    store = Store(spark, path)
+    if store.exists(path):
+        store.create(f"{path}/{OUTDATED}")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

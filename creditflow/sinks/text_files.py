@@ -30,7 +30,11 @@ def can_join_parts(spark: SparkSession, folder: str) -> bool:
 
 
 def write_parts(lines: DataFrame, folder: str, file_key: Sequence[str], order: Sequence[str]) -> None:
-    """Write the column ``line`` to one folder of ordered parts per value of ``file_key``, replacing it."""
+    """Write the column ``line`` to one folder of ordered parts per value of ``file_key``, replacing it.
+
+    ``order`` should be narrow, since Spark collects a sample of it. If it is empty, ``lines`` must be sorted across
+    partitions already, by ``file_key`` first.
+    """
     _sorted_writer(lines, file_key, order).mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
 
 
@@ -75,8 +79,9 @@ def start_offsets(parts: Sequence[Entry]) -> Iterator[int]:
 
 
 def _sorted_writer(lines: DataFrame, file_key: Sequence[str], order: Sequence[str]) -> DataFrameWriter:
-    ordered = lines.repartitionByRange(*file_key, *order).sortWithinPartitions(*file_key, *order)
-    return ordered.select(*file_key, "line").write.partitionBy(*file_key).option("compression", "none")
+    if order:
+        lines = lines.repartitionByRange(*file_key, *order).sortWithinPartitions(*file_key, *order)
+    return lines.select(*file_key, "line").write.partitionBy(*file_key).option("compression", "none")
 
 
 def _join_parts(spark: SparkSession, store: Store, files: list[list[Entry]]) -> list[str]:
@@ -88,7 +93,7 @@ def _join_parts(spark: SparkSession, store: Store, files: list[list[Entry]]) ->
             continue
         target = f"{parts[0].path}.whole"
         whole.append(target)
-        store.create_empty(target)
+        store.create(target)
         if store.is_mounted:
             for part, offset in zip(parts, start_offsets(parts)):
                 copies.append((store.mounted_path(part.path), store.mounted_path(target), offset))
@@ -102,6 +107,17 @@ def _join_parts(spark: SparkSession, store: Store, files: list[list[Entry]]) ->
             target.seek(offset)
             shutil.copyfileobj(source, target)
 
+    # A network mount may lose bytes where the writes of two machines meet in one page, so all are read back.
+    def compare_at_offset(copy: tuple[str, str, int]) -> None:
+        source_path, target_path, offset = copy
+        with open(source_path, "rb") as source, open(target_path, "rb") as target:
+            target.seek(offset)
+            while expected := source.read(2**20):
+                if target.read(len(expected)) != expected:
+                    raise OSError(f"{target_path} lost bytes written side by side; deliver in parts on this storage")
+
     if copies:
-        spark.sparkContext.parallelize(copies, len(copies)).foreach(copy_to_offset)
+        tasks = spark.sparkContext.parallelize(copies, min(len(copies), spark.sparkContext.defaultParallelism))
+        tasks.foreach(copy_to_offset)
+        tasks.foreach(compare_at_offset)
     return whole

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from creditflow.layout import CLIENT, OPERATION
-from creditflow.storage import Store
+from creditflow.session import shuffle_partitions
 
 
 def _schema(*fields: str | StructField) -> StructType:
@@ -40,6 +40,7 @@ SCHEMAS = {
     "id_exclusions": _schema("cd", "contrt"),
     "lookup_lines": _schema(_id("line_id"), "lookup_name", "file_name", "line_text"),
     "delivered_lines": _schema(_id("line_id"), "doc_name", "producer", "route", "dt_data", "line_text"),
+    "register_schemas": _schema(_id("schema_id"), "file_name", "xsd_text"),
 }
 
 
@@ -56,8 +57,6 @@ class Archive:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def read_on_all_cores(self, table: str, split_mb: int) -> DataFrame:
-        """Read for costly per-row work: a table with less than ``split_mb`` per core is dealt out to all cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        small = Store(self.spark, self.folder).size(self.path(table)) < cores * split_mb * 2**20
-        return self.read(table).repartition(cores) if small else self.read(table)
+    def read_evenly(self, table: str) -> DataFrame:
+        """Read for work that costs far more per row than a shuffle: rows are dealt out whatever the files' sizes."""
+        return self.read(table).repartition(shuffle_partitions(self.spark))

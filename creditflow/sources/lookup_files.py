@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from creditflow.functions.text import is_blank
 from creditflow.operators.joins import join_lookup
 from creditflow.session import run_together
 from creditflow.sources.text import number_records, read_records
-from creditflow.storage import Store
+from creditflow.storage import Entry, Store
 
 log = logging.getLogger(__name__)
 
@@ -54,21 +55,34 @@ COLUMN_NAMES = {
     },
 }
 KEY_VALUE_LOOKUPS = ("runoff", "blocked", "substitution", "exclusion")
+FORMATS = ("csv", "json", "parquet", "text")
+
+_KEY_COLUMNS = {name: "num_oper" if name == "reneg" else next(iter(columns)) for name, columns in COLUMN_NAMES.items()}
+
+
+class UnreadableLookupError(ValueError):
+    """A lookup has rows, but none of them could match anything."""
 
 
 @dataclass(frozen=True)
 class LookupFiles:
-    """Where the lookups are: a file or folder for each name of ``COLUMN_NAMES``.
+    """Where the lookups are: a file, folder or pattern for each name of ``COLUMN_NAMES``.
 
     A lookup that is absent counts as empty, which switches its rule off, unless it is in ``required``.
+    ``formats`` names each lookup's format. Without an entry, Parquet and JSON lines are recognized by their
+    content, and anything else is taken for CSV or, in the account extract, for fixed-width text.
     """
 
     paths: Mapping[str, str]
     required: Collection[str] = ()
+    formats: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if unknown := {*self.paths, *self.required} - set(COLUMN_NAMES):
+        if unknown := {*self.paths, *self.required, *self.formats} - set(COLUMN_NAMES):
             raise ValueError(f"unknown lookups {sorted(unknown)}; known are {sorted(COLUMN_NAMES)}")
+        for name, file_format in self.formats.items():
+            if file_format not in FORMATS or (file_format == "text" and name != "accounts"):
+                raise ValueError(f"lookup {name} cannot have the format {file_format}")
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, required: Collection[str] = ()) -> LookupFiles:
@@ -87,51 +101,52 @@ class LookupFiles:
         return dict(zip(COLUMN_NAMES, run_together(spark, *(partial(self.read, spark, name) for name in COLUMN_NAMES))))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """A lookup's rows as text, under the column names of ``COLUMN_NAMES``, which files may also use."""
-        wanted = {column: (*names, column) for column, names in COLUMN_NAMES[name].items()}
+        """A lookup's rows as text, under the column names of ``COLUMN_NAMES``, which files may also use.
+
+        Raises ``UnreadableLookupError`` if there are rows but no known key column, as when the format is another.
+        """
         path = self.paths.get(name)
-        if not path or not Store(spark, path).matching(path):
+        file = _first_file(spark, path) if path else None
+        if not file:
             if name in self.required:
-                raise FileNotFoundError(f"required lookup {name} is absent: {path or 'no path given'}")
-            log.warning("lookup %s is absent (%s); its rule is off", name, path or "no path given")
-            return spark.range(0).select(*(_first_of([]).alias(column) for column in wanted)).limit(0)
-        if _is_parquet(spark, path):
-            rows = spark.read.parquet(path)
-            present = {
-                column: [F.col(n).cast("string") for n in names if n in rows.columns]
-                for column, names in wanted.items()
-            }
-            return rows.select(*(_first_of(values).alias(column) for column, values in present.items()))
-        if name == "accounts":
+                raise FileNotFoundError(f"required lookup {name} is absent or empty: {path or 'no path given'}")
+            log.warning("lookup %s is absent or empty (%s); its rule is off", name, path or "no path given")
+            return spark.range(0).select(*(_first_of([]).alias(column) for column in COLUMN_NAMES[name])).limit(0)
+        file_format = self.formats.get(name)
+        if file_format == "parquet" or (not file_format and Store(spark, path).starts_with(file.path, b"PAR1")):
+            return _read_parquet(spark, name, path, partitioned="=" in file.path.split("/")[-2])
+        if name == "accounts" and file_format in (None, "text"):
             return read_records(spark, path).select("line_text")
-        rows = parse_lines(number_records(read_records(spark, path)), ["file_path"])
-        return rows.select(*(_field(names).alias(column) for column, names in wanted.items()))
+        return _read_lines(spark, name, path, file_format)
 
+    def entries(self, spark: SparkSession, name: str) -> DataFrame:
+        """The distinct ``lookup_key`` and ``lookup_value`` of one of ``KEY_VALUE_LOOKUPS``, exactly as sent."""
+        pairs = self.read(spark, name).toDF("lookup_key", "lookup_value").distinct()
+        return pairs.select(F.lit(name).alias("lookup_name"), "*")
 
-def parse_lines(lines: DataFrame, file_key: list[str]) -> DataFrame:
-    """The data lines among ``file_name``, ``line_id`` and ``line_text`` rows, as arrays ``names`` and ``values``.
 
-    ``file_key`` lists the columns that tell files apart. A broken JSON line has null arrays.
+def parse_lines(lines: DataFrame, file_key: list[str], is_json: Column) -> DataFrame:
+    """The data lines among ``line_id`` and ``line_text`` rows, as arrays ``names`` and ``values``.
+
+    ``file_key`` lists the columns that tell files apart. Lines are CSV unless ``is_json`` holds, which may refer to
+    the file's ``first_line``. A broken JSON line has null arrays.
     """
     filled = lines.where(~is_blank("line_text"))
-    is_json = F.col("file_name").rlike(r"(?i)\.jsonl?\z")
-    objects = filled.where(is_json).select(
-        *file_key, F.from_json("line_text", "map<string,string>", {"allowSingleQuotes": "false"}).alias("pairs")
-    )
-    json_rows = objects.select(*file_key, F.map_keys("pairs").alias("names"), F.map_values("pairs").alias("values"))
-
-    delimited = filled.where(~is_json)
-    headers = delimited.groupBy(*file_key).agg(F.min(F.struct("line_id", "line_text")).alias("header"))
-    width = headers.agg(F.max(F.regexp_count("header.line_text", F.lit(",")) + 1)).first()[0] or 1
-    named = headers.select(
-        *file_key, F.col("header.line_id").alias("header_id"), _csv_fields("header.line_text", width).alias("names")
-    )
-    csv_rows = (
-        join_lookup(delimited, named, file_key)
-        .where(F.col("line_id") > F.col("header_id"))
-        .select(*file_key, "names", _csv_fields("line_text", width).alias("values"))
+    first = F.min(F.struct("line_id", "line_text"))
+    heads = filled.groupBy(*file_key).agg(first["line_id"].alias("first_id"), first["line_text"].alias("first_line"))
+    width = heads.where(~is_json).agg(F.max(F.regexp_count("first_line", F.lit(",")) + 1)).first()[0] or 1
+    files = heads.select(*file_key, "first_id", is_json.alias("json"), _csv_fields("first_line", width).alias("names"))
+    in_json, pairs = F.col("json"), F.from_json("line_text", "map<string,string>", {"allowSingleQuotes": "false"})
+    return (
+        join_lookup(filled, files, file_key)
+        .where(in_json | (F.col("line_id") > F.col("first_id")))
+        .withColumn("pairs", F.when(in_json, pairs))
+        .select(
+            *file_key,
+            F.when(in_json, F.map_keys("pairs")).otherwise(F.col("names")).alias("names"),
+            F.when(in_json, F.map_values("pairs")).otherwise(_csv_fields("line_text", width)).alias("values"),
+        )
     )
-    return json_rows.unionByName(csv_rows)
 
 
 def key_value_entries(lines: DataFrame) -> DataFrame:
@@ -140,15 +155,68 @@ def key_value_entries(lines: DataFrame) -> DataFrame:
 
     def pick(place: int) -> Column:
         fields = {name: _field(list(COLUMN_NAMES[name].values())[place]) for name in KEY_VALUE_LOOKUPS}
-        return _first_of([F.when(F.col("lookup_name") == name, field) for name, field in fields.items()])
+        return _first_of([F.when(F.col("lookup_name") == name, value) for name, value in fields.items()])
 
-    rows = parse_lines(known, ["lookup_name", "file_name"])
+    rows = parse_lines(known, ["lookup_name", "file_name"], _is_named_json())
     return rows.select("lookup_name", pick(0).alias("lookup_key"), pick(1).alias("lookup_value")).distinct()
 
 
-def _is_parquet(spark: SparkSession, path: str) -> bool:
-    path = path.rstrip("/")
-    return path.lower().endswith(".parquet") or bool(Store(spark, path).matching(f"{path}/*.parquet"))
+def _first_file(spark: SparkSession, path: str) -> Entry | None:
+    """Some file with content that reading ``path`` would open."""
+    store = Store(spark, path)
+    waiting = store.matching(path)
+    while waiting:
+        entry = waiting.pop()
+        if entry.is_folder:
+            waiting += store.children(entry.path)
+        elif entry.size and not entry.name.startswith(("_", ".")):
+            return entry
+    return None
+
+
+def _accepted_names(name: str) -> dict[str, tuple[str, ...]]:
+    return {column: (*names, column) for column, names in COLUMN_NAMES[name].items()}
+
+
+def _read_parquet(spark: SparkSession, name: str, path: str, partitioned: bool) -> DataFrame:
+    rows = spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(path)
+    if partitioned:
+        # Declared as text, so that a value in a folder's name keeps its leading zeros.
+        folder_columns = spark.read.schema(rows.schema).parquet(path).columns
+        as_text = [StructField(column, StringType()) for column in folder_columns if column not in rows.columns]
+        rows = spark.read.schema(StructType([*rows.schema, *as_text])).parquet(path)
+    present = {
+        column: [F.col(other).cast("string") for other in names if other in rows.columns]
+        for column, names in _accepted_names(name).items()
+    }
+    if not present[_KEY_COLUMNS[name]] and not rows.isEmpty():
+        raise UnreadableLookupError(_no_key(name, path))
+    return rows.select(*(_first_of(values).alias(column) for column, values in present.items()))
+
+
+def _read_lines(spark: SparkSession, name: str, path: str, file_format: str | None) -> DataFrame:
+    looks_like_json = _is_named_json() | F.ltrim("first_line").startswith("{")
+    is_json = F.lit(file_format == "json") if file_format else looks_like_json
+    rows = parse_lines(number_records(read_records(spark, path)), ["file_path", "file_name"], is_json)
+    wanted = _accepted_names(name)
+
+    has_key = F.count_if(F.arrays_overlap("names", F.lit(list(wanted[_KEY_COLUMNS[name]])))) > 0
+    files = rows.groupBy("file_path").agg(has_key.alias("has_key"))
+    usable, unusable = files.agg(F.count_if("has_key"), F.min(F.when(~F.col("has_key"), F.col("file_path")))).first()
+    if unusable and not usable:
+        raise UnreadableLookupError(_no_key(name, path))
+    if unusable:
+        log.warning("%s; such files add nothing", _no_key(name, unusable))
+    return rows.select(*(_field(names).alias(column) for column, names in wanted.items()))
+
+
+def _no_key(name: str, path: str) -> str:
+    names = ", ".join(dict.fromkeys(_accepted_names(name)[_KEY_COLUMNS[name]]))
+    return f"lookup {name} has rows but no key column ({names}) in {path}; check its format and separator"
+
+
+def _is_named_json() -> Column:
+    return F.col("file_name").rlike(r"(?i)\.jsonl?\z")
 
 
 def _csv_fields(line: str, width: int) -> Column:

@@ -6,6 +6,9 @@ client block starts, so a single uncompressed file of any size is parsed on all
 
 from __future__ import annotations
 
+import logging
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from xml.parsers import expat
 
@@ -17,17 +20,39 @@ from creditflow.functions.dates import business_date
 from creditflow.layout import CLIENT, COLLATERAL, HEADER, INFO, OPERATION, Element
 from creditflow.operators.flatten import FLAT_ROW, explode_operations, flatten_operations
 from creditflow.operators.joins import join_lookup
-from creditflow.operators.parsing import COMMENT, QUOTED, mark_well_formed, parse_blocks, parse_xml
+from creditflow.operators.parsing import (
+    ATTRIBUTES,
+    COMMENT,
+    FILLER,
+    INSTRUCTION,
+    mark_well_formed,
+    parse_blocks,
+    parse_xml,
+)
 from creditflow.sources.text import Paths, read_records
-from creditflow.storage import materialize
+from creditflow.storage import Store, literal_pattern, materialize
+
+log = logging.getLogger(__name__)
 
 BLOCK_START = f"<{CLIENT.tag}"
 
+_XML_FILE_NAME = re.compile(r"\.xml(\.gz|\.bz2)?\Z", re.IGNORECASE)
+_CHARACTER_DATA = r"(?s:<!\[CDATA\[.*?\]\]>)"
+_CLIENT_END = rf"/{CLIENT.tag}\s*+>"
+_CLIENT_CONTENT = rf"(?:[^<]++|{COMMENT}|{_CHARACTER_DATA}|{INSTRUCTION}|<(?!{_CLIENT_END}))*+"
+_CLIENT = rf"{ATTRIBUTES}(?:/>|>{_CLIENT_CONTENT}<{_CLIENT_END})(?:[ \t\r]++|{COMMENT})*+(?:\n|\z)"
+_PROLOG = rf"{FILLER}<{HEADER.tag}{ATTRIBUTES}/?>"
+_WHOLE_BLOCK = rf"\A{BLOCK_START}(?:{_CLIENT}|{_PROLOG}){FILLER}"
+_CLOSING = rf"</{HEADER.tag}\s*+>{FILLER}\z"
+_LAST_REMARKS = rf"(?:(?:{COMMENT}|{INSTRUCTION})(\s*+))++\z"
+_PIECE = ("file_id", "file_name", "split_start", "source_id", "block_text", "stray_text", "closing")
+
 
 @dataclass(frozen=True)
 class ParsedSource:
-    """The source as one header per file, its operations, and its malformed blocks with their faults.
+    """The source as one header per file, its operations, and the text that is no well-formed block, with its fault.
 
+    A header also tells how many ``blocks`` its file holds and whether the file is ``closed`` by the root's end tag.
     Operations are flat rows with ``file_name``, ``dt_data`` and ``source_id``, which identifies their block.
     """
 
@@ -36,24 +61,46 @@ class ParsedSource:
     rejected: DataFrame
 
 
-def read_blocks(spark: SparkSession, source: Paths) -> DataFrame:
-    """The pieces of the XML files that ``source`` names: a file, a folder or a glob pattern.
+def list_source_files(spark: SparkSession, source: Paths) -> list[str]:
+    """Every file that ``source`` names or matches, whatever it is called, and the XML files in such folders.
 
-    ``block_text`` is one client block, without the comments or root end tag that follow it. The first
-    piece of each file is its prolog instead, which never parses as a client.
+    A folder's other files are skipped with a warning.
     """
-    records = read_records(spark, source, lineSep=BLOCK_START, pathGlobFilter="*.{xml,XML,xml.gz,xml.bz2}")
-    piece = F.substring_index("line_text", f"</{HEADER.tag}", 1)
-    without_comments = F.regexp_replace(piece, rf"(?:{COMMENT}\s*+)++\z", "")
-    content = F.when(F.col("line_text").contains("<!--"), without_comments).otherwise(piece)
-    return records.withColumn("block_text", F.concat(F.lit(BLOCK_START), content)).drop("line_text")
+    chosen = []
+    for pattern in [source] if isinstance(source, str) else source:
+        store = Store(spark, pattern)
+        for entry in store.matching(pattern):
+            for file in store.files_below(entry):
+                if file.name.startswith(("_", ".")):
+                    log.warning("%s is skipped: Spark does not read names that start with _ or a dot", file.path)
+                elif entry.is_folder and not _XML_FILE_NAME.search(file.name):
+                    log.warning("%s is skipped: it is not named like XML; give a pattern to include it", file.path)
+                else:
+                    chosen.append(file.path)
+    return list(dict.fromkeys(chosen))
+
+
+def read_blocks(spark: SparkSession, source: Paths, original_names: DataFrame | None = None) -> DataFrame:
+    """The XML files that ``source`` names, cut before every client block.
+
+    A piece is ``block_text``, then ``stray_text``, then ``closing``. The block ends with the line of its own end
+    tag; more text on that line makes it malformed, while text on later lines is stray. ``closing`` is a root end tag
+    that ends the piece. The first piece of each file holds its prolog, which never parses as a client.
+
+    ``original_names`` gives the ``file_name`` to report for each ``stored_name``.
+    """
+    files = [literal_pattern(path) for path in list_source_files(spark, source)]
+    records = read_records(spark, files, lineSep=BLOCK_START)
+    if original_names is not None:
+        records = join_lookup(records.withColumnRenamed("file_name", "stored_name"), original_names, ["stored_name"])
+    pieces = records.withColumn("piece", F.concat(F.lit(BLOCK_START), "line_text"))
+    return _divide(pieces).withColumnsRenamed({"file_path": "file_id", "ordinal": "source_id"}).select(*_PIECE)
 
 
-def scan_clients(spark: SparkSession, source: Paths) -> DataFrame:
+def scan_clients(spark: SparkSession, source: Paths, original_names: DataFrame | None = None) -> DataFrame:
     """One row per well-formed client block of the files, with its attributes and its numbers of children."""
     counted = tuple(replace(child, attributes=("Tp",)) for child in (COLLATERAL, INFO))
     outline = replace(CLIENT, children=(replace(OPERATION, attributes=("Mod",), children=counted),))
-    clients = parse_blocks(read_blocks(spark, source), outline).where(F.col("client").isNotNull())
 
     def size(values: Column) -> Column:
         return F.coalesce(F.array_size(values), F.lit(0))
@@ -61,23 +108,24 @@ def scan_clients(spark: SparkSession, source: Paths) -> DataFrame:
     def children(field: str) -> Column:
         return F.coalesce(F.aggregate("client.ops", F.lit(0), lambda n, op: n + size(op[field])), F.lit(0))
 
-    return clients.select(
-        "file_name",
-        *(f"client.{name}" for name in CLIENT.fields),
-        size(F.col("client.ops")).alias("operations"),
-        children(INFO.field).alias("infos"),
-        children(COLLATERAL.field).alias("collaterals"),
-    )
+    columns = {
+        **{name: F.col(f"client.{name}") for name in CLIENT.fields},
+        "operations": size(F.col("client.ops")),
+        "infos": children(INFO.field),
+        "collaterals": children(COLLATERAL.field),
+    }
+    pieces = read_blocks(spark, source, original_names)
+    parsed = _store_parsed(pieces, outline, lambda clients: clients.withColumns(columns), list(columns))
+    last_pieces = parsed.groupBy("file_id").agg(_last_piece()["source_id"].alias("last_id"))
+    return join_lookup(parsed, last_pieces, ["file_id"]).where(_is_accepted()).select("file_name", *columns)
 
 
-def parse_headers(files: DataFrame) -> DataFrame:
+def parse_headers(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The root attributes and business date of rows with ``file_id``, ``file_name`` and ``prolog``."""
-    start = F.regexp_substr(
-        F.regexp_replace("prolog", COMMENT, ""), F.lit(rf"""<{HEADER.tag}(?:[^<>"'/]|{QUOTED})*+(?=/?>)""")
-    )
+    start = F.regexp_substr(F.regexp_replace("prolog", COMMENT, ""), F.lit(rf"<{HEADER.tag}{ATTRIBUTES}(?=/?>)"))
     parsed = parse_xml(files.withColumn("root_text", F.concat(start, F.lit("/>"))), "root_text", HEADER, "root")
     return parsed.select(
-        "file_id", "file_name", business_date("file_name", "root.dtbase").alias("dt_data"), "root.*"
+        "file_id", "file_name", business_date("file_name", "root.dtbase").alias("dt_data"), "root.*", *keep
     )
 
 
@@ -114,33 +162,49 @@ def with_reason(rejected: DataFrame) -> DataFrame:
     return rejected.withColumn("reason", first_faults(F.col("block_text").cast("binary")))
 
 
-def parse_files(spark: SparkSession, source: Paths) -> ParsedSource:
-    """Read and parse XML files once, into a scratch table. A file's path serves as its ``file_id``.
+def parse_files(spark: SparkSession, source: Paths, original_names: DataFrame | None = None) -> ParsedSource:
+    """Read and parse XML files once, into a scratch table. A file's path serves as its ``file_id``."""
+
+    def flatten(clients: DataFrame) -> DataFrame:
+        # Only a block's first row keeps the texts; the others just show that there are some.
+        texts = {
+            name: F.when(F.col("op_pos") > 0, F.left(name, F.lit(0))).otherwise(F.col(name))
+            for name in ("block_text", "stray_text")
+        }
+        return flatten_operations(explode_operations(clients).withColumns(texts))
+
+    parsed = _store_parsed(read_blocks(spark, source, original_names), CLIENT, flatten, FLAT_ROW)
+    pieces = parsed.where(F.zeroifnull("op_pos") == 0)
+    first = F.min(F.struct("split_start", "source_id", "block_text"))
+    is_empty_root = (F.count("*") == 1) & first["block_text"].rlike(rf"<{HEADER.tag}{ATTRIBUTES}/>")
+    files = pieces.groupBy("file_id", "file_name").agg(
+        first["block_text"].alias("prolog"),
+        first["source_id"].alias("first_id"),
+        _last_piece()["source_id"].alias("last_id"),
+        (F.count("*") - 1).alias("blocks"),
+        (_last_piece()["closing"].isNotNull() | is_empty_root).alias("closed"),
+    )
+    headers = materialize(parse_headers(files, keep=("first_id", "last_id", "blocks", "closed")), "headers")
 
-    The table has one flat row per operation, and one row with the text of each piece that does not parse.
-    Of those, each file's first is its prolog and the others are malformed blocks.
-    """
-    pieces = read_blocks(spark, source).withColumnsRenamed({"file_path": "file_id", "ordinal": "source_id"})
-    clients = parse_blocks(pieces).withColumn("block_text", F.when(F.col("client").isNull(), F.col("block_text")))
-    flat = flatten_operations(explode_operations(clients))
-    parsed = materialize(flat.selectExpr(*pieces.columns, *FLAT_ROW), "parsed")
-
-    unparsed = parsed.where(F.col("block_text").isNotNull())
-    prologs = unparsed.groupBy("file_id", "file_name").agg(
-        F.min(F.struct("split_start", "source_id", "block_text")).alias("first")
+    def in_file(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, headers.select("file_id", "dt_data", "first_id", "last_id"), ["file_id"])
+
+    unusable = F.concat_ws(
+        "",
+        F.when(~_is_accepted() & (F.col("source_id") != F.col("first_id")), F.col("block_text")),
+        "stray_text",
+        F.when(F.col("source_id") != F.col("last_id"), F.col("closing")),
     )
-    headers = materialize(parse_headers(prologs.withColumn("prolog", F.col("first.block_text"))), "headers")
-    rejected = unparsed.join(prologs.select("first.source_id"), "source_id", "left_anti")
-    operations = _dated_operations(parsed.where(F.col("block_text").isNull()), headers)
-    return ParsedSource(headers, operations, with_reason(rejected.select("file_name", "block_text")))
+    with_text = in_file(pieces.dropna(how="all", subset=["block_text", "stray_text", "closing"]))
+    rejected = with_text.select("file_name", unusable.alias("block_text")).where(F.col("block_text") != "")
+    operations = in_file(parsed).where(_is_accepted()).selectExpr("source_id", *FLAT_ROW, "file_name", "dt_data")
+    return ParsedSource(headers.drop("first_id", "last_id"), operations, with_reason(rejected))
 
 
-def parse_tables(files: DataFrame, blocks: DataFrame) -> ParsedSource:
-    """The same from archived files, evaluated on use. Operations of blocks without a file are left out."""
-    headers = parse_headers(files)
-    operations = _dated_operations(flatten_blocks(blocks.withColumnRenamed("block_id", "source_id")), headers)
+def rejected_blocks(files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The malformed ones among archived blocks, with their file's name if they have a file."""
     rejected = join_lookup(malformed_blocks(blocks), files, ["file_id"])
-    return ParsedSource(headers, operations, rejected.select("block_id", "file_name", "block_text", "reason"))
+    return rejected.select("block_id", "file_name", "block_text", "reason")
 
 
 def with_file(rows: DataFrame, headers: DataFrame) -> DataFrame:
@@ -148,5 +212,44 @@ def with_file(rows: DataFrame, headers: DataFrame) -> DataFrame:
     return join_lookup(rows, headers.select("file_id", "file_name", "dt_data"), ["file_id"], "inner").drop("file_id")
 
 
-def _dated_operations(flat: DataFrame, headers: DataFrame) -> DataFrame:
-    return with_file(flat.selectExpr("file_id", "source_id", *FLAT_ROW), headers)
+def _divide(pieces: DataFrame) -> DataFrame:
+    """Add the ``block_text``, without comments after it, the ``stray_text`` and the ``closing`` of each ``piece``."""
+    piece, body, block = F.col("piece"), F.col("body"), F.col("block")
+    may_close = piece.contains(f"</{HEADER.tag}")
+    # Matching replaces broken UTF-8 by U+FFFD. A block that may have held some keeps its bytes, and so is rejected.
+    block_text = (
+        F.when(~F.is_valid_utf8(piece) & block.contains("\ufffd"), F.left(piece, F.length(block)))
+        .when(block.endswith(f"{CLIENT.end_tag}\n"), block)
+        .otherwise(F.regexp_replace(block, _LAST_REMARKS, "$1"))
+    )
+    texts = {
+        "block_text": block_text,
+        "stray_text": F.when(F.octet_length(block) < F.octet_length(body), F.substr(body, F.length(block) + 1)),
+        "closing": F.when(may_close, F.regexp_substr(piece, F.lit(_CLOSING))),
+    }
+    unclosed = F.when(may_close, F.regexp_replace(piece, _CLOSING, "")).otherwise(F.make_valid_utf8(piece))
+    whole_or_all = F.regexp_extract(body, rf"{_WHOLE_BLOCK}|(?s:.*+)", 0)
+    return pieces.withColumn("body", unclosed).withColumn("block", whole_or_all).withColumns(texts)
+
+
+def _store_parsed(
+    pieces: DataFrame, layout: Element, derive: Callable[[DataFrame], DataFrame], columns: Sequence[str]
+) -> DataFrame:
+    """Store the pieces with the ``columns`` that ``derive`` makes of each ``client``.
+
+    A block keeps its text only if it may be rejected: because it is malformed, or because a root end tag follows
+    on its line, which is right at the end of the file alone.
+    """
+    is_client = F.col("client").isNotNull()
+    in_doubt = F.col("closing").isNotNull() & ~F.col("block_text").rlike(r"\n[ \t]*+\z")
+    marks = {"is_client": is_client, "block_text": F.when(~is_client | in_doubt, F.col("block_text"))}
+    derived = derive(parse_blocks(pieces, layout).withColumns(marks))
+    return materialize(derived.selectExpr(*_PIECE, "is_client", *columns), "parsed")
+
+
+def _last_piece() -> Column:
+    return F.max(F.struct("split_start", "source_id", "closing"))
+
+
+def _is_accepted() -> Column:
+    return F.col("is_client") & (F.col("block_text").isNull() | (F.col("source_id") == F.col("last_id")))

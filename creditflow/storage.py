@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,10 +21,16 @@ class Entry(NamedTuple):
     name: str
     path: str
     size: int
+    is_folder: bool
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just ``path``; Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
 
 
 class Store:
-    """Metadata operations on the Hadoop file system that holds ``location``. No file content passes here."""
+    """Metadata operations on the Hadoop file system that holds ``location``. No table's content passes here."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._gateway = spark.sparkContext._gateway
@@ -45,9 +52,12 @@ class Store:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def starts_with(self, path: str, signature: bytes) -> bool:
+        stream = self._fs.open(self._path(path))
+        try:
+            return all(stream.read() == byte for byte in signature)
+        finally:
+            stream.close()
 
     def entry(self, path: str) -> Entry:
         return self._entries([self._fs.getFileStatus(self._path(path))])[0]
@@ -61,8 +71,18 @@ class Store:
         found = self._entries(self._fs.listStatus(self._path(folder))) if self.exists(folder) else []
         return [entry for entry in found if not entry.name.startswith(("_", "."))]
 
-    def create_empty(self, path: str) -> None:
-        self._plain_fs().create(self._path(path)).close()
+    def files_below(self, entry: Entry) -> list[Entry]:
+        """The file itself, or the files at any depth of a folder that are not hidden."""
+        if not entry.is_folder:
+            return [entry]
+        return [file for child in self.children(entry.path) for file in self.files_below(child)]
+
+    def create(self, path: str, content: bytes = b"") -> None:
+        stream = self._plain_fs().create(self._path(path))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def concatenate(self, target: str, parts: list[str]) -> None:
         """Have the file system itself append ``parts`` to the empty file ``target``."""
@@ -109,8 +129,8 @@ class Store:
 
     @staticmethod
     def _entries(statuses) -> list[Entry]:
-        sized = ((status.getPath().toString(), status.getLen()) for status in statuses)
-        return sorted(Entry(path.rpartition("/")[2], path, size) for path, size in sized)
+        found = ((status.getPath().toString(), status.getLen(), status.isDirectory()) for status in statuses)
+        return sorted(Entry(path.rpartition("/")[2], path, size, is_folder) for path, size, is_folder in found)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -151,15 +171,6 @@ def job_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of the block. The lineage stays, so lost partitions are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 

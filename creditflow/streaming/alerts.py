@@ -10,6 +10,7 @@ from creditflow.operators.joins import join_lookup
 from creditflow.operators.renegotiations import active_versions
 from creditflow.settings import RenegotiationPolicy
 from creditflow.sinks.batches import BatchTable
+from creditflow.storage import materialize, scratch_scope
 from creditflow.streaming.jobs import StreamJob
 
 
@@ -20,24 +21,25 @@ def alert_renegotiations(
 
     Either side may come any time later, so a stream-stream join would keep every operation in executor
     state for good, and a hot contract in one task. Here both sides are kept as narrow tables, and each
-    batch joins only what is new on one side with the other.
+    batch joins what is new on one side with the other side's rows of the same contracts.
     """
     spark = operations.sparkSession
     keyed = operations.select("op_id", "dt_data", contract_key("contrt").alias("contract")).dropna(subset="contract")
     versions = active_versions(dump, policy).select("contract", "updated", "new_contract")
     arrivals = keyed.unionByName(versions, allowMissingColumns=True)
-    operation_log = BatchTable(spark, f"{folder}/operations", keyed.schema)
-    version_log = BatchTable(spark, f"{folder}/versions", versions.schema)
+    operation_log = BatchTable(spark, f"{folder}/operations", keyed.schema, key=["contract"])
+    version_log = BatchTable(spark, f"{folder}/versions", versions.schema, key=["contract"])
     alerts = BatchTable(spark, f"{folder}/alerts", arrivals.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         is_version = F.col("updated").isNotNull()
-        known_versions = version_log.read(before=batch_id)
-        arrived = batch.where(is_version).select(*versions.columns).distinct()
-        new_versions = version_log.append(join_lookup(arrived, known_versions, versions.columns, "left_anti"), batch_id)
+        with scratch_scope(spark):
+            arrived = materialize(batch.where(is_version).select(*versions.columns).distinct(), "versions")
+            known = version_log.matching(arrived, before=batch_id)
+            new_versions = version_log.append(join_lookup(arrived, known, versions.columns, "left_anti"), batch_id)
         new_operations = operation_log.append(batch.where(~is_version), batch_id)
-        for_new_operations = new_operations.join(known_versions, "contract")
-        for_new_versions = operation_log.read(before=batch_id + 1).join(new_versions, "contract")
+        for_new_operations = new_operations.join(version_log.matching(new_operations, before=batch_id), "contract")
+        for_new_versions = operation_log.matching(new_versions).join(new_versions, "contract")
         alerts.append(for_new_operations.unionByName(for_new_versions), batch_id)
 
     return StreamJob(arrivals, store, alerts.read, folder)

@@ -15,6 +15,7 @@ class StreamJob:
 
     Progress is saved in ``folder``. After a stop Spark repeats the unfinished batch under the same number,
     and ``store`` then replaces what it wrote for that number, so no row is lost or doubled.
+    A job that sets rows aside offers them through ``read_rejected``.
     """
 
     rows: DataFrame
@@ -22,6 +23,7 @@ class StreamJob:
     read: Callable[[], DataFrame]
     folder: str
     output_mode: str = "append"
+    read_rejected: Callable[[], DataFrame] | None = None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, with one batch per ``interval``."""

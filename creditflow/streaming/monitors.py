@@ -6,9 +6,10 @@ do without one: their state grows with dates, hours and modalities, not with row
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from creditflow.functions.amounts import TOTAL_TYPE, amount, total
 from creditflow.functions.codes import is_complete_allocation, is_exit
@@ -18,7 +19,7 @@ from creditflow.operators.flatten import flatten_operations
 from creditflow.operators.matching import assign_route, drop_blocked
 from creditflow.operators.ordering import last_per_group
 from creditflow.settings import AccountPolicy
-from creditflow.sinks.snapshots import Merge, SnapshotTable
+from creditflow.sinks.batches import BatchTable
 from creditflow.streaming.jobs import StreamJob
 
 TOTALS_INPUT = ("dt_data", "contrt", "modalidade", "vlrcontr", "vlrcontbr", "venc", "gar", "inf", "cont")
@@ -39,11 +40,14 @@ def track_modality_totals(operations: DataFrame, blocked: DataFrame, runoff: Dat
         typed = (value.cast(TOTAL_TYPE).alias(name) for name, value in zip(sums, values))
         return routed.select(*keys, F.lit(1).cast("long").alias("operations"), *typed)
 
-    def add(totals: DataFrame, staged: DataFrame) -> DataFrame:
-        both = totals.unionByName(contributions(staged))
-        return both.groupBy(*keys).agg(F.sum("operations").alias("operations"), *(total(n).alias(n) for n in sums))
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("operations").alias("operations"), *(total(n).alias(n) for n in sums))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.append(contributions(batch), batch_id)
 
-    return _merging_job(operations.select(*TOTALS_INPUT), contributions(operations).schema, add, folder)
+    table = BatchTable(operations.sparkSession, f"{folder}/table", contributions(operations).schema, resolve=add_up)
+    return StreamJob(operations.select(*TOTALS_INPUT), store, table.read, folder)
 
 
 def monitor_loading(operations: DataFrame, folder: str) -> StreamJob:
@@ -57,11 +61,11 @@ def monitor_loading(operations: DataFrame, folder: str) -> StreamJob:
         F.count_if(lacks_stage).alias("missing_stages"),
     )
 
-    def upsert(stored: DataFrame, updated: DataFrame) -> DataFrame:
+    def newest(updates: DataFrame) -> DataFrame:
         # An hour's count only ever grows, so the greater one is the newer.
-        return last_per_group(stored.unionByName(updated), list(keys), ["operations"])
+        return last_per_group(updates, list(keys), ["operations"])
 
-    return _merging_job(counts, counts.schema, upsert, folder, output_mode="update")
+    return _merging_job(counts, newest, folder, output_mode="update")
 
 
 def track_account_states(lines: DataFrame, folder: str, policy: AccountPolicy = AccountPolicy()) -> StreamJob:
@@ -81,9 +85,9 @@ def track_account_states(lines: DataFrame, folder: str, policy: AccountPolicy =
         F.lit(1).cast("long").alias("records"),
     )
 
-    def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def newest(states: DataFrame) -> DataFrame:
         return last_per_group(
-            stored.unionByName(batch),
+            states,
             ["account"],
             ["file_name", "line_id"],
             ever_runoff=F.bool_or("ever_runoff"),
@@ -91,11 +95,11 @@ def track_account_states(lines: DataFrame, folder: str, policy: AccountPolicy =
             records=F.sum("records"),
         )
 
-    return _merging_job(records, records.schema, upsert, folder)
+    return _merging_job(records, newest, folder)
 
 
 def _merging_job(
-    rows: DataFrame, schema: StructType, combine: Merge, folder: str, output_mode: str = "append"
+    rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], folder: str, output_mode: str = "append"
 ) -> StreamJob:
-    table = SnapshotTable(rows.sparkSession, f"{folder}/table", schema)
-    return StreamJob(rows, lambda batch, number: table.merge(batch, combine, number), table.read, folder, output_mode)
+    table = BatchTable(rows.sparkSession, f"{folder}/table", rows.schema, resolve=resolve)
+    return StreamJob(rows, table.append, table.read, folder, output_mode)

@@ -14,6 +14,7 @@ from creditflow.operators.parsing import parse_blocks
 from creditflow.sinks.batches import BatchTable
 from creditflow.sinks.tables import BY_DATE
 from creditflow.sources.register import parse_headers
+from creditflow.storage import materialize, scratch_scope
 from creditflow.streaming.jobs import StreamJob
 
 
@@ -37,23 +38,28 @@ def ingest_blocks(blocks: DataFrame, files: DataFrame, folder: str) -> StreamJob
     def operations() -> DataFrame:
         return table.read().where(~F.col("malformed")).drop("malformed", "block_text")
 
-    return StreamJob(rows, table.append, operations, folder)
+    def rejected() -> DataFrame:
+        return table.read().where("malformed").select(*blocks.columns, "dt_data")
+
+    return StreamJob(rows, table.append, operations, folder, read_rejected=rejected)
 
 
 def drop_resent_copies(operations: DataFrame, folder: str) -> StreamJob:
     """Store each staged operation once, however late its copies come; a row with any changed value is kept.
 
     No watermark could bound this state, so it is not held on executors: the stored rows' own digests are
-    the memory, and a batch reads only those of its business dates.
+    the memory, and a batch looks up only its own among those of its business dates.
     """
     content = F.struct(*(name for name in operations.columns if name not in LOAD_ORDER))
     digest = F.unhex(F.sha2(F.to_json(content), 256))
     schema = operations.withColumn("digest", digest).schema
-    table = BatchTable(operations.sparkSession, f"{folder}/operations", schema, BY_DATE)
+    table = BatchTable(operations.sparkSession, f"{folder}/operations", schema, BY_DATE, key=["digest"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        seen = table.read(before=batch_id).where(F.col("dt_data").isin(distinct_values(batch, "dt_data")))
-        firsts = first_per_group(batch.withColumn("digest", digest), ["digest"], LOAD_ORDER, 1, "place")
-        table.append(firsts.join(seen.select("digest"), "digest", "left_anti"), batch_id)
+        with scratch_scope(batch.sparkSession):
+            firsts = first_per_group(batch.withColumn("digest", digest), ["digest"], LOAD_ORDER, 1, "place")
+            firsts = materialize(firsts, "batch")
+            seen = table.matching(firsts, batch_id).where(F.col("dt_data").isin(distinct_values(firsts, "dt_data")))
+            table.append(firsts.join(seen.select("digest"), "digest", "left_anti"), batch_id)
 
     return StreamJob(operations, store, lambda: table.read().drop("digest"), folder)

@@ -39,13 +39,20 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tables_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(tables_dir: str) -> str:
+    return f"{tables_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_dir: str) -> str:
+    return f"{tables_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -64,6 +64,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan with which the rows were in fact computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, with floating-point values compared to twelve digits."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -15,8 +16,9 @@ import pytest
 from creditflow.cli import main
 from creditflow.layout import ROUTES
 from creditflow.plans.delivery import DeliveryJob
+from creditflow.plans.normalization import CutOffSourceError
 from creditflow.quality.delivered_files import read_operations
-from creditflow.quality.schema_validation import SchemaBreachError
+from creditflow.quality.schema_validation import SchemaBreachError, bundled_xsd
 from creditflow.queries.inputs import Inputs
 from creditflow.queries.validation import delivery_self_check
 from creditflow.queries.validation_sql import DELIVERY_VALIDATION_RUN
@@ -147,6 +149,43 @@ def test_a_source_without_xml_files_stops_the_run_before_it_replaces_anything(sp
     assert not Path(job.output, "normalized").exists()
 
 
+def test_a_refused_document_leaves_the_earlier_delivery_whole(spark, job, tmp_path):
+    job.run(spark)
+    earlier = delivered(job)
+    (tmp_path / f"register_{DATE}.xml").write_text(SOURCE.replace('"old"', '"new"').replace("10,50", "11"))
+    with pytest.raises(SchemaBreachError, match="invalid_attributes"):
+        replace(job, xsd=bundled_xsd(), keep_work=False).run(spark)
+    assert delivered(job) == earlier and spark.read.parquet(f"{job.output}/schema_breaches").count() > 1
+
+    dump = tmp_path / "reneg.csv"
+    dump.write_text(dump.read_text().replace(",7,", ",7\x017,"))
+    with pytest.raises(Exception, match="character that XML forbids"):
+        replace(job, keep_work=False).run(spark)
+    assert delivered(job) == earlier
+
+
+def test_a_cut_off_source_is_refused_and_doubtful_inputs_are_reported(spark, job, tmp_path, caplog):
+    (tmp_path / f"register_{DATE}.xml").write_text(SOURCE.removesuffix("</Doc3040>\n"))
+    (tmp_path / "accounts.txt").write_text(f"shifted {extract_line('off', flag='S')}\nshort\n")
+    with pytest.raises(CutOffSourceError, match=f"register_{DATE}.xml"):
+        job.run(spark)
+    assert "delivery" not in names(job.output)
+
+    with caplog.at_level(logging.INFO, "creditflow"):
+        assert replace(job, allow_cut_off=True).normalize(spark).operations.count() == 4
+    assert "extract_lines=2, skipped_lines=1, runoff_accounts=0, blocked_accounts=0" in caplog.text
+    for warning in ("cut off", "TotalCli", "no run-off account", "no blocked account", "matches no operation"):
+        assert warning in caplog.text
+
+
+def test_dropped_tables_of_an_earlier_run_are_marked_outdated_and_named(spark, job, caplog):
+    job.run(spark)
+    with caplog.at_level(logging.INFO, "creditflow"):
+        replace(job, keep_work=False, keep_audit=False, deliver=False, resume=True).run(spark)
+    assert all("_OUTDATED" in names(path) for path in job.tables.values()) and ", ".join(job.tables) in caplog.text
+    assert job.inventory(spark) == {**dict.fromkeys(job.tables), "documents": 3, "audit_files": 1}
+
+
 def test_the_self_check_agrees_with_sql_over_the_delivered_files(spark, set_conf, data_dir, tmp_path):
     set_conf({"spark.sql.files.maxPartitionBytes": 50_000})
     folder, _ = Inputs(spark, data_dir).deliver_documents(ROUTES)
@@ -157,7 +196,9 @@ def test_the_self_check_agrees_with_sql_over_the_delivered_files(spark, set_conf
         ElementTree.parse(file)
         for text in file.read_bytes().decode().removesuffix("\n").split("\n"):
             lines.append({"line_id": len(lines), **document, "line_text": text})
-    extract = table_rows(data_dir, "account_lines")
+    listed = (row.account for row in Inputs(spark, data_dir).runoff().where("in_list").collect())
+    flagged = [{"line_text": extract_line(account, flag="S")} for account in listed if account.isprintable()]
+    extract = table_rows(data_dir, "account_lines") + flagged
     archive = write_archive(tmp_path, {"delivered_lines": lines, "account_lines": extract})
     assert_same_rows(delivery_self_check(spark, data_dir), database(archive).sql(DELIVERY_VALIDATION_RUN).fetchall())
 
@@ -171,6 +212,7 @@ def test_file_names_must_be_distinct_and_plain():
 def test_the_command_line_delivers_and_then_validates(spark, job, tmp_path):
     paths = ["--source", job.source, "--lookups", str(tmp_path), "--output", job.output]
     options = ["--as-of", "2026-06-15", "--renegotiation-mode", "info-element", "--no-keep-work"]
+    options += ["--control-totals", "--format", "reneg=csv", "accounts=text"]
     overrides = ["--institution-id", "12345678000190", "--contact-email", "x@bank.example", "--runon-name", "on.xml"]
     assert main(["deliver", *paths, *options, *overrides]) == 0
     runon = delivered(job)["on.xml"]
@@ -184,7 +226,7 @@ def test_the_command_line_delivers_and_then_validates(spark, job, tmp_path):
     assert main([*validate, "--runon", off]) == 1
     examples = spark.read.parquet(f"{tmp_path}/checked/examples")
     assert_same_rows(examples.select("check_name", "line_no"), [("check_route_consistency", 4)])
-    with pytest.raises(SchemaBreachError, match="missing_attribute"):
+    with pytest.raises(SchemaBreachError, match="invalid_attributes"):
         main([*validate, "--runon", on, "--check-schema"])
 
 

@@ -70,7 +70,13 @@ def test_business_date_comes_from_the_name_then_the_header(assert_maps):
 def test_attributes_are_escaped_once_and_left_out_when_blank(assert_maps):
     expected = {None: "", "  ": "", " x ": ' A=" x "', "&amp;<>\"'": ' A="&amp;amp;&lt;&gt;&quot;&apos;"'}
     assert_maps(lambda _: markup.attribute_list({"A": "text"}), expected)
-    assert_maps(lambda c: markup.unescaped(markup.escaped(c)), {value: value for value in expected})
+
+
+def test_only_characters_that_xml_allows_pass(assert_maps):
+    assert_maps(markup.only_xml_characters, {valid: valid for valid in ("", "a\t\r\n", "\x7f\U0001f600", None)})
+    for forbidden in "\x00\x1f\uffff":
+        with pytest.raises(Exception, match="XML forbids"):
+            assert_maps(markup.only_xml_characters, {forbidden: forbidden})
 
 
 def test_attribute_text_tells_empty_from_absent(assert_maps):

@@ -93,7 +93,6 @@ def test_ingest_keeps_malformed_blocks_aside(spark, tmp_path):
     texts = ["<Cli><Op/></Cli>", "<Cli><Op", "<Cli/>"]
     rows = [{"block_id": number, "file_id": 1, "block_text": text} for number, text in enumerate(texts)]
     blocks = Replay(frame(spark, "register_blocks", rows), "block_id")
-    staged = run_replay(ingest_blocks(blocks.stream, frame(spark, "register_files", []), str(tmp_path)), blocks)
-    assert tuples(staged, "block_id", "op_pos", "dt_data") == [(0, 0, "UNKNOWN")]
-    aside = spark.read.parquet(f"{tmp_path}/staging").where("malformed = 'true'")
-    assert tuples(aside, "block_text") == [("<Cli><Op",)]
+    job = ingest_blocks(blocks.stream, frame(spark, "register_files", []), str(tmp_path))
+    assert tuples(run_replay(job, blocks), "block_id", "op_pos", "dt_data") == [(0, 0, "UNKNOWN")]
+    assert tuples(job.read_rejected(), "block_text") == [("<Cli><Op",)]

@@ -10,19 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditflow.layout import HEADER
-from creditflow.operators.documents import document_lines
+from creditflow.operators.documents import document_lines, nest_operations
 from creditflow.operators.graphs import component_roots, follow_chains
 from creditflow.operators.joins import join_lookup
 from creditflow.operators.ordering import first_per_group, number_rows, running
 from creditflow.queries import rules, source, validation
 from creditflow.settings import Institution
 from creditflow.sinks.delivery_folder import DeliveryFolder
-from tests.support import AS_IF_LARGE, assert_same_rows, flat_operations
-
-
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, flat_operations
 
 
 def test_a_hot_key_is_split_even_when_the_lookup_was_just_grouped_by_it(spark, set_conf):
@@ -81,6 +76,24 @@ def test_one_client_with_identical_operations_is_written_by_many_tasks(spark, se
     assert "".join(parts).endswith('<Cli Cd="hot">\n' + ' <Op Contrt="same"></Op>\n' * 4000 + "</Cli>\n</Doc3040>\n")
 
 
+def test_documents_are_rendered_once_and_their_text_is_no_range_key(spark, set_conf):
+    set_conf({"spark.sql.debug.maxToStringFields": 1000})
+    operations = flat_operations(spark, {"cd": "a"}).withColumns({"route": F.lit("RUNON"), "source_id": F.col("op_id")})
+    headers = operations.select("dt_data", *(F.lit("").alias(name) for name in HEADER.columns))
+    plan = final_plan(document_lines(operations.repartition(2), headers, Institution()))
+    after_shuffle, keys, before_shuffle = re.split(r"(Exchange rangepartitioning.*)", plan)
+    assert "line" not in keys and "<Venc" in after_shuffle and "<Venc" not in before_shuffle
+
+
+def test_a_crowd_in_one_position_is_still_ordered_by_its_text(spark, set_conf):
+    set_conf(AS_IF_LARGE)
+    contracts = [f"{'same start ' * 20}{number % 1500:04d}" for number in Random(4).sample(range(3000), 3000)]
+    rows = [{"cd": "hot", "op_pos": 1, "contrt": contract} for contract in contracts]
+    nested = nest_operations(flat_operations(spark, *rows, {"cd": "hot"}, {"cd": "hot", "op_pos": 2}), "op_id")
+    in_order = [3001, *sorted(range(1, 3001), key=lambda op_id: contracts[op_id - 1]), 3002]
+    assert_same_rows(nested.select("seq", "op_id"), enumerate(in_order, start=1))
+
+
 @pytest.mark.parametrize("length", [1, 3, 4, 15, 16, 300])
 def test_chains_of_any_length_end_and_loops_are_found(spark, length):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(length)]

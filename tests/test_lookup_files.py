@@ -13,7 +13,7 @@ from creditflow.plans.lookup_tables import build_lookup_tables
 from creditflow.queries.inputs import LOOKUP_SOURCES, SETTINGS
 from creditflow.queries.lookups import lookup_file_read, sent_lookups_build
 from creditflow.queries.lookups_sql import LOOKUP_TABLES_BUILD
-from creditflow.sources.lookup_files import COLUMN_NAMES, KEY_VALUE_LOOKUPS, LookupFiles
+from creditflow.sources.lookup_files import COLUMN_NAMES, KEY_VALUE_LOOKUPS, LookupFiles, UnreadableLookupError
 from tests.plain_xml import database
 from tests.support import AS_IF_LARGE, assert_same_rows, extract_line, table_rows, write_archive
 
@@ -63,7 +63,6 @@ def test_lookups_are_built_from_text_csv_json_and_parquet_files(spark, tmp_path)
     pq.write_table(pa.table({"cpf_origem": [8], "cpf_destino": ["09"]}), tmp_path / "substitution.parquet")
 
     lookups = build_lookup_tables(spark, LookupFiles.in_folder(spark, str(tmp_path)), f"{tmp_path}/out", SETTINGS)
-    assert not lookups.large
     assert_same_rows(
         lookup_entries(lookups),
         [
@@ -76,6 +75,35 @@ def test_lookups_are_built_from_text_csv_json_and_parquet_files(spark, tmp_path)
     )
 
 
+@pytest.mark.parametrize("formats", [{}, {"blocked": "parquet", "runoff": "json"}])
+def test_partitioned_parquet_and_json_folders_load_whatever_their_files_are_called(spark, tmp_path, formats):
+    for modality in ("0204", "1904"):
+        (tmp_path / f"blocked/MOD={modality}").mkdir(parents=True)
+        pq.write_table(pa.table({"CONTA": [" 007"]}), tmp_path / f"blocked/MOD={modality}/data")
+    (tmp_path / "runoff/june").mkdir(parents=True)
+    (tmp_path / "runoff/june/000000").write_text('{"conta": "", "flag": null}\n{"conta": "1\\t", "flag": 1}\n')
+    files = LookupFiles({name: f"{tmp_path}/{name}" for name in ("blocked", "runoff")}, ["blocked"], formats)
+    assert_same_rows(files.read(spark, "blocked"), [(" 007", "0204"), (" 007", "1904")])
+    assert_same_rows(files.entries(spark, "runoff"), [("runoff", "", None), ("runoff", "1\t", "1")])
+
+
+def test_a_lookup_without_a_known_key_column_fails_instead_of_matching_nothing(spark, tmp_path):
+    (tmp_path / "runoff.csv").write_text("conta;flag\n1;1\n")
+    (tmp_path / "exclusion.csv").write_text("cpf\n1\n")
+    pq.write_table(pa.table({"account": ["1"]}), tmp_path / "blocked.parquet")
+    files = LookupFiles(LookupFiles.in_folder(spark, str(tmp_path)).paths, formats={"exclusion": "json"})
+    for name in files.paths:
+        with pytest.raises(UnreadableLookupError, match=f"lookup {name} has rows but no key column"):
+            files.read(spark, name)
+
+
+def test_one_file_without_a_key_column_among_others_is_reported(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text("conta\n1\n")
+    (tmp_path / "b.csv").write_text("conta;flag\n2;1\n")
+    assert_same_rows(LookupFiles({"runoff": str(tmp_path)}).read(spark, "runoff"), [("1", None), (None, None)])
+    assert "b.csv; check its format and separator" in caplog.text
+
+
 def test_a_header_applies_to_all_splits_of_its_file(spark, set_conf, tmp_path):
     set_conf(AS_IF_LARGE)
     rows = [(f"{number:011d}", f"contract {number}") for number in range(3000)]

@@ -1,4 +1,4 @@
-"""Line-wise schema validation, checked against the JDK's validator. The document and its faults are made up."""
+"""Schema validation unit by unit, checked against validating whole documents. The document is made up."""
 
 from __future__ import annotations
 
@@ -9,8 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditflow.plans.validation import validate_documents
-from creditflow.quality.schema_validation import SchemaBreachError, require_valid, schema_breaches, schema_verdicts
-from creditflow.quality.xsd import load_schema
+from creditflow.quality.schema_validation import (
+    SchemaBreachError,
+    XmlSchema,
+    bundled_xsd,
+    require_valid,
+    schema_breaches,
+    schema_verdicts,
+)
+from creditflow.queries.inputs import Inputs
 from creditflow.queries.validation import (
     check_child_order,
     check_document_structure,
@@ -37,18 +44,29 @@ EmailResp="a@bank.example" TelResp="0000001234">
 </Doc3040>"""
 
 FAULTS = [
-    ('v110="250.00"', 'v110="250,00"', 5, "invalid_value", "Venc/@v110"),
-    ("2024-02-29", "2025-02-29", 4, "invalid_value", "Op/@DtContr"),
-    ("'S'", "'s'", 3, "invalid_value", "Cli/@Autorzc"),
-    ('Contrt="1"', f'Contrt="{"1" * 41}"', 4, "invalid_value", "Op/@Contrt"),
-    ('<Gar Tp="0901"', "<Gar", 6, "missing_attribute", "Gar/@Tp"),
-    ('<Gar Tp="0901"', '<Gar Tp="0901" New=""', 6, "unknown_attribute", "Gar/@New"),
-    ('<Gar Tp="0901"', '<Gar Tp="0901" Tp="0901"', 6, "repeated_attribute", "Gar/@Tp"),
-    ('<Gar Tp="0901"', "<Sicor", 6, "unknown_element", "Sicor"),
-    ('<Gar Tp="0901"', '<Gar Tp="&"', 6, "malformed_line", "not exactly one tag"),
-    ('<Inf Tp="0101"', "<Venc", 7, "misplaced_tag", "Venc after /Gar"),
-    ("</Cli>", '</Cli>\n<Cli Cd="2" Tp="1"/>', 15, "missing_children", "Cli"),
-    ("\n</Doc3040>", "", 14, "unfinished_document", "Doc3040"),
+    ('v110="250.00"', 'v110="250,00"', 4, "invalid_content", "Op"),
+    ("2024-02-29", "2025-02-29", 4, "invalid_attributes", "Op"),
+    ("'S'", "'s'", 3, "invalid_attributes", "Cli"),
+    ('Contrt="1"', f'Contrt="{"1" * 41}"', 4, "invalid_attributes", "Op"),
+    ('Contrt="2"', 'Contrt="&#0;"', 13, "malformed", "Op"),
+    ('Remessa="1"', 'Remessa="x"', 1, "invalid_attributes", "Doc3040"),
+    ("?>", "?><!DOCTYPE Doc3040>", 1, "malformed", "Doc3040"),
+    ('<Gar Tp="0901"', "<Gar", 4, "invalid_content", "Op"),
+    ('<Gar Tp="0901"', '<Gar Tp="0901" New=""', 4, "invalid_content", "Op"),
+    ('<Gar Tp="0901"', '<Gar Tp="0901" Tp="0901"', 4, "malformed", "Op"),
+    ('<Gar Tp="0901"', "<Sicor", 4, "invalid_content", "Op"),
+    ('<Gar Tp="0901"', '<Gar Tp="&"', 4, "malformed", "Op"),
+    ('<Inf Tp="0101"', "<Venc", 4, "invalid_content", "Op"),
+    ("</Cli>", "</Cli>text", 14, "malformed", "/Cli"),
+    ("</Cli>", "</Cli>\n</Cli>", 14, "misplaced_tag", "/Cli after /Cli"),
+    ("\n</Doc3040>", "", 14, "unfinished_document", "the end after /Cli"),
+]
+OTHER_SPELLINGS = [
+    VALID.replace("'S'", '"&#83;"'),
+    VALID.replace(" Tp=", "\n Tp=").replace("<Op ", "<Op\n"),
+    VALID.replace("<Gar", "<!-- <Op> was here --><!-- two\nlines --><Gar").replace("</Cli>", "</Cli><!-- end -->"),
+    VALID.replace("\n", ""),
+    VALID.replace("</Cli>", '</Cli><Cli Cd="2" Tp="1"/>'),
 ]
 
 
@@ -62,8 +80,9 @@ def document_lines(spark, documents):
 
 
 def test_each_fault_is_reported_once_on_its_line(spark):
-    lines = document_lines(spark, [*(VALID.replace(old, new) for old, new, *_ in FAULTS), VALID])
-    assert_same_rows(schema_breaches(lines, load_schema()), [(str(n), *fault[2:]) for n, fault in enumerate(FAULTS)])
+    lines = document_lines(spark, [*(VALID.replace(old, new) for old, new, *_ in FAULTS), VALID, *OTHER_SPELLINGS])
+    breaches = schema_breaches(lines, XmlSchema(spark, bundled_xsd()))
+    assert_same_rows(breaches, [(str(number), *fault[2:]) for number, fault in enumerate(FAULTS)])
 
 
 def test_verdicts_on_rearranged_documents_agree_with_a_validating_parser(spark):
@@ -81,7 +100,7 @@ def test_verdicts_on_rearranged_documents_agree_with_a_validating_parser(spark):
     assert 20 < sum(valid for _, valid in expected) < 180
 
     lines = document_lines(spark, documents)
-    verdicts = schema_verdicts(lines, schema_breaches(lines, load_schema()))
+    verdicts = schema_verdicts(lines, schema_breaches(lines, XmlSchema(spark, bundled_xsd())))
     assert_same_rows(verdicts.select("doc_name", "valid"), expected)
 
 
@@ -98,12 +117,13 @@ def test_the_breach_summary_counts_causes(spark, tmp_path):
     faulty = VALID.replace('Mod="0204"', 'Mod="x"').split("\n")
     lines = [{"doc_name": "a", "line_id": number, "line_text": line} for number, line in enumerate(faulty, start=1)]
     summary = schema_breach_summary(spark, write_archive(tmp_path, {"delivered_lines": lines}))
-    assert tuples(summary) == [("a", "invalid_value", "Op/@Mod", 2, 4)]
+    assert tuples(summary) == [("a", "invalid_attributes", "Op", 2, 4)]
 
 
-def test_a_schema_beyond_the_supported_subset_is_refused():
-    with pytest.raises(ValueError, match="choice"):
-        load_schema('<schema xmlns="http://www.w3.org/2001/XMLSchema"><choice/></schema>')
+def test_numeric_facets_of_the_archived_schema_apply(spark, sample_dir):
+    lines = document_lines(spark, [VALID.replace("250.00", due) for due in ("0", "-1", "0.001", "1" * 19)])
+    breaches = schema_breaches(lines, XmlSchema(spark, Inputs(spark, sample_dir).xsd()))
+    assert_same_rows(breaches.select("doc_name", "rule"), [(name, "invalid_content") for name in "123"])
 
 
 def test_a_valid_document_passes_the_rules_without_an_extract(spark, tmp_path, caplog):

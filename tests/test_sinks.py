@@ -5,12 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from creditflow.sinks.batches import BatchTable
-from creditflow.sinks.snapshots import SnapshotTable
+from creditflow.sinks.batches import FAN_IN, BatchTable
 from creditflow.sinks.tables import replace_partitions, write_table
 from creditflow.sinks.text_files import write_files
 from creditflow.storage import Store, materialize, scratch_folder, scratch_scope, shared_folder
-from tests.support import AS_IF_LARGE, assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan
 
 
 def numbered_lines(spark, count):
@@ -58,16 +57,49 @@ def test_dates_stay_text_and_only_loaded_ones_are_replaced(spark, tmp_path):
     assert_same_rows(write_table(rows(("a/b", 5)), str(tmp_path)), [("a/b", 5)])
 
 
-def test_a_snapshot_survives_a_failed_merge_and_a_repeated_one(spark, tmp_path):
+def test_a_table_survives_a_failed_batch_and_refuses_a_skipped_one(spark, tmp_path):
     rows = spark.range(2)
-    table = SnapshotTable(spark, str(tmp_path), rows.schema)
-    table.merge(rows, lambda old, new: old.union(new))
+    table = BatchTable(spark, str(tmp_path), rows.schema)
+    table.append(rows)
     with pytest.raises(Exception, match="stop"):
-        table.merge(failing(rows, "id"), lambda old, new: old.union(new))
+        table.append(failing(rows, "id"))
     assert table.read().count() == 2
     for _ in range(2):
-        table.merge(rows, lambda old, new: old.union(new), version=1)
+        table.append(rows, batch_id=1)
     assert table.read().count() == 4
+    with pytest.raises(ValueError, match="cannot take batch 3"):
+        table.append(rows, batch_id=3)
+
+
+def test_batches_are_compacted_into_a_bounded_number_of_folders(spark, tmp_path):
+    def batch(number):
+        return spark.range(number, number + 1, numPartitions=1).selectExpr("id % 2 AS key", "id AS total")
+
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+    table, count = BatchTable(spark, str(tmp_path), batch(0).schema, resolve=add_up), FAN_IN**2 + 1
+    for number in (*range(FAN_IN**2), FAN_IN**2 - 1, FAN_IN**2):
+        table.append(batch(number), number)
+    for before in range(count - FAN_IN, count + 1):
+        assert_same_rows(table.read(before), [(key, sum(range(key, before, 2))) for key in (0, 1)])
+    assert len(list(tmp_path.glob("level-0/*"))) == 2 * FAN_IN
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+
+
+def test_a_small_batch_neither_rewrites_nor_shuffles_the_history(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.maxMetadataStringLength": 1000})
+    table = BatchTable(spark, str(tmp_path), spark.range(0).schema, key=["id"])
+    for number in range(FAN_IN):
+        table.append(spark.range(number * 50_000, (number + 1) * 50_000))
+    history = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+
+    batch = table.append(spark.range(-1, 2, numPartitions=1))
+    known = table.matching(batch, before=FAN_IN)
+    assert "PushedFilters: [In(_bucket" in final_plan(known) and "partitioning" not in final_plan(known)
+    assert_same_rows(known, [(0,), (1,)])
+    assert all(path.stat().st_mtime_ns == written for path, written in history.items())
+    assert len(set(tmp_path.rglob("*.parquet")) - set(history)) == 1
 
 
 def test_a_repeated_batch_replaces_itself(spark, tmp_path):

@@ -16,7 +16,7 @@ from creditflow.queries import audits, delivery, source
 from creditflow.queries.inputs import Inputs
 from creditflow.sources.register import parse_files, read_blocks, scan_clients, stage_blocks
 from tests import plain_xml
-from tests.support import assert_same_rows, frame, table_rows, tuples
+from tests.support import assert_same_rows, frame, table_rows, tuples, write_archive
 
 
 def document(*blocks: str, root: str = '<Doc3040 DtBase="2026-05">') -> str:
@@ -38,13 +38,51 @@ def test_one_file_is_parsed_in_many_splits_without_losing_a_block(spark, set_con
     assert_same_rows(clients, [(cd, 2, 1) for cd in ids])
 
 
-@pytest.mark.parametrize(("path", "expected"), [("", "abc"), ("a.xml", "a"), ("[bc]*", "bc")])
-def test_a_source_is_a_folder_a_file_or_a_pattern(spark, tmp_path, path, expected):
+@pytest.mark.parametrize(("path", "expected"), [("", "abc"), ("a.xml", "a"), ("d.txt", "d"), ("[b-e]*", "bcde")])
+def test_a_source_is_a_folder_a_file_or_a_pattern(spark, tmp_path, caplog, path, expected):
     (tmp_path / "a.xml").write_text(document('<Cli Cd="a"/>', "<!-- a remark between blocks -->"))
-    (tmp_path / "b.xml").write_text(document('<Cli Cd="b"/>'))
     (tmp_path / "c.xml.gz").write_bytes(gzip.compress(document('<Cli Cd="c"/>').encode()))
-    (tmp_path / "notes.txt").write_text('<Cli Cd="no"/>')
+    for name in ("b [1].Xml", "d.txt", "e"):
+        (tmp_path / name).write_text(document(f'<Cli Cd="{name[0]}"/>'))
     assert_same_rows(scan_clients(spark, str(tmp_path / path)).select("cd"), expected)
+    assert caplog.text.count("is skipped") == (0 if path else 2)
+
+
+@pytest.mark.parametrize("split_bytes", [97, 2**20])
+def test_files_and_tables_give_the_same_clients_whatever_the_names_and_neighbours(
+    spark, set_conf, tmp_path, split_bytes
+):
+    texts = [
+        *("junk", '<Cli Cd="a"><Op/></Cli>', "<Cl", '<Cli Cd="b"/>', "junk", '<Cli Cd="no"></Cli></Doc3040>junk'),
+        *('<Cli Cd="no"/></Doc3040>', '<Cli Cd="no"><Op/></Cli>x', '<Cli Cd="c"><!-- </Cli>\n</Doc3040> --></Cli>'),
+        *("</Doc3040>", '<Cli Cd="d"></Cli>', "</Cli>", '<Cli Cd="no"><!-- open', '<Cli Cd="e"/> ', ""),
+    ]
+    names = ["a.xml", "b.Xml", "c.txt", "none", "_hidden", "plain.xml.gz", "up/../x:[*]", ""]
+    files = [{"file_id": number - 3, "file_name": name, "prolog": "<Doc3040>"} for number, name in enumerate(names)]
+    blocks = [{"file_id": file["file_id"], "block_text": text} for file in files for text in texts]
+    numbered = [{"block_id": number, **block} for number, block in enumerate(blocks)]
+    archive = write_archive(tmp_path, {"register_files": files, "register_blocks": numbered})
+    assert_same_rows(source.xml_operation_flatten(spark, archive).select("cd"), "abcde" * len(names))
+
+    set_conf({"spark.sql.files.maxPartitionBytes": split_bytes})
+    clients = scan_clients(spark, *Inputs(spark, archive).source_files())
+    set_conf({"spark.sql.files.maxPartitionBytes": 2**20})
+    for from_files in (clients, delivery.register_normalize(spark, archive)):
+        assert_same_rows(from_files.select("file_name", "cd"), [(name, cd) for name in names for cd in "abcde"])
+
+
+def test_all_text_outside_good_blocks_is_rejected_and_a_missing_end_is_noticed(spark, tmp_path):
+    stray = document("x", "<Cli><Op/><Op/></Cli>", "<Cl", "<Cli><Op/><Op/></Cli></Doc3040>", "<Cli/>", "</Doc3040>")
+    (tmp_path / "stray.xml").write_text(stray)
+    (tmp_path / "bytes.xml").write_bytes(b'<Doc3040><Cli Cd="\xff"/>\n<Cli/>\n\xff\n</Doc3040>')
+    (tmp_path / "line.xml").write_text("<Doc3040><Cli/><!-- c --><Cli><Op/></Cli></Doc3040><!-- end -->")
+    (tmp_path / "cut.xml").write_text('<Doc3040 TotalCli="3">\n<Cli/>\n')
+    parsed = parse_files(spark, str(tmp_path))
+    rejected = ["x\n", "<Cl\n", "<Cli><Op/><Op/></Cli></Doc3040>\n", "</Doc3040>\n", '<Cli Cd="\ufffd"/>\n', "\ufffd\n"]
+    assert_same_rows(parsed.rejected.select("block_text"), [(text,) for text in rejected])
+    operations = dict(tuples(parsed.operations.groupBy("file_name").count()))
+    assert operations == {"stray.xml": 3, "bytes.xml": 1, "line.xml": 2, "cut.xml": 1}
+    assert tuples(parsed.headers.where("NOT closed"), "file_name", "blocks") == [("cut.xml", 1)]
 
 
 def test_one_pass_yields_headers_operations_and_rejected_blocks(spark, tmp_path):
