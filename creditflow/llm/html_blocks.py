@@ -44,6 +44,7 @@ def candidate_blocks(html: str) -> tuple[list[str], bool]:
     ``article`` element, blocks that are mostly link text. References are decoded and white space is collapsed.
     """
     reader = _BlockReader()
+    # Some versions of the parser raise on an unknown marked section, so each is turned into a bogus comment.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     zone = max((zone for zone, _, _ in reader.blocks), default=_UNDECLARED)
