@@ -9,7 +9,6 @@ operations are separate rows that sort next to one another, so a block of any si
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ FIELD_SEPARATOR = ";"
 
 _HEAD, _BODY, _FOOT = range(3)
 _FILE = ("dt_data", "content")
+_BLOCK = ("client", "variant")
 _WRITTEN = tuple(column for element in OPERATION.walk() for column in written_columns(element).values())
 
 
@@ -49,10 +49,10 @@ def client_blocks(operations: DataFrame) -> DataFrame:
 
 def nest_operations(flat: DataFrame, row_id: str) -> DataFrame:
     """Give each row its block's ``cli_tag``, its place ``seq`` in the block, and the ``block_size``."""
-    block = ["dt_data", *CLIENT.columns]
-    rows = flat.select(*block, "op_pos", row_id, *_WRITTEN)
+    block = ["dt_data", *_BLOCK]
+    rows = flat.select("dt_data", *_block_key(), "op_pos", row_id, *CLIENT.columns, *_WRITTEN)
     ordered = sort_rendered(rows, [*block, "op_pos"], with_operation_xml, ["op_xml", row_id])
-    numbered = number_sorted(ordered.select(*block, row_id), block)
+    numbered = number_sorted(ordered.select(*block, row_id, *CLIENT.columns), block)
     return numbered.select(
         row_id,
         "dt_data",
@@ -97,21 +97,27 @@ def document_lines(
     routed = operations.where(F.col("route").isin(*routes))
     roots = root_tags(routed, headers, institution, routes)
     prolog = F.concat(F.lit(XML_DECLARATION + "\n"), "root_tag")
-    in_block = ("dt_data", "route", F.lit(_BODY).alias("section"), *CLIENT.columns)
-    rows = _union(
-        transfer_continuing(routed, institution).select(
-            *in_block, F.lit(_BODY).alias("part"), "op_pos", "source_id", F.struct(*_WRITTEN).alias("operation")
-        ),
+    file = ("dt_data", F.col("route").alias("content"))
+    in_block = (*file, F.lit(_BODY).alias("section"), *_block_key())
+    rows = transfer_continuing(routed, institution).select(
+        *in_block,
+        F.lit(_BODY).alias("part"),
+        "op_pos",
+        "source_id",
+        F.struct(*_WRITTEN).alias("operation"),
+        F.lit(None).cast("string").alias("line"),
+    )
+    tags = _union(
         client_blocks(routed).select(*in_block, _around("part", client_tag(), CLIENT.end_tag)),
-        roots.select("dt_data", "route", _around("section", prolog, HEADER.end_tag)),
-    ).withColumnRenamed("route", "content")
+        roots.select(*file, _around("section", prolog, HEADER.end_tag)),
+    )
 
     def render(unrendered: DataFrame) -> DataFrame:
         line = F.coalesce("line", F.concat(F.lit(" " * OPERATION_DEPTH), "op_xml"))
         return with_operation_xml(unrendered.select("*", "operation.*")).withColumn("line", line)
 
-    keys = [*_FILE, "section", *CLIENT.columns, "part", "op_pos"]
-    ordered = sort_rendered(rows, keys, render, ["line", "source_id"])
+    keys = [*_FILE, "section", *_BLOCK, "part", "op_pos"]
+    ordered = sort_rendered(rows, keys, render, ["line", "source_id"], unique=tags)
     return ordered.select(*_FILE, only_xml_characters(F.col("line")).alias("line"))
 
 
@@ -142,6 +148,12 @@ def report_lines(sums: DataFrame) -> DataFrame:
     )
 
 
+def _block_key() -> list[Column]:
+    """Stands for a block's attributes, however long: the start of the client id, and a 64-bit hash of them all."""
+    parts = (F.left("cd", F.lit(16)), F.xxhash64(F.to_json(F.struct(*CLIENT.columns))))
+    return [part.alias(name) for part, name in zip(parts, _BLOCK)]
+
+
 def _table_lines(files: DataFrame, header: str, rows: DataFrame) -> DataFrame:
     """Each file's header, then its ``rows`` in the order of their columns other than ``line``."""
     keys = [*_FILE, "is_row", *rows.drop(*_FILE, "line").columns]
@@ -155,5 +167,5 @@ def _around(place: str, start: Column, end: str) -> Column:
     return F.explode(F.create_map(F.lit(_HEAD), start, F.lit(_FOOT), F.lit(end))).alias(place, "line")
 
 
-def _union(*frames: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+def _union(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.unionByName(right, allowMissingColumns=True)

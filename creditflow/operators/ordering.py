@@ -19,8 +19,9 @@ from creditflow.storage import materialize
 # No window sees more than 2 ** 13 rows or 2 ** 17 slices; the last sees one row per 2 ** 30 positions.
 SLICE_BITS = (13, 17)
 
-# Rows that agree in all range keys are cut further if they are this many, and into at most so many slices.
+# Rows that agree in all range keys are cut further if they are this many, into slices well under a partition.
 CROWD_ROWS = 1000
+SLICES_PER_PARTITION = 4
 MAX_CROWD_SLICES = 1000
 
 Render = Callable[[DataFrame], DataFrame]
@@ -63,13 +64,17 @@ def running(
     return accumulate(seeded, *group, slice_no).where(F.col(position).isNotNull()).drop(slice_no)
 
 
-def sort_rendered(rows: DataFrame, keys: Sequence[str], render: Render, ties: Sequence[str]) -> DataFrame:
+def sort_rendered(
+    rows: DataFrame, keys: Sequence[str], render: Render, ties: Sequence[str], unique: DataFrame | None = None
+) -> DataFrame:
     """``render(rows)`` sorted across partitions by the narrow ``keys``, then by ``ties``, which may be long texts.
 
     Spark chooses ranges from a sample of the keys that it collects, and evaluates the rows an extra time for it.
     So the ranges go by ``keys`` alone, and ``render`` adds its columns once, after the shuffle. Only crowds of rows
     with equal keys are first cut by their ``ties``, at a bounded number of points. A crowd that is not among the
     largest, one per partition, is no larger than a partition.
+
+    ``unique`` holds further rows, with some of the columns, that share their keys with no other row.
     """
     partitions, group = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
     sizes = rows.groupBy(group).count().where(F.col("count") > CROWD_ROWS)
@@ -77,8 +82,10 @@ def sort_rendered(rows: DataFrame, keys: Sequence[str], render: Render, ties: Se
     cut = rows.where(~group.isin(crowds)).withColumn("_cut", F.lit(0))
     if crowds:
         crowded = render(rows.where(group.isin(crowds)).withColumn("_row", F.struct(*rows.columns)))
-        sliced = crowded.repartitionByRange(min(partitions, MAX_CROWD_SLICES), *keys, *ties)
+        sliced = crowded.repartitionByRange(min(SLICES_PER_PARTITION * partitions, MAX_CROWD_SLICES), *keys, *ties)
         cut = cut.union(materialize(sliced.select("_row.*", F.spark_partition_id().alias("_cut")), "crowds"))
+    if unique is not None:
+        cut = cut.unionByName(unique, allowMissingColumns=True)
     return render(cut.repartitionByRange(*keys, "_cut").drop("_cut")).sortWithinPartitions(*keys, *ties)
 
 

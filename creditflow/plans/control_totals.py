@@ -37,7 +37,7 @@ def run_with_control_totals(spark: SparkSession, job: DeliveryJob) -> DataFrame:
         raise ValueError("control totals are read from the delivered files, so the job must deliver")
     with scratch_scope(spark):
         source = job.parse_source(spark)
-        dates = replace(job, source=source).run(spark)
+        dates = replace(job, source=lambda: source).run(spark)
         return write_table(control_totals(source.operations, job, dates), f"{job.output}/control_totals")
 
 

@@ -15,7 +15,7 @@ A table that holds a file ``_OUTDATED`` is left over from an earlier run.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -55,7 +55,7 @@ class DeliveryJob:
     """One run's inputs, output and switches.
 
     Attributes:
-        source: An XML file, a folder of them or a glob pattern; or such files, parsed already.
+        source: An XML file, a folder of them or a glob pattern; or a function that parses such files.
         lookups: The lookup files.
         output: The folder that receives everything.
         settings: As-of date, institution, contacts and other business parameters.
@@ -71,7 +71,7 @@ class DeliveryJob:
         allow_cut_off: Whether a source file without its end tag only earns a warning.
     """
 
-    source: str | ParsedSource
+    source: str | Callable[[], ParsedSource]
     lookups: LookupFiles
     output: str
     settings: Settings = field(default_factory=Settings)
@@ -144,7 +144,7 @@ class DeliveryJob:
             return register
 
     def parse_source(self, spark: SparkSession) -> ParsedSource:
-        return self.source if isinstance(self.source, ParsedSource) else parse_files(spark, self.source)
+        return self.source() if callable(self.source) else parse_files(spark, self.source)
 
     def deliver_documents(self, register: NormalizedRegister, routes: Sequence[str] = ROUTES) -> None:
         """Write all documents or, if one would be malformed or break the schema, none."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ class Inputs(Archive):
 
     def monthly_job(self, output: str) -> DeliveryJob:
         """The monthly job on the restored source files, which it can read while the open scratch scope lasts."""
-        source = parse_files(self.spark, *self.source_files())
+        source = partial(parse_files, self.spark, *self.source_files())
         return DeliveryJob(source, self.lookup_files(), output, SETTINGS, allow_empty=True)
 
     def deliver_documents(self, routes: Sequence[str]) -> tuple[DeliveryFolder, list[str]]:

@@ -87,10 +87,15 @@ def test_documents_are_rendered_once_and_their_text_is_no_range_key(spark, set_c
 
 def test_a_crowd_in_one_position_is_still_ordered_by_its_text(spark, set_conf):
     set_conf(AS_IF_LARGE)
-    contracts = [f"{'same start ' * 20}{number % 1500:04d}" for number in Random(4).sample(range(3000), 3000)]
-    rows = [{"cd": "hot", "op_pos": 1, "contrt": contract} for contract in contracts]
-    nested = nest_operations(flat_operations(spark, *rows, {"cd": "hot"}, {"cd": "hot", "op_pos": 2}), "op_id")
-    in_order = [3001, *sorted(range(1, 3001), key=lambda op_id: contracts[op_id - 1]), 3002]
+    op_id = F.col("op_id")
+    contract = F.concat(F.lit("same start " * 20), F.format_string("%04d", op_id * 7 % 1500))
+    operations = (
+        flat_operations(spark, {"cd": "hot"})
+        .withColumn("op_id", F.explode(F.sequence(F.lit(0), F.lit(3001))))
+        .withColumns({"op_pos": F.ceil(op_id / 3000), "contrt": contract})
+    )
+    nested = nest_operations(operations, "op_id")
+    in_order = [0, *sorted(range(1, 3001), key=lambda number: number * 7 % 1500), 3001]
     assert_same_rows(nested.select("seq", "op_id"), enumerate(in_order, start=1))
 
 

@@ -28,9 +28,9 @@ def agreement(contract: str, **changes: str | None) -> dict:
     return {**row, **changes}
 
 
-def judge(spark, operations, policy=POLICY, large=False, **tables):
+def judge(spark, operations, policy=POLICY, **tables):
     raw = {name: frame(spark, table, tables.get(name, [])) for name, table in LOOKUP_SOURCES.items()}
-    lookups = replace(derive_lookups(raw, Settings(renegotiation=policy)), large=large)
+    lookups = derive_lookups(raw, Settings(renegotiation=policy))
     return apply_rules(match_lookups(flat_operations(spark, *operations), lookups), policy).orderBy("op_id")
 
 
@@ -137,8 +137,9 @@ def test_the_special_feature_is_judged_before_the_write_off(spark):
     assert tuples(judge(spark, operations), "caracespecial") == [("19;11",), (None,), ("19",)]
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_repeated_and_contradicting_lookup_rows_multiply_nothing(spark, large):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_repeated_and_contradicting_lookup_rows_multiply_nothing(spark, set_conf, broadcast_limit):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     operations = [
         {"cd": "A", "tp": "1", "contrt": ACCOUNT + "1904", "modalidade": "1904 "},
         {"cd": "B", "tp": "1", "contrt": ACCOUNT, "modalidade": "0204"},
@@ -147,7 +148,6 @@ def test_repeated_and_contradicting_lookup_rows_multiply_nothing(spark, large):
     judged = judge(
         spark,
         operations,
-        large=large,
         accounts=[{"line_text": extract_line(ACCOUNT, days="00006")}, {"line_text": extract_line(ACCOUNT)}],
         runoff=[{"conta": "42", "flag": "0"}, {"conta": "42"}, {"conta": " 42", "flag": "1"}, {}],
         blocked=[{"num_cta_catao": ACCOUNT}, {}],

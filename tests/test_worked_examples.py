@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from creditflow.queries import audits, delivery, reports, rules, validation
+from creditflow.queries import audits, delivery, reports, rules, source, validation
 from creditflow.sources.archive import SCHEMAS
 from tests.support import assert_same_rows, extract_line, staged_rows, write_archive
 
@@ -196,6 +196,26 @@ def test_a_donor_is_the_latest_earlier_complete_row_of_the_same_stage(run):
     assert_same_rows(run(audits.missing_stage_worklist, operations), expected)
 
 
+def test_rewritten_ids_collide_only_within_one_document_and_for_different_source_ids(run):
+    agreed = {"contrt": "agreed", "cd": "7", "tp": "1"}
+    operations = [{"ipoc": "a", **agreed}, {"ipoc": "b", **agreed}, {"ipoc": "b", **agreed}]
+    operations += [{"ipoc": ipoc} for ipoc in ("11111111x", "22222222x", "11111111y", "11111111y", " ", "")]
+    operations += [{"ipoc": "33333333x", "dt_data": FEBRUARY}]
+    dump = [{"num_oper": "agreed", "num_contr": "5", "ind_reneg": "2", "num_orgnz": "212", "hor_atulz": "2026-06-01"}]
+    expected = [(JANUARY, "RUNON", "09516419029917000000000000005", 2, 3, 3), (JANUARY, "RUNON", "09516419x", 2, 2, 0)]
+    assert_same_rows(run(audits.operation_id_collisions, operations, reneg_dump=dump), expected)
+
+
+def test_a_source_file_is_complete_if_it_holds_the_declared_blocks_and_all_parse(run):
+    prologs = [f'<Doc3040 TotalCli="{declared}">' for declared in (" 1", "2", "3", "many")]
+    files = [{"file_id": number, "file_name": MARCH, "prolog": prolog} for number, prolog in enumerate(prologs)]
+    texts = [(0, "<Cli/>"), (1, "<Cli/>"), (1, "<Cli"), (2, "<Cli/>"), (9, "<Cli/>")]
+    blocks = [{"block_id": number, "file_id": file, "block_text": text} for number, (file, text) in enumerate(texts)]
+    found = run(source.source_count_check, register_files=files, register_blocks=blocks)
+    expected = [(0, 1, 1, 0, True), (1, 2, 2, 1, False), (2, 3, 1, 0, False), (3, None, 0, 0, False)]
+    assert_same_rows(found.drop("file_name", "dt_data"), expected)
+
+
 def test_audit_lines_are_the_lines_of_the_written_file(run):
     operations = [{"contrt": "agreed", "inf": [{"cd": "a\r\n\nCd;CD_2_alterado"}]}, {"dt_data": FEBRUARY}]
     dump = [{"num_oper": "agreed", "ind_reneg": "2", "num_orgnz": "212", "hor_atulz": "2026-06-01"}]
