@@ -80,19 +80,15 @@ def list_source_files(spark: SparkSession, source: Paths) -> list[str]:
     return list(dict.fromkeys(chosen))
 
 
-def read_blocks(spark: SparkSession, source: Paths, original_names: DataFrame | None = None) -> DataFrame:
+def read_blocks(spark: SparkSession, source: Paths) -> DataFrame:
     """The XML files that ``source`` names, cut before every client block.
 
     A piece is ``block_text``, then ``stray_text``, then ``closing``. The block ends with the line of its own end
     tag; more text on that line makes it malformed, while text on later lines is stray. ``closing`` is a root end tag
     that ends the piece. The first piece of each file holds its prolog, which never parses as a client.
-
-    ``original_names`` gives the ``file_name`` to report for each ``stored_name``.
     """
     files = [literal_pattern(path) for path in list_source_files(spark, source)]
     records = read_records(spark, files, lineSep=BLOCK_START)
-    if original_names is not None:
-        records = join_lookup(records.withColumnRenamed("file_name", "stored_name"), original_names, ["stored_name"])
     pieces = records.withColumn("piece", F.concat(F.lit(BLOCK_START), "line_text"))
     return _divide(pieces).withColumnsRenamed({"file_path": "file_id", "ordinal": "source_id"}).select(*_PIECE)
 
@@ -114,10 +110,10 @@ def scan_clients(spark: SparkSession, source: Paths, original_names: DataFrame |
         "infos": children(INFO.field),
         "collaterals": children(COLLATERAL.field),
     }
-    pieces = read_blocks(spark, source, original_names)
-    parsed = _store_parsed(pieces, outline, lambda clients: clients.withColumns(columns), list(columns))
-    last_pieces = parsed.groupBy("file_id").agg(_last_piece()["source_id"].alias("last_id"))
-    return join_lookup(parsed, last_pieces, ["file_id"]).where(_is_accepted()).select("file_name", *columns)
+    parsed = _store_parsed(read_blocks(spark, source), outline, lambda rows: rows.withColumns(columns), list(columns))
+    files = parsed.groupBy("file_id", "file_name").agg(_last_piece()["source_id"].alias("last_id"))
+    in_file = join_lookup(parsed.drop("file_name"), materialize(_renamed(files, original_names), "files"), ["file_id"])
+    return in_file.where(_is_accepted()).select("file_name", *columns)
 
 
 def parse_headers(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -163,7 +159,10 @@ def with_reason(rejected: DataFrame) -> DataFrame:
 
 
 def parse_files(spark: SparkSession, source: Paths, original_names: DataFrame | None = None) -> ParsedSource:
-    """Read and parse XML files once, into a scratch table. A file's path serves as its ``file_id``."""
+    """Read and parse XML files once, into a scratch table. A file's path serves as its ``file_id``.
+
+    ``original_names`` gives the ``file_name`` to go by for each ``stored_name``.
+    """
 
     def flatten(clients: DataFrame) -> DataFrame:
         # Only a block's first row keeps the texts; the others just show that there are some.
@@ -173,7 +172,7 @@ def parse_files(spark: SparkSession, source: Paths, original_names: DataFrame |
         }
         return flatten_operations(explode_operations(clients).withColumns(texts))
 
-    parsed = _store_parsed(read_blocks(spark, source, original_names), CLIENT, flatten, FLAT_ROW)
+    parsed = _store_parsed(read_blocks(spark, source), CLIENT, flatten, FLAT_ROW)
     pieces = parsed.where(F.zeroifnull("op_pos") == 0)
     first = F.min(F.struct("split_start", "source_id", "block_text"))
     is_empty_root = (F.count("*") == 1) & first["block_text"].rlike(rf"<{HEADER.tag}{ATTRIBUTES}/>")
@@ -184,10 +183,12 @@ def parse_files(spark: SparkSession, source: Paths, original_names: DataFrame |
         (F.count("*") - 1).alias("blocks"),
         (_last_piece()["closing"].isNotNull() | is_empty_root).alias("closed"),
     )
-    headers = materialize(parse_headers(files, keep=("first_id", "last_id", "blocks", "closed")), "headers")
+    kept = ("first_id", "last_id", "blocks", "closed")
+    headers = materialize(parse_headers(_renamed(files, original_names), kept), "headers")
 
     def in_file(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, headers.select("file_id", "dt_data", "first_id", "last_id"), ["file_id"])
+        of_file = headers.select("file_id", "file_name", "dt_data", "first_id", "last_id")
+        return join_lookup(rows.drop("file_name"), of_file, ["file_id"])
 
     unusable = F.concat_ws(
         "",
@@ -247,6 +248,12 @@ def _store_parsed(
     return materialize(derived.selectExpr(*_PIECE, "is_client", *columns), "parsed")
 
 
+def _renamed(files: DataFrame, original_names: DataFrame | None) -> DataFrame:
+    if original_names is None:
+        return files
+    return join_lookup(files.withColumnRenamed("file_name", "stored_name"), original_names, ["stored_name"])
+
+
 def _last_piece() -> Column:
     return F.max(F.struct("split_start", "source_id", "closing"))
 
