@@ -6,8 +6,8 @@ repeat is first brought together in small groups, and each group is merged insid
 1. Every window (a substring of the wanted length) has an *anchor*, the smallest hash of the shorter grams in
    it. Equal windows have equal anchors, so a window whose anchor occurs once in the corpus cannot repeat.
 2. Every other anchor gets a *home*, the smallest id of a kilobyte of text that holds it. Neighbouring anchors
-   of copied text get the same home, so their windows travel there as one *passage*. The windows of a crowded
-   anchor go to the hash of their own bytes instead, which bounds the size of a home.
+   of copied text get the same home, so their windows travel there as one *passage*. To bound the size of a
+   home, a frequent anchor gets one of its own, and the windows of a crowded one go to the hash of their bytes.
 3. The passages of a home are dealt into shards, whose transforms are merged. An interval of the merged rows
    with a long enough common prefix holds all occurrences of one window; the earliest document keeps it.
 
@@ -32,6 +32,7 @@ from creditflow.llm.tasks import ROW_BYTES, ids_and_texts, map_groups, row_weigh
 
 _CROWDED = 0
 _HOME_BYTES = 1024
+_CROWDED_OVER_FREQUENT = 32
 _SLICES_PER_BUCKET = 3
 _SHARDS_PER_MERGE = 4
 _WINDOWS_AT_ONCE = 2**15
@@ -45,7 +46,7 @@ _SPANS = "slice long, start long, end long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, slice_bytes: int = 2**22, crowd: int = 1000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, slice_bytes: int = 2**22, frequent: int = 1000) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that a document with a smaller id also holds.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``removed`` (maximal half-open byte spans) and
@@ -55,15 +56,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, slice_bytes: int = 2**22,
     A null text is empty. Repeats within one document, or between rows of one id, stay. A null id counts as the
     largest. Other columns are ignored, and an empty table gives no rows.
 
-    ``slice_bytes`` is the text that a task holds at once, and ``crowd`` the number of occurrences above which an
-    anchor is crowded. Neither changes the result.
+    ``slice_bytes`` is the text that a task holds at once, and ``frequent`` the number of occurrences above which
+    an anchor is frequent. Neither changes the result.
     """
-    if length < 8 or not 1 <= crowd < 2**16 - 1:
-        raise ValueError("length must be at least 8, and crowd between 1 and 65534")
+    if length < 8 or not 1 <= frequent <= 2000:
+        raise ValueError("length must be at least 8, and frequent between 1 and 2000")
     texts = ids_and_texts(docs)
     total = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     slices = math.ceil(total / slice_bytes)
-    steps = _Steps(length, math.ceil(slices / _SLICES_PER_BUCKET), crowd)
+    steps = _Steps(length, math.ceil(slices / _SLICES_PER_BUCKET), frequent)
 
     # All three visits to the texts read the output of this one shuffle.
     sliced = texts.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices))).repartition("slice")
@@ -98,23 +99,27 @@ class _Steps:
 
     length: int
     buckets: int
-    crowd: int
+    frequent: int
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
-        """A slice's distinct anchors with their count and smallest place, packed into one row per bucket."""
+        """A slice's distinct anchors with their count and smallest place, packed into one row per bucket.
+
+        In periodic text one anchor can stay the smallest for long; such a run counts by its length.
+        """
         own = _Slice(rows)
-        starts, _, anchors = self._anchor_runs(own.texts)
+        starts, ends, anchors = self._anchor_runs(own.texts)
         row = own.texts.rows_at(starts)
         places = (mix(own.ids) >> 33).view(np.int64)[row] + (starts - own.texts.starts[row]) // _HOME_BYTES + 1
         order = np.argsort(anchors)
         first, after = runs(anchors[order])
         anchors = anchors[order[first]]
+        counts = np.add.reduceat((ends - starts)[order] // self.length + 1, first)
         packed = _pack(
             "bucket",
             anchors >> 32,
             anchors=anchors.astype(np.uint32),
             places=np.minimum.reduceat(places[order], first).astype(np.uint32),
-            counts=np.minimum(after - first, self.crowd + 1).astype(np.uint16),
+            counts=np.minimum(counts, 2**16 - 1).astype(np.uint16),
         )
         return packed.add_column(1, "slice", pa.repeat(own.number, len(packed)))
 
@@ -125,7 +130,8 @@ class _Steps:
         first, after = runs(anchors[order])
         counts = np.add.reduceat(_unpack(rows, "counts", np.uint16)[order], first, dtype=np.int64)
         homes = np.minimum.reduceat(_unpack(rows, "places", np.uint32)[order], first)
-        homes[counts > self.crowd] = _CROWDED
+        homes = np.where(counts > self.frequent, anchors[order[first]] | 1, homes)
+        homes[counts > self.frequent * _CROWDED_OVER_FREQUENT] = _CROWDED
         group = np.empty_like(order)
         group[order] = np.repeat(np.arange(len(first)), after - first)
         shared = np.flatnonzero((counts > 1)[group])

@@ -65,7 +65,7 @@ def test_merged_transforms_order_all_suffixes_and_give_their_common_prefixes(tex
 
 
 @pytest.mark.parametrize(
-    "options", [{}, {"slice_bytes": 20_000, "crowd": 3}, {"length": 9, "slice_bytes": 150_000, "crowd": 40}]
+    "options", [{}, {"slice_bytes": 20_000, "frequent": 1}, {"length": 9, "slice_bytes": 150_000, "frequent": 5}]
 )
 def test_removal_equals_brute_force_however_the_work_is_divided(spark, options):
     rows = odd_rows()
@@ -74,7 +74,7 @@ def test_removal_equals_brute_force_however_the_work_is_divided(spark, options):
     assert sorted(found, key=repr) == sorted(brute_force(rows, options.get("length", 50)), key=repr)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "nothing of this sentence occurs in any other place of the table")]])
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "no long part of this sentence occurs in any other place")]])
 def test_tables_without_repeats_lose_nothing(spark, rows):
     result = remove_repeats(documents(spark, rows)).collect()
     assert [(row.removed, bytes(row.kept)) for row in result] == [([], (text or "").encode()) for _, text in rows]
