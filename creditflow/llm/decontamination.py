@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from creditflow.llm.arrays import Ragged, distinct, find, portions, ranges
 from creditflow.llm.hashing import fold, folding, hash_shingles, hash_words
+from creditflow.llm.id_filters import without_ids
 from creditflow.llm.tasks import PIECE_BYTES, ids_and_texts, map_text, row_weights, whole_text
-from creditflow.operators.joins import join_lookup
 from creditflow.storage import materialize
 
 _WORDS = folding("".join(char for char in map(chr, range(128)) if not char.isalnum()))
@@ -92,7 +92,7 @@ def find_leaks(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id belongs to no text that holds a benchmark item."""
-    return join_lookup(docs, find_leaks(docs, benchmark, matching).select("doc_id"), ["doc_id"], "left_anti")
+    return without_ids(docs, find_leaks(docs, benchmark, matching))
 
 
 def fingerprint_windows(shingles: np.ndarray, sizes: list[int]) -> list[np.ndarray]:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from creditflow.llm.arrays import Ragged, cut, distinct, find, portions, ranges, runs
 from creditflow.llm.hashing import fold, folding, hash_shingles, hash_windows, hash_words
+from creditflow.llm.id_filters import possibly_listed, without_ids
 from creditflow.llm.tasks import (
     PIECE_BYTES,
     ids_and_texts,
@@ -153,8 +154,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their group of near duplicates, with all their columns."""
-    dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return join_lookup(docs, dropped, ["doc_id"], "left_anti")
+    return without_ids(docs, near_duplicates(docs, similarity).where(~F.col("kept")))
 
 
 def _components(texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -164,8 +164,9 @@ def _components(texts: DataFrame, similarity: Similarity, block_size: int) -> Da
     by_set = sketches.where(linkable).groupBy("digest", "n_shingles")
     originals = by_set.agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
 
-    weighed = texts.withColumn("weight", F.ceil(F.octet_length("text") / _ORDINARY_BYTES))
-    candidates = materialize(_homes(originals, similarity).join(weighed, "doc_id"), "candidates")
+    homes = materialize(_homes(originals, similarity), "homes")
+    weighed = possibly_listed(texts, homes).withColumn("weight", F.ceil(F.octet_length("text") / _ORDINARY_BYTES))
+    candidates = materialize(homes.join(weighed, "doc_id"), "candidates")
     roots = _link_groups(candidates, similarity, block_size)
 
     rows = join_lookup(sketches, by_set.agg(F.min("doc_id").alias("node")), ["digest", "n_shingles"])
