@@ -211,7 +211,9 @@ class DeliveryJob:
 
     def _require_schema(self, lines: DataFrame) -> None:
         path = f"{self.output}/schema_breaches"
-        judged = lines.withColumn("rule", XmlSchema(lines.sparkSession, self.xsd).fault(F.col("line")))
+        fault = XmlSchema(lines.sparkSession, self.xsd).fault(F.col("line"))
+        # A generator keeps the filter from being pushed below the rendering, which it would repeat many times.
+        judged = lines.withColumn("rule", F.explode(F.array(fault)))
         if breach := write_table(judged.dropna(subset="rule"), path).first():
             raise SchemaBreachError(f"{breach.rule} in {breach.line[:200]}; all breaches are in {path}")
 
