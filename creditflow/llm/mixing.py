@@ -14,12 +14,12 @@ from fractions import Fraction
 from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditflow.llm.tasks import whole_text
 from creditflow.operators.joins import join_lookup
-from creditflow.storage import materialize
+from creditflow.storage import materialize, scratch_scope
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -72,33 +72,9 @@ def plan_mix(docs: DataFrame, weights: Weights, budgets: Sequence[float] = (1.0,
     are taken together. Other columns are ignored, and an empty table gives no rows. One row per source and budget
     is broadcast, so more than ``MAX_SOURCES`` sources are refused.
     """
-    sized = materialize(
-        docs.select(
-            "doc_id",
-            F.col("source").cast("string"),
-            F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
-            F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 64 - _HASH_BITS).alias("hash"),
-        ),
-        "sizes",
-    )
-    sizes = dict(sized.groupBy("source").agg(F.sum("size")).orderBy("source").take(MAX_SOURCES + 1))
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    if not isinstance(weights, Mapping):
-        weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle(weights)))
-
-    quotas = []
-    for budget in budgets:
-        for source, target in share_budget(sizes, weights, Fraction(budget), max_repeats).items():
-            epochs, rest = divmod(target, sizes[source] or 1)
-            quotas.append(_Quota(source, budget, sizes[source], float(target), epochs, float(rest)))
-    unsettled = [quota for quota in quotas if quota.wanted]
-    for shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
-        if unsettled:
-            unsettled = _refine(sized, unsettled, shift)
-
-    repeats = F.col("epochs") + (F.col("hash") < F.col("threshold")).cast("long")
-    return _with_quotas(sized, quotas).select(
+    sized = _store_sizes(docs)
+    repeats = _repeats(F.col("epochs"), F.col("threshold"))
+    return _with_quotas(sized, _settle_quotas(sized, weights, budgets, max_repeats)).select(
         "doc_id", "source", "size", "budget", "source_size", "target", repeats.alias("repeats")
     )
 
@@ -106,13 +82,15 @@ def plan_mix(docs: DataFrame, weights: Weights, budgets: Sequence[float] = (1.0,
 def mix_sources(docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 3) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``plan_mix`` takes it, numbered from 1 in column ``epoch``.
 
+    Each row is held against its source's threshold where it is read, so no text is shuffled or sorted.
     An existing column ``epoch`` is replaced; all others stay.
     """
-    plan = plan_mix(docs, weights, [budget], max_repeats)
-    taken = plan.where(F.col("repeats") > 0).select("doc_id", "source", F.col("repeats").alias("epoch")).distinct()
-    keys = {"doc_id": F.col("doc_id"), "source": F.col("source").cast("string")}
-    chosen = join_lookup(docs.drop("epoch"), taken, keys, "inner")
-    return chosen.withColumn("epoch", F.explode(F.sequence(F.lit(1), "epoch")))
+    with scratch_scope(docs.sparkSession):
+        quotas = _settle_quotas(_store_sizes(docs), weights, [budget], max_repeats)
+    rules = _quota_table(docs.sparkSession, quotas).select("source", F.struct("epochs", "threshold").alias("epoch"))
+    ruled = join_lookup(docs.drop("epoch"), rules, {"source": F.col("source").cast("string")}, "inner")
+    repeats = _repeats(F.col("epoch.epochs"), F.col("epoch.threshold"))
+    return ruled.where(repeats > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1), repeats)))
 
 
 def share_budget(
@@ -128,9 +106,47 @@ def share_budget(
     return targets
 
 
-def _with_quotas(sized: DataFrame, quotas: list[_Quota]) -> DataFrame:
+def _hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 64 - _HASH_BITS)
+
+
+def _repeats(epochs: Column, threshold: Column) -> Column:
+    return epochs + (_hash() < threshold).cast("long")
+
+
+def _store_sizes(docs: DataFrame) -> DataFrame:
+    size = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    sized = docs.select("doc_id", F.col("source").cast("string"), size.alias("size"), _hash().alias("hash"))
+    return materialize(sized, "sizes")
+
+
+def _settle_quotas(sized: DataFrame, weights: Weights, budgets: Sequence[float], max_repeats: int) -> list[_Quota]:
+    """One quota per source and budget, with its final threshold."""
+    sizes = dict(sized.groupBy("source").agg(F.sum("size")).orderBy("source").take(MAX_SOURCES + 1))
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
+    if not isinstance(weights, Mapping):
+        weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle(weights)))
+
+    quotas = []
+    for budget in budgets:
+        for source, target in share_budget(sizes, weights, Fraction(budget), max_repeats).items():
+            epochs, rest = divmod(target, sizes[source] or 1)
+            quotas.append(_Quota(source, budget, sizes[source], float(target), epochs, float(rest)))
+    unsettled = [quota for quota in quotas if quota.wanted]
+    for shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
+        if unsettled:
+            unsettled = _refine(sized, unsettled, shift)
+    return quotas
+
+
+def _quota_table(spark: SparkSession, quotas: list[_Quota]) -> DataFrame:
     rows = pa.Table.from_pylist([{"quota": number, **vars(quota)} for number, quota in enumerate(quotas)], _QUOTAS)
-    return join_lookup(sized, F.broadcast(sized.sparkSession.createDataFrame(rows)), ["source"], "inner")
+    return F.broadcast(spark.createDataFrame(rows))
+
+
+def _with_quotas(sized: DataFrame, quotas: list[_Quota]) -> DataFrame:
+    return join_lookup(sized, _quota_table(sized.sparkSession, quotas), ["source"], "inner")
 
 
 def _refine(sized: DataFrame, quotas: list[_Quota], shift: int) -> list[_Quota]:

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from creditflow.llm.mixing import mix_sources, plan_mix, share_budget
-from creditflow.llm.queries import source_mix
+from creditflow.llm.queries import read_table, source_mix
 from tests.llm.corpus import documents, stored_rows
 
 
@@ -45,6 +45,18 @@ def test_the_mix_repeats_whole_rows_and_copes_with_odd_ones(spark):
     assert taken == {(doc_id, epoch): 1 + (doc_id == 4) for doc_id in (2, None, 4) for epoch in (1, 2, 3)}
 
 
+def test_the_mix_follows_the_plan_without_shuffling_or_sorting_texts(spark, sample_dir, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = read_table(spark, sample_dir, "documents")
+    mixed = mix_sources(docs, (1, 2, 3), budget=0.7)
+    mixed.explain()
+    physical = capsys.readouterr().out
+    assert "BroadcastHashJoin" in physical and "hashpartitioning" not in physical and "Sort" not in physical
+    planned = {row.doc_id: row.repeats for row in plan_mix(docs, (1, 2, 3), [0.7]).collect()}
+    assert {0, 1, 2} <= set(planned.values())
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter(planned)
+
+
 def test_empty_table(spark):
     assert mix_sources(documents(spark, []), (1,)).collect() == []
 
