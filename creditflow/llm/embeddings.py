@@ -56,15 +56,23 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, cells: C
     return stored_result(vectors.sparkSession, "vector-groups", lambda: _components(vectors, threshold, cells))
 
 
-def fit_centroids(sample: np.ndarray, count: int, iterations: int) -> np.ndarray:
-    """Spherical k-means on unit vectors, started from the first ``count`` of them."""
+def fit_centroids(sample: np.ndarray, count: int, iterations: int, threshold: float) -> np.ndarray:
+    """Spherical k-means on unit vectors, started from the first ``count`` of them.
+
+    A crowd of near copies draws many centroids, whose borders would cut most of its links. So a centroid goes if
+    its cosine with an earlier one that stays reaches ``threshold``.
+    """
     centroids = sample[:count].copy()
     for _ in range(iterations):
         sums = np.zeros_like(centroids)
         np.add.at(sums, _nearest(sample, centroids, 1)[:, 0], sample)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, norms, out=centroids, where=norms > 0)
-    return centroids
+    stays = np.ones(len(centroids), bool)
+    for number, centroid in enumerate(centroids):
+        if stays[number]:
+            stays[number + 1 :] &= centroids[number + 1 :] @ centroid < threshold
+    return centroids[stays]
 
 
 def _components(vectors: DataFrame, threshold: float, cells: Cells) -> DataFrame:
@@ -78,7 +86,7 @@ def _components(vectors: DataFrame, threshold: float, cells: Cells) -> DataFrame
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
         "distinct-vectors",
     )
-    links = materialize(_compare(_assign(originals, cells), threshold, cells.block_size), "vector-links")
+    links = materialize(_compare(_assign(originals, threshold, cells), threshold, cells.block_size), "vector-links")
     degrees = links.groupBy("digest").agg(F.sum("links").alias("links"))
     roots = component_roots(links.select(F.col("node").alias("a"), F.col("linked").alias("b")))
 
@@ -96,7 +104,7 @@ def _components(vectors: DataFrame, threshold: float, cells: Cells) -> DataFrame
     )
 
 
-def _assign(originals: DataFrame, cells: Cells) -> DataFrame:
+def _assign(originals: DataFrame, threshold: float, cells: Cells) -> DataFrame:
     """Each vector with its nearest ``cells`` in ascending order."""
     count, width = originals.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
@@ -104,7 +112,7 @@ def _assign(originals: DataFrame, cells: Cells) -> DataFrame:
     chosen = originals.where(F.pmod(F.xxhash64("digest"), F.lit(count)) < cells.sample_size)
     sample = _unit_vectors(chosen.orderBy("digest").limit(cells.sample_size).toArrow()["embedding"], width)
     wanted = min(math.ceil(count / cells.cell_size), math.ceil(len(sample) / 8))
-    centroids = fit_centroids(sample, wanted, cells.iterations)
+    centroids = fit_centroids(sample, wanted, cells.iterations, threshold)
 
     @F.arrow_udf("array<int>")
     def nearest_cells(embeddings: pa.Array) -> pa.Array:

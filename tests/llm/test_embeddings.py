@@ -46,6 +46,15 @@ def test_a_crowded_cell_is_compared_in_blocks_and_no_link_counts_twice(spark):
     assert sorted(map(tuple, result.collect())) == brute_force(rows)
 
 
+def test_a_crowd_that_would_fill_many_cells_keeps_all_its_links(spark):
+    rng = np.random.default_rng(6)
+    crowd = rng.normal(size=64) + rng.normal(size=(400, 64)) * 0.1
+    vectors = np.concatenate((crowd, rng.normal(size=(800, 64))))
+    rows = [(number, vector.tolist(), 1) for number, vector in enumerate(vectors)]
+    result = near_duplicate_vectors(table(spark, rows, EMBEDDINGS), cells=Cells(cell_size=10))
+    assert sorted(map(tuple, result.collect())) == brute_force(rows)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(odd * 2)]
