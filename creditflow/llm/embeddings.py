@@ -2,6 +2,7 @@
 
 After Abbas et al., "SemDeDup" (2023). Equal vectors go on as one with a weight. Each vector joins its few nearest
 cells, so that a pair on the border between two is still found, and a pair counts in the first cell that it shares.
+Cells form a tree whose depth grows with the logarithm of the table, so their size stays the same as it grows.
 A cell of any size is cut into blocks, and one task multiplies two blocks. It emits each vector's number of links
 and one link that keeps it connected, never the pairs.
 """
@@ -24,15 +25,19 @@ from creditflow.operators.joins import join_lookup
 from creditflow.storage import materialize
 
 _PRODUCTS_AT_ONCE = 2**22
+_SAMPLES_PER_CENTROID = 8
+# Samples are drawn by hash, so a much smaller one could come out empty.
+_LEAST_SAMPLE = 128
+_DIGEST = "digest struct<col1: long, col2: long>"
 
 
 @dataclass(frozen=True)
 class Cells:
     """How vectors are divided.
 
-    There is a centroid for every ``cell_size`` distinct vectors, but at most one for every eight of the
-    ``sample_size`` vectors on which they are fitted in ``iterations`` passes. Every vector, sampled or not, joins
-    its ``probes`` nearest cells. ``block_size`` vectors make a block.
+    The aim is a centroid for every ``cell_size`` distinct vectors. One fit makes ``iterations`` passes over at most
+    ``sample_size`` vectors and gives at most ``branching`` centroids; cells are divided again until there are enough.
+    Every vector, sampled or not, joins its ``probes`` nearest cells. ``block_size`` vectors make a block.
     """
 
     cell_size: int = 1000
@@ -41,6 +46,19 @@ class Cells:
     probes: int = 4
     block_size: int = 1024
 
+    def __post_init__(self) -> None:
+        if self.sample_size < _LEAST_SAMPLE:
+            raise ValueError(f"sample_size must be at least {_LEAST_SAMPLE}")
+
+    @property
+    def branching(self) -> int:
+        return self.sample_size // _SAMPLES_PER_CENTROID
+
+    def fit(self, sample: np.ndarray, vectors: float, threshold: float) -> np.ndarray:
+        """The centroids for so many ``vectors``, from a ``sample`` of them in random order."""
+        count = min(math.ceil(vectors / self.cell_size), self.branching)
+        return fit_centroids(sample, count, self.iterations, threshold)
+
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, cells: Cells = Cells()) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable) and ``kept``.
@@ -108,18 +126,59 @@ def _assign(originals: DataFrame, threshold: float, cells: Cells) -> DataFrame:
     """Each vector with its nearest ``cells`` in ascending order."""
     count, width = originals.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
-        return originals.withColumn("cells", F.array().cast("array<int>"))
+        return originals.withColumn("cells", F.array().cast("array<long>"))
     chosen = originals.where(F.pmod(F.xxhash64("digest"), F.lit(count)) < cells.sample_size)
     sample = _unit_vectors(chosen.orderBy("digest").limit(cells.sample_size).toArrow()["embedding"], width)
-    wanted = min(math.ceil(count / cells.cell_size), math.ceil(len(sample) / 8))
-    centroids = fit_centroids(sample, wanted, cells.iterations, threshold)
+    centroids = cells.fit(sample, count, threshold)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<long>")
     def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        nearest = np.sort(_nearest(_unit_vectors(embeddings, width), centroids, cells.probes)).astype(np.int32)
+        nearest = np.sort(_nearest(_unit_vectors(embeddings, width), centroids, cells.probes))
         return Ragged.from_lengths(nearest.ravel(), np.full(len(nearest), nearest.shape[1])).to_lists()
 
-    return materialize(originals.withColumn("cells", nearest_cells("embedding")), "assigned-vectors")
+    assigned = materialize(originals.withColumn("cells", nearest_cells("embedding")), "assigned-vectors")
+    capacity = cells.cell_size * cells.branching
+    while capacity < count:
+        assigned = materialize(_subdivide(assigned, threshold, cells, width), "assigned-vectors")
+        capacity *= cells.branching
+    return assigned
+
+
+def _subdivide(assigned: DataFrame, threshold: float, cells: Cells, width: int) -> DataFrame:
+    """Fit centroids within every cell, and move each vector to the nearest of all its cells' children.
+
+    A cell's members are dealt into parts of about a sample's size. The first part is the sample, and every part
+    gets its own copy of the centroids, so neither a task nor a broadcast grows with the table.
+    """
+
+    def fit(rows: pa.Table) -> pa.Table:
+        sample = _unit_vectors(rows.sort_by("order")["embedding"][: cells.sample_size], width)
+        centroids = cells.fit(sample, rows["members"][0].as_py() / cells.probes, threshold)
+        return rows.select(["cell", "members"])[:1].append_column("centroids", [[centroids.tobytes()]])
+
+    def rank_children(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        centroids = np.frombuffer(fitted["centroids"][0].as_py(), np.float32).reshape(-1, width)
+        vectors = _unit_vectors(rows["embedding"], width)
+        nearest = _nearest(vectors, centroids, cells.probes)
+        cosines = np.column_stack([(vectors * centroids[children]).sum(axis=1) for children in nearest.T])
+        digests = rows["digest"].take(np.repeat(np.arange(len(rows)), nearest.shape[1]))
+        children = fitted["cell"][0].as_py() * cells.branching + nearest
+        return pa.table({"digest": digests, "cell": children.ravel(), "cosine": cosines.ravel()})
+
+    members = assigned.select("digest", "embedding", F.explode("cells").alias("cell"))
+    sizes = members.groupBy("cell").agg(F.count("*").alias("members"))
+    order, parts = F.xxhash64("digest", "cell"), F.ceil(F.col("members") / cells.sample_size)
+    dealt = join_lookup(members, materialize(sizes, "cell-sizes"), ["cell"])
+    dealt = dealt.withColumns({"order": order, "part": F.pmod(order, parts)})
+
+    samples = dealt.where(F.col("part") == 0).groupBy("cell")
+    fitted = materialize(samples.applyInArrow(fit, "cell long, members long, centroids binary"), "centroids")
+    copies = fitted.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    beside_centroids = dealt.groupBy("cell", "part").cogroup(copies.groupBy("cell", "part"))
+    children = beside_centroids.applyInArrow(rank_children, f"{_DIGEST}, cell long, cosine float")
+    nearest_first = F.sort_array(F.collect_list(F.struct("cosine", "cell")), asc=False)["cell"]
+    chosen = children.groupBy("digest").agg(F.sort_array(F.slice(nearest_first, 1, cells.probes)).alias("cells"))
+    return assigned.drop("cells").join(chosen, "digest")
 
 
 def _compare(assigned: DataFrame, threshold: float, block_size: int) -> DataFrame:
@@ -138,7 +197,7 @@ def _compare(assigned: DataFrame, threshold: float, block_size: int) -> DataFram
     def weigh(rows: pa.Table) -> np.ndarray:
         return 8 * pc.list_value_length(rows["embedding"]).to_numpy().astype(np.int64)
 
-    schema = "digest struct<col1: long, col2: long>, node long, links long, linked long"
+    schema = f"{_DIGEST}, node long, links long, linked long"
     return map_groups(tiles.drop("blocks"), keys, link_tiles, schema, weigh)
 
 

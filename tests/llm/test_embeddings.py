@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from creditflow.llm.embeddings import Cells, near_duplicate_vectors
 from creditflow.llm.queries import near_duplicate_embeddings
@@ -55,6 +56,21 @@ def test_a_crowd_that_would_fill_many_cells_keeps_all_its_links(spark):
     assert sorted(map(tuple, result.collect())) == brute_force(rows)
 
 
+@pytest.mark.parametrize("cells", [Cells(cell_size=10, sample_size=240), Cells(cell_size=5, sample_size=128)])
+def test_cells_divided_over_several_levels_keep_close_pairs_and_crowds_together(spark, cells):
+    rng = np.random.default_rng(7)
+    first = rng.normal(size=(1000, 64))
+    crowd = rng.normal(size=64) + rng.normal(size=(300, 64)) * 0.05
+    vectors = np.concatenate((crowd, first, first + rng.normal(size=first.shape) * 0.19))
+    rows = [(number, vector.tolist(), 1) for number, vector in enumerate(vectors)]
+    assert len(rows) > cells.cell_size * cells.branching
+    result = near_duplicate_vectors(table(spark, rows, EMBEDDINGS), cells=cells)
+    found = np.array([row.n_links for row in result.orderBy("vec_id").collect()])
+    true = np.array([links for _, links, _, _ in brute_force(rows)])
+    assert (found <= true).all() and (found[:300] == 299).all()
+    assert found[300:].sum() >= 0.98 * true[300:].sum() > 1000
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(odd * 2)]
