@@ -53,9 +53,10 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), bin_byt
     """One row per input row: ``page_id``, ``url``, ``text`` and ``n_template_words`` (words removed as repeated).
 
     ``text`` is the article's blocks in page order, joined by single spaces; it is empty for null or empty ``html``.
-    A page whose every word is repeated is a copy of an article, not a template, and keeps its text. A page with a
-    null url, or none of a host, is a host of its own. Every row is a page, also if ids are null or repeated. Other
-    columns are ignored, and an empty table gives no rows. ``bin_bytes`` is the html whose text a task holds at once.
+    A page that repeats all its words, or most of its declared article, is a copy of an article and keeps its text.
+    A page with a null url, or none of a host, is a host of its own. Every row is a page, also if ids are null or
+    repeated. Other columns are ignored, and an empty table gives no rows. ``bin_bytes`` is the html whose text a task
+    holds at once.
     """
     name = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     host = F.when(name.isNull(), F.xxhash64("page_id", "html")).otherwise(F.xxhash64(name))
@@ -155,8 +156,8 @@ class _Bin:
         """
         phrases = phrases.sort_by("phrase")
         phrase, places = self._occurrences(phrases)
-        declared = self._rows["declared"].to_numpy()[self._page[places]]
-        places = places[phrases["in_articles"].to_numpy()[phrase] | ~declared]
+        declared = self._rows["declared"].to_numpy()
+        places = places[phrases["in_articles"].to_numpy()[phrase] | ~declared[self._page[places]]]
         repeated = covered(len(self._tokens), places, places + self._width)
 
         spaced = fold(self._texts, bytes.maketrans(_BLOCK_END.encode(), b" "))
@@ -165,11 +166,13 @@ class _Bin:
         first, after = runs(repeated, np.cumsum(closes_block) - closes_block)
         removable = (closes_block[first - 1] & closes_block[after - 1]) | (after - first >= self._width)
         removed = repeated & np.repeat(removable, after - first)
-        removed &= (np.bincount(self._page[~removed], minlength=len(self._hosts)) > 0)[self._page]
+        lost, words = np.bincount(self._page[removed], minlength=len(self._hosts)), self._words.lengths
+        is_copy = np.where(declared, 2 * lost > words, lost == words)
+        removed &= ~is_copy[self._page]
 
         kept = spaced.keep(~covered(len(spaced.values), starts[removed], ends[removed] + 1))
         text = pc.ascii_rtrim(kept.to_binary().cast(pa.string()), " ")
-        counts = np.bincount(self._page[removed], minlength=len(self._hosts))
+        counts = np.where(is_copy, 0, lost)
         return pa.table(
             {"page_id": self._rows["page_id"], "url": self._rows["url"], "text": text, "n_template_words": counts}
         )

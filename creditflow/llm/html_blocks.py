@@ -42,11 +42,13 @@ def candidate_blocks(html: str) -> tuple[list[str], bool]:
 
     Left out are unseen text, whatever the markup declares to surround the article and, unless the page has an
     ``article`` element, blocks that are mostly link text. References are decoded and white space is collapsed.
+
+    Names such as ``content-sidebar-wrap`` or ``comments-open`` can make a whole page seem to be surroundings. If
+    nothing is left, the names of the elements around an article's main heading are therefore disregarded.
     """
-    reader = _BlockReader()
-    # Some versions of the parser raise on an unknown marked section, so each is turned into a bogus comment.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    reader = _BlockReader(html)
+    if not reader.blocks and reader.around_heading:
+        reader = _BlockReader(html, unnamed=reader.around_heading)
     zone = max((zone for zone, _, _ in reader.blocks), default=_UNDECLARED)
     kept = [
         text
@@ -57,15 +59,25 @@ def candidate_blocks(html: str) -> tuple[list[str], bool]:
 
 
 class _BlockReader(HTMLParser):
-    """Collects (zone, text, characters of link text) for each block; tolerates missing and stray end tags."""
+    """Collects (zone, text, characters of link text) for each block; tolerates missing and stray end tags.
+
+    Elements are numbered as they open. ``around_heading`` are those that enclose the first ``h1`` of an ``article``,
+    and the classes and ids of the ``unnamed`` ones are not read.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, html: str, unnamed: frozenset[int] = frozenset()) -> None:
         super().__init__()
         self.blocks: list[tuple[int, str, int]] = []
-        self._open = [("", _UNDECLARED)]
+        self.around_heading: frozenset[int] = frozenset()
+        self._unnamed, self._elements = unnamed, 0
+        self._open = [("", _UNDECLARED, 0)]
         self._open_counts: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked, self._zone = 0, _UNDECLARED
+        # Some versions of the parser raise on an unknown marked section, so each is turned into a bogus comment.
+        self.feed(html.replace("<![", "<!-["))
+        self.close()
+        self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -76,7 +88,12 @@ class _BlockReader(HTMLParser):
             self._close_element("p")
         if tag in _SELF_ENDING and self._open[-1][0] == tag:
             self._close_element(tag)
-        self._open.append((tag, _zone_of(tag, attrs, self._open[-1][1])))
+        if tag == "h1" and self._open_counts.get("article") and not self.around_heading:
+            self.around_heading = frozenset(number for _, _, number in self._open)
+        self._elements += 1
+        if self._elements in self._unnamed:
+            attrs = [(name, value) for name, value in attrs if name not in ("class", "id")]
+        self._open.append((tag, _zone_of(tag, attrs, self._open[-1][1]), self._elements))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -92,14 +109,10 @@ class _BlockReader(HTMLParser):
             if self._open_counts.get("a"):
                 self._linked += len(data.strip())
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _close_element(self, tag: str) -> None:
         closed = None if self._open_counts.get(tag) else tag
         while closed != tag:
-            closed, _ = self._open.pop()
+            closed, _, _ = self._open.pop()
             self._open_counts[closed] -= 1
 
     def _end_block(self) -> None:

@@ -10,7 +10,7 @@ import pytest
 from creditflow.llm.extraction import extract_main_text
 from creditflow.llm.html_blocks import candidate_blocks
 from creditflow.llm.queries import page_texts
-from tests.llm.corpus import prose, stored_rows, table
+from tests.llm.corpus import edited, prose, stored_rows, table
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
@@ -27,6 +27,9 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
         ("<form><div class='has-sidebar'><article>a</article></div></form>", ["a"]),
         ("<ul><li><a>Home</a><li><a>News</a></ul></div><p>see <a>this</a> for more</p>", ["see this for more"]),
         ("<![if x]><![odd[y]]><p title='a>b'>a</p><svg><text>x</text></svg>", ["a"]),
+        ("<div id='sidebar-wrap'><article class='comments-open'><h1>a</h1>b<p class='ad'>x</article>x", ["a", "b"]),
+        ("<p>a</p><div class='related'><article><h1>x</h1></article></div>", ["a"]),
+        ("<aside><article><h1>x</h1></article></aside><div id='comments'><article>x</article></div>", []),
     ],
 )
 def test_blocks_follow_the_markup(page, blocks):
@@ -64,6 +67,15 @@ def test_each_host_loses_its_own_template_however_it_is_divided(spark, bin_bytes
     assert result[0].n_template_words == 42
 
 
+def test_near_copies_of_one_article_keep_their_text(spark):
+    rng = random.Random(14)
+    article = prose(rng, 200)
+    texts = [edited(rng, article, 1) for _ in range(12)]
+    rows = [(number, f"https://mirror.example/{number}", f"<article>{text}") for number, text in enumerate(texts)]
+    result = extract_main_text(table(spark, rows, PAGES)).orderBy("page_id").collect()
+    assert [(row.text, row.n_template_words) for row in result] == [(text, 0) for text in texts]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)] * 2, [(1, "a.example", "<p>twice</p>")] * 2])
 def test_every_row_gives_one_row(spark, rows):
     result = extract_main_text(table(spark, rows, PAGES)).collect()
