@@ -14,7 +14,6 @@ import string
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,23 +130,22 @@ def _similarity_join(
     blocks: DataFrame, word_sets: list[tuple[str, set[str]]], commonest_first: list[str], threshold: Fraction
 ) -> DataFrame:
     """Each ``row`` with a ``match`` of one of its blocks, possibly several times. A token is a word's rarity rank."""
-    rarity = {word: rank for rank, word in enumerate(commonest_first, start=1)}
-    postings = []
-    for label, words in word_sets:
-        template = sorted((rarity[word] for word in words), reverse=True)
-        needed = math.ceil(threshold * len(template))
-        prefix = template[: len(template) - needed + 1]
-        postings += [{"token": token, "label": label, "template": template, "needed": needed} for token in prefix]
-    least_needed = min(posting["needed"] for posting in postings)
-    index = F.broadcast(blocks.sparkSession.createDataFrame(pa.Table.from_pylist(postings)))
 
+    def prefix(tokens: str, needed: Column | int) -> Column:
+        return F.slice(tokens, 1, F.size(tokens) - needed + 1)
+
+    rows = [(label, sorted(words), math.ceil(threshold * len(words))) for label, words in word_sets]
+    least_needed = min(needed for _, _, needed in rows)
+    listed = F.inline(F.array(*(F.struct(*map(F.lit, row)) for row in rows))).alias("label", "words", "needed")
     tokens = F.sort_array(F.transform("words", lambda word: F.array_position(F.lit(commonest_first), word)), asc=False)
+    templates = blocks.sparkSession.range(0, 1, 1, 1).select(listed).select("label", "needed", tokens.alias("template"))
+    index = F.broadcast(templates.withColumn("token", F.explode(prefix("template", F.col("needed")))))
+
     ordered = blocks.where(F.size("words") >= least_needed).select("row", "block", tokens.alias("tokens"))
-    block_prefix = F.slice("tokens", 1, F.size("tokens") - least_needed + 1)
     long_enough = F.size("tokens") >= F.col("needed")
     enough_left = F.size("tokens") - F.col("place") >= F.col("needed")
     candidates = (
-        ordered.select("*", F.posexplode(block_prefix).alias("place", "token"))
+        ordered.select("*", F.posexplode(prefix("tokens", least_needed)).alias("place", "token"))
         .join(index, "token")
         .where(long_enough & enough_left)
         .withColumn("overlap", F.size(F.array_intersect("tokens", "template")))
