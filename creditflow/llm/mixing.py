@@ -4,77 +4,52 @@ A source whose target is 2.4 times its size gives every document twice, and once
 a threshold that lets 0.4 of its words through. The threshold comes from a histogram of words by source and leading
 hash bits; only the bucket in which the budget runs out is refined by further bits, until it holds one document.
 All budgets use the same hash, so a smaller mix is contained in every larger one.
+
+A *quota* is what one budget takes of one source: all of it ``epochs`` times, and the hashes under ``threshold`` once
+more, while ``wanted`` words are still missing. Quotas are a table, so sources may be as many as a crawl has hosts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.llm.tasks import whole_text
+from creditflow.llm.tasks import stored_result, whole_text
 from creditflow.operators.joins import join_lookup
-from creditflow.storage import materialize, scratch_scope
+from creditflow.operators.ordering import number_rows
+from creditflow.storage import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-MAX_SOURCES = 100_000
+BROADCAST_BYTES = 2**24
+_QUOTA_BYTES = 128
 _HASH_BITS = 60
 _BUCKET_BITS = 12
-
-_QUOTAS = pa.schema(
-    {
-        "quota": pa.int64(),
-        "source": pa.string(),
-        "budget": pa.float64(),
-        "source_size": pa.int64(),
-        "target": pa.float64(),
-        "epochs": pa.int64(),
-        "wanted": pa.float64(),
-        "threshold": pa.int64(),
-    }
-)
-
-
-@dataclass
-class _Quota:
-    """What one budget takes of one source: all of it ``epochs`` times, and the hashes under ``threshold`` once more.
-
-    ``wanted`` is the number of words that are still missing with the threshold found so far.
-    """
-
-    source: str | None
-    budget: float
-    source_size: int
-    target: float
-    epochs: int
-    wanted: float
-    threshold: int = 0
+# Decimals add up to the same total in any order.
+_WEIGHT_TYPE = "decimal(30,15)"
 
 
 def plan_mix(docs: DataFrame, weights: Weights, budgets: Sequence[float] = (1.0,), max_repeats: int = 3) -> DataFrame:
     """How often each document is taken so that the sources' words follow ``weights``.
 
     ``weights`` maps sources to weights (0 if absent), or is a sequence that repeats over the sources in code point
-    order, null last. A budget is a share of all words. No document is taken more than ``max_repeats`` times; what
-    a source cannot supply is shared among the others by weight.
+    order, null last; they count to 15 decimal places. A budget is a share of all words. No document is taken more
+    than ``max_repeats`` times; what a source cannot supply is shared among the others by weight.
 
-    Returns one row per input row and budget: ``doc_id``, ``source``, ``size`` (words between ASCII white space),
-    ``budget``, ``source_size``, ``target`` and ``repeats``. A source's taken words miss its target by at most half
-    a document, and depend on the ids alone, not on partitioning or row order.
+    Returns one row per input row and distinct budget: ``doc_id``, ``source``, ``size`` (words between ASCII white
+    space), ``budget``, ``source_size``, ``target`` and ``repeats``. A source's taken words miss its target by at most
+    half a document, and depend on the ids alone, not on partitioning or row order.
 
     A null text has size 0, and null is a source like any other. Rows of one source with the same id, null included,
-    are taken together. Other columns are ignored, and an empty table gives no rows. One row per source and budget
-    is broadcast, so more than ``MAX_SOURCES`` sources are refused.
+    are taken together. Other columns are ignored, and an empty table gives no rows.
     """
     sized = _store_sizes(docs)
+    quotas = stored_result(docs.sparkSession, "quotas", lambda: _settle_quotas(sized, weights, budgets, max_repeats))
     repeats = _repeats(F.col("epochs"), F.col("threshold"))
-    return _with_quotas(sized, _settle_quotas(sized, weights, budgets, max_repeats)).select(
+    return _with_quotas(sized, quotas).select(
         "doc_id", "source", "size", "budget", "source_size", "target", repeats.alias("repeats")
     )
 
@@ -82,28 +57,38 @@ def plan_mix(docs: DataFrame, weights: Weights, budgets: Sequence[float] = (1.0,
 def mix_sources(docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 3) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``plan_mix`` takes it, numbered from 1 in column ``epoch``.
 
-    Each row is held against its source's threshold where it is read, so no text is shuffled or sorted.
-    An existing column ``epoch`` is replaced; all others stay.
+    While the quotas fit ``BROADCAST_BYTES``, which is about 100,000 sources, each row is held against its threshold
+    where it is read. Beyond that the texts pass one shuffle. An existing column ``epoch`` is replaced; others stay.
     """
-    with scratch_scope(docs.sparkSession):
-        quotas = _settle_quotas(_store_sizes(docs), weights, [budget], max_repeats)
-    rules = _quota_table(docs.sparkSession, quotas).select("source", F.struct("epochs", "threshold").alias("epoch"))
-    ruled = join_lookup(docs.drop("epoch"), rules, {"source": F.col("source").cast("string")}, "inner")
+    quotas = stored_result(
+        docs.sparkSession, "quotas", lambda: _settle_quotas(_store_sizes(docs), weights, [budget], max_repeats)
+    )
+    ruled = _with_quotas(docs.drop("epoch"), quotas.select("source", F.struct("epochs", "threshold").alias("epoch")))
     repeats = _repeats(F.col("epoch.epochs"), F.col("epoch.threshold"))
     return ruled.where(repeats > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1), repeats)))
 
 
-def share_budget(
-    sizes: Mapping[str | None, int], weights: Mapping[str | None, float], budget: Fraction, max_repeats: int
-) -> dict[str | None, Fraction]:
-    """Each source's target in words. Sources are served in the order in which they reach their limit."""
-    weighted = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    words_left, weight_left = budget * sum(sizes.values()), sum(weighted.values())
-    targets = dict.fromkeys(sizes, Fraction(0))
-    for source in sorted(weighted, key=lambda source: sizes[source] / weighted[source]):
-        targets[source] = min(words_left * weighted[source] / weight_left, Fraction(max_repeats * sizes[source]))
-        words_left, weight_left = words_left - targets[source], weight_left - weighted[source]
-    return targets
+def share_budget(sources: DataFrame, budget: float, max_repeats: int) -> Column:
+    """The target in words for each row of ``sources``, which has ``source_size`` and a ``weight`` of at least 0.
+
+    Each pass sums what the sources at their limit supply and shares the rest anew, until no further one reaches it.
+    """
+    weight = F.col("weight")
+    limit = F.when(weight > 0, F.col("source_size") * max_repeats).otherwise(0)
+    target, exhausted, known = limit.cast("double"), limit == 0, -1
+    while True:
+        words, count, supplied, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.count_if(exhausted),
+            F.sum(F.when(exhausted, limit).otherwise(0)),
+            F.sum(F.when(~exhausted, weight)),
+        ).first()
+        if not open_weight:
+            return limit.cast("double")
+        if count <= known:
+            return target
+        share = F.lit(float(budget * words - supplied)) * weight / float(open_weight)
+        target, exhausted, known = F.least(share, limit), share >= limit, count
 
 
 def _hash() -> Column:
@@ -120,54 +105,63 @@ def _store_sizes(docs: DataFrame) -> DataFrame:
     return materialize(sized, "sizes")
 
 
-def _settle_quotas(sized: DataFrame, weights: Weights, budgets: Sequence[float], max_repeats: int) -> list[_Quota]:
+def _weigh_sources(sized: DataFrame, weights: Weights) -> DataFrame:
+    """One row per ``source``, with its ``source_size`` and ``weight``."""
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    if isinstance(weights, Mapping):
+        given = {"source": pa.array(list(weights), pa.string()), "weight": pa.array(weights.values(), pa.float64())}
+        weighed = join_lookup(sources, sized.sparkSession.createDataFrame(pa.table(given)), ["source"])
+    else:
+        numbered = number_rows(sources.withColumn("unnamed", F.isnull("source")), [], ["unnamed", "source"])
+        turn = ((F.col("row_no") - 1) % len(weights)).cast("int")
+        weighed = numbered.withColumn("weight", F.get(F.lit(list(map(float, weights))), turn))
+    return weighed.select("source", "source_size", F.greatest("weight", F.lit(0.0)).cast(_WEIGHT_TYPE).alias("weight"))
+
+
+def _settle_quotas(sized: DataFrame, weights: Weights, budgets: Sequence[float], max_repeats: int) -> DataFrame:
     """One quota per source and budget, with its final threshold."""
-    sizes = dict(sized.groupBy("source").agg(F.sum("size")).orderBy("source").take(MAX_SOURCES + 1))
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    if not isinstance(weights, Mapping):
-        weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle(weights)))
-
-    quotas = []
-    for budget in budgets:
-        for source, target in share_budget(sizes, weights, Fraction(budget), max_repeats).items():
-            epochs, rest = divmod(target, sizes[source] or 1)
-            quotas.append(_Quota(source, budget, sizes[source], float(target), epochs, float(rest)))
-    unsettled = [quota for quota in quotas if quota.wanted]
+    sources = materialize(_weigh_sources(sized, weights), "sources")
+    targets = [
+        F.struct(F.lit(float(budget)).alias("budget"), share_budget(sources, budget, max_repeats).alias("target"))
+        for budget in dict.fromkeys(budgets)
+    ]
+    epoch_size = F.greatest("source_size", F.lit(1))
+    rest = F.col("target") % epoch_size
+    epochs = F.round((F.col("target") - rest) / epoch_size).cast("long")
+    quotas = sources.select("source", "source_size", F.inline(F.array(*targets))).withColumns(
+        {"epochs": epochs, "wanted": rest, "threshold": F.lit(0).cast("long")}
+    )
+    unsettled = F.col("wanted") > 0
     for shift in range(_HASH_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
-        if unsettled:
-            unsettled = _refine(sized, unsettled, shift)
+        if quotas.where(unsettled).isEmpty():
+            break
+        refined = _refine(sized, quotas.where(unsettled), shift)
+        quotas = materialize(quotas.where(~unsettled).unionByName(refined), "quotas")
     return quotas
 
 
-def _quota_table(spark: SparkSession, quotas: list[_Quota]) -> DataFrame:
-    rows = pa.Table.from_pylist([{"quota": number, **vars(quota)} for number, quota in enumerate(quotas)], _QUOTAS)
-    return F.broadcast(spark.createDataFrame(rows))
+def _with_quotas(rows: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Quotas are broadcast if their measured size allows; else adaptive execution splits a hot source's join."""
+    (size,) = quotas.agg(F.sum(F.zeroifnull(F.octet_length("source")) + _QUOTA_BYTES)).first()
+    lookup = F.broadcast(quotas) if (size or 0) <= BROADCAST_BYTES else quotas
+    return join_lookup(rows, lookup, {"source": F.col("source").cast("string")}, "inner")
 
 
-def _with_quotas(sized: DataFrame, quotas: list[_Quota]) -> DataFrame:
-    return join_lookup(sized, _quota_table(sized.sparkSession, quotas), ["source"], "inner")
-
-
-def _refine(sized: DataFrame, quotas: list[_Quota], shift: int) -> list[_Quota]:
-    """Fix the threshold bits from ``shift`` up; return the quotas whose boundary bucket holds several hashes."""
+def _refine(sized: DataFrame, quotas: DataFrame, shift: int) -> DataFrame:
+    """Fix the threshold bits from ``shift`` up. Words stay wanted only if the boundary bucket holds several hashes."""
     in_boundary = F.shiftright("hash", shift + _BUCKET_BITS) == F.shiftright("threshold", shift + _BUCKET_BITS)
     histogram = (
         _with_quotas(sized, quotas)
         .where(in_boundary)
-        .groupBy("quota", "wanted", F.shiftright("hash", shift).alias("bucket"))
+        .groupBy(*quotas.columns, F.shiftright("hash", shift).alias("bucket"))
         .agg(F.sum("size").alias("words"), (F.min("hash") < F.max("hash")).alias("divisible"))
     )
-    words_before = F.sum("words").over(Window.partitionBy("quota").orderBy("bucket")) - F.col("words")
-    boundaries = histogram.withColumn("wanted", F.col("wanted") - words_before).where(
-        (F.col("wanted") > 0) & (F.col("wanted") <= F.col("words"))
-    )
-    unsettled = []
-    for boundary in boundaries.collect():
-        quota = quotas[boundary.quota]
-        quota.threshold, quota.wanted = boundary.bucket << shift, boundary.wanted
-        if boundary.divisible:
-            unsettled.append(quota)
-        elif 2 * boundary.wanted >= boundary.words:
-            quota.threshold += 1 << shift
-    return unsettled
+    words, wanted, divisible = F.col("words"), F.col("wanted"), F.col("divisible")
+    words_before = F.sum(words).over(Window.partitionBy("source", "budget").orderBy("bucket")) - words
+    boundaries = histogram.withColumn("wanted", wanted - words_before).where((wanted > 0) & (wanted <= words))
+    taken_whole = ~divisible & (2 * wanted >= words)
+    refined = {
+        "threshold": F.shiftleft(F.col("bucket") + taken_whole.cast("long"), shift),
+        "wanted": F.when(divisible, wanted).otherwise(0.0),
+    }
+    return boundaries.withColumns(refined).select(*quotas.columns)

@@ -3,19 +3,49 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import cycle
 
+import pyarrow as pa
 import pytest
 
+from creditflow.llm import mixing
 from creditflow.llm.mixing import mix_sources, plan_mix, share_budget
 from creditflow.llm.queries import read_table, source_mix
-from tests.llm.corpus import documents, stored_rows
+from tests.llm.corpus import documents, stored_rows, table
 
 
-def test_what_a_source_cannot_supply_is_shared_again_until_all_fit():
+def test_what_a_source_cannot_supply_is_shared_again_until_all_fit(spark):
     sizes, weights = {"a": 900, "b": 90, "c": 10, "d": 0}, {"a": 3, "b": 1, "c": 4, "d": 1}
-    assert share_budget(sizes, weights, Fraction(1), 3) == {"a": 727.5, "b": 242.5, "c": 30, "d": 0}
-    assert share_budget(sizes, weights, Fraction(1), 2) == {"a": 800, "b": 180, "c": 20, "d": 0}
-    assert share_budget(sizes, {"c": 1}, Fraction(1), 3) == {"a": 0, "b": 0, "c": 30, "d": 0}
+
+    def targets(given, max_repeats):
+        rows = [(source, size, given.get(source, 0)) for source, size in sizes.items()]
+        sources = table(spark, rows, pa.schema({"source": "string", "source_size": "int64", "weight": "int64"}))
+        return dict(sources.select("source", share_budget(sources, 1, max_repeats)).collect())
+
+    assert targets(weights, 3) == {"a": 727.5, "b": 242.5, "c": 30, "d": 0}
+    assert targets(weights, 2) == {"a": 800, "b": 180, "c": 20, "d": 0}
+    assert targets({"c": 1}, 3) == {"a": 0, "b": 0, "c": 30, "d": 0}
+
+
+def test_more_sources_than_can_be_broadcast_all_get_their_exact_target(spark, set_conf, monkeypatch):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+    rng = random.Random(15)
+    sources = [f"host{number}" for number in range(110_000)] + ["hot"] * 55_000 + [None] * 50
+    rows = [(number, "w " * rng.randint(0, 9), None, source) for number, source in enumerate(sources)]
+    plan = plan_mix(documents(spark, rows), (1, 2, 3)).toArrow().to_pylist()
+
+    sizes, taken = Counter(), Counter()
+    for row in plan:
+        sizes[row["source"]] += len(rows[row["doc_id"]][1]) // 2
+        taken[row["source"]] += row["size"] * row["repeats"]
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle((1, 2, 3))))
+    words_left, weight_left, expected = Fraction(sizes.total()), sum(weights.values()), {}
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        target = min(words_left * weights[source] / weight_left, 3 * sizes[source])
+        words_left, weight_left, expected[source] = words_left - target, weight_left - weights[source], float(target)
+    assert len(plan) == len(rows) and {row["source"]: row["target"] for row in plan} == expected
+    assert max(abs(taken[source] - target) for source, target in expected.items()) <= 4.5
 
 
 def test_every_budget_is_met_within_half_a_document_and_budgets_are_nested(spark):
