@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from creditflow.llm.arrays import Ragged, distinct, find, portions, ranges
 from creditflow.llm.hashing import fold, folding, hash_shingles, hash_words
-from creditflow.llm.id_filters import without_ids
 from creditflow.llm.tasks import PIECE_BYTES, ids_and_texts, map_text, row_weights, whole_text
-from creditflow.storage import materialize
+from creditflow.storage import materialize, scratch_folder
+
+PART_SHINGLES = 100_000
 
 _WORDS = folding("".join(char for char in map(chr, range(128)) if not char.isalnum()))
 # Odd, so that no bit's vote is tied, and under 256, so that its count fits a byte.
@@ -57,7 +58,7 @@ class Matching:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), part_shingles: int = 100_000
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), part_shingles: int = PART_SHINGLES
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``item_id``, and ``first_word`` and ``similarity`` of the best
     stretch (the first, if tied).
@@ -66,6 +67,32 @@ def find_leaks(
     ``docs`` is searched on its own, also if ids are null or repeated. Other columns are ignored, and an empty table
     gives no rows. The corpus is scanned once for every ``part_shingles`` shingles of the benchmark.
     """
+    schema = "doc_id long, item_id long, first_word long, similarity double"
+    texts, searches = ids_and_texts(docs), _searches(benchmark, matching, part_shingles)
+    return reduce(DataFrame.union, (materialize(texts.mapInArrow(search.run, schema), "leaks") for search in searches))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), part_shingles: int = PART_SHINGLES
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in whose text ``find_leaks`` finds nothing.
+
+    Each row is judged by its own text where it is read, so ids play no part and nothing is shuffled. Between two
+    parts of the benchmark the remaining rows are stored, in two scratch folders in turn.
+    """
+    spark = docs.sparkSession
+    scratch = scratch_folder(spark, "remaining")
+    for number, search in enumerate(_searches(benchmark, matching, part_shingles)):
+        if number:
+            folder = f"{scratch}/{number % 2}"
+            docs.write.mode("overwrite").parquet(folder)
+            docs = spark.read.schema(docs.schema).parquet(folder)
+        docs = docs.where(~map_text(whole_text(), search.holds_item, "boolean"))
+    return docs
+
+
+def _searches(benchmark: DataFrame, matching: Matching, part_shingles: int) -> Iterator[_Search]:
+    """The benchmark in parts of about ``part_shingles`` shingles, each collected only when it is asked for."""
     shingles = map_text(whole_text(), lambda texts: matching.shingles(texts).to_lists(), "array<long>")
     items = materialize(
         benchmark.select(F.col("item_id").cast("long"), shingles.alias("shingles"))
@@ -79,20 +106,11 @@ def find_leaks(
     def shingles_of(rows: DataFrame) -> DataFrame:
         return rows.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
 
-    def search_for(part: DataFrame) -> DataFrame:
-        shared = shingles_of(items).groupBy("shingle").count().where(F.col("count") > 1)
+    shared = shingles_of(items).groupBy("shingle").count().where(F.col("count") > 1)
+    for number in range(parts):
+        part = items.where(F.pmod(F.xxhash64("shingles"), F.lit(parts)) == number)
         holders = shared.join(shingles_of(part), "shingle", "left_semi").toArrow()
-        search = _Search(matching, part.toArrow(), holders.sort_by("shingle"), count)
-        schema = "doc_id long, item_id long, first_word long, similarity double"
-        return materialize(ids_and_texts(docs).mapInArrow(search.run, schema), "leaks")
-
-    part_of_item = F.pmod(F.xxhash64("shingles"), F.lit(parts))
-    return reduce(DataFrame.union, (search_for(items.where(part_of_item == part)) for part in range(parts)))
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id belongs to no text that holds a benchmark item."""
-    return without_ids(docs, find_leaks(docs, benchmark, matching))
+        yield _Search(matching, part.toArrow(), holders.sort_by("shingle"), count)
 
 
 def fingerprint_windows(shingles: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
@@ -143,21 +161,33 @@ class _Search:
     item_count: int
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = self.items["shingles"]
-        items = Ragged.from_lengths(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy())
-        windows, item_ids = _ItemWindows(items, self.matching.radius), self.items["item_id"].to_pylist()
+        item_ids = self.items["item_id"].to_pylist()
         for batch in batches:
             for piece in portions(row_weights(batch["text"]), PIECE_BYTES):
-                texts, ids = self.matching.shingles(batch["text"][piece]), batch["doc_id"][piece].to_pylist()
-                best: dict[tuple[int, int], tuple[int, float]] = {}
-                for row, item, start in sorted(windows.placements(texts)):
-                    stretch = texts[row][max(start, 0) : start + len(items[item])]
-                    similarity = self._similarity(items[item], stretch)
-                    if similarity >= self.matching.similarity and similarity > best.get((row, item), (0, 0))[1]:
-                        best[row, item] = max(start, 0), similarity
+                best, ids = self._best_stretches(batch["text"][piece]), batch["doc_id"][piece].to_pylist()
                 leaks = [(ids[row], item_ids[item], *stretch) for (row, item), stretch in best.items()]
                 yield pa.RecordBatch.from_struct_array(pa.array(leaks, pa.struct(_LEAKS)))
 
+    def holds_item(self, piece: pa.Array) -> pa.Array:
+        return pa.array(np.isin(np.arange(len(piece)), [row for row, _ in self._best_stretches(piece)]))
+
+    @cached_property
+    def _windows(self) -> _ItemWindows:
+        """Built in the task, since the index is far larger than the items."""
+        lists = self.items["shingles"]
+        items = Ragged.from_lengths(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy())
+        return _ItemWindows(items, self.matching.radius)
+
+    def _best_stretches(self, piece: pa.Array) -> dict[tuple[int, int], tuple[int, float]]:
+        """By the numbers of a text and of an item in it: the first word and the similarity of its best stretch."""
+        texts, items, best = self.matching.shingles(piece), self._windows.items, {}
+        for row, item, start in sorted(self._windows.placements(texts)):
+            stretch = texts[row][max(start, 0) : start + len(items[item])]
+            similarity = self._similarity(items[item], stretch)
+            if similarity >= self.matching.similarity and similarity > best.get((row, item), (0, 0))[1]:
+                best[row, item] = max(start, 0), similarity
+        return best
+
     def _similarity(self, item: np.ndarray, stretch: np.ndarray) -> float:
         """Weighted Jaccard similarity of two multisets of shingles."""
         shingles, numbers = np.unique(np.concatenate((item, stretch)), return_inverse=True)
@@ -173,7 +203,7 @@ class _ItemWindows:
     """The fingerprints of all items' windows, indexed by window size."""
 
     def __init__(self, items: Ragged, radius: int):
-        self._items = items
+        self.items = items
         size_of = _WINDOW_SIZES[np.searchsorted(_WINDOW_SIZES, items.lengths, side="right") - 1]
         self._sizes, self._starts, self._indexes = distinct(size_of).tolist(), [], []
         for size, fingerprints in zip(self._sizes, fingerprint_windows(items.values, self._sizes)):
@@ -189,8 +219,8 @@ class _ItemWindows:
             for size, starts, index, fingerprints in by_size:
                 windows, entries = index.search(fingerprints[:_WINDOWS_AT_ONCE])
                 in_text, in_item = windows + begin, starts[entries]
-                rows, items = texts.rows_at(in_text), self._items.rows_at(in_item)
-                first_word = (in_text - texts.starts[rows]) - (in_item - self._items.starts[items])
+                rows, items = texts.rows_at(in_text), self.items.rows_at(in_item)
+                first_word = (in_text - texts.starts[rows]) - (in_item - self.items.starts[items])
                 inside = in_text + size <= texts.offsets[rows + 1]
                 found.update(map(tuple, np.column_stack((rows, items, first_word))[inside].tolist()))
         return found

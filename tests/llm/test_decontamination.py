@@ -56,6 +56,21 @@ def test_a_phrase_that_all_items_share_is_no_leak(spark):
     assert find_leaks(documents(spark, [(1, f"{instruction} {prose(rng, 5)}")]), benchmark).collect() == []
 
 
+@pytest.mark.parametrize("part_shingles", [1000, 100])
+def test_rows_are_dropped_by_their_own_text_without_a_shuffle(spark, tmp_path, capsys, part_shingles):
+    rng = random.Random(12)
+    items = [prose(rng, 20) for _ in range(20)]
+    clean = [(doc_id, prose(rng, 40)) for doc_id in (None, *range(19))]
+    leaking = [(doc_id, f"{text} {item}") for (doc_id, text), item in zip(clean, items)]
+    documents(spark, clean + leaking).write.parquet(f"{tmp_path}/docs")
+    docs, benchmark = spark.read.parquet(f"{tmp_path}/docs"), table(spark, enumerate(items), BENCHMARK)
+    kept = drop_contaminated(docs, benchmark, part_shingles=part_shingles)
+    kept.explain()
+    physical = capsys.readouterr().out
+    assert "Exchange" not in physical and physical.count("FileScan") == 1
+    assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=repr) == sorted(clean, key=repr)
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = "die Straße ist lang und der Weg ist weit"
     benchmark = table(spark, [(1, None), (2, ""), (3, "too short"), (None, item), (4, item)], BENCHMARK)
