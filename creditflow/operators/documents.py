@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from creditflow.functions.markup import only_xml_characters
 from creditflow.functions.text import delimited_line
 from creditflow.layout import CLIENT, HEADER, OPERATION, ROUTES, RUNON, VALUE_COLUMNS, XML_DECLARATION
+from creditflow.operators.flatten import flatten_operations
 from creditflow.operators.fragments import OPERATION_DEPTH, client_tag, root_tag, with_operation_xml, written_columns
 from creditflow.operators.joins import join_lookup
 from creditflow.operators.ordering import first_per_group, number_sorted, sort_rendered
@@ -47,11 +48,18 @@ def client_blocks(operations: DataFrame) -> DataFrame:
     return operations.select("dt_data", "route", *CLIENT.columns).distinct()
 
 
-def nest_operations(flat: DataFrame, row_id: str) -> DataFrame:
-    """Give each row its block's ``cli_tag``, its place ``seq`` in the block, and the ``block_size``."""
+def nest_operations(staged: DataFrame, row_id: str) -> DataFrame:
+    """Give each staged row its block's ``cli_tag``, its place ``seq`` in the block, and the ``block_size``.
+
+    Rows are flattened after the shuffle, so that sampling the ranges does not repeat that work.
+    """
+
+    def render(unrendered: DataFrame) -> DataFrame:
+        return with_operation_xml(flatten_operations(unrendered))
+
     block = ["dt_data", *_BLOCK]
-    rows = flat.select("dt_data", *_block_key(), "op_pos", row_id, *CLIENT.columns, *_WRITTEN)
-    ordered = sort_rendered(rows, [*block, "op_pos"], with_operation_xml, ["op_xml", row_id])
+    rows = staged.select("dt_data", *_block_key(), "op_pos", row_id, *CLIENT.columns, *OPERATION.struct_type().names)
+    ordered = sort_rendered(rows, [*block, "op_pos"], render, ["op_xml", row_id])
     numbered = number_sorted(ordered.select(*block, row_id, *CLIENT.columns), block)
     return numbered.select(
         row_id,

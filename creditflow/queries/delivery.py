@@ -133,8 +133,8 @@ def operation_xml_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_block_nesting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client block of each staged operation and its place in it, for blocks of any size."""
-    flat = Inputs(spark, data_dir).operations()
-    return documents.nest_operations(flat.withColumn("tpctrl", control_type("tpctrl")), "op_id")
+    staged = Inputs(spark, data_dir).read("credit_ops")
+    return documents.nest_operations(staged.withColumn("tpctrl", control_type("tpctrl")), "op_id")
 
 
 def _deliver_route(inputs: Inputs, route: str) -> DataFrame:
