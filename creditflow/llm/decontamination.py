@@ -1,17 +1,16 @@
-"""Finding benchmark items inside documents, by SimHash fingerprints of item-sized windows.
-
-Each item gets a window size from a fixed ladder, at least two thirds of its own, and all its windows of that size
-are fingerprinted (Charikar, 2002). So is every window of those sizes in every document. Two fingerprints within the
-Hamming radius differ in at most a quarter of it in one of their four 16-bit blocks, so four tables that list each
-fingerprint under all such block values find every one (Norouzi et al., "Fast Search in Hamming Space with
-Multi-Index Hashing", 2012). Each find places the item in the document, where the exact weighted Jaccard similarity
-of their shingles decides. The corpus is only scanned; the items travel to it in parts of bounded size.
+"""Finding benchmark items inside documents, by the weighted Jaccard similarity of item-sized stretches.
+
+A stretch can reach a similarity only if it holds that share of the item's weight. So the items' shingles are looked
+up in the sorted shingles of the texts, and wherever enough of an item's weight lies within its length, the exact
+similarity of every stretch around that place decides. The first step is an upper bound and no estimate, so the result
+is that of comparing every item with every stretch. The corpus is only scanned; the items travel to it in parts of
+bounded size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -21,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm.arrays import Ragged, distinct, find, portions, ranges
+from creditflow.llm.arrays import Ragged, find, portions, ranges, runs
 from creditflow.llm.hashing import fold, folding, hash_shingles, hash_words
 from creditflow.llm.tasks import PIECE_BYTES, ids_and_texts, map_text, row_weights, whole_text
 from creditflow.storage import materialize, scratch_folder
@@ -29,10 +28,9 @@ from creditflow.storage import materialize, scratch_folder
 PART_SHINGLES = 100_000
 
 _WORDS = folding("".join(char for char in map(chr, range(128)) if not char.isalnum()))
-# Odd, so that no bit's vote is tied, and under 256, so that its count fits a byte.
-_WINDOW_SIZES = np.array([1, 3, 5, 7, 11, 15, 21, 31, 45, 63, 91, 127, 181, 255])
-_BLOCKS, _BLOCK_VALUES = 4, 2**16
-_WINDOWS_AT_ONCE = 2**13
+# Weights are whole multiples of a small unit, so sums are exact and rounding decides no tie.
+_WEIGHT_UNIT = 2**-32
+_HITS_AT_ONCE = 2**18
 _LEAKS = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()})
 
 
@@ -42,13 +40,12 @@ class Matching:
 
     Words are runs of ASCII letters, digits and non-ASCII characters, in lower case. The item and a stretch of its
     length must have a weighted Jaccard ``similarity`` on shingles of ``shingle_words`` words, where a shingle weighs
-    less the more items hold it, and windows whose fingerprints differ in at most ``radius`` of 64 bits. An item with
-    fewer than ``min_words`` words would match innocent text and is not looked for.
+    less the more items hold it. A stretch that reaches over an end of the document is cut there. An item with fewer
+    than ``min_words`` words would match innocent text and is not looked for.
     """
 
     shingle_words: int = 2
     similarity: float = 0.6
-    radius: int = 11
     min_words: int = 6
 
     def shingles(self, texts: pa.Array) -> Ragged:
@@ -113,42 +110,76 @@ def _searches(benchmark: DataFrame, matching: Matching, part_shingles: int) -> I
         yield _Search(matching, part.toArrow(), holders.sort_by("shingle"), count)
 
 
-def fingerprint_windows(shingles: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
-    """Per size, the SimHash of every window: each bit is that of the majority of its shingles' hashes.
+def stretch_similarities(item: np.ndarray, text: np.ndarray, weigh: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The weighted Jaccard similarity, as multisets, of ``item`` and each stretch from start ``1 - len(item)`` on.
 
-    Each bit is spread to a byte, so one 64-bit addition advances eight running counts. Counts overflow into their
-    neighbours, but the difference of two running sums is exact while a window has fewer than 256 shingles.
+    A shingle of the text is shared in the stretches that hold it, except those in which earlier occurrences have
+    used up the item's. These stretches are consecutive, so one running sum gives the shared weight of all.
     """
-    running = np.zeros((len(shingles) + 1, 8), np.uint64)
-    np.cumsum(np.unpackbits(shingles.view(np.uint8)).view(np.uint64).reshape(-1, 8), axis=0, out=running[1:])
-    counts = ((running[size:] - running[:-size]).view(np.uint8) for size in sizes)
-    return [np.packbits(ones > size // 2).view(np.uint64) for size, ones in zip(sizes, counts)]
-
-
-class HammingIndex:
-    """Finds all ``fingerprints`` within ``radius`` bits of a query."""
-
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius, self._tables = fingerprints, radius, []
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        for block in range(_BLOCKS):
-            keys = (fingerprints.view(np.uint16)[block::_BLOCKS, None] ^ flips).ravel()
-            listed = (np.argsort(keys, kind="stable") // len(flips)).astype(np.min_scalar_type(len(fingerprints)))
-            counts = np.bincount(keys, minlength=_BLOCK_VALUES)
-            self._tables.append((counts > 0, Ragged.from_lengths(listed, counts)))
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a query's number and a fingerprint's."""
-        pairs = []
-        for block, (occupied, table) in enumerate(self._tables):
-            keys = queries.view(np.uint16)[block::_BLOCKS].astype(np.int64)
-            asking = np.flatnonzero(occupied[keys])
-            listed = table.take(keys[asking])
-            asking = np.repeat(asking, listed.lengths)
-            near = np.bitwise_count(queries[asking] ^ self._fingerprints.take(listed.values)) <= self._radius
-            pairs.append(asking[near] << 32 | listed.values[near])
-        return np.divmod(distinct(np.concatenate(pairs)), 2**32)
+    size, weights, order = len(item), weigh(text), np.argsort(text, kind="stable")
+    ordered = text[order]
+    earlier = np.arange(len(text)) - _equal_ranges(np.sort(item), ordered)[1]
+    used_up_until = np.where(earlier >= np.searchsorted(ordered, ordered), order.take(earlier, mode="clip"), -size)
+    steps = np.concatenate((np.zeros(size, np.int64), -weights))
+    np.add.at(steps, np.maximum(order, used_up_until + size), weights[order])
+    shared, running = np.cumsum(steps)[:-1], _running_sums(np.pad(weights, size - 1))
+    return shared / (weigh(item).sum() + running[size:] - running[:-size] - shared)
+
+
+def _equal_ranges(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value: where its occurrences in the ascending ``ordered`` start, and how many there are."""
+    starts = np.searchsorted(ordered, values)
+    return starts, np.searchsorted(ordered, values, side="right") - starts
+
+
+def _running_sums(values: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(values)))
+
+
+class ItemProbes:
+    """Finds all places at which a stretch could have the given ``similarity`` with one of the ``items``.
+
+    An item's lightest shingles, up to half the weight that a stretch must share, are taken as present everywhere.
+    Only the others, its probes, are looked up, so a phrase that many items hold does not call up all of them.
+    """
+
+    def __init__(self, items: Ragged, weigh: Callable[[np.ndarray], np.ndarray], similarity: float):
+        self.items = items
+        owners, weights = items.row_numbers(), weigh(items.values)
+        order = np.lexsort((items.values, weights, owners))
+        shingles, weights = items.values[order], weights[order]
+        running = _running_sums(weights)
+        self._needed = (similarity * np.diff(running[items.offsets])).astype(np.int64)
+
+        first, after = runs(owners, shingles)
+        granted = running[after] - running[items.starts[owners[first]]] <= self._needed[owners[first]] // 2
+        np.subtract.at(self._needed, owners[first[granted]], (running[after] - running[first])[granted])
+        probes = first[~granted]
+        self._shingles, self._owners, self._weights = shingles[probes], owners[probes], weights[probes]
+        self._offsets = np.searchsorted(probes, items.offsets)
+
+    def search(self, texts: Ragged) -> Iterator[list[int]]:
+        """Text, item, and the first and last start of a range of stretches; those of one pair come in text order."""
+        order = np.argsort(texts.values)
+        starts, counts = _equal_ranges(texts.values[order], self._shingles)
+        for group in portions(np.diff(_running_sums(counts)[self._offsets]), _HITS_AT_ONCE):
+            probes = np.arange(self._offsets[group.start], self._offsets[group.stop])
+            places = order[ranges(starts[probes], counts[probes])]
+            yield from self._heavy_ranges(texts, np.repeat(probes, counts[probes]), places)
+
+    def _heavy_ranges(self, texts: Ragged, probes: np.ndarray, places: np.ndarray) -> list[list[int]]:
+        """The stretches over each hit from which enough weight follows, as it does from a similar stretch's first."""
+        keys = self._owners[probes] << 32 | places
+        order = np.argsort(keys)
+        keys, running = keys[order], _running_sums(self._weights[probes[order]])
+        items, places = np.divmod(keys, 2**32)
+        sizes = self.items.lengths[items]
+        heavy = running[np.searchsorted(keys, keys + sizes)] - running[:-1] >= self._needed[items]
+
+        items, sizes, rows = items[heavy], sizes[heavy], texts.rows_at(places[heavy])
+        words = places[heavy] - texts.starts[rows]
+        first, after = runs(items, rows, np.cumsum(np.diff(words, prepend=0) > sizes))
+        return np.column_stack((rows[first], items[first], words[first] - sizes[first] + 1, words[after - 1])).tolist()
 
 
 @dataclass(frozen=True)
@@ -172,55 +203,26 @@ class _Search:
         return pa.array(np.isin(np.arange(len(piece)), [row for row, _ in self._best_stretches(piece)]))
 
     @cached_property
-    def _windows(self) -> _ItemWindows:
-        """Built in the task, since the index is far larger than the items."""
+    def _probes(self) -> ItemProbes:
+        """Built in the task, since the probes are larger than the items."""
         lists = self.items["shingles"]
         items = Ragged.from_lengths(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy())
-        return _ItemWindows(items, self.matching.radius)
+        return ItemProbes(items, self._weigh, self.matching.similarity)
 
     def _best_stretches(self, piece: pa.Array) -> dict[tuple[int, int], tuple[int, float]]:
         """By the numbers of a text and of an item in it: the first word and the similarity of its best stretch."""
-        texts, items, best = self.matching.shingles(piece), self._windows.items, {}
-        for row, item, start in sorted(self._windows.placements(texts)):
-            stretch = texts[row][max(start, 0) : start + len(items[item])]
-            similarity = self._similarity(items[item], stretch)
+        texts, items, best = self.matching.shingles(piece), self._probes.items, {}
+        for row, item, first, last in self._probes.search(texts):
+            size, begin = len(items[item]), max(first, 0)
+            around = stretch_similarities(items[item], texts[row][begin : last + size], self._weigh)
+            similarities = around[first - begin + size - 1 : last - begin + size]
+            start, similarity = first + int(similarities.argmax()), float(similarities.max())
             if similarity >= self.matching.similarity and similarity > best.get((row, item), (0, 0))[1]:
                 best[row, item] = max(start, 0), similarity
         return best
 
-    def _similarity(self, item: np.ndarray, stretch: np.ndarray) -> float:
-        """Weighted Jaccard similarity of two multisets of shingles."""
-        shingles, numbers = np.unique(np.concatenate((item, stretch)), return_inverse=True)
-        counts = [np.bincount(side, minlength=len(shingles)) for side in np.split(numbers, [len(item)])]
+    def _weigh(self, shingles: np.ndarray) -> np.ndarray:
         places, shared = find(self.holders["shingle"].to_numpy(), shingles)
         holders = np.ones(len(shingles))
         holders[shared] = self.holders["count"].to_numpy()[places[shared]]
-        weights = np.log1p(self.item_count / holders)
-        return float(weights @ np.minimum(*counts) / (weights @ np.maximum(*counts)))
-
-
-class _ItemWindows:
-    """The fingerprints of all items' windows, indexed by window size."""
-
-    def __init__(self, items: Ragged, radius: int):
-        self.items = items
-        size_of = _WINDOW_SIZES[np.searchsorted(_WINDOW_SIZES, items.lengths, side="right") - 1]
-        self._sizes, self._starts, self._indexes = distinct(size_of).tolist(), [], []
-        for size, fingerprints in zip(self._sizes, fingerprint_windows(items.values, self._sizes)):
-            self._starts.append(ranges(items.starts, np.where(size_of == size, items.lengths - size + 1, 0)))
-            self._indexes.append(HammingIndex(fingerprints[self._starts[-1]], radius))
-
-    def placements(self, texts: Ragged) -> set[tuple[int, int, int]]:
-        """(text, item, word of the text at which the item would start) for all windows with close fingerprints."""
-        found = set()
-        for begin in range(0, len(texts.values), _WINDOWS_AT_ONCE):
-            shingles = texts.values[begin : begin + _WINDOWS_AT_ONCE + _WINDOW_SIZES[-1]]
-            by_size = zip(self._sizes, self._starts, self._indexes, fingerprint_windows(shingles, self._sizes))
-            for size, starts, index, fingerprints in by_size:
-                windows, entries = index.search(fingerprints[:_WINDOWS_AT_ONCE])
-                in_text, in_item = windows + begin, starts[entries]
-                rows, items = texts.rows_at(in_text), self.items.rows_at(in_item)
-                first_word = (in_text - texts.starts[rows]) - (in_item - self.items.starts[items])
-                inside = in_text + size <= texts.offsets[rows + 1]
-                found.update(map(tuple, np.column_stack((rows, items, first_word))[inside].tolist()))
-        return found
+        return np.rint(np.log1p(self.item_count / holders) / _WEIGHT_UNIT).astype(np.int64)

@@ -1,36 +1,95 @@
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from creditflow.llm.decontamination import HammingIndex, drop_contaminated, find_leaks, fingerprint_windows
+from creditflow.llm.arrays import Ragged
+from creditflow.llm.decontamination import ItemProbes, drop_contaminated, find_leaks, stretch_similarities
 from creditflow.llm.queries import benchmark_leaks
 from tests.llm.corpus import documents, edited, prose, stored_rows, table
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 
-def test_fingerprints_are_the_majority_bits_of_their_windows():
-    shingles = np.random.default_rng(9).integers(0, 2**64, 1200, np.uint64)
-    shingles[300:700] = 2**64 - 1
-    bits = shingles[:, None] >> np.arange(64, dtype=np.uint64) & 1
-    for size, found in zip((1, 21, 255), fingerprint_windows(shingles, [1, 21, 255])):
-        majority = np.lib.stride_tricks.sliding_window_view(bits, size, axis=0).sum(axis=2) * 2 > size
-        assert found.tolist() == [sum(1 << bit for bit in np.flatnonzero(row).tolist()) for row in majority]
+def weigh(shingles):
+    return shingles % 3 + 1
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 11])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
-    rng = np.random.default_rng(radius)
-    stored = rng.integers(0, 2**64, 400, np.uint64)
-    flips = [sum(1 << bit for bit in rng.choice(64, size % 15, replace=False).tolist()) for size in range(4000)]
-    queries = rng.choice(stored, len(flips)) ^ np.array(flips, np.uint64)
-    expected = np.argwhere(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert np.column_stack(HammingIndex(stored, radius).search(queries)).tolist() == expected.tolist()
+@pytest.mark.parametrize("size", [1, 21, 255])
+def test_similarities_are_the_weighted_jaccard_of_their_stretches(size):
+    item, text = np.split(np.random.default_rng(9).integers(0, 8, size + 200), [size])
+    weights, expected = weigh(np.arange(8)), []
+    for start in range(1 - size, len(text)):
+        counts = [np.bincount(side, minlength=8) for side in (item, text[max(start, 0) : start + size])]
+        expected.append(weights @ np.minimum(*counts) / (weights @ np.maximum(*counts)))
+    assert stretch_similarities(item, text, weigh).tolist() == expected
+
+
+@pytest.mark.parametrize("similarity", [0.3, 0.6, 0.8, 1.0])
+def test_the_probes_reach_every_similar_stretch(monkeypatch, similarity):
+    monkeypatch.setattr("creditflow.llm.decontamination._HITS_AT_ONCE", 1000)
+    rng = np.random.default_rng(8)
+    items, texts = (Ragged.from_lengths(rng.integers(0, 12, sum(range(end))), np.arange(1, end)) for end in (25, 60))
+    found = ItemProbes(items, weigh, similarity).search(texts)
+    reached = {(row, item, start) for row, item, first, last in found for start in range(first, last + 1)}
+    similar = {
+        (row, item, place + 1 - len(items[item]))
+        for row, item in np.ndindex(len(texts), len(items))
+        for place in np.flatnonzero(stretch_similarities(items[item], texts[row], weigh) >= similarity).tolist()
+    }
+    assert similar and similar <= reached
+
+
+def brute_force_leaks(texts, items):
+    """By text and item, the first word and similarity of the best stretch, from trying every stretch."""
+    texts, items = ([list(pairwise(text.split())) for text in side] for side in (texts, items))
+    holders, leaks = Counter(shingle for item in items for shingle in set(item)), {}
+
+    def weight(shingles):
+        return math.fsum(math.log1p(len(items) / holders.get(shingle, 1)) for shingle in shingles.elements())
+
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            if set(item).isdisjoint(text):
+                continue
+            for start in range(1 - len(item), len(text)):
+                wanted, stretch = Counter(item), Counter(text[max(start, 0) : start + len(item)])
+                similarity = round(weight(wanted & stretch) / weight(wanted | stretch), 12)
+                if similarity >= 0.6 and similarity > leaks.get((doc_id, item_id), (0, 0))[1]:
+                    leaks[doc_id, item_id] = max(start, 0), similarity
+    return leaks
+
+
+def copies_with_changed_words(rng):
+    items = [prose(rng, size) for size in (6, 9, 12, 16, 22, 32, 46, 64) for _ in range(5)]
+    copies = [edited(rng, item, edits) for item in items for edits in range(1, 6)]
+    return [f"{prose(rng, rng.choice([0, 9]))} {copy} {prose(rng, rng.choice([0, 9]))}" for copy in copies], items
+
+
+def texts_of_few_different_words(rng):
+    items = [" ".join(rng.choices("abc", [6, 4, 1], k=size)) for size in range(6, 30, 2)]
+    return [" ".join(rng.choices("abcd", [12, 8, 2, 1], k=size)) for size in range(0, 120, 3)], items
+
+
+@pytest.mark.parametrize("corpus", [copies_with_changed_words, texts_of_few_different_words])
+def test_leaks_are_exactly_those_of_brute_force(spark, corpus):
+    # The items and their altered copies are made up for the test.
+    texts, items = corpus(random.Random(15))
+    expected = brute_force_leaks(texts, items)
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, enumerate(items), BENCHMARK)
+    leaks = sorted(tuple(leak) for leak in find_leaks(docs, benchmark).collect())
+
+    assert len(leaks) == len(expected) > 100
+    assert leaks == [(*pair, first, pytest.approx(value)) for pair, (first, value) in sorted(expected.items())]
+    kept = {row.doc_id for row in drop_contaminated(docs, benchmark).collect()}
+    assert kept == set(range(len(texts))) - {doc_id for doc_id, _ in expected}
 
 
 def test_verbatim_and_edited_items_are_found_whatever_the_size_of_the_parts(spark):
