@@ -62,14 +62,16 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), bin_byt
     host = F.when(name.isNull(), F.xxhash64("page_id", "html")).otherwise(F.xxhash64(name))
     hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", host.alias("host"))
 
-    sizes = hosted.groupBy("host").agg(F.sum(F.zeroifnull(F.octet_length("html")) + ROW_BYTES).alias("bytes"))
+    page_bytes = F.zeroifnull(F.octet_length("html")) + ROW_BYTES
+    sizes = hosted.groupBy("host").agg(F.sum(page_bytes).alias("bytes"), F.count("*").alias("host_pages"))
     sizes = materialize(sizes, "host-sizes")
     bins = math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 1) / bin_bytes)
-    spread = sizes.select("host", F.least(F.ceil(F.col("bytes") * 4 / bin_bytes), F.lit(bins)).alias("parts"))
+    parts = F.least(F.ceil(F.col("bytes") * 4 / bin_bytes), F.lit(bins))
+    spread = sizes.select("host", "host_pages", parts.alias("parts"))
     large_hosts = materialize(spread.where(F.col("parts") > 1), "large-hosts")
 
     def with_parts(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, large_hosts, ["host"]).fillna({"parts": 1})
+        return join_lookup(rows, large_hosts, ["host"]).fillna({"parts": 1, "host_pages": 0})
 
     def bin_of(part: Column) -> Column:
         return ((F.pmod("host", F.lit(bins)) + part) % bins).alias("bin")
@@ -83,15 +85,21 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), bin_byt
     # All three visits to the pages read the output of this one shuffle, so each page is parsed once.
     binned = (
         with_parts(hosted.select("page_id", "url", "host", parsed))
-        .select("page_id", "url", "host", "page.*", own_bin)
+        .select("page_id", "url", "host", "host_pages", "page.*", own_bin)
         .repartition("bin")
     )
 
     def beside_pages(phrases: DataFrame):
         return binned.groupBy("bin").cogroup(in_all_bins(phrases).groupBy("bin"))
 
-    proposed = binned.groupBy("bin").applyInArrow(lambda rows: _Bin(rows, template).propose(), "host long, phrase long")
-    counts = beside_pages(proposed.distinct()).applyInArrow(
+    proposed = (
+        binned.groupBy("bin")
+        .applyInArrow(lambda rows: _Bin(rows, template).propose(), "host long, phrase long, surplus double")
+        .groupBy("host", "phrase")
+        .agg(F.sum("surplus").alias("surplus"))
+        .where(F.col("surplus") >= template.share / 2)
+    )
+    counts = beside_pages(proposed.drop("surplus")).applyInArrow(
         lambda rows, phrases: _Bin(_of_hosts(rows, phrases), template).count(phrases),
         "host long, phrase long, holders long, pages long",
     )
@@ -127,20 +135,32 @@ class _Bin:
         self._page = self._words.row_numbers()
         self._tokens = mix(self._words.values ^ self._hosts.view(np.uint64)[self._page])
         self._phrases = hash_windows(self._tokens, self._width).view(np.int64)
+        self._phrase_counts = np.maximum(self._words.lengths - self._width + 1, 0)
 
     def propose(self) -> pa.Table:
-        """The phrases that are common among their host's pages in this bin."""
+        """The phrases that may be common on their host, also those of a page that is its host's only one here.
+
+        ``surplus`` is by how much of the whole host their holders exceed half the required share of its pages here.
+        A common phrase's surpluses add up to the other half, so a lone page's own text need not visit every bin.
+        """
+        share, pages = self._template.share, self._pages_of(self._hosts)
+        host_pages = np.maximum(self._rows["host_pages"].to_numpy(), pages)
+        too_few = np.where(host_pages > pages, share / 2 * pages, np.maximum(share * pages, self._template.pages - 1))
+        once_is_enough = np.zeros(len(self._tokens), bool)
+        once_is_enough[ranges(self._words.starts, self._phrase_counts * (too_few < 1))] = True
+
         ends = self._words.offsets[1:]
         stream = np.insert((self._tokens >> 1).view(np.int64), ends, -1 - np.arange(len(ends)))
         suffixes = sort_suffixes(stream, self._width)
         opens = changes(*(stream.take(suffixes + step, mode="clip") for step in range(self._width)))
-        repeated = ~(opens & np.roll(opens, -1))
-        places = np.insert(np.arange(len(self._tokens)), ends, -1)[suffixes[repeated]]
-        examples = places[opens[repeated]]
-        holders = self._distinct_pages(np.cumsum(opens[repeated]) - 1, places, len(examples))
-        hosts = self._hosts[self._page[examples]]
-        common = (holders > 1) & (holders > self._template.share * self._pages_of(hosts))
-        return pa.table({"host": hosts[common], "phrase": self._phrases[examples[common]]})
+        wanted = ~(opens & np.roll(opens, -1)) | np.insert(once_is_enough, ends, False)[suffixes]
+        places = np.insert(np.arange(len(self._tokens)), ends, -1)[suffixes[wanted]]
+        examples = places[opens[wanted]]
+        holders = self._distinct_pages(np.cumsum(opens[wanted]) - 1, places, len(examples))
+        page = self._page[examples]
+        surplus = (holders - share / 2 * pages[page]) / host_pages[page]
+        phrases = pa.table({"host": self._hosts[page], "phrase": self._phrases[examples], "surplus": surplus})
+        return phrases.filter(holders > too_few[page])
 
     def count(self, phrases: pa.Table) -> pa.Table:
         """For each proposed phrase: the pages of this bin that hold it, and those of its host."""
@@ -179,7 +199,7 @@ class _Bin:
 
     def _occurrences(self, phrases: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """For each occurrence of one of the sorted ``phrases``: its row there, and its first token."""
-        places = ranges(self._words.starts, np.maximum(self._words.lengths - self._width + 1, 0))
+        places = ranges(self._words.starts, self._phrase_counts)
         phrase, found = find(phrases["phrase"].to_numpy(), self._phrases[places])
         return phrase[found], places[found]
 

@@ -67,6 +67,19 @@ def test_each_host_loses_its_own_template_however_it_is_divided(spark, bin_bytes
     assert result[0].n_template_words == 42
 
 
+@pytest.mark.parametrize("bin_bytes", [2**22, 2000])
+def test_hosts_of_few_large_pages_are_judged_alike_in_any_bins(spark, bin_bytes):
+    rng, rows, expected = random.Random(15), [], []
+    for host, (pages, holders) in enumerate([(1, 1), (2, 1), (2, 2), (3, 2), (4, 2), (5, 3), (9, 5), (10, 5)] * 4):
+        notice = prose(rng, 20)
+        for number in range(pages):
+            blocks = [prose(rng, 100)] + [notice] * (number < holders)
+            rows.append((len(rows), f"https://host{host}.example/{number}", "<p>".join(blocks)))
+            expected.append(blocks[0] if holders > max(1, pages / 2) else " ".join(blocks))
+    result = extract_main_text(table(spark, rows, PAGES), bin_bytes=bin_bytes).orderBy("page_id").collect()
+    assert [row.text for row in result] == expected
+
+
 def test_near_copies_of_one_article_keep_their_text(spark):
     rng = random.Random(14)
     article = prose(rng, 200)
