@@ -8,6 +8,9 @@ host's pages share is removed, and the unique runs are kept.
 Pages are dealt into bins of bounded size. Small hosts share a bin, and a large host spreads over many. A phrase that
 is common on the whole host is common in at least one of its bins, so the bins' suffix arrays propose phrases, and
 those are then counted over all of the host's pages.
+
+The template of one section of a host stands on too few pages for that. So on pages that declare no article, whole
+blocks are counted over the host as well, and removed if a fixed number of pages hold them.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.llm.arrays import Ragged, changes, covered, distinct, find, ranges, runs, sort_suffixes
@@ -40,6 +43,9 @@ class Template:
     It must stand on at least ``pages`` of the host's pages and on more than ``share`` of them. Inside what a page
     declares as its article, where repeated text is more often a quotation, it takes ``article_pages`` and
     ``article_share`` besides.
+
+    Whole blocks on at least ``block_pages`` of the host's pages that declare no article are removed from those pages
+    whatever their share, where one or several in a row are as long as a phrase.
     """
 
     phrase_tokens: int = 6
@@ -47,6 +53,7 @@ class Template:
     share: float = 0.5
     article_pages: int = 5
     article_share: float = 0.8
+    block_pages: int = 10
 
 
 def extract_main_text(pages: DataFrame, template: Template = Template(), bin_bytes: int = 2**22) -> DataFrame:
@@ -54,6 +61,7 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), bin_byt
 
     ``text`` is the article's blocks in page order, joined by single spaces; it is empty for null or empty ``html``.
     A page that repeats all its words, or most of its declared article, is a copy of an article and keeps its text.
+    Repeated blocks also stay where they are most of a page whose other blocks are short or variants of repeated ones.
     A page with a null url, or none of a host, is a host of its own. Every row is a page, also if ids are null or
     repeated. Other columns are ignored, and an empty table gives no rows. ``bin_bytes`` is the html whose text a task
     holds at once.
@@ -82,7 +90,7 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), bin_byt
 
     parsed = map_text(whole_text("html"), _parse, "blocks string, declared boolean").alias("page")
     own_bin = bin_of(F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))
-    # All three visits to the pages read the output of this one shuffle, so each page is parsed once.
+    # All four visits to the pages read the output of this one shuffle, so each page is parsed once.
     binned = (
         with_parts(hosted.select("page_id", "url", "host", parsed))
         .select("page_id", "url", "host", "host_pages", "page.*", own_bin)
@@ -90,7 +98,7 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), bin_byt
     )
 
     def beside_pages(phrases: DataFrame):
-        return binned.groupBy("bin").cogroup(in_all_bins(phrases).groupBy("bin"))
+        return binned.groupBy("bin").cogroup(phrases.groupBy("bin"))
 
     proposed = (
         binned.groupBy("bin")
@@ -99,7 +107,7 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), bin_byt
         .agg(F.sum("surplus").alias("surplus"))
         .where(F.col("surplus") >= template.share / 2)
     )
-    counts = beside_pages(proposed.drop("surplus")).applyInArrow(
+    counts = beside_pages(in_all_bins(proposed.drop("surplus"))).applyInArrow(
         lambda rows, phrases: _Bin(_of_hosts(rows, phrases), template).count(phrases),
         "host long, phrase long, holders long, pages long",
     )
@@ -108,8 +116,19 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), bin_byt
         ((holders >= template.pages) & (share > template.share)).alias("common"),
         ((holders >= template.article_pages) & (share > template.article_share)).alias("in_articles"),
     )
-    return beside_pages(verdicts.where("common")).applyInArrow(
-        lambda rows, phrases: _Bin(rows, template).keep_unique_runs(phrases),
+    repeated_blocks = (
+        binned.groupBy("bin")
+        .applyInArrow(
+            lambda rows: _Bin(rows.filter(pc.invert(rows["declared"])), template).count_blocks(),
+            "host long, block_key long, holders long, bin long",
+        )
+        .withColumn("holders", holders.over(Window.partitionBy("host", "block_key")))
+        .where(F.col("holders") >= template.block_pages)
+        .select("block_key", "bin")
+    )
+    repeats = in_all_bins(verdicts.where("common")).unionByName(repeated_blocks, allowMissingColumns=True)
+    return beside_pages(repeats).applyInArrow(
+        lambda rows, repeats: _Bin(rows, template).keep_unique_runs(repeats),
         "page_id long, url string, text string, n_template_words long",
     )
 
@@ -169,12 +188,21 @@ class _Bin:
         pages = self._pages_of(phrases["host"].to_numpy())
         return phrases.append_column("holders", [holders]).append_column("pages", [pages])
 
-    def keep_unique_runs(self, phrases: pa.Table) -> pa.Table:
-        """Remove the covered runs that are a whole block or as long as a phrase.
+    def count_blocks(self) -> pa.Table:
+        """For each key of a block: the pages of this bin that hold it."""
+        first, _, keys = self._blocks()
+        places = np.tile(first, len(keys))
+        keys, examples, numbers = np.unique(keys.ravel(), return_index=True, return_inverse=True)
+        holders = self._distinct_pages(numbers, places, len(keys))
+        rows = self._rows.select(["host", "bin"]).take(self._page[places[examples]])
+        return pa.table({"host": rows["host"], "block_key": keys, "holders": holders, "bin": rows["bin"]})
+
+    def keep_unique_runs(self, repeats: pa.Table) -> pa.Table:
+        """Remove the covered runs that are a whole block or as long as a phrase, and then the repeated blocks.
 
         A shorter run is where a phrase of the template reaches into the first or last words of the article.
         """
-        phrases = phrases.sort_by("phrase")
+        phrases = repeats.filter(repeats["phrase"].is_valid()).sort_by("phrase")
         phrase, places = self._occurrences(phrases)
         declared = self._rows["declared"].to_numpy()
         places = places[phrases["in_articles"].to_numpy()[phrase] | ~declared[self._page[places]]]
@@ -186,17 +214,49 @@ class _Bin:
         first, after = runs(repeated, np.cumsum(closes_block) - closes_block)
         removable = (closes_block[first - 1] & closes_block[after - 1]) | (after - first >= self._width)
         removed = repeated & np.repeat(removable, after - first)
-        lost, words = np.bincount(self._page[removed], minlength=len(self._hosts)), self._words.lengths
+        lost, words = self._per_page(removed), self._words.lengths
         is_copy = np.where(declared, 2 * lost > words, lost == words)
+        if len(block_keys := repeats["block_key"].drop_null()):
+            removed |= self._in_repeated_blocks(block_keys.to_numpy(), ~removed & ~declared[self._page])
         removed &= ~is_copy[self._page]
 
         kept = spaced.keep(~covered(len(spaced.values), starts[removed], ends[removed] + 1))
         text = pc.ascii_rtrim(kept.to_binary().cast(pa.string()), " ")
-        counts = np.where(is_copy, 0, lost)
+        counts = self._per_page(removed)
         return pa.table(
             {"page_id": self._rows["page_id"], "url": self._rows["url"], "text": text, "n_template_words": counts}
         )
 
+    def _blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each block's first and last token, and three rows of keys: of all its words, its first and last phrase."""
+        _, ends = word_bounds(fold(self._texts, _TOKENS))
+        last = np.flatnonzero(self._texts.values[ends] == ord(_BLOCK_END))
+        lengths = np.diff(last, prepend=-1)
+        first, long = last - lengths + 1, lengths >= self._width
+        placed = mix(self._tokens + mix(ranges(np.zeros_like(first), lengths)))
+        keys = np.tile(np.add.reduceat(placed, first).view(np.int64), (3, 1))
+        keys[1:, long] = self._phrases[first[long]], self._phrases[last[long] - self._width + 1]
+        return first, last, keys
+
+    def _in_repeated_blocks(self, repeated_keys: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+        """Marks the ``eligible`` tokens in runs of repeated blocks as long as a phrase, except on copies of an article.
+
+        A block that starts or ends like many others may be an edited copy, so it is no proof of an article of its own.
+        """
+        first, last, keys = self._blocks()
+        whole, same_start, same_end = np.isin(keys, repeated_keys)
+        repeated = eligible & np.repeat(whole, last - first + 1)
+        starts, ends = runs(repeated, self._page)
+        repeated &= np.repeat(ends - starts >= self._width, ends - starts)
+
+        copied = whole | (same_start & eligible[first]) | (same_end & eligible[last])
+        own = ~copied & (np.add.reduceat(eligible, first) >= self._width)
+        is_copy = (self._per_page(first[own]) == 0) & (2 * self._per_page(repeated) > self._per_page(eligible))
+        return repeated & ~is_copy[self._page]
+
+    def _per_page(self, tokens: np.ndarray) -> np.ndarray:
+        return np.bincount(self._page[tokens], minlength=len(self._hosts))
+
     def _occurrences(self, phrases: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """For each occurrence of one of the sorted ``phrases``: its row there, and its first token."""
         places = ranges(self._words.starts, self._phrase_counts)

@@ -80,6 +80,32 @@ def test_hosts_of_few_large_pages_are_judged_alike_in_any_bins(spark, bin_bytes)
     assert [row.text for row in result] == expected
 
 
+@pytest.mark.parametrize("bin_bytes", [2**22, 4000])
+def test_unmarked_pages_lose_their_sections_template_but_no_article(spark, bin_bytes):
+    rng, rows, expected = random.Random(16), [], []
+    banner, notice, quote = (prose(rng, size) for size in (9, 80, 15))
+    menu, article = [prose(rng, 2) for _ in range(4)], [prose(rng, 30) for _ in range(4)]
+
+    def add(blocks, template=(), start="", host="big"):
+        page = start + "".join(f"<div>{block}</div>" for block in (*blocks, *template))
+        rows.append((len(rows), f"https://{host}.example/{len(rows)}", f"<div>{banner}</div>{page}"))
+        expected.append(" ".join(blocks))
+
+    for _ in range(30):
+        add([prose(rng, 40)], [notice])
+    for number in range(10):
+        add([prose(rng, 40)], menu)
+        add([prose(rng, 20), "Summary", prose(rng, 20)] + [quote] * (number > 0))
+        add([prose(rng, 200), notice], start="<article>")
+        add([prose(rng, 40)] + [notice] * (number == 0), host="other")
+        add(article)
+        add([edited(rng, block, int(place == number % 4)) for place, block in enumerate(article)])
+
+    result = extract_main_text(table(spark, rows, PAGES), bin_bytes=bin_bytes).orderBy("page_id").collect()
+    assert [row.text for row in result] == expected
+    assert result[0].n_template_words == 89
+
+
 def test_near_copies_of_one_article_keep_their_text(spark):
     rng = random.Random(14)
     article = prose(rng, 200)
