@@ -71,7 +71,8 @@ def _blocking_keys() -> dict[str, Column]:
 def _match_all(rows: DataFrame, lookups: Lookups) -> DataFrame:
     # Neighbouring joins use different keys: two on one key would share a shuffle, and so a hot key's task.
     rows = attach_replacements(rows, lookups.substitution)
-    rows = mark_blocked(rows, lookups.blocked)
-    rows = attach_agreements(rows, lookups.reneg)
-    rows = assign_route(rows, lookups.runoff)
+    # These three grow with the register, so they are never collected for a broadcast; only narrow keys are shuffled.
+    rows = mark_blocked(rows, lookups.blocked.hint("merge"))
+    rows = attach_agreements(rows, lookups.reneg.hint("merge"))
+    rows = assign_route(rows, lookups.runoff.hint("merge"))
     return mark_excluded(rows, lookups.exclusion)

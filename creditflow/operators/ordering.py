@@ -8,6 +8,7 @@ in parallel, and pass only one summary row per slice through the per-group step.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ SLICE_BITS = (13, 17)
 CROWD_ROWS = 1000
 SLICES_PER_PARTITION = 4
 MAX_CROWD_SLICES = 1000
+SAMPLED_PER_SLICE = 20
 
 Render = Callable[[DataFrame], DataFrame]
 Running = tuple[Callable[[str], Column], Column]
@@ -71,19 +73,11 @@ def sort_rendered(
 
     Spark chooses ranges from a sample of the keys that it collects, and evaluates the rows an extra time for it.
     So the ranges go by ``keys`` alone, and ``render`` adds its columns once, after the shuffle. Only crowds of rows
-    with equal keys are first cut by their ``ties``, at a bounded number of points. A crowd that is not among the
-    largest, one per partition, is no larger than a partition.
+    with equal keys are first cut by their ``ties``, at a bounded number of points.
 
     ``unique`` holds further rows, with some of the columns, that share their keys with no other row.
     """
-    partitions, group = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
-    sizes = rows.groupBy(group).count().where(F.col("count") > CROWD_ROWS)
-    crowds = [row[0] for row in sizes.orderBy(F.desc("count")).take(partitions)]
-    cut = rows.where(~group.isin(crowds)).withColumn("_cut", F.lit(0))
-    if crowds:
-        crowded = render(rows.where(group.isin(crowds)).withColumn("_row", F.struct(*rows.columns)))
-        sliced = crowded.repartitionByRange(min(SLICES_PER_PARTITION * partitions, MAX_CROWD_SLICES), *keys, *ties)
-        cut = cut.union(materialize(sliced.select("_row.*", F.spark_partition_id().alias("_cut")), "crowds"))
+    cut = _cut_crowds(rows, keys, render, ties)
     if unique is not None:
         cut = cut.unionByName(unique, allowMissingColumns=True)
     return render(cut.repartitionByRange(*keys, "_cut").drop("_cut")).sortWithinPartitions(*keys, *ties)
@@ -152,3 +146,47 @@ def first_per_group(
     """
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return numbered.where(F.col(place) <= limit)
+
+
+def _cut_crowds(rows: DataFrame, keys: Sequence[str], render: Render, ties: Sequence[str]) -> DataFrame:
+    """Add ``_cut``, which rises with ``ties`` among the rows of a crowd and is 0 for all others.
+
+    A crowd is larger than a partition's share of the rows, so there are fewer crowds than partitions.
+    """
+    partitions, group = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
+    sizes = rows.groupBy(group).count().where(F.col("count") > CROWD_ROWS)
+    largest = sizes.orderBy(F.desc("count")).take(partitions)
+    share = rows.count() / partitions if largest else 0
+    crowds = {digest: size for digest, size in largest if size > share}
+    if not crowds:
+        return rows.withColumn("_cut", F.lit(0))
+
+    in_crowd, total = group.isin(*crowds), sum(crowds.values())
+    slices = min(ceil(SLICES_PER_PARTITION * total / share), MAX_CROWD_SLICES)
+    crowded = rows.where(in_crowd).withColumn("_row", F.struct(*rows.columns))
+    place = F.struct(group.alias("_crowd"), *ties).alias("_place")
+    sample = crowded.sample(min(1.0, SAMPLED_PER_SLICE * slices / total), seed=0)
+    points = _cut_points(render(sample).select(place), slices)
+    placed = render(crowded).select("_row", place)
+    sliced = placed.select("_row.*", _points_below(F.col("_place"), points, slices).alias("_cut"))
+    return rows.where(~in_crowd).withColumn("_cut", F.lit(0)).union(materialize(sliced, "crowds"))
+
+
+def _cut_points(sample: DataFrame, slices: int) -> Column:
+    """A constant sorted array: the last value in each of ``slices`` equal parts of a bounded sample of one column.
+
+    A task sorts the sample, so only the points are collected.
+    """
+    (name,) = sample.columns
+    parts = sample.withColumn("_part", F.ntile(slices).over(Window.orderBy(name)))
+    points = parts.groupBy("_part").agg(F.max(name).alias(name)).agg(F.collect_list(name).alias(name))
+    (encoded,) = points.select(F.to_json(name)).first()
+    return F.sort_array(F.from_json(F.lit(encoded), points.schema[name].dataType))
+
+
+def _points_below(value: Column, points: Column, most: int) -> Column:
+    """How many of the at ``most`` sorted ``points`` are below ``value``, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(most.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda found, step: found + F.when(F.get(points, found + step - 1) < value, step).otherwise(0)
+    )

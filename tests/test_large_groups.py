@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import accumulate
 from random import Random
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,11 +15,13 @@ from creditflow.layout import HEADER
 from creditflow.operators.documents import document_lines, nest_operations
 from creditflow.operators.graphs import component_roots, follow_chains
 from creditflow.operators.joins import join_lookup
-from creditflow.operators.ordering import first_per_group, number_rows, running
+from creditflow.operators.matching import match_lookups
+from creditflow.operators.ordering import first_per_group, number_rows, running, sort_rendered
 from creditflow.queries import rules, source, validation
+from creditflow.queries.inputs import Inputs
 from creditflow.settings import Institution
 from creditflow.sinks.delivery_folder import DeliveryFolder
-from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, flat_operations
+from tests.support import AS_IF_LARGE, assert_same_rows, extract_line, final_plan, flat_operations, write_archive
 
 
 def test_a_hot_key_is_split_even_when_the_lookup_was_just_grouped_by_it(spark, set_conf):
@@ -99,6 +103,65 @@ def test_a_crowd_in_one_position_is_still_ordered_by_its_text(spark, set_conf):
     assert_same_rows(nested.select("seq", "op_id"), enumerate(in_order, start=1))
 
 
+def collected_bytes(spark, action) -> int:
+    """The size of the results that the tasks of ``action`` send back."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).resultSize() for stage in stages)
+
+
+def with_long_text(rows):
+    return rows.withColumn("text", F.concat(F.lit("x" * 2000), F.format_string("%05d", F.col("id") * 7 % 10_000)))
+
+
+def test_a_crowd_is_spread_over_tasks_without_collecting_its_texts(spark, set_conf):
+    set_conf(AS_IF_LARGE)
+    rows, found = spark.range(0, 10_000, numPartitions=4).withColumn("key", F.lit(1)), []
+
+    def sort():
+        ordered = sort_rendered(rows, ["key"], with_long_text, ["text"])
+        found.extend(ordered.select("id", F.spark_partition_id().alias("task")).collect())
+
+    assert collected_bytes(spark, sort) < 2_000_000
+    assert [row.id for row in found] == sorted(range(10_000), key=lambda number: number * 7 % 10_000)
+    assert max(Counter(row.task for row in found).values()) < 2500
+
+
+def test_groups_that_fit_into_a_partition_are_not_rendered_and_stored_before_the_sort(spark):
+    rows = spark.range(0, 30_000, numPartitions=4).withColumn("key", F.col("id") % 20)
+    assert sort_rendered(rows, ["key"], with_long_text, ["text"]).inputFiles() == []
+
+
+def test_several_crowds_with_null_and_broken_ties_keep_their_order(spark, set_conf):
+    set_conf(AS_IF_LARGE)
+
+    def render(rows):
+        # Bytes that are made up for the test, and mostly no valid UTF-8.
+        broken = F.unhex(F.md5(F.col("id").cast("string"))).cast("string")
+        return rows.withColumn("text", F.when(F.col("id") % 5 > 0, broken))
+
+    rows = spark.range(0, 9000, numPartitions=4).withColumn("key", F.nullifzero(F.col("id") % 3))
+    ordered = sort_rendered(rows, ["key"], render, ["text", "id"])
+    assert ordered.select("id").collect() == render(rows).orderBy("key", "text", "id").select("id").collect()
+
+
+def test_lookups_that_grow_with_the_register_are_not_broadcast(spark, tmp_path):
+    lines = [{"line_id": 1, "file_name": "accounts.txt", "line_text": extract_line("off", "BB", flag="S")}]
+    dump = [{"num_oper": "off", "ind_reneg": "2", "num_orgnz": "212", "hor_atulz": "2026-06-01"}]
+    lookups = Inputs(spark, write_archive(tmp_path, {"account_lines": lines, "reneg_dump": dump})).stored_lookups()
+    matched = match_lookups(flat_operations(spark, {"cd": "a", "contrt": "off", "modalidade": "1904"}), lookups)
+    marks = matched.select("route", "blocked", "renegotiated")
+    assert not re.search(r"BroadcastHashJoin \[coalesce\((account|contract)#", final_plan(marks))
+    assert_same_rows(marks, [("RUNOFF", True, True)])
+
+
 @pytest.mark.parametrize("length", [1, 3, 4, 15, 16, 300])
 def test_chains_of_any_length_end_and_loops_are_found(spark, length):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(length)]
