@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # XML's predefined entities. The ampersand goes first so that the others are not escaped twice.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;"}
 # Characters that XML 1.0 does not allow, not even as references.
-_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+_CONTROLS = "".join(rf"\x{code:02X}" for code in range(0x20) if chr(code) not in "\t\n\r")
+_FORBIDDEN = rf"[{_CONTROLS}\uFFFE\uFFFF]"
 
 
 def escaped(text: Column) -> Column:
@@ -23,7 +24,9 @@ def only_xml_characters(text: Column) -> Column:
     """The text itself; evaluating it fails the query if it holds a character that no XML parser would accept."""
     excerpt = F.left(F.regexp_replace(text, _FORBIDDEN, "?"), F.lit(500))
     fault = F.concat(F.lit("a character that XML forbids, shown as ?, is in: "), excerpt)
-    return F.when(text.rlike(_FORBIDDEN), F.raise_error(fault)).otherwise(text)
+    # Java tests a plain list of ASCII characters in one step, but ranges and other characters one after another.
+    forbidden = text.rlike(f"[{_CONTROLS}]") | text.contains(chr(0xFFFE)) | text.contains(chr(0xFFFF))
+    return F.when(forbidden, F.raise_error(fault)).otherwise(text)
 
 
 def attribute_list(columns: Mapping[str, str]) -> Column:

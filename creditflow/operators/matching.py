@@ -10,6 +10,8 @@ from creditflow.operators.joins import join_lookup, mark_listed
 from creditflow.operators.lookups import Lookups
 
 _MATCH_KEYS = ("cd", "account", "contract", "modalidade")
+# A lookup has one narrow row per key, so its partitions are even and small, and hashing them spares two sorts.
+_BY_HASH = "shuffle_hash"
 
 
 def match_lookups(operations: DataFrame, lookups: Lookups) -> DataFrame:
@@ -22,7 +24,8 @@ def match_lookups(operations: DataFrame, lookups: Lookups) -> DataFrame:
     """
     payload = F.struct(*(name for name in operations.columns if name not in _MATCH_KEYS))
     packed = operations.select(*_MATCH_KEYS, payload.alias("_payload"))
-    matched = join_lookup(packed, _match_all(operations.select(*_MATCH_KEYS).distinct(), lookups), _MATCH_KEYS)
+    outcomes = _match_all(operations.select(*_MATCH_KEYS).distinct(), lookups)
+    matched = join_lookup(packed, outcomes.hint(_BY_HASH), _MATCH_KEYS)
     return matched.select("*", "_payload.*").drop("_payload")
 
 
@@ -72,7 +75,7 @@ def _match_all(rows: DataFrame, lookups: Lookups) -> DataFrame:
     # Neighbouring joins use different keys: two on one key would share a shuffle, and so a hot key's task.
     rows = attach_replacements(rows, lookups.substitution)
     # These three grow with the register, so they are never collected for a broadcast; only narrow keys are shuffled.
-    rows = mark_blocked(rows, lookups.blocked.hint("merge"))
-    rows = attach_agreements(rows, lookups.reneg.hint("merge"))
-    rows = assign_route(rows, lookups.runoff.hint("merge"))
+    rows = mark_blocked(rows, lookups.blocked.hint(_BY_HASH))
+    rows = attach_agreements(rows, lookups.reneg.hint(_BY_HASH))
+    rows = assign_route(rows, lookups.runoff.hint(_BY_HASH))
     return mark_excluded(rows, lookups.exclusion)

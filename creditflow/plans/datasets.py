@@ -14,7 +14,7 @@ from creditflow.layout import AMOUNT_COLUMNS, FLAT_COLUMNS, RUNOFF, RUNON
 from creditflow.operators.documents import audit_rows
 from creditflow.operators.rules import transfer_continuing
 from creditflow.operators.totals import modality_sums
-from creditflow.session import run_together
+from creditflow.session import run_together, wide_row_settings
 from creditflow.settings import Institution
 from creditflow.sinks.tables import BY_DATE, write_table
 
@@ -59,7 +59,8 @@ def write_datasets(
     """Write datasets side by side from a stored normalized table, and return them as read back."""
     branches = branch_datasets(normalized, institution)
     writes = (partial(write_dataset, branches[name], folder, name) for name in names)
-    return dict(zip(names, run_together(normalized.sparkSession, *writes)))
+    with wide_row_settings(normalized.sparkSession):
+        return dict(zip(names, run_together(normalized.sparkSession, *writes)))
 
 
 def summarize_datasets(stored: dict[str, DataFrame], institution: Institution) -> DataFrame:

@@ -39,7 +39,7 @@ from creditflow.plans.normalization import (
 from creditflow.quality.delivered_files import measure_audits, measure_documents, read_reports
 from creditflow.quality.extract_checks import report_extract_use
 from creditflow.quality.schema_validation import SchemaBreachError, XmlSchema
-from creditflow.session import run_together
+from creditflow.session import run_together, wide_row_settings
 from creditflow.settings import Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sinks.tables import is_current, mark_outdated, write_table
@@ -103,7 +103,7 @@ class DeliveryJob:
         """
         if self.deliver:
             self.folder.check_writable(spark)
-        with scratch_scope(spark):
+        with scratch_scope(spark), wide_row_settings(spark):
             register = self.normalize(spark)
             audit, sums, *_ = run_together(
                 spark,
@@ -128,7 +128,7 @@ class DeliveryJob:
             return stored
         mark_outdated(spark, self.tables["normalized"])
         work = self._place(spark, self.keep_work)
-        with scratch_scope(spark):
+        with scratch_scope(spark), wide_row_settings(spark):
             source, lookups = run_together(
                 spark,
                 lambda: self._accept_source(spark),
@@ -150,10 +150,11 @@ class DeliveryJob:
         """Write all documents or, if one would be malformed or break the schema, none."""
         if self.deliver:
             rows = register.operations if self.idle_clients else register.operations.dropna(subset="op_pos")
-            lines = document_lines(rows, register.headers, self.settings.institution, routes)
-            if self.xsd:
-                self._require_schema(lines)
-            self.folder.write(lines)
+            with wide_row_settings(rows.sparkSession):
+                lines = document_lines(rows, register.headers, self.settings.institution, routes)
+                if self.xsd:
+                    self._require_schema(lines)
+                self.folder.write(lines)
 
     def inventory(self, spark: SparkSession) -> dict[str, int | None]:
         """What the output folder holds now: the rows of each table, delivered operations and audit lines.

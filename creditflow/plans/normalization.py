@@ -73,7 +73,8 @@ def store_normalized(source: ParsedSource, lookups: Lookups, settings: Settings,
     """
     matches = Observation()
     judged = judge_operations(source.operations, lookups, settings).observe(matches, *_match_counts())
-    operations = write_table(normalized_rows(judged), path)
+    # Writing sorts by date anyway. With each route's rows together, a reader of one route skips those of the other.
+    operations = write_table(normalized_rows(judged).sortWithinPartitions("dt_data", "route"), path)
     log.info("matches: %s", matches.get)
     headers = write_table(headers_by_date(source.headers, operations), _headers_path(path), partitions=())
     return NormalizedRegister(operations, headers)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -24,6 +25,14 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+WIDE_ROW_CONF = {
+    # The JVM only interprets a longer method, and Spark generates such methods for scans of whole operations.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Operations grow about tenfold in memory. Short tasks sort them without spilling, and leave no cores waiting.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Under ``spark-submit``, leave ``master`` unset."""
@@ -35,6 +44,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def wide_row_settings(spark: SparkSession) -> Iterator[None]:
+    """Use ``WIDE_ROW_CONF`` inside the block, except where the session has its own value. It only affects speed."""
+    unset = [name for name in WIDE_ROW_CONF if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, WIDE_ROW_CONF[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one fills the cores that another leaves idle.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditflow.storage import Store
+from creditflow.storage import Store, parquet_writer
 
 BY_DATE = ("dt_data",)
 OUTDATED = "_OUTDATED"
@@ -50,5 +50,5 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _overwrite(rows: DataFrame, path: str, partitions: Sequence[str], scope: str) -> DataFrame:
     options = {"partitionOverwriteMode": scope, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    rows.write.mode("overwrite").options(**options).partitionBy(*partitions).parquet(path)
+    parquet_writer(rows).mode("overwrite").options(**options).partitionBy(*partitions).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)

@@ -10,7 +10,11 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+WIDE_TABLE_COLUMNS = 50
+# Short pages let a reader that filters on a sorted column skip most of the other rows.
+_WIDE_TABLE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.page.row.count.limit": "4096"}
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -171,6 +175,11 @@ def job_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for ``rows``. Wide tables get no dictionaries: those take much of the time and save little space."""
+    return rows.write.options(**_WIDE_TABLE_OPTIONS) if len(rows.columns) >= WIDE_TABLE_COLUMNS else rows.write
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
@@ -178,5 +187,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     size, so that a small result is broadcast and a large one is not.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.mode("append").parquet(folder)
+    parquet_writer(rows).mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

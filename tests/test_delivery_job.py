@@ -11,6 +11,7 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 from xml.etree import ElementTree
 
+import pyarrow.parquet as pq
 import pytest
 
 from creditflow.cli import main
@@ -22,6 +23,7 @@ from creditflow.quality.schema_validation import SchemaBreachError, bundled_xsd
 from creditflow.queries.inputs import Inputs
 from creditflow.queries.validation import delivery_self_check
 from creditflow.queries.validation_sql import DELIVERY_VALIDATION_RUN
+from creditflow.session import WIDE_ROW_CONF
 from creditflow.settings import AccountPolicy, RenegotiationPolicy, Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sources.lookup_files import LookupFiles
@@ -100,6 +102,34 @@ def test_a_run_delivers_exact_files_and_a_second_one_the_same(spark, job):
     assert delivered(job) == files
 
 
+def test_normalized_operations_are_stored_route_by_route_and_without_dictionaries(spark, job, tmp_path):
+    operations = "".join(f'<Op Contrt="{account}"/>' for account in ("a", "off", "z"))
+    clients = "".join(f'<Cli Cd="{number}">{operations}</Cli>\n' for number in range(50))
+    (tmp_path / f"register_{DATE}.xml").write_text(f"<Doc3040>\n{clients}</Doc3040>\n")
+    job.normalize(spark)
+    files = [pq.ParquetFile(path) for path in Path(job.tables["normalized"]).glob("dt_data=*/*.parquet")]
+    routes = [file.read(["route"])["route"].to_pylist() for file in files]
+    assert sum(map(len, routes)) == 150 and all(in_file == sorted(in_file) for in_file in routes)
+    columns = [column for file in files for column in file.metadata.row_group(0).to_dict()["columns"]]
+    assert not any(column["has_dictionary_page"] for column in columns)
+
+
+def test_a_run_uses_short_tasks_but_keeps_the_settings_of_the_session(spark, set_conf, job):
+    own = {"spark.sql.files.maxPartitionBytes": "7m"}
+    set_conf(own)
+
+    def current():
+        return {name: value for name in WIDE_ROW_CONF if (value := spark.conf.get(name, None))}
+
+    def source():
+        assert current() == WIDE_ROW_CONF | own
+        raise OSError("stop")
+
+    with pytest.raises(OSError, match="stop"):
+        replace(job, source=source).run(spark)
+    assert current() == own
+
+
 def test_parts_in_order_are_the_document(spark, set_conf, job):
     set_conf(AS_IF_LARGE)
     job = replace(job, single_file=False, keep_work=False, keep_audit=False)

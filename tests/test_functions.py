@@ -79,6 +79,13 @@ def test_only_characters_that_xml_allows_pass(assert_maps):
             assert_maps(markup.only_xml_characters, {forbidden: forbidden})
 
 
+def test_the_ends_of_each_forbidden_range_are_refused(assert_maps):
+    assert_maps(markup.only_xml_characters, {valid: valid for valid in " \ufffd"})
+    for forbidden in "\x08\x0b\x0c\x0e\ufffe":
+        with pytest.raises(Exception, match="XML forbids"):
+            assert_maps(markup.only_xml_characters, {f"a{forbidden}b": None})
+
+
 def test_attribute_text_tells_empty_from_absent(assert_maps):
     lines = {'<Op Tp="">': "", '<Op XTp="1">': None, '<Op Tp="cut': None, '<Op Tp="&amp;" Tp="2">': "&amp;"}
     assert_maps(lambda line: markup.attribute_text(line, "Tp"), lines)
