delivery_retention_run: read the inputs once for all three runs

Symptom: Each of the three runs parsed the same XML, cleaned the same lookups and examined the same account extract again.
Evidence: At sf0.1 the query read 1,296,391 rows in 182 scans and 313 stages and shuffled 53.8 MB; the parse was its heaviest stage.
Fix: DeliveryJob.prepare reads source and lookups once into scratch space. Each run still applies the rules and writes all the tables and files it keeps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4142 -> 3072 s, shuffle 5.41 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 15.52 -> 12.46 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 143 -> 136 MB; at 6 GB of input CPU 14425 -> 10912 s, shuffle 33.25 -> 31.52 GB, spill 0.00 -> 0.00 GB, read 95.62 -> 77.21 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 268 -> 239 MB; with hot keys, at 1 GB of input CPU 3838 -> 3098 s, shuffle 5.41 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 15.51 -> 12.45 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 143 -> 136 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from creditflow.functions.amounts import TOTAL_TYPE, or_zero
 from creditflow.layout import ROUTES
 from creditflow.operators.documents import audit_lines, audit_rows, document_lines, report_lines
-from creditflow.operators.lookups import LOOKUP_TABLES
+from creditflow.operators.lookups import LOOKUP_TABLES, Lookups
 from creditflow.operators.totals import modality_sums
 from creditflow.plans.datasets import AUDIT_DATASETS, WORK_DATASETS, write_dataset, write_datasets
-from creditflow.plans.lookup_tables import build_lookup_tables
+from creditflow.plans.lookup_tables import build_lookup_tables, store_lookups
 from creditflow.plans.normalization import (
     NormalizedRegister,
     check_source_files,
@@ -45,11 +45,19 @@ from creditflow.sinks.delivery_folder import DeliveryFolder
 from creditflow.sinks.tables import is_current, mark_outdated, write_table
 from creditflow.sources.lookup_files import LookupFiles
 from creditflow.sources.register import ParsedSource, parse_files
-from creditflow.storage import scratch_folder, scratch_scope
+from creditflow.storage import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class PreparedInputs:
+    """A job's parsed source and clean lookups, which runs with other switches can share."""
+
+    source: ParsedSource
+    lookups: Lookups
+
+
 @dataclass(frozen=True)
 class DeliveryJob:
     """One run's inputs, output and switches.
@@ -96,7 +104,25 @@ class DeliveryJob:
         datasets = {name: f"{self.output}/datasets/{name}" for name in (*WORK_DATASETS, *AUDIT_DATASETS)}
         return {"normalized": f"{self.output}/normalized", **datasets}
 
-    def run(self, spark: SparkSession) -> list[str]:
+    def prepare(self, spark: SparkSession) -> PreparedInputs:
+        """Read the source and the lookups, and report on them, once for several runs with this job's settings.
+
+        The result is in scratch space, and lasts as long as the open scratch scope.
+        """
+        with wide_row_settings(spark):
+            source, lookups = run_together(
+                spark,
+                lambda: self.parse_source(spark),
+                lambda: build_lookup_tables(spark, self.lookups, scratch_folder(spark, "lookups"), self.settings),
+            )
+            rejected, _ = run_together(
+                spark,
+                lambda: materialize(source.rejected, "rejected"),
+                lambda: report_extract_use(lookups.extract, source.operations, self.settings.accounts),
+            )
+        return PreparedInputs(replace(source, rejected=rejected), lookups)
+
+    def run(self, spark: SparkSession, prepared: PreparedInputs | None = None) -> list[str]:
         """Run all steps, leaving no scratch data, and return the business dates that were processed.
 
         The documents are checked and delivered first, so a run that refuses them leaves the earlier delivery whole.
@@ -104,7 +130,7 @@ class DeliveryJob:
         if self.deliver:
             self.folder.check_writable(spark)
         with scratch_scope(spark), wide_row_settings(spark):
-            register = self.normalize(spark)
+            register = self.normalize(spark, prepared)
             audit, sums, *_ = run_together(
                 spark,
                 lambda: self._write_evidence(audit_rows(register.operations), "audit"),
@@ -121,8 +147,11 @@ class DeliveryJob:
             self._retire_dropped(spark)
             return register.dates()
 
-    def normalize(self, spark: SparkSession) -> NormalizedRegister:
-        """The first step, and the only one that reads the source and the lookups. It outdates all earlier tables."""
+    def normalize(self, spark: SparkSession, prepared: PreparedInputs | None = None) -> NormalizedRegister:
+        """The first step, and the only one that reads the source and the lookups, unless they are ``prepared``.
+
+        It outdates all earlier tables.
+        """
         if self.resume and (stored := open_normalized(spark, self.tables["normalized"])):
             log.info("resuming from the normalized table in %s", self.output)
             return stored
@@ -131,16 +160,15 @@ class DeliveryJob:
         with scratch_scope(spark), wide_row_settings(spark):
             source, lookups = run_together(
                 spark,
-                lambda: self._accept_source(spark),
-                lambda: build_lookup_tables(spark, self.lookups, f"{work}/lookups", self.settings),
+                lambda: self._accept_source(spark, prepared),
+                lambda: self._store_lookups(spark, prepared, f"{work}/lookups"),
             )
             for path in self.tables.values():
                 mark_outdated(spark, path)
-            register, _ = run_together(
-                spark,
-                lambda: store_normalized(source, lookups, self.settings, f"{work}/normalized"),
-                lambda: report_extract_use(lookups.extract, source.operations, self.settings.accounts),
-            )
+            steps = [lambda: store_normalized(source, lookups, self.settings, f"{work}/normalized")]
+            if not prepared:
+                steps.append(lambda: report_extract_use(lookups.extract, source.operations, self.settings.accounts))
+            register, *_ = run_together(spark, *steps)
             return register
 
     def parse_source(self, spark: SparkSession) -> ParsedSource:
@@ -198,9 +226,9 @@ class DeliveryJob:
             )
         )
 
-    def _accept_source(self, spark: SparkSession) -> ParsedSource:
+    def _accept_source(self, spark: SparkSession, prepared: PreparedInputs | None) -> ParsedSource:
         """The quarantine is written before the normalized table, since a resumed run could not make up for it."""
-        source = self.parse_source(spark)
+        source = prepared.source if prepared else self.parse_source(spark)
         if not self.allow_empty and source.headers.where("closed OR blocks > 0").isEmpty():
             raise FileNotFoundError(f"there is no XML file of the register in {self.source}")
         run_together(
@@ -210,6 +238,11 @@ class DeliveryJob:
         )
         return source
 
+    def _store_lookups(self, spark: SparkSession, prepared: PreparedInputs | None, folder: str) -> Lookups:
+        if not prepared:
+            return build_lookup_tables(spark, self.lookups, folder, self.settings)
+        return store_lookups(spark, prepared.lookups, folder) if self.keep_work else prepared.lookups
+
     def _require_schema(self, lines: DataFrame) -> None:
         path = f"{self.output}/schema_breaches"
         fault = XmlSchema(lines.sparkSession, self.xsd).fault(F.col("line"))

@@ -22,14 +22,18 @@ log = logging.getLogger(__name__)
 def build_lookup_tables(spark: SparkSession, files: LookupFiles, folder: str, settings: Settings) -> Lookups:
     """Clean and store the lookups, which also tells Spark whether each is small enough to broadcast."""
     raw = files.read_all(spark)
-    derived = derive_lookups(raw, settings)
-    paths = {name: f"{folder}/{name}" for name in LOOKUP_TABLES}
-    _, *stored = run_together(
+    _, stored = run_together(
         spark,
         partial(report_dump, raw["reneg"], settings.renegotiation),
-        *(partial(write_table, getattr(derived, name), path, partitions=()) for name, path in paths.items()),
+        partial(store_lookups, spark, derive_lookups(raw, settings), folder),
     )
-    return replace(derived, **dict(zip(paths, stored)))
+    return stored
+
+
+def store_lookups(spark: SparkSession, lookups: Lookups, folder: str) -> Lookups:
+    """Replace the five tables below ``folder``, and return them as read back."""
+    writes = (partial(write_table, getattr(lookups, name), f"{folder}/{name}", partitions=()) for name in LOOKUP_TABLES)
+    return replace(lookups, **dict(zip(LOOKUP_TABLES, run_together(spark, *writes))))
 
 
 def report_dump(dump: DataFrame, policy: RenegotiationPolicy) -> DataFrame:

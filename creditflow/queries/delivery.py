@@ -62,8 +62,9 @@ def delivery_retention_run(spark: SparkSession, data_dir: str) -> DataFrame:
     found = []
     with job_folder(spark, "output") as output:
         job = Inputs(spark, data_dir).monthly_job(output)
+        prepared = job.prepare(spark)
         for run_no, run in enumerate((job, replace(job, keep_work=False), replace(job, keep_audit=False)), start=1):
-            run.run(spark)
+            run.run(spark, prepared)
             found += [(run_no, name, rows is not None, rows) for name, rows in run.inventory(spark).items()]
     return spark.createDataFrame(found, "run_no int, output_name string, available boolean, row_count bigint")
 

@@ -8,6 +8,7 @@ from datetime import date
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import unquote, urlparse
 from xml.etree import ElementTree
 
@@ -16,18 +17,22 @@ import pytest
 
 from creditflow.cli import main
 from creditflow.layout import ROUTES
+from creditflow.operators.lookups import LOOKUP_TABLES, derive_lookups
 from creditflow.plans.delivery import DeliveryJob
 from creditflow.plans.normalization import CutOffSourceError
 from creditflow.quality.delivered_files import read_operations
 from creditflow.quality.schema_validation import SchemaBreachError, bundled_xsd
+from creditflow.queries.delivery import delivery_retention_run
 from creditflow.queries.inputs import Inputs
 from creditflow.queries.validation import delivery_self_check
 from creditflow.queries.validation_sql import DELIVERY_VALIDATION_RUN
 from creditflow.session import WIDE_ROW_CONF
 from creditflow.settings import AccountPolicy, RenegotiationPolicy, Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
+from creditflow.sinks.tables import is_current
 from creditflow.sources.lookup_files import LookupFiles
-from creditflow.storage import shared_folder
+from creditflow.sources.register import parse_files
+from creditflow.storage import scratch_scope, shared_folder
 from tests.plain_xml import database
 from tests.support import AS_IF_LARGE, assert_same_rows, extract_line, table_rows, tuples, write_archive
 
@@ -216,6 +221,40 @@ def test_dropped_tables_of_an_earlier_run_are_marked_outdated_and_named(spark, j
     assert job.inventory(spark) == {**dict.fromkeys(job.tables), "documents": 3, "audit_files": 1}
 
 
+def test_the_retention_runs_read_an_input_with_null_and_repeated_rows_once(spark, tmp_path):
+    twice = '<Cli Cd="1"><Op Contrt="off"/><Op/></Cli>'
+    blocks = [twice, twice, "<Cli/>", '<Cli Cd="broken"><Op></Cli>']
+    tables = {
+        "register_files": [{"file_id": 1, "file_name": f"{DATE}.xml", "prolog": "<Doc3040>"}],
+        "register_blocks": [{"block_id": n, "file_id": 1, "block_text": text} for n, text in enumerate(blocks)],
+        "account_lines": [{"line_text": text} for text in (None, "", *[extract_line("off", flag="S")] * 2)],
+        "runoff_list": [{"conta": None}],
+    }
+    with (
+        patch("creditflow.queries.inputs.parse_files", wraps=parse_files) as parse,
+        patch("creditflow.plans.lookup_tables.derive_lookups", wraps=derive_lookups) as derive,
+    ):
+        found = delivery_retention_run(spark, write_archive(tmp_path, tables))
+    assert (parse.call_count, derive.call_count) == (1, 1)
+
+    work = {"normalized": 5, "data_set": 5, "runon": 3, "runoff": 2, "xml_ready_runon": 3, "xml_ready_runoff": 2}
+    audit = {"audit": 0, "modality_sums": 3}
+    whole = {**work, **audit, "documents": 5, "audit_files": 0}
+    runs = enumerate((whole, whole | dict.fromkeys(work), whole | dict.fromkeys(audit)), start=1)
+    assert_same_rows(found, [(no, name, rows is not None, rows) for no, held in runs for name, rows in held.items()])
+
+
+def test_prepared_inputs_need_no_files_and_still_give_the_lookup_tables_and_the_quarantine(spark, job, tmp_path):
+    with scratch_scope(spark):
+        prepared = job.prepare(spark)
+        for name in (f"register_{DATE}.xml", "accounts.txt", "reneg.csv"):
+            (tmp_path / name).unlink()
+        job.deliver_documents(job.normalize(spark, prepared))
+    assert sorted(delivered(job).values()) == [RUNON_DOCUMENT, RUNOFF_DOCUMENT]
+    assert all(is_current(spark, f"{job.output}/lookups/{name}") for name in LOOKUP_TABLES)
+    assert spark.read.parquet(f"{job.output}/quarantine").count() == 1
+
+
 def test_the_self_check_agrees_with_sql_over_the_delivered_files(spark, set_conf, data_dir, tmp_path):
     set_conf({"spark.sql.files.maxPartitionBytes": 50_000})
     folder, _ = Inputs(spark, data_dir).deliver_documents(ROUTES)
