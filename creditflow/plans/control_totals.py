@@ -16,7 +16,7 @@ from creditflow.operators.lookups import blocked_pairs
 from creditflow.operators.matching import mark_blocked
 from creditflow.plans.delivery import DeliveryJob
 from creditflow.quality.delivered_files import parse_operations, read_reports
-from creditflow.sinks.tables import write_table
+from creditflow.sinks.tables import is_current, write_table
 from creditflow.storage import scratch_scope
 
 _FIGURE_TYPES = {
@@ -48,8 +48,7 @@ def control_totals(source: DataFrame, job: DeliveryJob, dates: list[str]) -> Dat
     delivered one. Gross values are only shown, since documents leave out an operation's own.
     """
     spark, policy = source.sparkSession, job.settings.accounts
-    records = decode_accounts(job.lookups.read(spark, "accounts"), policy)
-    blocked = blocked_pairs(records, job.lookups.read(spark, "blocked"), policy)
+    blocked = _blocked_by(spark, job)
     sides = (
         _figures(
             mark_blocked(source.withColumn("account", comparable_account(F.col("account"), policy)), blocked),
@@ -81,6 +80,16 @@ def control_totals(source: DataFrame, job: DeliveryJob, dates: list[str]) -> Dat
     return reduce(DataFrame.union, sides).groupBy("dt_data", "modalidade").agg(*totals).withColumn("agrees", agrees)
 
 
+def _blocked_by(spark: SparkSession, job: DeliveryJob) -> DataFrame:
+    """The blocked pairs as the run stored them, or from the lookup files if it may not have stored any."""
+    path, policy = job.lookup_tables["blocked"], job.settings.accounts
+    if job.keep_work and not job.resume and is_current(spark, path):
+        # The table grows with the register, so it is not collected for a broadcast however well it compresses.
+        return spark.read.schema("account string, modalidade string").parquet(path).hint("merge")
+    records = decode_accounts(job.lookups.read(spark, "accounts"), policy)
+    return blocked_pairs(records, job.lookups.read(spark, "blocked"), policy)
+
+
 def _figures(rows: DataFrame, **values: Column) -> DataFrame:
     figures = (values.get(name, F.lit(None)).cast(sql_type).alias(name) for name, sql_type in _FIGURE_TYPES.items())
     return rows.select("dt_data", trimmed_or_null("modalidade").alias("modalidade"), *figures)

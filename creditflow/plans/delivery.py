@@ -104,6 +104,11 @@ class DeliveryJob:
         datasets = {name: f"{self.output}/datasets/{name}" for name in (*WORK_DATASETS, *AUDIT_DATASETS)}
         return {"normalized": f"{self.output}/normalized", **datasets}
 
+    @property
+    def lookup_tables(self) -> dict[str, str]:
+        """The paths at which the five clean lookups are kept, by name."""
+        return {name: f"{self.output}/lookups/{name}" for name in LOOKUP_TABLES}
+
     def prepare(self, spark: SparkSession) -> PreparedInputs:
         """Read the source and the lookups, and report on them, once for several runs with this job's settings.
 
@@ -252,7 +257,7 @@ class DeliveryJob:
             raise SchemaBreachError(f"{breach.rule} in {breach.line[:200]}; all breaches are in {path}")
 
     def _retire_dropped(self, spark: SparkSession) -> None:
-        tables = self.tables | {f"lookups/{name}": f"{self.output}/lookups/{name}" for name in LOOKUP_TABLES}
+        tables = self.tables | {f"lookups/{name}": path for name, path in self.lookup_tables.items()}
         dropped = [name for name in tables if not (self.keep_audit if name in AUDIT_DATASETS else self.keep_work)]
         for name in dropped:
             mark_outdated(spark, tables[name])

@@ -22,6 +22,9 @@ from creditflow.storage import materialize
 
 log = logging.getLogger(__name__)
 
+# The search for a match starts with this many operations. The number only affects speed.
+_FIRST_OPERATIONS = 100
+
 
 def count_extract(extract: DataFrame, policy: AccountPolicy) -> Row:
     """Log and return the lines, skipped lines, run-off accounts and blocked accounts of all extract files together."""
@@ -43,8 +46,8 @@ def report_extract_use(extract: DataFrame, operations: DataFrame, policy: Accoun
     for kind, accounts in (("run-off", counts.runoff_accounts), ("blocked", counts.blocked_accounts)):
         if not accounts:
             log.warning("the account extract has no %s account; check its layout", kind)
-    used = operations.select(comparable_account(F.col("account"), policy).alias("account")).distinct()
-    if used.join(decode_accounts(extract, policy).select("account").distinct(), "account").isEmpty():
+    used = operations.select(comparable_account(F.col("account"), policy).alias("account"))
+    if not _share_an_account(used, decode_accounts(extract, policy).select("account")):
         log.warning("the account extract matches no operation; check its layout and leading zeros")
 
 
@@ -81,3 +84,11 @@ def report_extract_matches(facts: DataFrame, extract: DataFrame, policy: Account
     summary = doubtful.agg(F.count("*").alias("documents"), F.min("doc_name").alias("such_as"))
     log_summary(log, "check the account extract's layout", summary, logging.WARNING)
     return judged
+
+
+def _share_an_account(used: DataFrame, known: DataFrame) -> bool:
+    """One match settles it, so both sides are only shuffled in full if the first ``used`` accounts have none."""
+    first = [row.account for row in used.take(_FIRST_OPERATIONS)]
+    if not known.where(F.col("account").isin(first)).isEmpty():
+        return True
+    return not used.distinct().join(known.distinct(), "account").isEmpty()

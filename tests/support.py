@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -70,6 +71,25 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's counters for each stage that ``action`` runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all scans of ``action`` read together."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, with floating-point values compared to twelve digits."""
 

@@ -18,9 +18,11 @@ import pytest
 from creditflow.cli import main
 from creditflow.layout import ROUTES
 from creditflow.operators.lookups import LOOKUP_TABLES, derive_lookups
+from creditflow.plans.control_totals import control_totals, run_with_control_totals
 from creditflow.plans.delivery import DeliveryJob
 from creditflow.plans.normalization import CutOffSourceError
 from creditflow.quality.delivered_files import read_operations
+from creditflow.quality.extract_checks import report_extract_use
 from creditflow.quality.schema_validation import SchemaBreachError, bundled_xsd
 from creditflow.queries.delivery import delivery_retention_run
 from creditflow.queries.inputs import Inputs
@@ -34,7 +36,7 @@ from creditflow.sources.lookup_files import LookupFiles
 from creditflow.sources.register import parse_files
 from creditflow.storage import scratch_scope, shared_folder
 from tests.plain_xml import database
-from tests.support import AS_IF_LARGE, assert_same_rows, extract_line, table_rows, tuples, write_archive
+from tests.support import AS_IF_LARGE, assert_same_rows, extract_line, rows_read, table_rows, tuples, write_archive
 
 DATE = "20260531"
 SOURCE = """<?xml version="1.0" encoding="UTF-8"?>
@@ -255,6 +257,42 @@ def test_prepared_inputs_need_no_files_and_still_give_the_lookup_tables_and_the_
     assert spark.read.parquet(f"{job.output}/quarantine").count() == 1
 
 
+def test_control_totals_use_the_blocked_table_of_the_run_and_equal_those_from_the_files(spark, job, tmp_path):
+    odd = '<Cli/>\n<Cli Cd="1"><Op Contrt="late" Mod="1904"/><Op Mod="1904"/></Cli>\n</Doc3040>'
+    (tmp_path / f"register_{DATE}.xml").write_text(SOURCE.replace("</Doc3040>", odd))
+    with patch.object(LookupFiles, "read", autospec=True, side_effect=LookupFiles.read) as read:
+        totals = run_with_control_totals(spark, job)
+    assert [call.args[-1] for call in read.call_args_list].count("accounts") == 1
+    assert_same_rows(
+        totals.select("modalidade", "source_ops", "removed_ops", "agrees"),
+        [("0101", 1, 0, True), ("0204", 2, 0, True), ("1904", 3, 2, True), (None, 1, 0, True)],
+    )
+    from_files = control_totals(job.parse_source(spark).operations, replace(job, resume=True), [DATE])
+    assert_same_rows(from_files, totals.collect())
+
+
+def extract_and_operations(spark, folder: Path, known: list[str], used: list[str | None]) -> tuple:
+    lines = [{"line_text": extract_line(account)} for account in known]
+    operations = [{"contrt": account} for account in used]
+    inputs = Inputs(spark, write_archive(folder, {"account_lines": lines, "credit_ops": operations}))
+    return inputs.read("account_lines"), inputs.operations()
+
+
+def test_the_search_for_a_known_account_ends_at_the_first_match(spark, tmp_path):
+    accounts = [str(number) for number in range(20_000)]
+    extract, operations = extract_and_operations(spark, tmp_path, accounts, accounts)
+    read = rows_read(spark, lambda: report_extract_use(extract, operations, AccountPolicy()))
+    assert len(accounts) <= read < 2 * len(accounts)
+
+
+@pytest.mark.parametrize(
+    ("used", "warns"), [([None, "", "other"] * 500 + ["known"], False), ([None, "", "other"] * 500, True), ([], True)]
+)
+def test_the_extract_is_doubted_only_if_no_operation_at_all_matches(spark, tmp_path, caplog, used, warns):
+    report_extract_use(*extract_and_operations(spark, tmp_path, ["", "known", "known"], used), AccountPolicy())
+    assert ("matches no operation" in caplog.text) == warns
+
+
 def test_the_self_check_agrees_with_sql_over_the_delivered_files(spark, set_conf, data_dir, tmp_path):
     set_conf({"spark.sql.files.maxPartitionBytes": 50_000})
     folder, _ = Inputs(spark, data_dir).deliver_documents(ROUTES)

@@ -6,7 +6,6 @@ import re
 from collections import Counter
 from itertools import accumulate
 from random import Random
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +20,15 @@ from creditflow.queries import rules, source, validation
 from creditflow.queries.inputs import Inputs
 from creditflow.settings import Institution
 from creditflow.sinks.delivery_folder import DeliveryFolder
-from tests.support import AS_IF_LARGE, assert_same_rows, extract_line, final_plan, flat_operations, write_archive
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    extract_line,
+    final_plan,
+    flat_operations,
+    stages_of,
+    write_archive,
+)
 
 
 def test_a_hot_key_is_split_even_when_the_lookup_was_just_grouped_by_it(spark, set_conf):
@@ -105,16 +112,7 @@ def test_a_crowd_in_one_position_is_still_ordered_by_its_text(spark, set_conf):
 
 def collected_bytes(spark, action) -> int:
     """The size of the results that the tasks of ``action`` send back."""
-    context, group = spark.sparkContext, uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).resultSize() for stage in stages)
+    return sum(stage.resultSize() for stage in stages_of(spark, action))
 
 
 def with_long_text(rows):
