@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from creditflow.operators.joins import join_lookup
@@ -154,9 +154,10 @@ def _cut_crowds(rows: DataFrame, keys: Sequence[str], render: Render, ties: Sequ
     A crowd is larger than a partition's share of the rows, so there are fewer crowds than partitions.
     """
     partitions, group = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
-    sizes = rows.groupBy(group).count().where(F.col("count") > CROWD_ROWS)
-    largest = sizes.orderBy(F.desc("count")).take(partitions)
-    share = rows.count() / partitions if largest else 0
+    counted = Observation()
+    sizes = rows.groupBy(group).count().observe(counted, F.sum("count").alias("rows"))
+    largest = sizes.where(F.col("count") > CROWD_ROWS).orderBy(F.desc("count")).take(partitions)
+    share = counted.get["rows"] / partitions if largest else 0
     crowds = {digest: size for digest, size in largest if size > share}
     if not crowds:
         return rows.withColumn("_cut", F.lit(0))

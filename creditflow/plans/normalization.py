@@ -19,7 +19,7 @@ from creditflow.operators.matching import match_lookups
 from creditflow.operators.rules import apply_rules
 from creditflow.settings import Settings
 from creditflow.sinks.run_log import log_summary
-from creditflow.sinks.tables import is_current, read_table, write_table
+from creditflow.sinks.tables import is_current, read_table, stored_dates, write_table
 from creditflow.sources.register import ParsedSource
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,8 @@ def store_normalized(source: ParsedSource, lookups: Lookups, settings: Settings,
     # Writing sorts by date anyway. With each route's rows together, a reader of one route skips those of the other.
     operations = write_table(normalized_rows(judged).sortWithinPartitions("dt_data", "route"), path)
     log.info("matches: %s", matches.get)
-    headers = write_table(headers_by_date(source.headers, operations), _headers_path(path), partitions=())
+    dates = stored_dates(operations.sparkSession, path)
+    headers = write_table(headers_by_date(source.headers, dates), _headers_path(path), partitions=())
     return NormalizedRegister(operations, headers)
 
 
@@ -107,8 +108,9 @@ def check_source_files(headers: DataFrame, allow_cut_off: bool) -> None:
 
 def quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """Replace the table of malformed blocks at ``path``, with a warning if there are any."""
-    stored = write_table(rejected, path, partitions=())
-    if count := stored.count():
+    counted = Observation()
+    stored = write_table(rejected.observe(counted, F.count("*").alias("blocks")), path, partitions=())
+    if count := counted.get["blocks"]:
         log.warning("%d malformed client blocks were set aside in %s", count, path)
     return stored
 

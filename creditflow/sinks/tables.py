@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from creditflow.sinks.text_files import part_folders
 from creditflow.storage import Store, parquet_writer
 
 BY_DATE = ("dt_data",)
@@ -30,6 +32,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*columns)
 
 
+def stored_dates(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``dt_data`` of the table at ``path``, told by its folders: only a date with rows gets one."""
+    dates = [date for (date,), _ in part_folders(Store(spark, path), path, len(BY_DATE))]
+    return spark.createDataFrame(pa.table({"dt_data": pa.array(dates, pa.string())}))
+
+
 def is_current(spark: SparkSession, path: str) -> bool:
     """Whether ``write_table`` got to its end at ``path``, and the table has not been marked outdated since."""
     store = Store(spark, path)

@@ -17,10 +17,11 @@ import pytest
 
 from creditflow.cli import main
 from creditflow.layout import ROUTES
+from creditflow.operators.documents import headers_by_date
 from creditflow.operators.lookups import LOOKUP_TABLES, derive_lookups
 from creditflow.plans.control_totals import control_totals, run_with_control_totals
 from creditflow.plans.delivery import DeliveryJob
-from creditflow.plans.normalization import CutOffSourceError
+from creditflow.plans.normalization import CutOffSourceError, quarantine
 from creditflow.quality.delivered_files import read_operations
 from creditflow.quality.extract_checks import report_extract_use
 from creditflow.quality.schema_validation import SchemaBreachError, bundled_xsd
@@ -31,7 +32,7 @@ from creditflow.queries.validation_sql import DELIVERY_VALIDATION_RUN
 from creditflow.session import WIDE_ROW_CONF
 from creditflow.settings import AccountPolicy, RenegotiationPolicy, Settings
 from creditflow.sinks.delivery_folder import DeliveryFolder
-from creditflow.sinks.tables import is_current
+from creditflow.sinks.tables import is_current, stored_dates, write_table
 from creditflow.sources.lookup_files import LookupFiles
 from creditflow.sources.register import parse_files
 from creditflow.storage import scratch_scope, shared_folder
@@ -293,6 +294,30 @@ def test_the_extract_is_doubted_only_if_no_operation_at_all_matches(spark, tmp_p
     assert ("matches no operation" in caplog.text) == warns
 
 
+def test_only_dates_with_kept_operations_get_a_header_and_no_scan_is_needed_to_find_them(spark, job, tmp_path):
+    all_blocked = '<Doc3040>\n<Cli Cd="1"><Op Contrt="late" Mod="1904"/></Cli>\n</Doc3040>\n'
+    (tmp_path / "register_20260430.xml").write_text(all_blocked)
+    with patch("creditflow.plans.normalization.headers_by_date", wraps=headers_by_date) as choose:
+        assert job.normalize(spark).dates() == [DATE]
+    _, dates = choose.call_args.args
+    assert dates.inputFiles() == []
+
+
+def test_stored_dates_are_those_that_a_scan_finds_after_each_replacement(spark, tmp_path):
+    odd = [None, "", DATE, DATE, "007", "2026/05", "a=b", "50%25", "a+b c", "\t", "..", "__HIVE_DEFAULT_PARTITION__"]
+    for dates in (odd, [DATE], []):
+        rows = spark.createDataFrame([(value, 1) for value in dates], "dt_data string, n int")
+        scanned = write_table(rows, f"{tmp_path}/table").select("dt_data").distinct()
+        assert_same_rows(stored_dates(spark, f"{tmp_path}/table"), scanned.collect())
+
+
+@pytest.mark.parametrize("blocks", [0, 3])
+def test_the_quarantine_is_counted_while_it_is_written(spark, tmp_path, caplog, blocks):
+    rejected = spark.range(blocks).selectExpr("CAST(NULL AS string) AS block_text")
+    assert rows_read(spark, lambda: quarantine(rejected, f"{tmp_path}/quarantine")) == blocks
+    assert (f"{blocks} malformed client blocks" in caplog.text) == (blocks > 0)
+
+
 def test_the_self_check_agrees_with_sql_over_the_delivered_files(spark, set_conf, data_dir, tmp_path):
     set_conf({"spark.sql.files.maxPartitionBytes": 50_000})
     folder, _ = Inputs(spark, data_dir).deliver_documents(ROUTES)

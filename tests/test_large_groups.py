@@ -26,6 +26,7 @@ from tests.support import (
     extract_line,
     final_plan,
     flat_operations,
+    rows_read,
     stages_of,
     write_archive,
 )
@@ -137,6 +138,11 @@ def test_groups_that_fit_into_a_partition_are_not_rendered_and_stored_before_the
     assert sort_rendered(rows, ["key"], with_long_text, ["text"]).inputFiles() == []
 
 
+def test_the_search_for_crowds_reads_the_rows_once(spark):
+    rows = spark.range(0, 30_000, numPartitions=4).withColumn("key", F.nullifzero(F.col("id") % 20))
+    assert rows_read(spark, lambda: sort_rendered(rows, ["key"], with_long_text, ["text"])) == 30_000
+
+
 def test_several_crowds_with_null_and_broken_ties_keep_their_order(spark, set_conf):
     set_conf(AS_IF_LARGE)
 
